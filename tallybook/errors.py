@@ -15,3 +15,7 @@ class Refused(TallybookError, ValueError):
 
 class ChecksumMismatch(TallybookError):
     """Stored bytes no longer match the checksum recorded for them."""
+
+
+class RunFailed(TallybookError):
+    """A run ended in an error instead of a verdict on its batch."""

@@ -102,4 +102,21 @@ def payload_keys(event_type: str) -> list[str]:
     return [*PAYLOAD[event_type], *(["lines"] if event_type in LINE else [])]
 
 
-PAYLOAD_COLUMNS = tuple(dict.fromkeys(key for kind in EVENT_TYPES for key in payload_keys(kind)))
+def all_fields(rules_by_type: dict) -> dict[str, Rule]:
+    """Every field name with one of its rules, which differ only in the values that they allow."""
+    return {name: rule for rules in rules_by_type.values() for name, rule in rules.items()}
+
+
+def sql_types(rules: dict[str, Rule]) -> dict[str, str]:
+    return {name: rule.sql_type for name, rule in rules.items()}
+
+
+def struct_type(types: dict[str, str]) -> str:
+    return "struct<{}>".format(", ".join(f"{name}: {type_}" for name, type_ in types.items()))
+
+
+# The column, with its type, that each payload field of any event type is decoded into.
+PAYLOAD_COLUMNS = {
+    **sql_types(all_fields(PAYLOAD)),
+    "lines": f"array<{struct_type(sql_types(all_fields(LINE)))}>",
+}

@@ -52,20 +52,6 @@ def with_business_hash(validated: DataFrame) -> DataFrame:
     ).selectExpr("*", f"sha2({content}, 256) AS business_hash")
 
 
-def with_column_hash(deliveries: DataFrame) -> DataFrame:
-    """Add `business_hash` to deliveries that were decoded elsewhere and come as a typed table.
-
-    Their content is every column but `line` and `ingested_at`, a null currency meaning USD.
-    """
-    normalised = {"occurred_at": "unix_micros(occurred_at)", "currency": "nvl(currency, 'USD')"}
-    content = ", ".join(
-        f"{normalised.get(name, name)} AS {name}"
-        for name in deliveries.columns
-        if name not in ("line", "ingested_at")
-    )
-    return deliveries.selectExpr("*", f"sha2(to_json(struct({content})), 256) AS business_hash")
-
-
 def content_fields(deliveries: DataFrame, keep: list[str]) -> DataFrame:
     """One row per top-level or direct payload field: `keep`, in_payload, field and value."""
 

@@ -16,24 +16,25 @@ def unusable(corrections: DataFrame) -> DataFrame:
     )
 
 
+def deciding(corrections: DataFrame) -> DataFrame:
+    """The last usable correction of each line: line, operation, raw and correction_id."""
+    last = "max_by(struct(operation, raw, correction_id), struct(corrected_at, correction_id))"
+    by_line = corrections.where(_USABLE).groupBy("line").agg(*exprs(f"{last} AS deciding"))
+    return by_line.selectExpr("line", "deciding.*")
+
+
 def corrected(items: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The batch after each line's last usable correction: line, raw, origin and correction_id.
+    """The batch after its corrections: line, raw, origin and the deciding correction_id.
 
-    Corrections are few beside the batch. Unlike a full outer join, these two joins let Spark
-    broadcast them when it measures them small, so the batch's text need not be shuffled.
+    Corrections are usually few. Unlike a full outer join, these two joins let Spark broadcast them
+    when it measures them small, so that the batch's text need not be shuffled.
     """
-    last = "max_by(struct(operation, raw, correction_id), struct(corrected_at, correction_id))"
-    deciding = (
-        corrections.where(_USABLE)
-        .groupBy("line")
-        .agg(*exprs(f"{last} AS deciding"))
-        .selectExpr("line", "deciding.*")
-    )
-    kept = items.join(deciding, "line", "left_anti").selectExpr(
+    changes = deciding(corrections)
+    kept = items.join(changes, "line", "left_anti").selectExpr(
         "line", "raw", "'kept' AS origin", "bigint(NULL) AS correction_id"
     )
     put = (
-        deciding.where("operation = 'put'")
+        changes.where("operation = 'put'")
         .join(items.selectExpr("line", "true AS known"), "line", "left")
         .selectExpr("line", "raw", "if(known, 'replaced', 'added') AS origin", "correction_id")
     )

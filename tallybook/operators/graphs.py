@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallybook.event_format import REFUND
 from tallybook.functions import exprs
 from tallybook.operators.cash import collections
-from tallybook.operators.skew import lookup_join, union_all
+from tallybook.operators.skew import lookup_join
 from tallybook.sources.scratch import checkpoint
 
 

@@ -29,7 +29,12 @@ def resolve(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     It has the number of `deliveries`, whether it is a `conflict`, the `line` and `ingested_at` of
     the first arrival, and the content columns, which mean something only without a conflict.
     """
-    return merge(deliveries.selectExpr("*", "1L AS deliveries", "false AS conflict"), by)
+    return merge(unresolved(deliveries), by)
+
+
+def unresolved(deliveries: DataFrame) -> DataFrame:
+    """Each delivery as an identity of its own, ready to `merge` with others."""
+    return deliveries.selectExpr("*", "1L AS deliveries", "false AS conflict")
 
 
 def merge(identities: DataFrame, by: Sequence[str] = ()) -> DataFrame:

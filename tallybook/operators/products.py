@@ -12,7 +12,7 @@ from tallybook.event_format import ADJUSTMENT, ORDER, PRODUCT, RECEIPT, SHIPMENT
 from tallybook.functions import exprs, one_of
 from tallybook.functions.times import month_text
 from tallybook.operators.identity import of_type
-from tallybook.operators.skew import fill_forward, running_sums, union_all
+from tallybook.operators.skew import fill_forward, lookup_join, running_sums, union_all
 
 # The columns of an order line that come from the order itself.
 ORDERED = (

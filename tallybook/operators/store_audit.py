@@ -16,6 +16,10 @@ from tallybook.sources.scratch import checkpoint
 # A folder with more files than this gets a manifest in several parts.
 FILES_PER_MANIFEST_PART = 10_000
 
+# The verdict on a file, from the hashes in the columns `expected` and `observed`.
+HASH_RESULT = """CASE WHEN expected IS NULL THEN 'unlisted' WHEN observed IS NULL THEN 'missing'
+    WHEN observed = expected THEN 'ok' ELSE 'mismatch' END"""
+
 _PUBLISHED = "status = 'published'"
 _BYTES = "bigint(nvl(octet_length(content), 0)) AS bytes"
 
@@ -116,12 +120,6 @@ def publication_history(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def hash_result() -> str:
-    """The verdict on a file, from the hashes in columns `expected` and `observed`."""
-    return """CASE WHEN expected IS NULL THEN 'unlisted' WHEN observed IS NULL THEN 'missing'
-        WHEN observed = expected THEN 'ok' ELSE 'mismatch' END"""
-
-
 def verify_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Check every published run's files against its manifest, and its input against its hash."""
     listed = json_text.members(member("document", "artifacts"))
@@ -160,7 +158,7 @@ def verify_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
     hashes = files.selectExpr("path", "sha2(content, 256) AS observed")
     return lookup_join(expectations, hashes, ["path"], "left").selectExpr(
-        "run_id", "path", "expected", "observed", f"nvl(verdict, {hash_result()}) AS result"
+        "run_id", "path", "expected", "observed", f"nvl(verdict, {HASH_RESULT}) AS result"
     )
 
 

@@ -18,6 +18,10 @@ from tallybook.functions.json_text import has_type, member
 
 MAX_MESSAGE_LENGTH = 1200
 
+# One struct with room for every field of every event type.
+_ITEM_TYPE = fmt.struct_type(
+    fmt.sql_types(fmt.ENVELOPE) | {"payload": fmt.struct_type(fmt.PAYLOAD_COLUMNS)}
+)
 _DECODED = (*fmt.ENVELOPE, *fmt.PAYLOAD_COLUMNS, "is_object", "is_plain", "violations")
 
 
@@ -30,7 +34,7 @@ def validate(items: DataFrame) -> DataFrame:
     """
     decoded = (
         items.selectExpr("*", f"{json_text.parse_strict('raw')} AS item")
-        .selectExpr("*", f"try_cast(item AS {_item_type()}) AS fields")
+        .selectExpr("*", f"try_cast(item AS {_ITEM_TYPE}) AS fields")
         .selectExpr(
             "* EXCEPT (fields)",
             *_typed_columns(),
@@ -84,11 +88,6 @@ def violations_by_rule(validated: DataFrame) -> DataFrame:
     )
 
 
-def _fields(rules_by_type: dict) -> dict[str, fmt.Rule]:
-    """All field names, each with one of its rules. They differ only in the values they allow."""
-    return {name: rule for rules in rules_by_type.values() for name, rule in rules.items()}
-
-
 def _checks(rules_by_type: dict) -> list[tuple[str, fmt.Rule, str]]:
     """Each distinct field and rule, with the condition on event_type under which it applies."""
     types = defaultdict(list)
@@ -98,22 +97,11 @@ def _checks(rules_by_type: dict) -> list[tuple[str, fmt.Rule, str]]:
     return [(name, rule, one_of("event_type", kinds)) for (name, rule), kinds in types.items()]
 
 
-def _item_type() -> str:
-    """One struct type with room for every field of every event type."""
-
-    def listing(rules: dict) -> str:
-        return ", ".join(f"{name}: {rule.sql_type}" for name, rule in rules.items())
-
-    lines = f"lines: array<struct<{listing(_fields(fmt.LINE))}>>"
-    payload = f"payload: struct<{listing(_fields(fmt.PAYLOAD))}, {lines}>"
-    return f"struct<{listing(fmt.ENVELOPE)}, {payload}>"
-
-
 def _plain_shapes() -> list[str]:
     """Each event type followed by a schema that its items have when they add no field."""
 
     def shape(rules: dict, **nested: str) -> str:
-        types = {name: rule.sql_type for name, rule in rules.items()} | nested
+        types = fmt.sql_types(rules) | nested
         return "OBJECT<{}>".format(", ".join(f"{name}: {types[name]}" for name in sorted(types)))
 
     shapes = set()
@@ -128,7 +116,7 @@ def _plain_shapes() -> list[str]:
 def _typed_columns() -> list[str]:
     """One column per field, null for the types that do not list it."""
     columns = [f"{rule.convert('fields.' + name)} AS {name}" for name, rule in fmt.ENVELOPE.items()]
-    for name, rule in _fields(fmt.PAYLOAD).items():
+    for name, rule in fmt.all_fields(fmt.PAYLOAD).items():
         kinds = [kind for kind, rules in fmt.PAYLOAD.items() if name in rules]
         value = f"fields.payload.{name}"
         if rule.default:
@@ -139,7 +127,7 @@ def _typed_columns() -> list[str]:
 
 
 def _typed_lines(rules: dict) -> str:
-    every_field = _fields(fmt.LINE)
+    every_field = fmt.all_fields(fmt.LINE)
     if rules.keys() == every_field.keys():
         return "fields.payload.lines"
     kept = ", ".join(

@@ -1,7 +1,13 @@
-"""The Spark settings that the library relies on."""
+"""The Spark settings that the library relies on, and how its jobs share a session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_JOBS = 8
+
 REQUIRED_SETTINGS = {
     # Business dates, weeks and months are UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -37,13 +43,17 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    preferred = dict(PREFERRED_SETTINGS)
+    prefer(spark, PREFERRED_SETTINGS)
     if is_local(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in preferred.items():
+        prefer(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
+
+
+def prefer(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply the settings for which the session has no value of its own."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -57,3 +67,14 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine, so that its folders are visible to every task."""
     return spark.sparkContext.master.startswith("local")
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side and return their results in order.
+
+    One job's last few tasks then overlap with the others' instead of leaving the cluster idle.
+    All actions have ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook import event_format as fmt
 from tallybook.session import configure
 from tallybook.sources.files import Folder
 
@@ -17,6 +16,8 @@ def _decoded(payload: str) -> str:
     )
 
 
+ITEM_SCHEMA = "line bigint, raw string"
+
 SCHEMAS = {
     "event_feed": "line bigint, landed_on date, raw string",
     "feed_corrections": (
@@ -49,16 +50,6 @@ SCHEMAS = {
     "stored_files": "path string, modified_at timestamp, content binary",
 }
 
-# The event types in each table of decoded deliveries.
-DECODED_TABLES = {
-    "order_events": (fmt.ORDER,),
-    "capture_events": (fmt.CAPTURE,),
-    "refund_events": (fmt.REFUND,),
-    "shipment_events": (fmt.SHIPMENT,),
-    "stock_events": (fmt.RECEIPT, fmt.ADJUSTMENT),
-    "product_events": (fmt.PRODUCT,),
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -69,7 +60,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_items(spark: SparkSession, path: str, schema: str = "line bigint, raw string") -> DataFrame:
+def read_items(spark: SparkSession, path: str, schema: str = ITEM_SCHEMA) -> DataFrame:
     """Raw items from Parquet, ready to be parsed on all cores.
 
     Parsing costs far more than reading, so a small input is spread first. A large one has enough

@@ -59,5 +59,5 @@ def read_text_batch(spark: SparkSession, path: str) -> DataFrame:
     return lookup_join(lines, ends, split, "inner").selectExpr(
         "last_line - (last_id - id) AS line",
         "landed_on",
-        r"if(lost_mark AND last_id - id = items - 1, concat('﻿', raw), raw) AS raw",
+        r"if(lost_mark AND last_id - id = items - 1, concat('\uFEFF', raw), raw) AS raw",
     )

@@ -1,0 +1,38 @@
+"""A small JSON record that several processes can update safely without a lock."""
+
+import json
+from collections.abc import Callable
+
+from tallybook.sources.files import Folder
+
+
+class Record:
+    """Every revision is a numbered file that can be created only once, and the last one counts."""
+
+    def __init__(self, folder: Folder, name: str):
+        self.folder = folder
+        self.name = name
+
+    def read(self) -> dict:
+        """The current value; empty if there is no revision yet."""
+        return self._latest()[1]
+
+    def update(self, change: Callable[[dict], dict]) -> dict:
+        """Replace the value by `change(value)` and return the result.
+
+        If another writer gets there first, `change` is applied again to what that writer left.
+        """
+        while True:
+            revision, value = self._latest()
+            changed = change(value)
+            if changed == value:
+                return value
+            if self.folder.create_text(self._file(revision + 1), json.dumps(changed)):
+                return changed
+
+    def _latest(self) -> tuple[int, dict]:
+        revision = self.folder.count(f"{self.name}/*.json")
+        return revision, json.loads(self.folder.read_text(self._file(revision))) if revision else {}
+
+    def _file(self, revision: int) -> str:
+        return f"{self.name}/{revision:09d}.json"
