@@ -22,7 +22,22 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def rarely(value: str) -> str:
+    """Mark a large expression that few rows reach, so that Spark interprets it.
+
+    Otherwise every task would generate its code, and the code of the common case would be too
+    large for the JVM to optimise well.
+    """
+    return let("unused", "0", value)
+
+
 def one_of(value: str, choices) -> str:
     """Whether `value` is one of the given constant words."""
     words = ", ".join(f"'{choice}'" for choice in choices)
     return f"{value} IN ({words})"
+
+
+def case(value: str, results: dict[str, str], otherwise: str = "NULL") -> str:
+    """The expression that `results` lists under the constant word which `value` equals."""
+    branches = " ".join(f"WHEN '{word}' THEN {result}" for word, result in results.items())
+    return f"CASE {value} {branches} ELSE {otherwise} END" if results else otherwise

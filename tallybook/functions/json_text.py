@@ -5,6 +5,11 @@ escapes beyond those that JSON requires. Integers and non-integers stay apart: 2
 """
 
 from tallybook.functions import let
+from tallybook.functions.times import MICROSECOND_FORMAT
+
+# A whole row as one JSON object, with its nulls and with instants to the microsecond.
+ROW_AS_JSON = f"""to_json(struct(*),
+    map('ignoreNullFields', 'false', 'timestampFormat', "{MICROSECOND_FORMAT}"))"""
 
 # U+D7FF, the last character before the surrogates, marks what `parse_exact` has rewritten.
 _MARK = "\ud7ff"
@@ -56,7 +61,7 @@ def is_object(value: str) -> str:
 
 
 def has_type(value: str, sql_type: str) -> str:
-    """Whether a variant is a STRING, BIGINT or BOOLEAN as it stands: "25" and 25.0 are no BIGINT."""
+    """Whether a variant is a STRING, BIGINT or BOOLEAN as it is: "25" and 25.0 are no BIGINT."""
     return f"schema_of_variant({value}) = '{sql_type}'"
 
 

@@ -13,7 +13,7 @@ from tallybook.event_format import IDENTITY, PRODUCT
 from tallybook.functions import exprs, money
 from tallybook.operators import cash, identity, products, stock
 from tallybook.operators.content import decode, valid_only
-from tallybook.operators.skew import union_all
+from tallybook.operators.unions import union_all
 from tallybook.session import concurrently, configure
 from tallybook.sources.scratch import checkpoint, staged
 from tallybook.sources.versioned import AppendTable, KeyedTable

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.errors import Refused
 from tallybook.functions import money
-from tallybook.functions.times import MICROSECOND_FORMAT
+from tallybook.functions.json_text import ROW_AS_JSON
 from tallybook.jobs.report import SUMMARY_FILE, Report
 from tallybook.operators import (
     cash,
@@ -22,7 +22,7 @@ from tallybook.operators import (
     stock,
 )
 from tallybook.operators.content import decode, valid_only
-from tallybook.operators.skew import side_by_side
+from tallybook.operators.unions import side_by_side
 from tallybook.session import concurrently
 from tallybook.sources.scratch import stage, staged
 
@@ -106,6 +106,5 @@ def _write_summary(report: Report, run_id: str | None) -> None:
             reconciliation.reconcile(events, daily, inventory), report.table("exceptions")
         ),
     ).withColumns({"run_id": F.lit(run_id), "transform_version": F.lit(TRANSFORM_VERSION)})
-    as_json = f"""to_json(struct(*), map('timestampFormat', "{MICROSECOND_FORMAT}"))"""
-    ((text,),) = summary.selectExpr(as_json).collect()
+    ((text,),) = summary.selectExpr(ROW_AS_JSON).collect()
     report.folder.create_text(SUMMARY_FILE, text)

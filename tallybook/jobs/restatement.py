@@ -8,7 +8,8 @@ from tallybook.errors import Refused
 from tallybook.event_format import IDENTITY
 from tallybook.functions import exprs
 from tallybook.operators import cash, identity, products
-from tallybook.operators.skew import lookup_join, union_all
+from tallybook.operators.skew import lookup_join
+from tallybook.operators.unions import union_all
 from tallybook.sources.scratch import checkpoint
 from tallybook.sources.versioned import KeyedTable
 
@@ -21,6 +22,8 @@ def backfill_daily(daily: KeyedTable, deliveries: DataFrame, first: date, last:
     Dates outside the range keep their rows, and dates in it that have no events any more disappear.
     Only identities with a delivery in the range are resolved, but with all their deliveries: a
     variant dated outside the range still withdraws an event inside it.
+
+    This is for a daily table kept on its own. That of an incremental ledger is never stale.
     """
     if first > last:
         raise Refused(f"the range from {first} to {last} is empty")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallybook.event_format import CAPTURE, REFUND
 from tallybook.functions import exprs
 from tallybook.operators.identity import of_type
-from tallybook.operators.skew import union_all
+from tallybook.operators.unions import union_all
 
 
 def nowcast(events: DataFrame, settled_before: date, first: date, today: date) -> DataFrame:
@@ -43,7 +43,7 @@ def nowcast(events: DataFrame, settled_before: date, first: date, today: date) -
         )
         .where(f"days <= {horizon}")
         .selectExpr(
-            *("event_type", f"date_sub('{last}', int(days)) AS business_date", "known_cents"),
-            *("share", "try_divide(known_cents, share) AS estimated_cents"),
+            "event_type", f"date_sub('{last}', int(days)) AS business_date", "known_cents",
+            "share", "try_divide(known_cents, share) AS estimated_cents",
         )
     )

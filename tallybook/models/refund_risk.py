@@ -16,7 +16,7 @@ from tallybook.functions import exprs
 from tallybook.operators.identity import of_type
 from tallybook.operators.products import order_lines
 from tallybook.operators.relationships import current
-from tallybook.operators.skew import union_all
+from tallybook.operators.unions import union_all
 
 REFUND_WITHIN = "INTERVAL 30 DAYS"
 
@@ -47,7 +47,7 @@ def examples(events: DataFrame) -> DataFrame:
     refunds = of_type(events, REFUND).groupBy("order_id").agg(*exprs("min(occurred_at) AS first"))
     channel = "concat('channel:', substring_index(input_source, '.', 1))"
     return orders.join(refunds, "order_id", "left").selectExpr(
-        *("order_id", "occurred_at", *_NUMERIC, f"array_append(categories, {channel}) AS tokens"),
+        "order_id", "occurred_at", *_NUMERIC, f"array_append(categories, {channel}) AS tokens",
         f"(first <= occurred_at + {REFUND_WITHIN}) IS TRUE AS refunded",
     )
 

@@ -36,11 +36,11 @@ def forecast(moves: DataFrame, origin: date, weeks: int = 4) -> DataFrame:
     ).first()
     _, best = min(zip(errors, HALF_LIVES_IN_WEEKS))
     return skus.selectExpr(
-        *("sku", "opening_stock", f"{rate('final', best)} AS forecast_units"),
+        "sku", "opening_stock", f"{rate('final', best)} AS forecast_units",
         "posexplode(actual) AS (week, actual_units)",
     ).selectExpr(
-        *("sku", f"date_add('{origin}', 7 * week) AS week_start", "forecast_units"),
-        *("actual_units", "opening_stock"),
+        "sku", f"date_add('{origin}', 7 * week) AS week_start", "forecast_units",
+        "actual_units", "opening_stock",
         "opening_stock - (week + 1) * forecast_units AS projected_stock",
     )
 

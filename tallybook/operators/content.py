@@ -6,7 +6,7 @@ Content is every field but `ingested_at`, further fields included, however they
 from pyspark.sql import DataFrame
 
 from tallybook import event_format as fmt
-from tallybook.functions import exprs, json_text, let
+from tallybook.functions import case, exprs, json_text, let, rarely
 from tallybook.functions.json_text import canonical, member, members, parse_exact, unmarked
 from tallybook.functions.times import instant_text
 from tallybook.operators.validation import describe_rejects, validate
@@ -23,7 +23,7 @@ def decode(items: DataFrame) -> DataFrame:
         *items.columns,
         *(name for name in fmt.ENVELOPE if name != "schema_version"),
         *fmt.PAYLOAD_COLUMNS,
-        *("payload", "envelope_extra", "business_hash", "valid", "message"),
+        "payload", "envelope_extra", "business_hash", "valid", "message",
     )
 
 
@@ -125,12 +125,11 @@ def _exact_payload() -> str:
 
 def _envelope_extra() -> str:
     further = canonical(_unlisted(parse_exact("raw"), _array_of(fmt.ENVELOPE_KEYS)))
-    return f"if(size(json_object_keys(raw)) > {len(fmt.ENVELOPE_KEYS)}, {further}, NULL)"
+    return rarely(f"if(size(json_object_keys(raw)) > {len(fmt.ENVELOPE_KEYS)}, {further}, NULL)")
 
 
 def _keys_by_type(keys: dict) -> str:
-    cases = " ".join(f"WHEN '{kind}' THEN {_array_of(names)}" for kind, names in keys.items())
-    return f"CASE event_type {cases} END"
+    return case("event_type", {kind: _array_of(names) for kind, names in keys.items()})
 
 
 def _array_of(names) -> str:

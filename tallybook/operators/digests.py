@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallybook.functions import exprs, money
-from tallybook.operators.skew import lookup_join, union_all, with_position
+from tallybook.operators.skew import lookup_join, with_position
+from tallybook.operators.unions import union_all
 
 # Hashes per node of the checksum tree. No task ever joins more than this many.
 FAN_OUT = 4096
@@ -17,8 +18,8 @@ _BUSINESS_COLUMNS = {
     "days": ("date", *money.METRICS, "events"),
     "skus": ("sku", "on_hand", "product"),
     "order_lines": (
-        *("order_id", "input_event_id", "line_pos", "customer_id", "unix_micros(occurred_at)"),
-        *("sku", "product", "product_event_id", "quantity", "unit_price_cents", "booked_cents"),
+        "order_id", "input_event_id", "line_pos", "customer_id", "unix_micros(occurred_at)",
+        "sku", "product", "product_event_id", "quantity", "unit_price_cents", "booked_cents",
     ),
 }
 
@@ -43,7 +44,8 @@ def checksum(items: DataFrame, fan_out: int = FAN_OUT) -> Checksum:
     if last - first + 1 == count:
         nodes = nodes.selectExpr(f"line - ({first}L) AS place", "digest")
     else:
-        nodes = with_position(nodes, ["line", "digest"]).selectExpr("position - 1 AS place", "digest")
+        ranked = with_position(nodes, ["line", "digest"])
+        nodes = ranked.selectExpr("position - 1 AS place", "digest")
     children = "sort_array(collect_list(concat(lpad(hex(place), 16, '0'), digest)))"
     width = count
     while width > 1:
@@ -68,13 +70,14 @@ def fingerprint(
     With `batches`, the tables also have its columns, and the result has a row for each of its rows.
     """
     by: Sequence[str] = batches.columns if batches is not None else ()
+    tables = (daily, inventory, order_lines)
     hashed = [
         table.selectExpr(
             *by,
             f"'{name}' AS part",
             f"sha2(concat('{name}', to_json(struct({', '.join(columns)}))), 256) AS digest",
         )
-        for table, (name, columns) in zip((daily, inventory, order_lines), _BUSINESS_COLUMNS.items())
+        for table, (name, columns) in zip(tables, _BUSINESS_COLUMNS.items())
     ]
     rows = union_all(*hashed) if batches is None else union_all(*hashed, batches)
     pieces = (f"bigint(conv(substr(digest, {start}, 13), 16, 10))" for start in range(1, 65, 13))

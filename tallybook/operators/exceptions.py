@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.event_format import CAPTURE, ORDER, PRODUCT, REFUND
-from tallybook.functions import exprs, money
+from tallybook.functions import case, exprs, money
 from tallybook.operators import products, relationships, stock
-from tallybook.operators.skew import union_all
+from tallybook.operators.unions import union_all
 from tallybook.sources.scratch import checkpoint
 
 # The severity of each exception code. Quarantined deliveries count nowhere; pending events wait for
@@ -24,9 +24,7 @@ SEVERITIES = {
     "over_shipment": "blocked",
     "negative_stock": "blocked",
 }
-SEVERITY = "CASE code {} END AS severity".format(
-    " ".join(f"WHEN '{code}' THEN '{severity}'" for code, severity in SEVERITIES.items())
-)
+_SEVERITY = case("code", {code: f"'{severity}'" for code, severity in SEVERITIES.items()})
 
 
 def report(events: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -36,11 +34,11 @@ def report(events: DataFrame, quarantine: DataFrame) -> DataFrame:
     scans its own columns of `events`, so pass a stored table.
     """
     withheld = quarantine.selectExpr(
-        *("code", "event_id", "line"),
+        "code", "event_id", "line",
         "nvl(message, 'Deliveries of this identity disagree, so none of them counts.') AS message",
     )
     findings = union_all(withheld, event_findings(events), sku_findings(events))
-    return findings.selectExpr("code", SEVERITY, "event_id", "line", "message")
+    return findings.selectExpr("code", f"{_SEVERITY} AS severity", "event_id", "line", "message")
 
 
 def event_findings(events: DataFrame) -> DataFrame:

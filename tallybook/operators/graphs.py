@@ -14,7 +14,7 @@ from tallybook.sources.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges (node, other): each node but the least of its component, and that `root`.
+    """For undirected edges (node, other): each component's least node as `root` of the others.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node. A node's

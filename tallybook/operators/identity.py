@@ -14,12 +14,13 @@ from tallybook import event_format as fmt
 from tallybook.event_format import IDENTITY
 from tallybook.functions import exprs, one_of
 from tallybook.operators.content import content_fields, valid_only
-from tallybook.operators.skew import lookup_join, union_all
+from tallybook.operators.skew import lookup_join
+from tallybook.operators.unions import union_all
 
 _CONTENT = (
-    *("event_type", "entity_id", "occurred_at"),
+    "event_type", "entity_id", "occurred_at",
     *fmt.PAYLOAD_COLUMNS,
-    *("payload", "envelope_extra"),
+    "payload", "envelope_extra",
 )
 
 
@@ -74,10 +75,14 @@ def conflicting(deliveries: DataFrame) -> DataFrame:
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
-    """The invalid and the conflicting rows of `decode`, each with the `code` that says which."""
+    """The invalid and the conflicting rows of `decode`, each with the `code` that says which.
+
+    A conflicting delivery is listed by line and identity alone, which spares a second shuffle of
+    all payloads. `conflicting` and `explain_conflicts` give the variants in full.
+    """
+    conflicts = conflicting(valid_only(decoded))
     return union_all(
-        conflicting(valid_only(decoded)).selectExpr("*", "'identity_conflict' AS code"),
-        rejects(decoded),
+        rejects(decoded), conflicts.selectExpr("line", *IDENTITY, "'identity_conflict' AS code")
     )
 
 
@@ -137,14 +142,11 @@ def with_first_line(deliveries: DataFrame) -> DataFrame:
 
 def delivery_quality(decoded: DataFrame) -> DataFrame:
     """Account for every row of `decode` by sender: invalid, conflicting, accepted or replayed."""
-    identities = (
-        decoded.groupBy(*exprs("source", "if(valid, event_id, NULL) AS event_id"))
-        .agg(
-            *exprs(
-                "count_if(NOT valid) AS invalid",
-                "count_if(valid) AS copies",
-                "min(business_hash) <> max(business_hash) AS conflict",
-            )
+    identities = decoded.groupBy(*exprs("source", "if(valid, event_id, NULL) AS event_id")).agg(
+        *exprs(
+            "count_if(NOT valid) AS invalid",
+            "count_if(valid) AS copies",
+            "min(business_hash) <> max(business_hash) AS conflict",
         )
     )
     return identities.groupBy(*exprs("nvl(source, '(unknown)') AS source")).agg(

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallybook.errors import Refused
 from tallybook.event_format import CAPTURE, ORDER, REFUND, SHIPMENT
-from tallybook.functions import exprs, json_text, money
+from tallybook.functions import exprs, json_text, let, money
 from tallybook.operators import stock
 from tallybook.operators.cash import collections
 from tallybook.operators.identity import of_type
 from tallybook.operators.relationships import IN_EVENT_ORDER, current, fulfilment
-from tallybook.operators.skew import lookup_join, running_sums, union_all, with_position
+from tallybook.operators.skew import lookup_join, running_sums, with_position
+from tallybook.operators.unions import union_all
 
 MAX_PAGE_SIZE = 100
 # Pages that end within this many rows come from a top-k scan, deeper ones from a full ranking.
@@ -47,12 +48,13 @@ def page(order_summaries: DataFrame, offset: int, limit: int) -> DataFrame:
 def related_events(events: DataFrame) -> DataFrame:
     """Each order, and each other event whose payload names an order, even in a further field."""
     given = json_text.member("try_parse_json(payload)", "order_id")
-    further = f"""if(contains(payload, '"order_id":"'), {json_text.strict(given, "STRING")}, NULL)"""
+    as_text = let("given", given, json_text.strict("given", "STRING"))
+    further = f"if(contains(payload, 'order_id'), {as_text}, NULL)"
     named = f"if(event_type = '{ORDER}', entity_id, nvl(order_id, {further}))"
     return events.selectExpr(
         f"{named} AS order_id",
-        *("source", "event_id", "event_type", "entity_id", "occurred_at", "ingested_at"),
-        *("payload", "envelope_extra", "line AS input_line", "business_hash"),
+        "source", "event_id", "event_type", "entity_id", "occurred_at", "ingested_at",
+        "payload", "envelope_extra", "line AS input_line", "business_hash",
     ).where("order_id IS NOT NULL")
 
 
@@ -95,7 +97,7 @@ def unsettled(events: DataFrame) -> DataFrame:
         .where("booked_cents <> captured_cents")
         .withColumn("latest_date", latest)
         .selectExpr(
-            *("order_id", "customer_id", "booked_cents", "captured_cents"),
+            "order_id", "customer_id", "booked_cents", "captured_cents",
             "booked_cents - captured_cents AS open_cents",
             f"{state} AS state",
             "datediff(latest_date, occurred_at) AS age_days",

@@ -12,12 +12,13 @@ from tallybook.event_format import ADJUSTMENT, ORDER, PRODUCT, RECEIPT, SHIPMENT
 from tallybook.functions import exprs, one_of
 from tallybook.functions.times import month_text
 from tallybook.operators.identity import of_type
-from tallybook.operators.skew import fill_forward, lookup_join, running_sums, union_all
+from tallybook.operators.skew import fill_forward, lookup_join, running_sums
+from tallybook.operators.unions import union_all
 
 # The columns of an order line that come from the order itself.
 ORDERED = (
-    *("input_line", "line_pos", "input_source", "input_event_id", "order_id", "customer_id"),
-    *("occurred_at", "sku", "quantity", "unit_price_cents", "booked_cents"),
+    "input_line", "line_pos", "input_source", "input_event_id", "order_id", "customer_id",
+    "occurred_at", "sku", "quantity", "unit_price_cents", "booked_cents",
 )
 
 _USES = (
@@ -44,10 +45,12 @@ def latest_names(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def history(events: DataFrame) -> DataFrame:
     """Effective versions, numbered per SKU and valid from their instant until the next one's."""
     numbered = running_sums(effective_versions(events), ["sku"], ["occurred_at"], version_no="1L")
-    successors = numbered.selectExpr("sku", "version_no - 1 AS version_no", "occurred_at AS valid_to")
+    successors = numbered.selectExpr(
+        "sku", "version_no - 1 AS version_no", "occurred_at AS valid_to"
+    )
     return numbered.join(successors, ["sku", "version_no"], "left").selectExpr(
-        *("sku", "occurred_at AS valid_from", "valid_to", "version_no"),
-        *("event_id", "name", "category", "unit_price_cents"),
+        "sku", "occurred_at AS valid_from", "valid_to", "version_no",
+        "event_id", "name", "category", "unit_price_cents",
     )
 
 
@@ -90,7 +93,8 @@ def with_product(lines: DataFrame, versions: DataFrame, by: Sequence[str] = ())
         ),
     )
     # The input line only lets a burst of orders at one instant be cut into several slices.
-    filled = fill_forward(timeline, [*by, "sku"], ["occurred_at", "is_line", "input_line"], "version")
+    order = ["occurred_at", "is_line", "input_line"]
+    filled = fill_forward(timeline, [*by, "sku"], order, "version")
     return filled.where("is_line").selectExpr(
         *lines.columns,
         "nvl(version.name, sku) AS product",
@@ -125,7 +129,8 @@ def sku_mentions(events: DataFrame) -> DataFrame:
 def undefined_skus(events: DataFrame) -> DataFrame:
     """SKUs that moved without any version. Ordered SKUs are left to the check of order lines."""
     moves = one_of("event_type", (SHIPMENT, RECEIPT, ADJUSTMENT))
-    uses = sku_mentions(events).groupBy("sku").agg(*exprs(*_USES, f"bool_and({moves}) AS only_moved"))
+    only_moved = f"bool_and({moves}) AS only_moved"
+    uses = sku_mentions(events).groupBy("sku").agg(*exprs(*_USES, only_moved))
     return uses.where("only_moved").drop("only_moved")
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.event_format import ADJUSTMENT, CAPTURE, ORDER, RECEIPT, REFUND, SHIPMENT
-from tallybook.functions import exprs, money
+from tallybook.functions import case, exprs, money
 from tallybook.operators import cash
-from tallybook.operators.skew import side_by_side, union_all
+from tallybook.operators.unions import side_by_side, union_all
 
 _PAYLOAD_FIGURES = (
     "amount_cents bigint, sku string, quantity bigint,"
@@ -38,10 +38,9 @@ def source_totals(events: DataFrame) -> DataFrame:
         RECEIPT: "array({})".format(figure("stock", "given.sku", "given.quantity")),
         ADJUSTMENT: "array({})".format(figure("stock", "given.sku", "given.quantity")),
     }
-    cases = " ".join(f"WHEN '{kind}' THEN {listed}" for kind, listed in figures.items())
     return (
         events.selectExpr("event_type", f"from_json(payload, '{_PAYLOAD_FIGURES}') AS given")
-        .selectExpr(f"inline(CASE event_type {cases} END)")
+        .selectExpr(f"inline({case('event_type', figures)})")
         .groupBy("kind", "item")
         .agg(*exprs("sum(amount) AS expected"))
     )
@@ -119,12 +118,12 @@ def cell_differences(
     pairs = ", ".join(f"'{name}', {name}" for name in metrics)
     cells = union_all(
         daily.selectExpr(
-            *("batch", "'daily' AS table_name", "date AS row_key"),
+            "batch", "'daily' AS table_name", "date AS row_key",
             f"stack({len(metrics)}, {pairs}) AS (metric, value)",
         ),
         inventory.selectExpr(
-            *("batch", "'inventory' AS table_name", "sku AS row_key"),
-            *("'on_hand' AS metric", "on_hand AS value"),
+            "batch", "'inventory' AS table_name", "sku AS row_key",
+            "'on_hand' AS metric", "on_hand AS value",
         ),
     )
     every_other = F.lit(list(others)).cast("array<string>")

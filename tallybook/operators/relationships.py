@@ -51,8 +51,8 @@ def contested(events: DataFrame) -> DataFrame:
 def entity_conflicts(events: DataFrame) -> DataFrame:
     """Events that share their type and entity. Product versions are exempt."""
     return contested(events.where(f"event_type <> '{PRODUCT}'")).selectExpr(
-        *("event_type", "line", "entity_id", "source", "event_id", "occurred_at"),
-        *("claims", "is_current"),
+        "event_type", "line", "entity_id", "source", "event_id", "occurred_at",
+        "claims", "is_current",
     )
 
 
@@ -61,7 +61,7 @@ def version_conflicts(events: DataFrame) -> DataFrame:
     tied = checkpoint(contested(of_type(events, PRODUCT)))
     winners = effective_versions(tied).selectExpr("source", "event_id", "true AS won")
     return tied.join(winners, ["source", "event_id"], "left").selectExpr(
-        *("line", "sku", "occurred_at", "source", "event_id", "name"),
+        "line", "sku", "occurred_at", "source", "event_id", "name",
         "claims AS versions",
         "won IS NOT NULL AS is_effective",
     )
@@ -159,7 +159,7 @@ def over_refunds(events: DataFrame) -> DataFrame:
         )
         .where("refunded_cents > capture.captured_cents")
         .selectExpr(
-            *("payment_id", "capture.*", "refunded_cents", "refunds"),
+            "payment_id", "capture.*", "refunded_cents", "refunds",
             "refunded_cents - capture.captured_cents AS excess_cents",
         )
     )

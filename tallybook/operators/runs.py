@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import exprs, one_of
 from tallybook.operators.graphs import roots
-from tallybook.operators.skew import lookup_join, union_all, with_position
+from tallybook.operators.skew import lookup_join, with_position
+from tallybook.operators.unions import union_all
 
 # The states from which a run may be retried, and the allowed lengths of a request key.
 RETRYABLE = ("failed", "cancelled", "blocked")
@@ -38,7 +39,7 @@ def judge_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
     screened = lookup_join(
         requests.dropDuplicates(["request_no"]), retried, ["retry_of"], "left"
     ).selectExpr(
-        *("request_no", "request_key", "received_at", f"{flaw} AS flaw"),
+        "request_no", "request_key", "received_at", f"{flaw} AS flaw",
         "nvl(repeat, struct(raw_hash, scenario, fault, string(NULL) AS parent_id)) AS asked",
     )
     claims = union_all(
@@ -56,7 +57,7 @@ def judge_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
         f"{outcome} AS outcome",
         "if(flaw IS NULL, owner.run_id, NULL) AS owner_run_id",
         "if(flaw IS NULL, owner.request_no, NULL) AS owner_request_no",
-        *("request_key", "received_at", "asked.*"),
+        "request_key", "received_at", "asked.*",
     )
 
 
@@ -66,9 +67,9 @@ def queued_runs(judged: DataFrame, runs: DataFrame) -> DataFrame:
     created = lookup_join(judged.where("outcome = 'created'"), sizes, ["raw_hash"], "left")
     return created.selectExpr(
         f"left(sha2(request_key, 256), {RUN_ID_LENGTH}) AS run_id",
-        *("request_key", *_REQUEST, "input_count", "'queued' AS status"),
-        *("received_at AS created_at", "received_at AS updated_at", "false AS cancel_requested"),
-        *("double(NULL) AS elapsed_ms", "string(NULL) AS error"),
+        "request_key", *_REQUEST, "input_count", "'queued' AS status",
+        "received_at AS created_at", "received_at AS updated_at", "false AS cancel_requested",
+        "double(NULL) AS elapsed_ms", "string(NULL) AS error",
         f"cast(array() AS {runs.schema['steps'].dataType.simpleString()}) AS steps",
     ).selectExpr(*runs.columns)
 
@@ -83,7 +84,8 @@ def recover(runs: DataFrame, restarted_at: datetime) -> DataFrame:
 
 def with_queue_position(runs: DataFrame) -> DataFrame:
     """Add whether each run is `retryable` and, if it is queued, its turn: oldest first."""
-    queue = with_position(runs.where("status = 'queued'"), ["created_at", "run_id"], "queue_position")
+    waiting = runs.where("status = 'queued'")
+    queue = with_position(waiting, ["created_at", "run_id"], "queue_position")
     return union_all(queue, runs.where("status <> 'queued'")).selectExpr(
         "*", f"{one_of('status', RETRYABLE)} AS retryable"
     )
@@ -98,7 +100,7 @@ def recent(runs: DataFrame, limit: int = 50) -> DataFrame:
     )
     retries = runs.groupBy(*exprs("parent_id AS run_id")).agg(*exprs("count(*) AS retries"))
     return latest.join(retries, "run_id", "left").selectExpr(
-        *("run_id", "position", "scenario", "status", "created_at", "input_count", "raw_hash"),
+        "run_id", "position", "scenario", "status", "created_at", "input_count", "raw_hash",
         "parent_id",
         "try_element_at(steps, -1).name AS last_step",
         "nvl(retries, 0) AS retries",
@@ -108,7 +110,8 @@ def recent(runs: DataFrame, limit: int = 50) -> DataFrame:
 def lineage(runs: DataFrame) -> DataFrame:
     """Each run's first attempt, its depth below it, and the family's size and first publication."""
     reached = roots(runs.selectExpr("run_id AS node", "parent_id AS parent"))
-    traced = runs.join(reached.selectExpr("node AS run_id", "root AS root_id", "depth"), "run_id", "left")
+    origins = reached.selectExpr("node AS run_id", "root AS root_id", "depth")
+    traced = runs.join(origins, "run_id", "left")
     families = traced.groupBy("root_id").agg(
         *exprs(
             "count(*) AS family_runs",

@@ -5,7 +5,6 @@ of all rows. Aggregates cope by combining before the shuffle. Joins and windows
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,17 +74,6 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
     return joined.selectExpr(*rows.columns, f"rising_id + id_offset AS {name}")
 
 
-def union_all(*tables: DataFrame) -> DataFrame:
-    """All rows of the tables, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def side_by_side(*tables: DataFrame) -> DataFrame:
-    """One row with the columns of several tables of at most one row each."""
-    stacked = union_all(*tables)
-    return stacked.selectExpr(*(f"first({name}, true) AS {name}" for name in stacked.columns))
-
-
 class _Slices:
     """Rows cut into equally large ranges of (keys, order), so that a hot key spans several.
 

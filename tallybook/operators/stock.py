@@ -81,7 +81,7 @@ def negative_stock(moves: DataFrame) -> DataFrame:
         .selectExpr(
             "sku",
             "if(on_hand < 0, 'final', 'historical') AS kind",
-            *("on_hand", "first_negative_at", "first_negative_balance", "lowest_balance"),
+            "on_hand", "first_negative_at", "first_negative_balance", "lowest_balance",
         )
     )
 
@@ -118,12 +118,13 @@ def rollforward(moves: DataFrame) -> DataFrame:
 
     The window holds one row per month of a SKU, however many movements it has.
     """
-    flows = {"received": RECEIPT, "adjusted": ADJUSTMENT, "shipped": SHIPMENT}
     monthly = checkpoint(
         moves.groupBy(*exprs("sku", "trunc(occurred_at, 'month') AS active_month")).agg(
             *exprs(
                 "sum(quantity) AS net",
-                *(f"sum(if(event_type = '{kind}', quantity, 0)) AS {flow}" for flow, kind in flows.items()),
+                f"sum(if(event_type = '{RECEIPT}', quantity, 0)) AS received",
+                f"sum(if(event_type = '{ADJUSTMENT}', quantity, 0)) AS adjusted",
+                f"sum(if(event_type = '{SHIPMENT}', -quantity, 0)) AS shipped",
             )
         )
     )
@@ -142,7 +143,7 @@ def rollforward(moves: DataFrame) -> DataFrame:
             "closing - if(start = active_month, net, 0) AS opening",
             "if(start = active_month, received, 0) AS received",
             "if(start = active_month, adjusted, 0) AS adjusted",
-            "if(start = active_month, -shipped, 0) AS shipped",
+            "if(start = active_month, shipped, 0) AS shipped",
             "closing",
         )
     )

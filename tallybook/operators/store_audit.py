@@ -1,8 +1,8 @@
 """Audit a publication store from two tables: its runs, and its files as (path, content).
 
-Paths are `raw/<hash>.json`, `staging/<run>/<name>` and `snapshots/<run>/<name>`. Any file may be
-damaged, so nothing here fails on bad content, and nothing here deletes. Content is hashed or parsed
-where it is scanned, so that only small values are shuffled.
+Paths are `staging/<run>/<name>`, `snapshots/<run>/<name>`, and `raw/<hash>.json` or
+`raw/<hash>/<name>`. Any file may be damaged, so nothing here fails on bad content, and nothing here
+deletes. Content is hashed or parsed where it is scanned, so that only small values are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import exprs, json_text, money
 from tallybook.functions.json_text import member, strict
-from tallybook.operators.skew import lookup_join, side_by_side, union_all, with_position
+from tallybook.operators.skew import lookup_join, with_position
+from tallybook.operators.unions import side_by_side, union_all
 from tallybook.sources.scratch import checkpoint
 
 # A folder with more files than this gets a manifest in several parts.
@@ -21,11 +22,12 @@ HASH_RESULT = """CASE WHEN expected IS NULL THEN 'unlisted' WHEN observed IS NUL
     WHEN observed = expected THEN 'ok' ELSE 'mismatch' END"""
 
 _PUBLISHED = "status = 'published'"
-_BYTES = "bigint(nvl(octet_length(content), 0)) AS bytes"
 
 
 def located(files: DataFrame) -> DataFrame:
-    """Add the `area`, `folder` and `name` that make up each path."""
+    """Add the `area`, `folder` and `name` that make up each path, and `bytes` unless given."""
+    if "bytes" not in files.columns:
+        files = files.selectExpr("*", "bigint(nvl(octet_length(content), 0)) AS bytes")
     parts = "split(path, '/', 3)"
     return files.selectExpr(
         "*", *(f"get({parts}, {i}) AS {part}" for i, part in enumerate(("area", "folder", "name")))
@@ -37,7 +39,6 @@ def orphan_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
     folders = (
         located(files)
         .where("area = 'snapshots'")
-        .selectExpr("folder", "modified_at", _BYTES)
         .groupBy("folder")
         .agg(
             *exprs(
@@ -66,7 +67,9 @@ def reports(files: DataFrame, area: str) -> DataFrame:
         f"{strict(member('document', path), sql_type)} AS {path.removeprefix('totals.')}"
         for path, sql_type in fields.items()
     )
-    return _documents(files, area, "report.json").selectExpr("run_id", f"inline(array(struct({read})))")
+    # The one-row generator keeps filters on these fields from parsing the report again.
+    documents = _documents(files, area, "report.json")
+    return documents.selectExpr("run_id", f"inline(array(struct({read})))")
 
 
 def overview(runs: DataFrame, files: DataFrame) -> DataFrame:
@@ -84,9 +87,9 @@ def overview(runs: DataFrame, files: DataFrame) -> DataFrame:
         reports(files.where(F.col("path") == report_path), "snapshots").drop("run_id"),
         orphan_snapshots(runs, files).selectExpr("count(*) AS orphans"),
     ).selectExpr(
-        *("run_id", "published_at", "fingerprint", "accepted_count", "duplicate_count"),
+        "run_id", "published_at", "fingerprint", "accepted_count", "duplicate_count",
         *money.METRICS,
-        *("latest_status", "orphans"),
+        "latest_status", "orphans",
     )
 
 
@@ -97,7 +100,7 @@ def compare_totals(pairs: DataFrame, keep: list[str]) -> DataFrame:
         "*", f"stack({len(money.METRICS)}, {cells}) AS (metric, before_cents, after_cents)"
     ).selectExpr(
         *keep,
-        *("metric", "before_cents", "after_cents", "after_cents - before_cents AS difference"),
+        "metric", "before_cents", "after_cents", "after_cents - before_cents AS difference",
         "before.fingerprint = after.fingerprint AS same_business_result",
     )
 
@@ -115,22 +118,22 @@ def publication_history(runs: DataFrame, files: DataFrame) -> DataFrame:
     previous = ranked.selectExpr(
         "position + 1 AS position", "run_id AS previous_run_id", "after AS before"
     )
-    return compare_totals(ranked.join(previous, "position"), ["run_id", "previous_run_id"]).selectExpr(
-        "run_id", "metric", "* EXCEPT (run_id, metric)"
-    )
+    compared = compare_totals(ranked.join(previous, "position"), ["run_id", "previous_run_id"])
+    return compared.selectExpr("run_id", "metric", "* EXCEPT (run_id, metric)")
 
 
 def verify_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Check every published run's files against its manifest, and its input against its hash."""
     listed = json_text.members(member("document", "artifacts"))
-    manifests = _documents(files, "snapshots", "manifest.json").selectExpr(
-        "run_id", f"transform_values({listed}, (file, hash) -> {strict('hash', 'STRING')}) AS listed"
+    sealed = _documents(files, "snapshots", "manifest.json").selectExpr(
+        "run_id",
+        f"transform_values({listed}, (file, hash) -> {strict('hash', 'STRING')}) AS listed",
     )
     published = checkpoint(
         runs.where(_PUBLISHED)
-        .join(manifests, "run_id", "left")
+        .join(sealed, "run_id", "left")
         .selectExpr(
-            *("run_id", "raw_hash", "listed", "concat('snapshots/', run_id, '/') AS home"),
+            "run_id", "raw_hash", "listed", "concat('snapshots/', run_id, '/') AS home",
             "forall(map_values(listed), hash -> hash IS NOT NULL) IS TRUE AS usable",
         )
     )
@@ -169,7 +172,7 @@ def manifests(
     staged = checkpoint(
         located(files)
         .where("area = 'staging'")
-        .selectExpr("folder AS run_id", "name", "sha2(content, 256) AS sha256", _BYTES)
+        .selectExpr("folder AS run_id", "name", "sha2(content, 256) AS sha256", "bytes")
     )
     ready = (
         staged.groupBy("run_id")
@@ -183,8 +186,8 @@ def manifests(
         .where("unsealed AND can_publish AND fingerprint IS NOT NULL")
         .join(runs, "run_id")
         .selectExpr(
-            *("run_id", "raw_hash", "transform_version"),
-            *("fingerprint AS business_fingerprint", "parts"),
+            "run_id", "raw_hash", "transform_version",
+            "fingerprint AS business_fingerprint", "parts",
         )
     )
     return (
@@ -201,7 +204,7 @@ def manifests(
 
 
 def retained_items(runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The numbered items of each run's input, a JSON array, or one row that says why it is refused."""
+    """The numbered items of each run's input, a JSON array, or one row on why it is refused."""
     inputs = runs.select("raw_hash").distinct()
     stored = files.where("path LIKE 'raw/%.json' AND content IS NOT NULL").selectExpr(
         "substr(path, 5, length(path) - 9) AS raw_hash", "content"
@@ -219,10 +222,11 @@ def retained_items(runs: DataFrame, files: DataFrame) -> DataFrame:
         .selectExpr(
             "raw_hash",
             "intact",
-            f"posexplode_outer(if(intact AND {well_formed}, {exact_items}, NULL)) AS (index, element)",
+            f"posexplode_outer(if(intact AND {well_formed}, {exact_items}, NULL))"
+            " AS (index, element)",
         )
         .selectExpr(
-            *("raw_hash", "intact", "index + 1L AS line"),
+            "raw_hash", "intact", "index + 1L AS line",
             f"if({is_string}, {json_text.unmarked(f'string({event_id})')}, NULL) AS event_id",
             f"{json_text.canonical('element')} AS item",
         )
@@ -254,20 +258,27 @@ def retention_plan(runs: DataFrame, files: DataFrame, days: int = 30) -> DataFra
     owners = (
         runs.withColumn("newest", newest.scalar())
         .selectExpr(
-            "stack(2, false, run_id, true, concat('raw/', raw_hash, '.json')) AS (is_input, owner)",
+            "stack(2, false, run_id, true, raw_hash) AS (is_input, owner)",
             f"{retained} AS retained",
             f"{_PUBLISHED} AS published",
         )
         .groupBy("is_input", "owner")
         .agg(
             *exprs(
-                "count(*) AS runs", "bool_or(retained) AS retained", "bool_or(published) AS published"
+                "count(*) AS runs",
+                "bool_or(retained) AS retained",
+                "bool_or(published) AS published",
             )
         )
     )
     owned = located(files).selectExpr(
-        *("path", "area", _BYTES, "area NOT IN ('staging', 'snapshots') AS is_input"),
-        "if(area IN ('staging', 'snapshots'), folder, path) AS owner",
+        "path",
+        "area",
+        "bytes",
+        "area = 'raw' AS is_input",
+        """CASE WHEN area NOT IN ('raw', 'staging', 'snapshots') THEN NULL
+            WHEN name IS NOT NULL THEN folder
+            WHEN path LIKE 'raw/%.json' THEN left(folder, length(folder) - 5) END AS owner""",
     )
     action = """CASE WHEN retained THEN 'keep'
         WHEN runs IS NULL OR area = 'snapshots' AND NOT published THEN 'review' ELSE 'expire' END"""

@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallybook import event_format as fmt
+from tallybook.functions import case
 from tallybook.operators import identity
-from tallybook.operators.skew import union_all
+from tallybook.operators.unions import union_all
 
 # The event types in each typed table.
 TABLE_TYPES = {
@@ -32,7 +33,7 @@ def of_one_type(deliveries: DataFrame, event_type: str) -> DataFrame:
         *ENVELOPE_COLUMNS,
         *fmt.PAYLOAD[event_type],
         *([f"transform(lines, element -> struct({lines})) AS lines"] if lines else []),
-        *("payload", "envelope_extra", "business_hash"),
+        "payload", "envelope_extra", "business_hash",
     )
 
 
@@ -78,5 +79,4 @@ def _hashed(deliveries: DataFrame) -> DataFrame:
 def _known_type(event_types: tuple[str, ...]) -> str:
     """event_type spelled with constants, so that a filter on it drops whole tables from a plan."""
     *others, last = event_types
-    cases = " ".join(f"WHEN '{kind}' THEN '{kind}'" for kind in others)
-    return f"CASE event_type {cases} ELSE '{last}' END" if others else f"'{last}'"
+    return case("event_type", {kind: f"'{kind}'" for kind in others}, f"'{last}'")

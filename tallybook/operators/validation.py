@@ -13,7 +13,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 
 from tallybook import event_format as fmt
-from tallybook.functions import exprs, json_text, let, one_of
+from tallybook.functions import case, exprs, json_text, let, one_of, rarely
 from tallybook.functions.json_text import has_type, member
 
 MAX_MESSAGE_LENGTH = 1200
@@ -61,7 +61,8 @@ def describe_rejects(validated: DataFrame) -> DataFrame:
     given_id = let(
         "id_text",
         f"if(is_object, {id_text}, NULL)",
-        """CASE WHEN id_text LIKE '"%' THEN event_id WHEN id_text RLIKE '^-?[0-9]+$' THEN id_text END""",
+        """CASE WHEN id_text LIKE '"%' THEN event_id
+            WHEN id_text RLIKE '^-?[0-9]+$' THEN id_text END""",
     )
     faults = "transform(violations, v -> concat(v.path, ' is ', v.problem, ' (', v.rule, ')'))"
     return validated.selectExpr(
@@ -122,8 +123,8 @@ def _typed_columns() -> list[str]:
         if rule.default:
             value = f"nvl({value}, '{rule.default}')"
         columns.append(f"if({one_of('fields.event_type', kinds)}, {value}, NULL) AS {name}")
-    lines = " ".join(f"WHEN '{kind}' THEN {_typed_lines(rules)}" for kind, rules in fmt.LINE.items())
-    return [*columns, f"CASE fields.event_type {lines} END AS lines"]
+    lines = {kind: _typed_lines(rules) for kind, rules in fmt.LINE.items()}
+    return [*columns, f"{case('fields.event_type', lines)} AS lines"]
 
 
 def _typed_lines(rules: dict) -> str:
@@ -150,8 +151,7 @@ def _values_hold() -> str:
             f" AND forall(lines, element -> {all_hold(rules, 'element.')})"
         )
     by_type[fmt.ORDER] += " AND size(array_distinct(lines.sku)) = size(lines)"
-    cases = " ".join(f"WHEN '{kind}' THEN {holds}" for kind, holds in by_type.items())
-    return f"{all_hold(fmt.ENVELOPE)} AND CASE event_type {cases} END"
+    return f"{all_hold(fmt.ENVELOPE)} AND {case('event_type', by_type)}"
 
 
 def _fault(part: str, path: str, rule: str, problem: str = "'invalid'") -> str:
@@ -219,4 +219,4 @@ def _faults() -> str:
     no_object = _fault("envelope", "'$'", "object")
     in_payload = f"if(has_payload, concat({_payload_faults()}, {_line_faults()}), array())"
     found = f"filter(concat({_envelope_faults()}, {in_payload}), fault -> fault IS NOT NULL)"
-    return f"if(is_object, {found}, array({no_object}))"
+    return rarely(f"if(is_object, {found}, array({no_object}))")

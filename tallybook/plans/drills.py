@@ -74,8 +74,8 @@ def restart_after_hard_stop(
     active = store.active_run()
     rows = [
         (
-            *(numbers[run.run_id], run.scenario, run.status, numbers.get(run.parent_id)),
-            *(run.input_count, _net_cents(store, run), run == active),
+            numbers[run.run_id], run.scenario, run.status, numbers.get(run.parent_id),
+            run.input_count, _net_cents(store, run), run == active,
         )
         for run in map(store.run, numbers)
     ]
@@ -125,8 +125,8 @@ def concurrent_submissions(spark: SparkSession, data_dir: str, rivals: int = 2)
     runs = [store.run(run_id).unless_failed() for run_id in requests]
     rows = [
         (
-            *(run.scenario, run.parent_id is not None, run.status, run.input_count),
-            *(_net_cents(store, run), requests[run.run_id]),
+            run.scenario, run.parent_id is not None, run.status, run.input_count,
+            _net_cents(store, run), requests[run.run_id],
             sum(step["name"] == "rebuild" for step in run.steps),
             any(_overlap(run, other) for other in runs if other != run),
             torn_reads[run.run_id],

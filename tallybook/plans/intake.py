@@ -58,8 +58,8 @@ def route_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     return typed.widen(*tables).selectExpr(
         *typed.ENVELOPE_COLUMNS,
-        *("customer_id", "order_id", "payment_id", "amount_cents", "currency", "sku", "quantity"),
-        *("reason", "name", "category", "unit_price_cents", "lines"),
+        "customer_id", "order_id", "payment_id", "amount_cents", "currency", "sku", "quantity",
+        "reason", "name", "category", "unit_price_cents", "lines",
     )
 
 

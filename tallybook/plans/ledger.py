@@ -24,8 +24,8 @@ def rebuild_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild everything from the feed, and return the summary of the written report."""
     summary = _candidate(spark, data_dir).summary()
     return summary.selectExpr(
-        *("input_count", "accepted_count", "duplicate_count", "exception_count", *money.METRICS),
-        *("event_time_min", "event_time_max", "arrival_time_max", "can_publish", "fingerprint"),
+        "input_count", "accepted_count", "duplicate_count", "exception_count", *money.METRICS,
+        "event_time_min", "event_time_max", "arrival_time_max", "can_publish", "fingerprint",
     )
 
 
@@ -43,8 +43,8 @@ def accepted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events table: one event per identity, with the input line it came from."""
     events = store_events(_new_report(spark), inputs.feed_events(spark, data_dir))
     return events.selectExpr(
-        *("source", "event_id", "event_type", "entity_id", "occurred_at", "ingested_at"),
-        *("payload", "line AS input_line", "business_hash"),
+        "source", "event_id", "event_type", "entity_id", "occurred_at", "ingested_at",
+        "payload", "line AS input_line", "business_hash",
     )
 
 
@@ -69,8 +69,8 @@ def inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     concerned = (SHIPMENT, RECEIPT, ADJUSTMENT, PRODUCT)
     events = checkpoint(
         identity.of_type(inputs.feed_events(spark, data_dir), *concerned).selectExpr(
-            *("line", "source", "event_id", "event_type", "occurred_at"),
-            *("sku", "quantity", "lines", "name"),
+            "line", "source", "event_id", "event_type", "occurred_at",
+            "sku", "quantity", "lines", "name",
         )
     )
     on_hand = stock.on_hand(stock.movements(events))

@@ -20,7 +20,7 @@ from tallybook.operators import (
     stock,
     typed,
 )
-from tallybook.operators.skew import union_all
+from tallybook.operators.unions import union_all
 from tallybook.plans import inputs
 from tallybook.plans.inputs import ORDERS, PRODUCTS
 from tallybook.session import concurrently
@@ -128,8 +128,8 @@ def merge_late_product_versions(
         restatement.restate_order_lines(lines, known, typed.accepted(tables))
         .where("product <> old_product OR product_event_id IS DISTINCT FROM old_product_event_id")
         .selectExpr(
-            *("input_line", "line_pos", "order_id", "sku", "booked_cents"),
-            *("old_product", "old_product_event_id"),
-            *("product AS new_product", "product_event_id AS new_product_event_id"),
+            "input_line", "line_pos", "order_id", "sku", "booked_cents",
+            "old_product", "old_product_event_id",
+            "product AS new_product", "product_event_id AS new_product_event_id",
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import exprs
 from tallybook.operators import cash, content, digests, identity, products, reconciliation, stock
-from tallybook.operators.skew import union_all
+from tallybook.operators.unions import union_all
 from tallybook.plans import inputs
 from tallybook.session import concurrently
 from tallybook.sources.parquet import local_table

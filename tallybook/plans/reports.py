@@ -75,8 +75,8 @@ def totals_as_known(
 def order_lines_asof_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with the product version in force at order time, at its ordered price."""
     return products.order_lines(typed_events(spark, data_dir, ORDERS, PRODUCTS)).selectExpr(
-        *("input_line", "line_pos", "input_event_id", "order_id", "customer_id", "occurred_at"),
-        *("sku", "product", "product_event_id", "quantity", "unit_price_cents", "booked_cents"),
+        "input_line", "line_pos", "input_event_id", "order_id", "customer_id", "occurred_at",
+        "sku", "product", "product_event_id", "quantity", "unit_price_cents", "booked_cents",
     )
 
 

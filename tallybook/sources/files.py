@@ -1,7 +1,7 @@
-"""Small files and folders on any file system that Spark can reach.
+"""Files and folders on any file system that Spark can reach.
 
-Only control data passes through here: run records, markers and one-row reports. Tables are always
-read and written by Spark tasks.
+Only control data passes through a `Folder`: run records, markers and one-row reports. Tables and
+bulk content are always read and written by Spark tasks.
 """
 
 import errno
@@ -10,7 +10,7 @@ import posixpath
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -70,7 +70,8 @@ class Folder:
         jvm = self.spark._jvm
         target = self._hadoop(new_name)
         self._fs.mkdirs(target.getParent())
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self._settings)
+        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(target.toUri(), self._settings)
         no_overwrite = self.spark.sparkContext._gateway.new_array(
             getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0
         )
@@ -124,3 +125,17 @@ class Folder:
                 return False
             raise
         return True
+
+
+def read_files(folder: Folder, **options) -> DataFrame:
+    """All files below a folder as (path, modified_at, bytes, content), with relative paths.
+
+    Content is read only if it is used. As in any scan, names starting with _ or . are skipped.
+    """
+    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, **options)
+    return reader.load(folder.location).selectExpr(
+        f"substr(path, {len(folder.location) + 2}) AS path",
+        "modificationTime AS modified_at",
+        "length AS bytes",
+        "content",
+    )

@@ -1,9 +1,9 @@
-"""Raw batches as JSON Lines: one folder per landing day, one item per line of text."""
+"""Raw batches as text: dated folders of JSON Lines, or files that each hold one JSON array."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions import exprs
-from tallybook.operators.skew import lookup_join, running_sums
+from tallybook.functions import exprs, json_text
+from tallybook.operators.skew import lookup_join, running_sums, with_position
 from tallybook.session import configure
 from tallybook.sources.scratch import stage
 
@@ -31,11 +31,10 @@ def read_text_batch(spark: SparkSession, path: str) -> DataFrame:
     are put in order, so the text itself is never sorted.
     """
     split = ["file", "split_start"]
-    text = configure(spark).read.schema("value string, landed_on date").text(path, lineSep="\n")
+    text = configure(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
     # The ids rise by one per line within a split. Storing them fixes them for both readers below.
     lines = stage(
         text.selectExpr(
-            "landed_on",
             "value AS raw",
             "_metadata.file_path AS file",
             "_metadata.file_size AS file_size",
@@ -44,20 +43,41 @@ def read_text_batch(spark: SparkSession, path: str) -> DataFrame:
         ),
         "text_lines",
     )
-    splits = lines.groupBy(*split, "landed_on", "file_size").agg(
+    splits = lines.groupBy(*split, "file_size").agg(
         *exprs("count(*) AS items", "max(id) AS last_id", "sum(octet_length(raw) + 1) AS bytes")
     )
     # The text reader swallows a byte order mark at the start of a file. Its three bytes show as a
     # gap in the file's size, and it is put back so that an item reads the same wherever it lies.
     splits = splits.selectExpr(
         "*",
+        "date(regexp_extract(file, 'landed_on=([^/]*)/[^/]*$')) AS landed_on",
         "length(file) AS name_length",
         "split_start = 0 AND file_size - sum(bytes) OVER (PARTITION BY file) = 3 AS lost_mark",
     )
     order = ["landed_on", "name_length", *split]
-    ends = running_sums(splits, [], order, last_line="items").drop("landed_on", "file_size")
+    ends = running_sums(splits, [], order, last_line="items").drop("file_size")
     return lookup_join(lines, ends, split, "inner").selectExpr(
         "last_line - (last_id - id) AS line",
         "landed_on",
         r"if(lost_mark AND last_id - id = items - 1, concat('\uFEFF', raw), raw) AS raw",
     )
+
+
+def read_array_batch(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON array files as one batch of (line, raw), numbered by file name and position.
+
+    An array cannot be split, so each file is parsed by one task; large batches belong in JSON Lines
+    or Parquet. A file that is no JSON array fails the read, since its items cannot be told apart.
+    """
+    given = json_text.elements(json_text.parse_exact("value"))
+    items = f"""nvl(if({json_text.parse_strict("value")} IS NULL, NULL, {given}),
+        raise_error(concat('not a JSON array: ', file)))"""
+    elements = (
+        configure(spark)
+        .read.text(path, wholetext=True)
+        .selectExpr("value", "_metadata.file_path AS file")
+        .selectExpr("file", f"posexplode({items}) AS (index, element)")
+        .selectExpr("file", "index", f"{json_text.canonical('element')} AS raw")
+    )
+    numbered = with_position(stage(elements, "array_items"), ["file", "index"], "line")
+    return numbered.select("line", "raw")

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from tallybook.errors import NotFound, Refused
 from tallybook.functions import exprs
-from tallybook.operators.skew import lookup_join, union_all
+from tallybook.operators.skew import lookup_join
+from tallybook.operators.unions import union_all
 from tallybook.sources.files import Folder
 from tallybook.sources.parquet import write_table
 

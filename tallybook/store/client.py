@@ -14,10 +14,10 @@ from tallybook.functions import exprs
 from tallybook.jobs.report import Report
 from tallybook.operators.digests import checksum
 from tallybook.operators.runs import RETRYABLE
-from tallybook.operators.skew import side_by_side
+from tallybook.operators.unions import side_by_side
 from tallybook.operators.store_audit import compare_totals
 from tallybook.session import configure
-from tallybook.sources.files import Folder
+from tallybook.sources.files import Folder, read_files
 from tallybook.sources.parquet import local_table
 from tallybook.sources.tables import SCHEMAS
 from tallybook.store import manifest
@@ -115,6 +115,11 @@ class Store:
             .select("state.*")
         )
 
+    def files(self, names: str = "*") -> DataFrame:
+        """The inputs and outputs whose file name matches a glob, as `store_audit` takes them."""
+        listed = read_files(self.folder, pathGlobFilter=names)
+        return listed.where("path RLIKE '^(raw|staging|snapshots)/'")
+
     def active_run(self) -> Run | None:
         """The run whose snapshot consumers should read; None until something is published."""
         active = self.head.read().get("active")

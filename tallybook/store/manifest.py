@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallybook.functions import exprs
 from tallybook.jobs.report import Report
 from tallybook.operators.store_audit import HASH_RESULT
+from tallybook.sources.files import read_files
 from tallybook.sources.parquet import write_table
 from tallybook.store.run import Run, now
 
@@ -61,13 +62,8 @@ def check_artifacts(snapshot: Report) -> DataFrame:
 
 
 def _hashed_files(report: Report, **options) -> DataFrame:
-    reader = report.spark.read.format("binaryFile").options(recursiveFileLookup=True, **options)
     return (
-        reader.load(report.folder.location)
-        .selectExpr(
-            f"substr(path, {len(report.folder.location) + 2}) AS path",
-            "length AS bytes",
-            "sha2(content, 256) AS sha256",
-        )
+        read_files(report.folder, **options)
         .where(f"path <> '{HEADER_FILE}' AND path NOT LIKE '{FILE_TABLE}/%'")
+        .selectExpr("path", "bytes", "sha2(content, 256) AS sha256")
     )

@@ -8,7 +8,7 @@ from tallybook.functions import exprs
 from tallybook.jobs.incremental import CashLedger
 from tallybook.operators import identity
 from tallybook.operators.content import decode, valid_only
-from tallybook.operators.skew import union_all
+from tallybook.operators.unions import union_all
 from tallybook.operators.validation import validate
 from tallybook.sources.versioned import AppendTable
 from tallybook.streaming.job import StreamJob, commit_state

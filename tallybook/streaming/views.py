@@ -13,7 +13,8 @@ from tallybook.event_format import IDENTITY, ORDER
 from tallybook.jobs.incremental import adjusted, mirror, signed_changes
 from tallybook.operators import identity, orders, relationships, stock
 from tallybook.operators.relationships import PREREQUISITE
-from tallybook.operators.skew import lookup_join, union_all
+from tallybook.operators.skew import lookup_join
+from tallybook.operators.unions import union_all
 from tallybook.sources.scratch import checkpoint
 from tallybook.streaming.job import StreamJob, commit_state
 

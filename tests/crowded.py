@@ -25,16 +25,16 @@ CUTS = [
     datetime(*day, tzinfo=timezone.utc)
     for day in [
         *((2024, month, 1) for month in (2, 8, 9, 10, 11, 12)),
-        *((2024, 11, 28), (2024, 12, 2), (2025, 2, 1), (2025, 4, 10), (2025, 5, 1)),
+        (2024, 11, 28), (2024, 12, 2), (2025, 2, 1), (2025, 4, 10), (2025, 5, 1),
     ]
 ]
 NUDGES = [timedelta(microseconds=n) for n in (0, 0, -1, 1, 1_500_000, 86_400_000_000)]
 LANDING_DAYS = [date(2025, 4, 18), date(2025, 4, 19), date(2025, 5, 31), date(2025, 6, 1)]
 STATUSES = ["queued", "running", "published", "published", "blocked", "failed", "cancelled"]
 ODD_VALUES = [
-    *(None, True, 0, -1, 2, 2.0, 0.5, 10**9, 10**9 + 1, -(10**9), 10**25, "", " ", "2", "usd"),
-    *("a\n", "x" * 101, "é" * 120, "O1", "K1", [], [1], [{}], {}, {"b": 1, "a": [2.0, None]}),
-    *("2024-02-30T00:00Z", "2024-02-01T00:00", "2024-02-01T00:00+18:01", "2024-02-01t00:00-1800"),
+    None, True, 0, -1, 2, 2.0, 0.5, 10**9, 10**9 + 1, -(10**9), 10**25, "", " ", "2", "usd",
+    "a\n", "x" * 101, "é" * 120, "O1", "K1", [], [1], [{}], {}, {"b": 1, "a": [2.0, None]},
+    "2024-02-30T00:00Z", "2024-02-01T00:00", "2024-02-01T00:00+18:01", "2024-02-01t00:00-1800",
 ]
 BROKEN_TEXTS = [None, "", " ", "null", "7", "[]", '"text"', "{}", "{'a': 1}", '{"a": NaN}']
 
@@ -94,7 +94,8 @@ class _Maker(random.Random):
         }
         payload = {name: values[name] for name in fmt.PAYLOAD[kind]}
         if kind in fmt.LINE:
-            skus = [self.key("K", 44 if kind == fmt.ORDER else 48) for _ in range(self.randint(1, 3))]
+            pool = 44 if kind == fmt.ORDER else 48
+            skus = [self.key("K", pool) for _ in range(self.randint(1, 3))]
             payload["lines"] = [
                 {name: sku if name == "sku" else self.randint(1, 2) for name in fmt.LINE[kind]}
                 for sku in (dict.fromkeys(skus) if kind == fmt.ORDER else skus)
@@ -211,13 +212,14 @@ class _Maker(random.Random):
     def store(self) -> tuple[list[dict], list[dict]]:
         """Files and the runs that they belong to."""
         inputs = [
-            *(b"[]", b"{}", b"[1,", b'["\xff"]', b"[1] x", b"[2.0]", b"[3]", b"[4]", b"[5]"),
+            b"[]", b"{}", b"[1,", b'["\xff"]', b"[1] x", b"[2.0]", b"[3]", b"[4]", b"[5]",
             json.dumps([{"event_id": value} for value in ODD_VALUES] + ODD_VALUES).encode(),
         ]
         count = self.size // 3
         files = {f"raw/{_sha(content)}.json": content for content in inputs[: count and None]}
         runs = []
         for n in range(count):
+            parents = [None, f"r{n - 1}", f"r{n ^ 1}", self.key("r", n + 9)]
             runs.append(
                 {
                     "run_id": f"r{n}",
@@ -229,7 +231,7 @@ class _Maker(random.Random):
                     "raw_hash": _sha(self.choice([*inputs[1:], b"lost"])),
                     "input_count": 1,
                     "fault": self.choice([None, "before_publish"]),
-                    "parent_id": self.choice([None, f"r{n - 1}", f"r{n ^ 1}", self.key("r", n + 9)]),
+                    "parent_id": self.choice(parents),
                     "cancel_requested": self.one_in(2),
                     "steps": [{"name": step, "logged_at": CUTS[0]} for step in "ab"[: n % 3]],
                 }
