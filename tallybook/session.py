@@ -31,6 +31,8 @@ PREFERRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site costs several JVM round trips for every column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One rebuild generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

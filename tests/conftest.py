@@ -14,7 +14,6 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = get_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
