@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.errors import NotFound, TallybookError
-from tallybook.functions.json_text import ROW_AS_JSON
+from tallybook.functions import json_text
 from tallybook.jobs.incremental import Ledger
 from tallybook.jobs.rebuild import rebuild
 from tallybook.jobs.report import LEDGER_TABLES, REPORT_TABLES, Report
@@ -203,7 +203,7 @@ def _deliver(table: DataFrame, args: Namespace) -> None:
     if args.save:
         write_table(table, args.save)
         return
-    rows = table.limit(args.rows + 1).selectExpr(ROW_AS_JSON).collect()
+    rows = table.limit(args.rows + 1).selectExpr(json_text.lossless()).collect()
     for (text,) in rows[: args.rows]:
         print(text)
     if len(rows) > args.rows:

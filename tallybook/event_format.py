@@ -4,11 +4,10 @@ This is the only place that states the format. Validation, decoding, hashing and
 further fields are all generated from the tables below.
 """
 
-from collections.abc import Callable
+import re
 from dataclasses import dataclass
 
-from tallybook.functions import one_of
-from tallybook.functions.times import parse_instant
+from tallybook.functions.times import INSTANT_PATTERN
 
 # The seven event types.
 ORDER = "order.accepted"
@@ -20,44 +19,42 @@ ADJUSTMENT = "stock.adjusted"
 PRODUCT = "product.updated"
 EVENT_TYPES = (ORDER, CAPTURE, REFUND, SHIPMENT, RECEIPT, ADJUSTMENT, PRODUCT)
 
-# Limits on amounts and quantities, on the lines of one event, and on the spelling of ids.
-MAX_INTEGER = 1_000_000_000
 MAX_LINES = 100
-ID_PATTERN = r"\A[A-Za-z0-9_.:-]{1,100}\z"
+
+# Amounts and quantities go up to one billion.
+_ONE_TO_A_BILLION = r"(?:1000000000|[1-9]\d{0,8})"
+# One code point inside a canonical JSON string, as it is or escaped.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\[^u]|\\u....)'
 
 
 @dataclass(frozen=True)
 class Rule:
-    """What a field must be: of the JSON type that `sql_type` stands for, and such that `holds`.
+    """What a field may hold: any value whose canonical JSON text matches `pattern`.
 
-    `convert` and `holds` map SQL text to SQL text. A field with a `default` may be absent.
+    The text shows the JSON type as well, so neither 25.0 nor "25" passes for an integer. The value
+    is read as `sql_type`. A field with a `default` may be absent.
     """
 
     name: str
     sql_type: str
-    holds: Callable[[str], str]
-    convert: Callable[[str], str] = str
+    pattern: str
     default: str | None = None
 
 
-def _integer_from(least: int) -> Rule:
-    return Rule("integer", "BIGINT", lambda value: f"{value} BETWEEN {least} AND {MAX_INTEGER}")
-
-
 def _text_up_to(length: int) -> Rule:
-    return Rule("text_length", "STRING", lambda value: f"length({value}) BETWEEN 1 AND {length}")
+    return Rule("text_length", "STRING", f'"{_CHARACTER}{{1,{length}}}+"')
 
 
 def _word_among(words, default: str | None = None) -> Rule:
-    return Rule("enum", "STRING", lambda value: one_of(value, words), default=default)
+    return Rule("enum", "STRING", "|".join(f'"{re.escape(word)}"' for word in words), default)
 
 
-ID = Rule("identifier", "STRING", lambda value: f"{value} RLIKE r'{ID_PATTERN}'")
-VERSION = Rule("schema_version", "BIGINT", lambda value: f"{value} = 1")
-INSTANT = Rule("timestamp", "STRING", lambda value: f"{value} IS NOT NULL", parse_instant)
-POSITIVE = _integer_from(1)
-PRICE = _integer_from(0)
-SIGNED = _integer_from(-MAX_INTEGER)
+ID = Rule("identifier", "STRING", '"[A-Za-z0-9_.:-]{1,100}+"')
+VERSION = Rule("schema_version", "BIGINT", "1")
+INSTANT = Rule("timestamp", "STRING", f'"{INSTANT_PATTERN}"')
+POSITIVE = Rule("integer", "BIGINT", _ONE_TO_A_BILLION)
+PRICE = Rule("integer", "BIGINT", f"0|{_ONE_TO_A_BILLION}")
+SIGNED = Rule("integer", "BIGINT", f"0|-?{_ONE_TO_A_BILLION}")
 CURRENCY = _word_among(["USD"], default="USD")
 
 ENVELOPE = {

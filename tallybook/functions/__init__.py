@@ -4,6 +4,8 @@ Each takes and returns expression text, so they nest freely inside `selectExpr`,
 All use built-in functions only: no row ever leaves the JVM.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,13 +24,15 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def rarely(value: str) -> str:
-    """Mark a large expression that few rows reach, so that Spark interprets it.
+def constant(value: list | dict, sql_type: str) -> str:
+    """A nested Python value as one literal, which is far cheaper to plan than its parts."""
+    text = json.dumps(value).replace("'", r"\u0027")
+    return f"from_json(r'{text}', '{sql_type}')"
 
-    Otherwise every task would generate its code, and the code of the common case would be too
-    large for the JVM to optimise well.
-    """
-    return let("unused", "0", value)
+
+def matches(text: str, pattern: str) -> str:
+    """Whether all of `text` matches a regular expression. Unlike `$`, no line feed may follow."""
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
 def one_of(value: str, choices) -> str:

@@ -1,38 +1,33 @@
 """Strict JSON parsing and canonical JSON text, on top of Spark's VARIANT type.
 
 Canonical text has keys sorted by code point at every depth, no white space between tokens and no
-escapes beyond those that JSON requires. Integers and non-integers stay apart: 2 is not 2.0.
+escapes beyond those that JSON requires. Integers of any length are exact. Other numbers are
+doubles, and stay apart from integers: 2 is not 2.0.
 """
 
 from tallybook.functions import let
 from tallybook.functions.times import MICROSECOND_FORMAT
 
-# A whole row as one JSON object, with its nulls and with instants to the microsecond.
-ROW_AS_JSON = f"""to_json(struct(*),
-    map('ignoreNullFields', 'false', 'timestampFormat', "{MICROSECOND_FORMAT}"))"""
-
 # U+D7FF, the last character before the surrogates, marks what `parse_exact` has rewritten.
 _MARK = "\ud7ff"
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _HIGH_CHARACTER = r"[\x{D7FF}\x{E000}-\x{FFFF}]|\\u(?i:d7ff|[ef]...)"
 _UP_TO_BARE_FRACTION = rf'\G((?:[^".]++|{_STRING_TOKEN}|\.\d++[eE])*+\.\d++)'
 _UP_TO_HUGE_INTEGER = (
-    rf'\G((?:[^"\d-]++|{_STRING_TOKEN}|-?\d++[.eE][\d.eE+-]*+|-?\d{{1,38}}+(?!\d))*+)(-?\d++)'
+    rf'\G((?:[^"\d-]++|{_STRING_TOKEN}|-?\d++[.eE][\d.eE+-]*+|-?\d{{1,38}}+(?!\d))*+)'
+    r"(-?[1-9]\d++)(?!\s*+:)"
 )
 
 
-def parse_strict(text: str) -> str:
-    """The JSON value in column `text` as a variant; null if the text is anything but one value.
+def lossless(value: str = "struct(*)") -> str:
+    """A struct, by default the whole row, as JSON with its nulls and with exact instants."""
+    options = f"""map('ignoreNullFields', 'false', 'timestampFormat', "{MICROSECOND_FORMAT}")"""
+    return f"to_json({value}, {options})"
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
-    as the first element of a pair, and counts only if the second element is reached intact.
-    """
-    return let(
-        "pair",
-        f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))",
-        f"if(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}),"
-        " try_variant_get(pair, '$[0]'), NULL)",
-    )
+
+def parse_strict(text: str) -> str:
+    """The JSON value in column `text` as a variant; null if the text is anything but one value."""
+    return _only_value(text, f"xxhash64({text})")
 
 
 def utf8_text(content: str) -> str:
@@ -40,9 +35,9 @@ def utf8_text(content: str) -> str:
     return f"try_validate_utf8(cast({content} AS string))"
 
 
-def member(value: str, path: str) -> str:
-    """The variant at a dotted `path` inside `value`. Null if absent, which JSON null is not."""
-    return f"try_variant_get({value}, '$.{path}')"
+def member(value: str, path: str, sql_type: str = "variant") -> str:
+    """What lies at a dotted `path` inside a variant. As a variant, it is null only if absent."""
+    return f"try_variant_get({value}, '$.{path}', '{sql_type}')"
 
 
 def members(value: str) -> str:
@@ -50,55 +45,62 @@ def members(value: str) -> str:
     return f"try_cast({value} AS map<string,variant>)"
 
 
-def elements(value: str) -> str:
-    """The elements of a variant array as an array of variants; null for any other value."""
-    return f"try_cast({value} AS array<variant>)"
-
-
 def is_object(value: str) -> str:
     """Whether a variant is a JSON object."""
     return f"try_cast({value} AS struct<>) IS NOT NULL"
 
 
-def has_type(value: str, sql_type: str) -> str:
-    """Whether a variant is a STRING, BIGINT or BOOLEAN as it is: "25" and 25.0 are no BIGINT."""
-    return f"schema_of_variant({value}) = '{sql_type}'"
-
-
 def strict(value: str, sql_type: str) -> str:
-    """A variant as `sql_type` if it has that type, else null."""
-    return f"if({has_type(value, sql_type)}, cast({value} AS {sql_type}), NULL)"
+    """A variant as STRING, BIGINT or BOOLEAN if it is one, else null: "25" is no BIGINT."""
+    return f"if(schema_of_variant({value}) = '{sql_type}', cast({value} AS {sql_type}), NULL)"
 
 
 def parse_exact(text: str) -> str:
-    """Parse well-formed JSON in such a way that `canonical` can print it without loss.
+    """Like `parse_strict`, but in such a way that `canonical` can print the value without loss.
 
     Left alone, VARIANT prints 2.0 as 2, loses digits of integers longer than 38, and orders keys by
     UTF-16 unit. So fractions get an exponent, which keeps them non-integers; such integers become
     marked strings; and characters above the surrogates get a mark that sorts them below.
     """
-    text = rf"replace({text}, r'\\', concat(chr(92), 'u005c'))"
-    text = f"regexp_replace({text}, r'{_HIGH_CHARACTER}', '{_MARK}$0')"
-    text = f"regexp_replace({text}, r'{_UP_TO_BARE_FRACTION}', '$1e0')"
-    text = f"""regexp_replace({text}, r'{_UP_TO_HUGE_INTEGER}', '$1"{_MARK}$2"')"""
-    return f"try_parse_json({text})"
+    return _only_value(_marked(text), f"xxhash64({text})")
+
+
+def parse_elements(text: str) -> str:
+    """The `parse_exact` elements of the JSON array in `text`; null if it holds anything else.
+
+    Each element is a variant of its own, so the array may exceed the size limit of one.
+    """
+    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    guarded = f"concat('[', {_marked(text)}, ',[', string(xxhash64({text})), ']]')"
+    return let(
+        "pair",
+        f"from_json({guarded}, 'array<array<variant>>', {options})",
+        f"if(try_cast(get(get(pair, 1), 0) AS bigint) = xxhash64({text}), pair[0], NULL)",
+    )
 
 
 def unmarked(text: str) -> str:
-    """Remove the marks of `parse_exact` from a key or from printed JSON."""
+    """Remove the marks of `parse_exact` from a key, a string or printed JSON."""
     return rf"""regexp_replace({text}, r'"{_MARK}(-?\d+)"|{_MARK}(.)', '$1$2')"""
 
 
-def lower_escapes(text: str) -> str:
-    """Spell the hexadecimal escapes of control characters in lower case."""
+def canonical(value: str) -> str:
+    """The canonical text of a `parse_exact` value, or of any part of one."""
+    # Spark prints the hexadecimal escapes of control characters in upper case.
     tokens = r"regexp_extract_all(printed, r'\\u....|\\.|[^\\]+', 0)"
-    lowered = rf"transform({tokens}, token -> if(token RLIKE r'^\\u', lower(token), token))"
-    return let("printed", text, f"if(contains(printed, 'u00'), array_join({lowered}, ''), printed)")
+    lowered = r"if(token RLIKE r'^\\u', translate(token, 'ABCDEF', 'abcdef'), token)"
+    respelled = f"array_join(transform({tokens}, token -> {lowered}), '')"
+    return let(
+        "printed",
+        unmarked(f"to_json({value})"),
+        f"if(contains(printed, 'u00'), {respelled}, printed)",
+    )
 
 
-def canonical(value: str) -> str:
-    """The canonical text of a `parse_exact` value, or of any part of one."""
-    return lower_escapes(unmarked(f"to_json({value})"))
+def scalar_text(value: str) -> str:
+    """The JSON text of a `parse_exact` string or integer; empty for any other value."""
+    return f"""CASE WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT')
+        THEN {unmarked(f"to_json({value})")} WHEN {value} IS NOT NULL THEN '' END"""
 
 
 def json_type(value: str) -> str:
@@ -106,8 +108,31 @@ def json_type(value: str) -> str:
     return f"""CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
         WHEN 'VOID' THEN 'null'
         WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'BIGINT' THEN 'integer'
+        WHEN 'DECIMAL' THEN 'integer'
         WHEN 'DOUBLE' THEN 'number'
         WHEN 'ARRAY' THEN 'array'
         WHEN 'OBJECT' THEN 'object'
         WHEN 'STRING' THEN if(cast({value} AS string) RLIKE '^{_MARK}[-0-9]', 'integer', 'string')
-        ELSE 'integer' END"""
+        END"""
+
+
+def _marked(text: str) -> str:
+    marked = rf"replace({text}, r'\\', concat(chr(92), 'u005c'))"
+    marked = f"regexp_replace({marked}, r'{_HIGH_CHARACTER}', '{_MARK}$0')"
+    marked = f"regexp_replace({marked}, r'{_UP_TO_BARE_FRACTION}', '$1e0')"
+    return f"""regexp_replace({marked}, r'{_UP_TO_HUGE_INTEGER}', '$1"{_MARK}$2"')"""
+
+
+def _only_value(text: str, sentinel: str) -> str:
+    """Spark's parser stops after the first value and ignores the rest.
+
+    The text is therefore parsed as the first element of a pair, and counts only if the second
+    element, a number that the text cannot foresee, is reached intact.
+    """
+    return let(
+        "pair",
+        f"try_parse_json(concat('[', {text}, ',', string({sentinel}), ']'))",
+        f"if(try_variant_get(pair, '$[1]', 'bigint') = {sentinel},"
+        " try_variant_get(pair, '$[0]'), NULL)",
+    )

@@ -1,20 +1,27 @@
 """Instants, business dates and durations. The session's time zone is UTC."""
 
-# Date, separator, hours and minutes, optional seconds and fraction, and a mandatory offset.
-_INSTANT = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?(?:[Zz]|[+-]\d\d:?\d\d)\z"
+# The days that every year has, and the years that have one more.
+_MONTH_AND_DAY = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 )
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_DATE = rf"(?!0000)\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29"
+# Seconds and their fraction are optional. The offset is not, and is at most 18 hours.
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
+_OFFSET = r"[Zz]|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)"
+
+INSTANT_PATTERN = f"(?:{_DATE})[Tt ]{_TIME}(?:{_OFFSET})"
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def parse_instant(text: str) -> str:
-    """The instant that `text` spells with an explicit offset; null for anything else.
+    """The instant that `text` spells, which must match `INSTANT_PATTERN`.
 
-    A plain cast would also take dates, local times and padded text, yet refuses lower-case letters
-    and omitted seconds. So the spelling is checked first and then normalised.
+    A cast alone would refuse lower-case letters and omitted seconds.
     """
-    spelled = f"upper(regexp_extract({text}, r'{_INSTANT}', 0))"
-    return f"try_cast(regexp_replace({spelled}, '^.{{16}}(?!:)', '$0:00') AS timestamp)"
+    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
+    return f"cast(replace(replace({with_seconds}, 't', 'T'), 'z', 'Z') AS timestamp)"
 
 
 def instant_text(instant: str) -> str:

@@ -6,6 +6,7 @@ also covers the hard case, a late delivery that turns an accepted event into a c
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from tallybook.operators import cash, identity, products, stock
 from tallybook.operators.content import decode, valid_only
 from tallybook.operators.unions import union_all
 from tallybook.session import concurrently, configure
-from tallybook.sources.scratch import checkpoint, staged
+from tallybook.sources.scratch import staged
 from tallybook.sources.versioned import AppendTable, KeyedTable
 
 
@@ -41,7 +42,8 @@ class CashLedger:
         if load_no not in self.identities.versions():
             self._absorb(load_no, items)
         for version in sorted(set(self.identities.versions()) - self._finished()):
-            self._restate(version, checkpoint(signed_changes(self.identities, version)))
+            with signed_changes(self.identities, version) as changes:
+                self._restate(version, changes)
 
     def _absorb(self, load_no: int, items: DataFrame) -> None:
         with staged(decode(items), "deliveries") as decoded:
@@ -92,18 +94,21 @@ class Ledger(CashLedger):
         self.inventory.commit(version, stock.inventory(totals, names), delete_when="movements = 0")
 
 
-def signed_changes(identities: KeyedTable, version: int) -> DataFrame:
+def signed_changes(identities: KeyedTable, version: int) -> AbstractContextManager[DataFrame]:
     """What one version did to the accepted events: `sign` 1 for each added, -1 for each taken back.
 
     Only an identity with several deliveries can have been seen before, so only those are looked up.
+    The changes are staged, which tells Spark their real size: if that is small, it broadcasts their
+    keys and does not shuffle the stored tables in which it looks them up.
     """
     after = identities.written_in(version)
     before = identities.superseded_by(version, after.where("deliveries > 1"))
-    return (
+    changes = (
         union_all(after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign"))
         .where("NOT conflict")
         .drop("conflict", "deliveries", "business_hash", "payload", "envelope_extra")
     )
+    return staged(changes, "changes")
 
 
 def adjusted(

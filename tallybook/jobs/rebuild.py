@@ -4,12 +4,12 @@ Raw text is parsed once. The events table is then the only input of everything e
 reads what the one before it stored, so the checks audit the files that will be published.
 """
 
+import json
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallybook.errors import Refused
-from tallybook.functions import money
-from tallybook.functions.json_text import ROW_AS_JSON
+from tallybook.functions import json_text
 from tallybook.jobs.report import SUMMARY_FILE, Report
 from tallybook.operators import (
     cash,
@@ -22,9 +22,10 @@ from tallybook.operators import (
     stock,
 )
 from tallybook.operators.content import decode, valid_only
-from tallybook.operators.unions import side_by_side
+from tallybook.operators.unions import union_all
 from tallybook.session import concurrently
-from tallybook.sources.scratch import stage, staged
+from tallybook.sources.parquet import write_table
+from tallybook.sources.scratch import scratch_path, staged
 
 # Changes whenever the same input would give other tables.
 TRANSFORM_VERSION = "tallybook-1"
@@ -39,22 +40,25 @@ def rebuild(items: DataFrame, output: str, run_id: str | None = None) -> Report:
     if report.folder.count("*"):
         raise Refused(f"the output folder {output} is not empty")
     events, quarantine = write_events(report, items)
-    concurrently(
+    findings, _, ledger_checks, (profile,) = concurrently(
         report.spark,
-        lambda: report.write("exceptions", exceptions.report(events, quarantine)),
+        lambda: write_exceptions(events, quarantine, report.table_path("exceptions")),
         lambda: write_orders(report, events),
-        lambda: report.write("daily", cash.daily(report.write("postings", cash.postings(events)))),
-        lambda: _write_stock(report, events),
+        lambda: _records(_write_and_check_ledgers(report, events)),
+        lambda: _records(reconciliation.profile(events, quarantine)),
     )
-    _write_summary(report, run_id)
+    summary = {"run_id": run_id, "transform_version": TRANSFORM_VERSION, **profile}
+    summary |= _verdict(report, findings, ledger_checks)
+    report.folder.create_text(SUMMARY_FILE, json.dumps(summary))
     return report
 
 
 def findings_only(decoded: DataFrame) -> DataFrame:
-    """The findings on a stored table of decoded items, without building the rest of the report."""
+    """Store the findings on a table of decoded items, without building the rest of the report."""
     events = identity.accepted(valid_only(decoded))
-    stored = stage(events.drop("payload", "envelope_extra", "business_hash"), "events")
-    return exceptions.report(stored, identity.quarantined(decoded))
+    with staged(events.drop("payload", "envelope_extra", "business_hash"), "events") as stored:
+        path = scratch_path(decoded.sparkSession, "exceptions")
+        return write_exceptions(stored, identity.quarantined(decoded), path)
 
 
 def write_events(report: Report, items: DataFrame) -> list[DataFrame]:
@@ -73,6 +77,21 @@ def store_events(report: Report, events: DataFrame) -> DataFrame:
     return report.write("events", table).withColumnRenamed("input_line", "line")
 
 
+def write_exceptions(events: DataFrame, quarantine: DataFrame, path: str) -> DataFrame:
+    """Write all findings, partitioned by what they concern, and return them as stored."""
+
+    def write(subject: str, findings: DataFrame) -> DataFrame:
+        return write_table(exceptions.with_severity(findings), f"{path}/subject={subject}")
+
+    parts = concurrently(
+        events.sparkSession,
+        lambda: write("sku", exceptions.sku_findings(events)),
+        lambda: write("event", exceptions.event_findings(events)),
+        lambda: write("delivery", exceptions.delivery_findings(quarantine)),
+    )
+    return union_all(*parts)
+
+
 def write_orders(report: Report, events: DataFrame) -> None:
     """Write the order store: summaries, related events and historical lines.
 
@@ -91,20 +110,39 @@ def write_orders(report: Report, events: DataFrame) -> None:
     )
 
 
-def _write_stock(report: Report, events: DataFrame) -> None:
-    moves = report.write("movements", stock.movements(events))
-    report.write("inventory", stock.inventory(stock.on_hand(moves), products.latest_names(events)))
+def _write_and_check_ledgers(report: Report, events: DataFrame) -> DataFrame:
+    """Write the money and stock tables, and return their checks against the source events."""
+
+    def write_cash() -> DataFrame:
+        return report.write("daily", cash.daily(report.write("postings", cash.postings(events))))
+
+    def write_stock() -> DataFrame:
+        on_hand = stock.on_hand(report.write("movements", stock.movements(events)))
+        return report.write("inventory", stock.inventory(on_hand, products.latest_names(events)))
 
+    daily, inventory = concurrently(report.spark, write_cash, write_stock)
+    return reconciliation.ledger_checks(reconciliation.reconcile(events, daily, inventory))
 
-def _write_summary(report: Report, run_id: str | None) -> None:
-    events, daily, inventory = map(report.table, ("events", "daily", "inventory"))
-    summary = side_by_side(
-        reconciliation.profile(events, report.table("quarantine")),
-        cash.totals(daily).selectExpr(f"struct({', '.join(money.METRICS)}) AS totals"),
-        digests.fingerprint(daily, inventory, report.table("order_lines")).select("fingerprint"),
-        reconciliation.gate(
-            reconciliation.reconcile(events, daily, inventory), report.table("exceptions")
-        ),
-    ).withColumns({"run_id": F.lit(run_id), "transform_version": F.lit(TRANSFORM_VERSION)})
-    ((text,),) = summary.selectExpr(ROW_AS_JSON).collect()
-    report.folder.create_text(SUMMARY_FILE, text)
+
+def _verdict(report: Report, findings: DataFrame, ledger_checks: list[dict]) -> dict:
+    """The totals and fingerprint of the stored tables, and whether they may be published."""
+    daily, inventory, lines = map(report.table, ("daily", "inventory", "order_lines"))
+    (digest,), (totals,), (readiness,) = concurrently(
+        report.spark,
+        lambda: _records(digests.fingerprint(daily, inventory, lines)),
+        lambda: _records(cash.totals(daily)),
+        lambda: _records(reconciliation.readiness_check(findings)),
+    )
+    checks = [*ledger_checks, readiness]
+    return {
+        "fingerprint": digest["fingerprint"],
+        "totals": totals,
+        "exception_count": readiness["observed"],
+        "checks": checks,
+        "can_publish": all(check["passed"] for check in checks),
+    }
+
+
+def _records(figures: DataFrame) -> list[dict]:
+    """The few rows of a summary figure, in the form that report.json holds them."""
+    return [json.loads(text) for (text,) in figures.selectExpr(json_text.lossless()).collect()]

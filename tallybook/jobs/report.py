@@ -46,15 +46,20 @@ class Report:
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Write one table, which must not exist yet, and return it as stored."""
-        self._tables[name] = write_table(table, self._table_path(name))
+        self._tables[name] = write_table(table, self.table_path(name))
         return self._tables[name]
 
     def table(self, name: str) -> DataFrame:
         """One of the ledger or report tables."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(self._table_path(name))
+            self._tables[name] = self.spark.read.parquet(self.table_path(name))
         return self._tables[name]
 
+    def table_path(self, name: str) -> str:
+        if name not in LEDGER_TABLES + REPORT_TABLES:
+            raise Refused(f"a report has no table {name}")
+        return self.folder.path(name if name in LEDGER_TABLES else f"report/{name}")
+
     def is_complete(self) -> bool:
         return self.folder.exists(SUMMARY_FILE)
 
@@ -99,8 +104,3 @@ class Report:
     def _document(self) -> DataFrame:
         reader = self.spark.read.schema(SUMMARY_SCHEMA).option("mode", "FAILFAST")
         return reader.json(self.folder.path(SUMMARY_FILE))
-
-    def _table_path(self, name: str) -> str:
-        if name not in LEDGER_TABLES + REPORT_TABLES:
-            raise Refused(f"a report has no table {name}")
-        return self.folder.path(name if name in LEDGER_TABLES else f"report/{name}")

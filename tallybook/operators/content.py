@@ -6,7 +6,7 @@ Content is every field but `ingested_at`, further fields included, however they
 from pyspark.sql import DataFrame
 
 from tallybook import event_format as fmt
-from tallybook.functions import case, exprs, json_text, let, rarely
+from tallybook.functions import case, exprs, json_text
 from tallybook.functions.json_text import canonical, member, members, parse_exact, unmarked
 from tallybook.functions.times import instant_text
 from tallybook.operators.validation import describe_rejects, validate
@@ -37,19 +37,33 @@ def with_business_hash(validated: DataFrame) -> DataFrame:
 
     Also adds `payload`, the whole payload with the default currency filled in, and
     `envelope_extra`, the further top-level fields or null. Plain items are printed from their typed
-    columns; only those with further fields are parsed a second time, without loss.
+    columns, and the others from their parsed `item`.
     """
-    listed = f"""concat(
-        '"entity_id":"', entity_id, '","event_id":"', event_id, '","event_type":"', event_type,
-        '","occurred_at":"', {instant_text("occurred_at")}, '","payload":', payload,
-        ',"schema_version":', schema_version, ',"source":"', source, '"')"""
-    extended = canonical(parse_exact(f"concat('{{', {listed}, ',', substr(envelope_extra, 2))"))
-    content = f"if(envelope_extra IS NULL, concat('{{', {listed}, '}}'), {extended})"
-    return validated.selectExpr(
-        "*",
-        f"CASE WHEN valid THEN if(is_plain, {_typed_payload()}, {_exact_payload()}) END AS payload",
-        f"CASE WHEN valid AND NOT is_plain THEN {_envelope_extra()} END AS envelope_extra",
-    ).selectExpr("*", f"sha2({content}, 256) AS business_hash")
+    occurred_at = instant_text("occurred_at")
+    listed = {name: _printed(name, rule) for name, rule in fmt.ENVELOPE.items()}
+    listed |= {"occurred_at": _printed(occurred_at, fmt.INSTANT), "payload": "payload"}
+    del listed["ingested_at"]
+    normalised = {"occurred_at": f"cast({occurred_at} AS variant)", "payload": "full_payload"}
+    extended = canonical(
+        f"transform_values({_unlisted('item', _array_of(['ingested_at']))},"
+        f" (key, held) -> {case('key', normalised, 'held')})"
+    )
+    content = f"if(envelope_extra IS NULL, {_object_text(listed)}, {extended})"
+    return (
+        validated.selectExpr(
+            "*",
+            f"if(valid, {_full_payload()}, NULL) AS full_payload",
+            f"if(valid, {_unlisted('item', _array_of(fmt.ENVELOPE_KEYS))}, NULL) AS further",
+        )
+        .selectExpr(
+            "* EXCEPT (further)",
+            f"if(valid AND item IS NULL, {_typed_payload()}, {canonical('full_payload')}) AS payload",
+            f"if(size(further) > 0, {canonical('further')}, NULL) AS envelope_extra",
+        )
+        .selectExpr(
+            "* EXCEPT (full_payload)", f"if(valid, sha2({content}, 256), NULL) AS business_hash"
+        )
+    )
 
 
 def content_fields(deliveries: DataFrame, keep: list[str]) -> DataFrame:
@@ -84,16 +98,15 @@ def further_field_profile(validated: DataFrame) -> DataFrame:
             {json_text.json_type("entry.value")} AS json_type))"""
 
     payload_keys = _keys_by_type({kind: fmt.payload_keys(kind) for kind in fmt.EVENT_TYPES})
-    lines = json_text.elements(member("exact", "payload.lines"))
+    lines = member("item", "payload.lines", "array<variant>")
     in_line = found("line", "element", _keys_by_type(fmt.LINE))
     everywhere = (
-        found("envelope", "exact", _array_of(fmt.ENVELOPE_KEYS)),
-        found("payload", member("exact", "payload"), payload_keys),
+        found("envelope", "item", _array_of(fmt.ENVELOPE_KEYS)),
+        found("payload", member("item", "payload"), payload_keys),
         f"if(lines IS NULL, array(), flatten(transform({lines}, element -> {in_line})))",
     )
     return (
-        validated.where("valid AND NOT is_plain")
-        .selectExpr("*", f"{parse_exact('raw')} AS exact")
+        validated.where("valid AND item IS NOT NULL")
         .selectExpr(
             "event_type", "ingested_at", f"inline(array_distinct(concat({', '.join(everywhere)})))"
         )
@@ -108,24 +121,33 @@ def further_field_profile(validated: DataFrame) -> DataFrame:
     )
 
 
-def _typed_payload() -> str:
-    """Print a payload from its columns. Those that its type does not list are null and left out."""
-    line_fields = ", ".join(f"element.{name} AS {name}" for name in sorted(fmt.LINE[fmt.ORDER]))
-    lines = f"transform(lines, element -> struct({line_fields})) AS lines"
-    fields = ", ".join(lines if name == "lines" else name for name in sorted(fmt.PAYLOAD_COLUMNS))
-    return json_text.lower_escapes(f"to_json(struct({fields}), map('ignoreNullFields', 'true'))")
+def _printed(value: str, rule: fmt.Rule) -> str:
+    """The JSON text of a typed value that needs no escapes."""
+    return f"""concat('"', {value}, '"')""" if rule.sql_type == "STRING" else f"string({value})"
 
 
-def _exact_payload() -> str:
-    lacks_currency = "currency IS NOT NULL AND given['currency'] IS NULL"
-    default = f"if({lacks_currency}, map('currency', cast(currency AS variant)), map())"
-    payload = members(member(parse_exact("raw"), "payload"))
-    return canonical(let("given", payload, f"to_variant_object(map_concat(given, {default}))"))
+def _object_text(printed: dict[str, str]) -> str:
+    """A canonical object from the JSON texts of its members. Null ones are left out."""
+    pairs = ", ".join(f"""concat('"{key}":', {printed[key]})""" for key in sorted(printed))
+    return f"concat('{{', concat_ws(',', {pairs}), '}}')"
 
 
-def _envelope_extra() -> str:
-    further = canonical(_unlisted(parse_exact("raw"), _array_of(fmt.ENVELOPE_KEYS)))
-    return rarely(f"if(size(json_object_keys(raw)) > {len(fmt.ENVELOPE_KEYS)}, {further}, NULL)")
+def _typed_payload() -> str:
+    """Print a plain item's payload from its columns."""
+    line_rules = fmt.all_fields(fmt.LINE)
+    line = _object_text({key: _printed(f"element.{key}", rule) for key, rule in line_rules.items()})
+    lines = f"concat('[', array_join(transform(lines, element -> {line}), ','), ']')"
+    scalars = {name: _printed(name, rule) for name, rule in fmt.all_fields(fmt.PAYLOAD).items()}
+    return _object_text(scalars | {"lines": lines})
+
+
+def _full_payload() -> str:
+    """The payload of `item` as a variant, with the currency if its type has one."""
+    lacks_currency = f"currency IS NOT NULL AND {member('item', 'payload.currency')} IS NULL"
+    given = member("item", "payload", "map<string,variant>")
+    filled = f"to_variant_object(map_concat({given}, map('currency', cast(currency AS variant))))"
+    return f"""CASE WHEN item IS NULL THEN NULL WHEN {lacks_currency} THEN {filled}
+        ELSE {member("item", "payload")} END"""
 
 
 def _keys_by_type(keys: dict) -> str:

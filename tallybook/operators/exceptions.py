@@ -27,22 +27,22 @@ SEVERITIES = {
 _SEVERITY = case("code", {code: f"'{severity}'" for code, severity in SEVERITIES.items()})
 
 
-def report(events: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """One row per finding: code, severity, event_id, line and message. Equal rows stay.
-
-    `events` are the accepted events and `quarantine` the deliveries that count nowhere. Each rule
-    scans its own columns of `events`, so pass a stored table.
-    """
-    withheld = quarantine.selectExpr(
-        "code", "event_id", "line",
-        "nvl(message, 'Deliveries of this identity disagree, so none of them counts.') AS message",
-    )
-    findings = union_all(withheld, event_findings(events), sku_findings(events))
+def with_severity(findings: DataFrame) -> DataFrame:
+    """Findings of any kind as code, severity, event_id, line and message. Equal rows stay."""
     return findings.selectExpr("code", f"{_SEVERITY} AS severity", "event_id", "line", "message")
 
 
+def delivery_findings(quarantine: DataFrame) -> DataFrame:
+    """One finding for each delivery that counts nowhere, being invalid or part of a conflict."""
+    conflict = "Deliveries of this identity disagree, so none of them counts."
+    return quarantine.selectExpr("code", "event_id", "line", f"nvl(message, '{conflict}') AS message")
+
+
 def event_findings(events: DataFrame) -> DataFrame:
-    """The findings that are raised on an accepted event, with its event_type."""
+    """The findings that are raised on an accepted event, with its event_type.
+
+    Each rule scans its own columns of `events`, so pass a stored table.
+    """
 
     def found(rows: DataFrame, event_type: str, code: str, message: str) -> DataFrame:
         return rows.selectExpr(
@@ -106,12 +106,7 @@ def sku_findings(events: DataFrame) -> DataFrame:
         "format_string('%s fell to %d units at %s UTC and ends at %d.',"
         " sku, first_negative_balance, string(first_negative_at), on_hand) AS message",
     )
-    return undefined.unionByName(negative)
-
-
-def counts(findings: DataFrame) -> DataFrame:
-    """The number of findings per code and severity."""
-    return findings.groupBy("code", "severity").agg(*exprs("count(*) AS exceptions"))
+    return undefined.unionByName(negative).selectExpr("*", "bigint(NULL) AS line")
 
 
 def triage(findings: DataFrame, deliveries: DataFrame, items: DataFrame) -> DataFrame:

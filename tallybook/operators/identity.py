@@ -8,7 +8,7 @@ without end collapses before the shuffle, and the same code serves batches and s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tallybook import event_format as fmt
 from tallybook.event_format import IDENTITY
@@ -17,6 +17,8 @@ from tallybook.operators.content import content_fields, valid_only
 from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
 
+FIRST_ARRIVAL = "min(struct(ingested_at, line))"
+
 _CONTENT = (
     "event_type", "entity_id", "occurred_at",
     *fmt.PAYLOAD_COLUMNS,
@@ -24,6 +26,12 @@ _CONTENT = (
 )
 
 
+def by_identity(deliveries: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+    """Group by identity. Ids share long prefixes, so their hash leads and decides the sort."""
+    keys = [*by, *IDENTITY]
+    return deliveries.groupBy(*exprs(f"xxhash64({', '.join(keys)}) AS identity_hash", *keys))
+
+
 def resolve(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per identity of the valid `deliveries`, judged separately for each value of `by`.
 
@@ -43,14 +51,13 @@ def merge(identities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = [*by, *IDENTITY]
     content = [name for name in identities.columns if name in _CONTENT and name not in keys]
     return (
-        # Ids share long prefixes. Leading with their hash lets the sort compare one number.
-        identities.groupBy(*exprs(f"xxhash64({', '.join(keys)}) AS identity_hash", *keys))
+        by_identity(identities, by)
         .agg(
             *exprs(
                 "sum(deliveries) AS deliveries",
                 "bool_or(conflict) OR min(business_hash) <> max(business_hash) AS conflict",
                 "min(business_hash) AS business_hash",
-                "min(struct(ingested_at, line)) AS arrival",
+                f"{FIRST_ARRIVAL} AS arrival",
                 *(f"any_value({name}) AS {name}" for name in content),
             )
         )

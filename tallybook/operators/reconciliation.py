@@ -56,37 +56,26 @@ def reconcile(events: DataFrame, daily: DataFrame, inventory: DataFrame) -> Data
         ),
         inventory.selectExpr("'stock' AS kind", "sku AS item", "on_hand AS observed"),
     )
-    return (
-        sides.groupBy("kind", "item")
-        .agg(*exprs(*money.sums("expected", "observed")))
-        .selectExpr("*", "observed - expected AS difference", "observed = expected AS passed")
-    )
-
+    return _compared(sides.groupBy("kind", "item").agg(*exprs(*money.sums("expected", "observed"))))
 
-def gate(reconciled: DataFrame, findings: DataFrame) -> DataFrame:
-    """One row: the `exception_count`, the five `checks`, and `can_publish` if all have passed."""
 
-    def check(name: str, unit: str, expected: str, observed: str) -> str:
-        return f"""struct('{name}' AS id, '{unit}' AS unit, {expected} AS expected,
-            {observed} AS observed, {observed} - {expected} AS difference,
-            {observed} = {expected} AS passed)"""
+def ledger_checks(reconciled: DataFrame) -> DataFrame:
+    """Four checks from `reconcile`: each money total, and the stock differences of all SKUs."""
 
     def total(side: str, metric: str) -> str:
         return f"sum({side}) FILTER (WHERE kind = 'money' AND item = '{metric}')"
 
-    ledger_checks = [
-        *(check(m, "cents", total("expected", m), total("observed", m)) for m in money.POSTED),
-        check("stock_ledger", "units", "0L", "sum(if(kind = 'stock', abs(difference), 0))"),
+    checks = [
+        *(_check(m, "cents", total("expected", m), total("observed", m)) for m in money.POSTED),
+        _check("stock_ledger", "units", "0L", "sum(if(kind = 'stock', abs(difference), 0))"),
     ]
-    no_findings = check("publication_gate", "exceptions", "0L", "exception_count")
-    return (
-        side_by_side(
-            reconciled.selectExpr(f"array({', '.join(ledger_checks)}) AS ledger_checks"),
-            findings.selectExpr("count(*) AS exception_count"),
-        )
-        .selectExpr("exception_count", f"array_append(ledger_checks, {no_findings}) AS checks")
-        .selectExpr("*", "array_min(checks.passed) AS can_publish")
-    )
+    return _compared(reconciled.selectExpr(f"inline(array({', '.join(checks)}))"))
+
+
+def readiness_check(findings: DataFrame) -> DataFrame:
+    """The fifth check: there must be no finding of any severity."""
+    check = _check("publication_gate", "exceptions", "0L", "count(*)")
+    return _compared(findings.selectExpr(f"inline(array({check}))"))
 
 
 def profile(events: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -140,3 +129,11 @@ def cell_differences(
         .where("before_value IS DISTINCT FROM after_value")
         .selectExpr("*", "nvl(after_value, 0) - nvl(before_value, 0) AS difference")
     )
+
+
+def _check(name: str, unit: str, expected: str, observed: str) -> str:
+    return f"struct('{name}' AS id, '{unit}' AS unit, {expected} AS expected, {observed} AS observed)"
+
+
+def _compared(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "observed - expected AS difference", "observed = expected AS passed")

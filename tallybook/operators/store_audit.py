@@ -209,8 +209,7 @@ def retained_items(runs: DataFrame, files: DataFrame) -> DataFrame:
     stored = files.where("path LIKE 'raw/%.json' AND content IS NOT NULL").selectExpr(
         "substr(path, 5, length(path) - 9) AS raw_hash", "content"
     )
-    well_formed = f"{json_text.parse_strict('text')} IS NOT NULL"
-    exact_items = json_text.elements(json_text.parse_exact("text"))
+    exact_items = json_text.parse_elements("text")
     event_id = member("element", "event_id")
     is_string = f"{json_text.json_type(event_id)} = 'string'"
     items = (
@@ -222,8 +221,7 @@ def retained_items(runs: DataFrame, files: DataFrame) -> DataFrame:
         .selectExpr(
             "raw_hash",
             "intact",
-            f"posexplode_outer(if(intact AND {well_formed}, {exact_items}, NULL))"
-            " AS (index, element)",
+            f"posexplode_outer(if(intact, {exact_items}, NULL)) AS (index, element)",
         )
         .selectExpr(
             "raw_hash", "intact", "index + 1L AS line",

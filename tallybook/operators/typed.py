@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallybook import event_format as fmt
-from tallybook.functions import case
+from tallybook.functions import case, exprs, json_text
 from tallybook.operators import identity
 from tallybook.operators.unions import union_all
 
@@ -39,21 +39,12 @@ def of_one_type(deliveries: DataFrame, event_type: str) -> DataFrame:
 
 def combine(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Typed tables or streams as one of hashed deliveries, each with its table as `origin`."""
-    return widen(
-        *(_hashed(table).selectExpr("*", f"'{name}' AS origin") for name, table in tables.items())
-    )
+    return widen(*(_hashed(table, name) for name, table in tables.items()))
 
 
 def accepted(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The accepted events of typed tables as one table. Identity is judged within each."""
-    return widen(
-        *(
-            identity.accepted(_hashed(table)).selectExpr(
-                "* EXCEPT (event_type)", f"{_known_type(TABLE_TYPES[name])} AS event_type"
-            )
-            for name, table in tables.items()
-        )
-    )
+    return widen(*(_accepted(table, TABLE_TYPES[name]) for name, table in tables.items()))
 
 
 def widen(*tables: DataFrame) -> DataFrame:
@@ -65,18 +56,44 @@ def widen(*tables: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(deliveries: DataFrame) -> DataFrame:
-    """Content is every column but `line` and `ingested_at`, a null currency meaning USD."""
-    normalised = {"occurred_at": "unix_micros(occurred_at)", "currency": "nvl(currency, 'USD')"}
-    content = ", ".join(
-        f"{normalised.get(name, name)} AS {name}"
+def _content(deliveries: DataFrame) -> str:
+    """All columns that deliveries of one identity must agree on, a null currency meaning USD."""
+    columns = (
+        "coalesce(currency, 'USD') AS currency" if name == "currency" else name
         for name in deliveries.columns
-        if name not in ("line", "ingested_at")
+        if name not in ("line", "ingested_at", *fmt.IDENTITY)
+    )
+    return f"struct({', '.join(columns)})"
+
+
+def _accepted(deliveries: DataFrame, event_types: tuple[str, ...]) -> DataFrame:
+    """Typed contents can be compared as they are, which costs half as much as hashing them."""
+    content = _content(deliveries)
+    return (
+        identity.by_identity(deliveries)
+        .agg(
+            *exprs(
+                f"min({content}) AS content",
+                f"max({content}) AS greatest",
+                f"{identity.FIRST_ARRIVAL} AS arrival",
+            )
+        )
+        .where("content = greatest")
+        .selectExpr(
+            *fmt.IDENTITY,
+            "arrival.*",
+            "content.* EXCEPT (event_type)",
+            f"{_known_type('content.event_type', event_types)} AS event_type",
+        )
     )
-    return deliveries.selectExpr("*", f"sha2(to_json(struct({content})), 256) AS business_hash")
 
 
-def _known_type(event_types: tuple[str, ...]) -> str:
-    """event_type spelled with constants, so that a filter on it drops whole tables from a plan."""
+def _hashed(deliveries: DataFrame, origin: str) -> DataFrame:
+    digest = f"sha2({json_text.lossless(_content(deliveries))}, 256)"
+    return deliveries.selectExpr("*", f"{digest} AS business_hash", f"'{origin}' AS origin")
+
+
+def _known_type(column: str, event_types: tuple[str, ...]) -> str:
+    """The type spelled with constants, so that a filter on it drops whole tables from a plan."""
     *others, last = event_types
-    return case("event_type", {kind: f"'{kind}'" for kind in others}, f"'{last}'")
+    return case(column, {kind: f"'{kind}'" for kind in others}, f"'{last}'")

@@ -3,26 +3,36 @@
 Everything here works row by row, without a shuffle, on batches and streams alike. No item,
 however broken, fails the job.
 
-An item is parsed once and cast once. Nearly all items have exactly the keys and JSON types that the
-format lists, which one comparison of their schema shows, so only their values need checking. The
-others are examined field by field.
+Nearly all items are *plain*: valid, without further fields and without escapes. One regular
+expression and one typed parse show that. Only the others are parsed as a VARIANT and examined field
+by field, which costs ten times as much. Both ways apply the same patterns of `event_format`.
 """
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 
 from tallybook import event_format as fmt
-from tallybook.functions import case, exprs, json_text, let, one_of, rarely
-from tallybook.functions.json_text import has_type, member
+from tallybook.functions import (
+    case,
+    constant,
+    exprs,
+    json_patterns,
+    json_text,
+    let,
+    matches,
+    one_of,
+)
+from tallybook.functions.json_text import member, scalar_text, unmarked
+from tallybook.functions.times import parse_instant
 
 MAX_MESSAGE_LENGTH = 1200
 
-# One struct with room for every field of every event type.
+# One struct with room for every field of every event type, and for the text if it is no JSON.
 _ITEM_TYPE = fmt.struct_type(
-    fmt.sql_types(fmt.ENVELOPE) | {"payload": fmt.struct_type(fmt.PAYLOAD_COLUMNS)}
+    fmt.sql_types(fmt.ENVELOPE)
+    | {"payload": fmt.struct_type(fmt.PAYLOAD_COLUMNS), "malformed": "STRING"}
 )
-_DECODED = (*fmt.ENVELOPE, *fmt.PAYLOAD_COLUMNS, "is_object", "is_plain", "violations")
+_CHECKS_TYPE = "array<struct<field: string, rule: string, pattern_no: string, optional: boolean>>"
+_NAMED_TYPE = r'"event_type"\s*+:\s*+"([^"]*+)'
 
 
 def validate(items: DataFrame) -> DataFrame:
@@ -30,46 +40,43 @@ def validate(items: DataFrame) -> DataFrame:
 
     `violations` holds every fault as (part, path, problem, rule), and `valid` says there is none.
     Each envelope and payload field of a valid item becomes a column, null where its type does not
-    list the field. `is_plain` says that it has no further fields.
+    list the field. `item` is the `parse_exact` value of any JSON text that is not plain. Only
+    invalid items keep their `raw` text.
     """
-    decoded = (
-        items.selectExpr("*", f"{json_text.parse_strict('raw')} AS item")
-        .selectExpr("*", f"try_cast(item AS {_ITEM_TYPE}) AS fields")
+    parsed = f"from_json(raw, '{_ITEM_TYPE}', map('columnNameOfCorruptRecord', 'malformed'))"
+    passed = "struct(parsed AS fields, cast(NULL AS variant) AS item, array() AS violations)"
+    return (
+        items.selectExpr("*", f"regexp_extract(raw, r'{_NAMED_TYPE}') AS named_type")
+        .selectExpr("*", f"if({_looks_plain()}, {parsed}, NULL) AS parsed")
+        .selectExpr("*", f"if({_proves_plain()}, {passed}, {_examined()}) AS verdict")
+        # A one-row generator stops the optimizer from pushing later filters below the projections,
+        # which would parse the item once more for every field that they mention.
+        .selectExpr(*items.columns, "inline(array(verdict))")
         .selectExpr(
-            "* EXCEPT (fields)",
+            *(name for name in items.columns if name != "raw"),
+            "if(fields IS NULL, raw, NULL) AS raw",
             *_typed_columns(),
-            "fields IS NOT NULL AS is_object",
-            "fields.payload IS NOT NULL AS has_payload",
-            f"{one_of('concat(fields.event_type, schema_of_variant(item))', _plain_shapes())}"
-            " AS is_plain",
+            "item",
+            "violations",
+            "fields IS NOT NULL AS valid",
         )
-        .selectExpr("*", f"if(is_plain AND {_values_hold()}, array(), {_faults()}) AS violations")
     )
-    # A one-row generator stops the optimizer from pushing later filters below the projections,
-    # which would parse the item once more for every field that they mention.
-    fenced = decoded.selectExpr(*items.columns, f"inline(array(struct({', '.join(_DECODED)})))")
-    return fenced.selectExpr("*", "size(violations) = 0 AS valid")
 
 
 def describe_rejects(validated: DataFrame) -> DataFrame:
-    """Prepare invalid items for the quarantine, and drop the raw text of valid ones.
+    """Prepare the invalid items of `validate` for the quarantine.
 
-    A reject gets a `message`. Its `source` stays only if that is a valid id. Its `event_id` stays
+    A reject gets a `message`. It has a `source` only if that is a valid id. Its `event_id` stays
     if it is any string, is written in decimal if it is an integer, and is 'unknown' otherwise.
     """
-    id_text = json_text.canonical(member(json_text.parse_exact("raw"), "event_id"))
-    given_id = let(
-        "id_text",
-        f"if(is_object, {id_text}, NULL)",
-        """CASE WHEN id_text LIKE '"%' THEN event_id
-            WHEN id_text RLIKE '^-?[0-9]+$' THEN id_text END""",
-    )
+    id_type = json_text.json_type(member("item", "event_id"))
     faults = "transform(violations, v -> concat(v.path, ' is ', v.problem, ' (', v.rule, ')'))"
     return validated.selectExpr(
-        "* EXCEPT (source, event_id, raw)",
-        "if(array_contains(violations.path, 'source'), NULL, source) AS source",
-        f"if(valid, event_id, nvl({given_id}, 'unknown')) AS event_id",
-        "if(valid, NULL, raw) AS raw",
+        "* EXCEPT (source, event_id)",
+        f"""CASE WHEN valid THEN source WHEN NOT array_contains(violations.path, 'source')
+            THEN {member("item", "source", "string")} END AS source""",
+        f"""CASE WHEN valid THEN event_id WHEN {id_type} IN ('string', 'integer')
+            THEN {unmarked(member("item", "event_id", "string"))} ELSE 'unknown' END AS event_id""",
         f"if(valid, NULL, left(array_join({faults}, '; '), {MAX_MESSAGE_LENGTH})) AS message",
     )
 
@@ -89,134 +96,154 @@ def violations_by_rule(validated: DataFrame) -> DataFrame:
     )
 
 
-def _checks(rules_by_type: dict) -> list[tuple[str, fmt.Rule, str]]:
-    """Each distinct field and rule, with the condition on event_type under which it applies."""
-    types = defaultdict(list)
-    for event_type, rules in rules_by_type.items():
-        for field in rules.items():
-            types[field].append(event_type)
-    return [(name, rule, one_of("event_type", kinds)) for (name, rule), kinds in types.items()]
+def _looks_plain() -> str:
+    """Whether the text has no escapes, and just the fields of the type that it names, all valid."""
+
+    def shape(rules: dict[str, fmt.Rule], **nested: str) -> str:
+        patterns = {name: rule.pattern for name, rule in rules.items()}
+        optional = [name for name, rule in rules.items() if rule.default]
+        return json_patterns.closed_object(patterns | nested, optional)
+
+    def item(kind: str) -> str:
+        nested = {}
+        if kind in fmt.LINE:
+            nested["lines"] = json_patterns.array(shape(fmt.LINE[kind]), fmt.MAX_LINES)
+        payload = shape(fmt.PAYLOAD[kind], **nested)
+        return json_patterns.document(shape(fmt.ENVELOPE, payload=payload))
+
+    by_type = {kind: matches("raw", item(kind)) for kind in fmt.EVENT_TYPES}
+    return f"NOT contains(raw, chr(92)) AND {case('named_type', by_type)}"
+
+
+def _proves_plain() -> str:
+    """Whether an item that looks plain is well-formed, and has no key and no ordered SKU twice.
+
+    Its members have been counted, so a key can only be repeated if a required one is missing.
+    """
 
+    def all_found(rules: dict[str, fmt.Rule], holder: str) -> str:
+        required = (name for name, rule in rules.items() if not rule.default)
+        return " AND ".join(f"{holder}.{name} IS NOT NULL" for name in required)
 
-def _plain_shapes() -> list[str]:
-    """Each event type followed by a schema that its items have when they add no field."""
+    lines = "parsed.payload.lines"
+    by_type = {kind: all_found(rules, "parsed.payload") for kind, rules in fmt.PAYLOAD.items()}
+    for kind, rules in fmt.LINE.items():
+        by_type[kind] += (
+            f" AND {lines} IS NOT NULL"
+            f" AND forall({lines}, element -> {all_found(rules, 'element')})"
+        )
+    by_type[fmt.ORDER] += f" AND size(array_distinct({lines}.sku)) = size({lines})"
+    complete = f"{all_found(fmt.ENVELOPE, 'parsed')} AND {case('parsed.event_type', by_type)}"
+    return f"parsed.malformed IS NULL AND {complete}"
 
-    def shape(rules: dict, **nested: str) -> str:
-        types = fmt.sql_types(rules) | nested
-        return "OBJECT<{}>".format(", ".join(f"{name}: {types[name]}" for name in sorted(types)))
 
-    shapes = set()
-    for kind, rules in fmt.PAYLOAD.items():
-        lines = {"lines": f"ARRAY<{shape(fmt.LINE[kind])}>"} if kind in fmt.LINE else {}
-        required = {name: rule for name, rule in rules.items() if rule.default is None}
-        for present in (rules, required):
-            shapes.add(kind + shape(fmt.ENVELOPE, payload=shape(present, **lines)))
-    return sorted(shapes)
+def _examined() -> str:
+    """The `fields` if it is valid, the `item` and the `violations` of any raw text."""
+    given = f"""struct(
+        {json_text.members("item")} AS envelope,
+        {member("item", "event_type", "string")} AS event_type,
+        {member("item", "payload", "map<string,variant>")} AS payload,
+        {member("item", "payload.lines", "array<map<string,variant>>")} AS lines)"""
+    fields = f"if(size(violations) = 0, try_cast(item AS {_ITEM_TYPE}), NULL)"
+    verdict = f"struct({fields} AS fields, item AS item, violations AS violations)"
+    judged = let("violations", let("given", given, _faults()), verdict)
+    return let("item", json_text.parse_exact("raw"), judged)
 
 
 def _typed_columns() -> list[str]:
     """One column per field, null for the types that do not list it."""
-    columns = [f"{rule.convert('fields.' + name)} AS {name}" for name, rule in fmt.ENVELOPE.items()]
+
+    def decoded(value: str, rule: fmt.Rule) -> str:
+        if rule == fmt.INSTANT:
+            return parse_instant(value)
+        if rule.name == "text_length":
+            return f"if(item IS NULL, {value}, {unmarked(value)})"
+        return f"coalesce({value}, '{rule.default}')" if rule.default else value
+
+    columns = [f"{decoded('fields.' + name, rule)} AS {name}" for name, rule in fmt.ENVELOPE.items()]
     for name, rule in fmt.all_fields(fmt.PAYLOAD).items():
         kinds = [kind for kind, rules in fmt.PAYLOAD.items() if name in rules]
-        value = f"fields.payload.{name}"
-        if rule.default:
-            value = f"nvl({value}, '{rule.default}')"
+        value = decoded(f"fields.payload.{name}", rule)
         columns.append(f"if({one_of('fields.event_type', kinds)}, {value}, NULL) AS {name}")
     lines = {kind: _typed_lines(rules) for kind, rules in fmt.LINE.items()}
     return [*columns, f"{case('fields.event_type', lines)} AS lines"]
 
 
-def _typed_lines(rules: dict) -> str:
+def _typed_lines(rules: dict[str, fmt.Rule]) -> str:
+    """`lines` with null for the fields that only the lines of another type have."""
     every_field = fmt.all_fields(fmt.LINE)
     if rules.keys() == every_field.keys():
         return "fields.payload.lines"
-    kept = ", ".join(
-        f"element.{name} AS {name}" if name in rules else f"cast(NULL AS {rule.sql_type}) AS {name}"
-        for name, rule in every_field.items()
-    )
-    return f"transform(fields.payload.lines, element -> if(element IS NULL, NULL, struct({kept})))"
-
-
-def _values_hold() -> str:
-    """Whether all values are allowed, given that their JSON types are right."""
-
-    def all_hold(rules: dict, prefix: str = "") -> str:
-        return " AND ".join(rule.holds(prefix + name) for name, rule in rules.items())
+    columns = (f"fields.payload.lines.{name}" if name in rules else "array()" for name in every_field)
+    return f"cast(arrays_zip({', '.join(columns)}) AS {fmt.PAYLOAD_COLUMNS['lines']})"
 
-    by_type = {kind: all_hold(rules) for kind, rules in fmt.PAYLOAD.items()}
-    for kind, rules in fmt.LINE.items():
-        by_type[kind] += (
-            f" AND size(lines) BETWEEN 1 AND {fmt.MAX_LINES}"
-            f" AND forall(lines, element -> {all_hold(rules, 'element.')})"
-        )
-    by_type[fmt.ORDER] += " AND size(array_distinct(lines.sku)) = size(lines)"
-    return f"{all_hold(fmt.ENVELOPE)} AND {case('event_type', by_type)}"
-
-
-def _fault(part: str, path: str, rule: str, problem: str = "'invalid'") -> str:
-    return f"struct('{part}' AS part, {path} AS path, {problem} AS problem, '{rule}' AS rule)"
-
-
-def _problem(value: str) -> str:
-    return f"if({value} IS NULL, 'missing', 'invalid')"
 
+def _faults() -> str:
+    """All faults of an item. Its payload is examined only if it is an object of a known type."""
+    no_object = _fault("envelope", "'$'", "'object'")
+    no_payload = _fault("envelope", "'payload'", "'object'", _problem("given.envelope['payload']"))
+    in_envelope = _field_faults("envelope", "given.envelope", {"any": fmt.ENVELOPE}, "'any'")
+    in_payload = _field_faults("payload", "given.payload", fmt.PAYLOAD, "given.event_type")
+    return f"""if(given.envelope IS NULL, array({no_object}), concat(
+        {in_envelope},
+        CASE WHEN given.payload IS NULL THEN array({no_payload})
+            WHEN {one_of("given.event_type", fmt.EVENT_TYPES)} THEN concat({in_payload}, {_line_faults()})
+            ELSE array() END))"""
 
-def _field_fault(part: str, path: str, rule: fmt.Rule, value: str, typed: str) -> str:
-    """The fault of one field or null, given its variant `value` and its `typed` column."""
-    typed_right = has_type(value, rule.sql_type)
-    if rule.default:
-        typed_right = f"({value} IS NULL OR {typed_right})"
-    fault = _fault(part, path, rule.name, _problem(value))
-    return f"if({typed_right} AND {rule.holds(typed)}, NULL, {fault})"
 
+def _line_faults() -> str:
+    """Faults of `lines`. The elements of a list of the wrong size are not examined."""
+    place = "'lines[', string(i + 1), ']'"
+    no_object = _fault("payload", f"concat({place})", "'object'")
+    in_line = _field_faults("payload", "element", fmt.LINE, "given.event_type", f"concat({place}, '.')")
+    bad_list = _fault("payload", "'lines'", "'line_count'", _problem("given.payload['lines']"))
+    repeated = _fault("payload", "'lines'", "'unique_skus'", "'repeated_sku'")
+    skus = f"transform(given.lines, element -> {scalar_text('element.sku')})"
+    repeats = let(
+        "ids",
+        f"filter({skus}, text -> {matches('text', fmt.ID.pattern)})",
+        "size(array_distinct(ids)) < size(ids)",
+    )
+    return f"""CASE WHEN NOT {one_of("given.event_type", fmt.LINE)} THEN array()
+        WHEN size(given.lines) BETWEEN 1 AND {fmt.MAX_LINES} THEN concat(
+            if(given.event_type = '{fmt.ORDER}' AND {repeats}, array({repeated}), array()),
+            flatten(transform(given.lines, (element, i) ->
+                if(element IS NULL, array({no_object}), {in_line}))))
+        ELSE array({bad_list}) END"""
 
-def _envelope_faults() -> str:
-    faults = [
-        _field_fault("envelope", f"'{name}'", rule, member("item", name), name)
-        for name, rule in fmt.ENVELOPE.items()
-    ]
-    no_payload = _fault("envelope", "'payload'", "object", _problem(member("item", "payload")))
-    return f"array({', '.join(faults)}, if(has_payload, NULL, {no_payload}))"
 
+def _field_faults(part: str, given: str, rules_by_type: dict, kind: str, prefix: str = "''") -> str:
+    """Faults of the map of members `given`, under the rules that `rules_by_type` has for `kind`.
 
-def _payload_faults() -> str:
-    faults = []
-    for name, rule, applies in _checks(fmt.PAYLOAD):
-        fault = _field_fault("payload", f"'{name}'", rule, member("item", f"payload.{name}"), name)
-        faults.append(f"if({applies}, {fault}, NULL)")
-    return f"array({', '.join(faults)})"
+    The fields are data that one check runs over, which keeps the expression small.
+    """
+    patterns = sorted({rule.pattern for rules in rules_by_type.values() for rule in rules.values()})
+    numbers = {pattern: str(number) for number, pattern in enumerate(patterns)}
+    table = {
+        key: [
+            {
+                "field": field,
+                "rule": rule.name,
+                "pattern_no": numbers[rule.pattern],
+                "optional": rule.default is not None,
+            }
+            for field, rule in rules.items()
+        ]
+        for key, rules in rules_by_type.items()
+    }
+    checks = f"{constant(table, f'map<string,{_CHECKS_TYPE}>')}[{kind}]"
+    value = f"{given}[check.field]"
+    # A pattern taken from the data would be compiled anew for every value.
+    tests = {number: matches("text", pattern) for pattern, number in numbers.items()}
+    holds = let("text", scalar_text(value), case("check.pattern_no", tests))
+    fault = _fault(part, f"concat({prefix}, check.field)", "check.rule", _problem(value))
+    failed = f"filter({checks}, check -> NOT coalesce({holds}, check.optional))"
+    return f"transform({failed}, check -> {fault})"
 
 
-def _line_faults() -> str:
-    """Faults of `lines`. The elements of a list of the wrong size are not inspected."""
-    faults = []
-    for name, rule, applies in _checks(fmt.LINE):
-        path = f"concat('lines[', i + 1, '].{name}')"
-        value = f"try_variant_get(item, concat('$.payload.lines[', i, '].{name}'))"
-        fault = _field_fault("payload", path, rule, value, f"element.{name}")
-        faults.append(f"if({applies}, {fault}, NULL)")
-    no_object = _fault("payload", "concat('lines[', i + 1, ']')", "object")
-    bad_list = _fault("payload", "'lines'", "line_count", _problem(member("item", "payload.lines")))
-    repeated = _fault("payload", "'lines'", "unique_skus", "'repeated_sku'")
-    string_skus = (
-        f"transform({json_text.elements(member('item', 'payload.lines'))},"
-        f" given -> {json_text.strict(member('given', 'sku'), 'STRING')})"
-    )
-    valid_skus = f"filter({string_skus}, id -> {fmt.ID.holds('id')})"
-    repeats = let("ids", valid_skus, "size(array_distinct(ids)) < size(ids)")
-    return f"""CASE
-        WHEN ({one_of("event_type", fmt.LINE)}) IS NOT TRUE THEN array()
-        WHEN (size(lines) BETWEEN 1 AND {fmt.MAX_LINES}) IS NOT TRUE THEN array({bad_list})
-        ELSE concat(
-            array(if(event_type = '{fmt.ORDER}' AND {repeats}, {repeated}, NULL)),
-            flatten(transform(lines, (element, i) ->
-                if(element IS NULL, array({no_object}), array({", ".join(faults)})))))
-        END"""
+def _fault(part: str, path: str, rule: str, problem: str = "'invalid'") -> str:
+    return f"struct('{part}' AS part, {path} AS path, {problem} AS problem, {rule} AS rule)"
 
 
-def _faults() -> str:
-    no_object = _fault("envelope", "'$'", "object")
-    in_payload = f"if(has_payload, concat({_payload_faults()}, {_line_faults()}), array())"
-    found = f"filter(concat({_envelope_faults()}, {in_payload}), fault -> fault IS NOT NULL)"
-    return rarely(f"if(is_object, {found}, array({no_object}))")
+def _problem(value: str) -> str:
+    return f"if({value} IS NULL, 'missing', 'invalid')"

@@ -31,7 +31,7 @@ def rebuild_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding on the feed, as written with its candidate report."""
-    return _candidate(spark, data_dir).table("exceptions")
+    return _candidate(spark, data_dir).table("exceptions").drop("subject")
 
 
 def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:

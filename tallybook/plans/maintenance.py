@@ -108,9 +108,7 @@ def corrected_batch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     amended = original.join(deciding, "line", "left_anti").unionByName(new)
     before, after = concurrently(
-        spark,
-        lambda: stage(findings_only(original), "exceptions_before"),
-        lambda: stage(findings_only(amended), "exceptions"),
+        spark, lambda: findings_only(original), lambda: findings_only(amended)
     )
     return exceptions.changes(before, after)
 

@@ -87,5 +87,5 @@ def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that must be withheld, once faulty events are, until no rule is broken."""
     events = typed_events(spark, data_dir, ORDERS, CAPTURES, REFUNDS, SHIPMENTS, PRODUCTS)
-    with staged(events.drop("business_hash"), "events") as stored:
+    with staged(events, "events") as stored:
         return exceptions.cascade(stored)

@@ -6,8 +6,9 @@ bulk content are always read and written by Spark tasks.
 
 import errno
 import os
-import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +57,25 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Create a file in one step, unless it exists. Of rival writers exactly one gets True."""
-        draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid.uuid4().hex}")
-        self._write(draft, text.encode())
-        try:
+        with self.draft(hidden=True) as draft:
+            self._write(draft, text.encode())
             return self.move(draft, name)
+
+    @contextmanager
+    def draft(self, hidden: bool = False) -> Iterator[str]:
+        """A new, unique name to write to. Whatever still has it when the block ends is removed."""
+        name = f"{'.' if hidden else ''}draft-{uuid.uuid4().hex}"
+        try:
+            yield name
         finally:
-            self.discard(draft)
+            self._fs.delete(self._hadoop(name), True)
+
+    def new_temporary(self) -> str:
+        """Make a subfolder of a new, unique name, which is removed when the application ends."""
+        name = f"tallybook-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._hadoop(name))
+        self._fs.deleteOnExit(self._hadoop(name))
+        return name
 
     def move(self, name: str, new_name: str) -> bool:
         """Rename a file or folder in one step. False, and nothing changes, if the name is taken."""
@@ -83,15 +97,6 @@ class Folder:
             raise
         return True
 
-    def discard(self, name: str) -> None:
-        """Remove a draft that the caller itself has just made, if it is still there."""
-        self._fs.delete(self._hadoop(name), True)
-
-    def make_temporary(self, name: str) -> None:
-        """Make a new subfolder that is removed when the application ends."""
-        self._fs.mkdirs(self._hadoop(name))
-        self._fs.deleteOnExit(self._hadoop(name))
-
     def _hadoop(self, name: str):
         return self._new_path(self.path(name))
 

@@ -8,6 +8,18 @@ from pyspark.sql.types import StructType
 # Keeps every file small enough to be hashed as one value when a snapshot is sealed.
 MAX_ROWS_PER_FILE = 2_000_000
 
+# Columns whose values hardly repeat. Parquet would build a dictionary for each and then give it up.
+_DISTINCTIVE_COLUMNS = (
+    "line", "input_line", "raw", "event_id", "input_event_id", "entity_id", "order_id",
+    "payment_id", "occurred_at", "ingested_at", "payload", "business_hash",
+)
+
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "maxRecordsPerFile": MAX_ROWS_PER_FILE,
+    **{f"parquet.enable.dictionary#{name}": False for name in _DISTINCTIVE_COLUMNS},
+}
+
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write ZSTD Parquet to a path that must not exist yet, and return the stored table.
@@ -15,7 +27,7 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     What is built on the result reads the files, so it neither repeats the work nor depends on the
     executors that did it.
     """
-    table.write.options(compression="zstd", maxRecordsPerFile=MAX_ROWS_PER_FILE).parquet(path)
+    table.write.options(**_WRITE_OPTIONS).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

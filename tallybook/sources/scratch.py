@@ -18,8 +18,8 @@ from tallybook.sources.parquet import write_table
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path whose contents are removed when the application ends."""
-    shared, name = _new_folder(spark)
-    return shared.path(f"{name}/{label}")
+    shared = Folder(spark, _shared_location(spark))
+    return shared.path(f"{shared.new_temporary()}/{label}")
 
 
 def stage(table: DataFrame, label: str) -> DataFrame:
@@ -30,11 +30,9 @@ def stage(table: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def staged(table: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `stage`, but the copy is removed as soon as the block ends."""
-    shared, name = _new_folder(table.sparkSession)
-    try:
+    shared = Folder(table.sparkSession, _shared_location(table.sparkSession))
+    with shared.draft() as name:
         yield write_table(table, shared.path(f"{name}/{label}"))
-    finally:
-        shared.discard(name)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -43,12 +41,6 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def _new_folder(spark: SparkSession) -> tuple[Folder, str]:
-    shared, name = Folder(spark, _shared_location(spark)), f"tallybook-{uuid.uuid4().hex}"
-    shared.make_temporary(name)
-    return shared, name
-
-
 def _shared_location(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)

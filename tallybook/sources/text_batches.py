@@ -69,9 +69,8 @@ def read_array_batch(spark: SparkSession, path: str) -> DataFrame:
     An array cannot be split, so each file is parsed by one task; large batches belong in JSON Lines
     or Parquet. A file that is no JSON array fails the read, since its items cannot be told apart.
     """
-    given = json_text.elements(json_text.parse_exact("value"))
-    items = f"""nvl(if({json_text.parse_strict("value")} IS NULL, NULL, {given}),
-        raise_error(concat('not a JSON array: ', file)))"""
+    given = json_text.parse_elements("value")
+    items = f"coalesce({given}, raise_error(concat('not a JSON array: ', file)))"
     elements = (
         configure(spark)
         .read.text(path, wholetext=True)

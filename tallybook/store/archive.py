@@ -1,7 +1,5 @@
 """Retained input: every raw batch, unchanged, under the checksum of its content."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,14 +29,11 @@ class Archive:
         if known and self.folder.exists(known.raw_hash):
             self.verify(known.raw_hash)
             return known
-        draft = f"draft-{uuid.uuid4().hex}"
-        try:
+        with self.folder.draft() as draft:
             copy = write_table(items, self.folder.path(draft))
             content = known or checksum(copy)
             if not self.folder.move(draft, content.raw_hash):
                 self.verify(content.raw_hash)
-        finally:
-            self.folder.discard(draft)
         return content
 
     def verify(self, raw_hash: str) -> None:

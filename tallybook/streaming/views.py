@@ -15,7 +15,6 @@ from tallybook.operators import identity, orders, relationships, stock
 from tallybook.operators.relationships import PREREQUISITE
 from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
-from tallybook.sources.scratch import checkpoint
 from tallybook.streaming.job import StreamJob, commit_state
 
 # Identity is judged within each stream, which the column `origin` names.
@@ -34,7 +33,8 @@ class EventView(StreamJob):
 
     def apply(self, rows: DataFrame, version: int) -> None:
         commit_state(self.identities, version, rows)
-        self.restate(checkpoint(signed_changes(self.identities, version)), version)
+        with signed_changes(self.identities, version) as changes:
+            self.restate(changes, version)
 
     @abstractmethod
     def restate(self, changes: DataFrame, version: int) -> None:

@@ -12,6 +12,8 @@ from tests import crowded
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Tests plan much and compute little, so the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }

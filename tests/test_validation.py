@@ -1,13 +1,19 @@
 """The event format is enforced strictly. The broken items here are made up for the tests."""
 
 import json
+import random
+import re
+from datetime import date
 
 import pytest
 
+from tallybook.functions import matches
+from tallybook.functions.times import INSTANT_PATTERN
 from tallybook.operators import identity
 from tallybook.operators.content import decode
 from tallybook.operators.validation import validate
 from tests import samples
+from tests.comparison import assert_same_rows
 from tests.samples import batch, capture, order, product, rows, with_payload
 
 GOOD = json.dumps(capture())
@@ -40,6 +46,15 @@ CASES = {
     "closing an array": (GOOD + ",1]", NO_OBJECT),
     "repeated key": ('{"source":"shop",' + GOOD[1:], NO_OBJECT),
     "repeated deep key": ('{"x":[{"a":1,"a":1}],' + GOOD[1:], NO_OBJECT),
+    "key repeated in place of another": (GOOD.replace("entity_id", "event_id"), NO_OBJECT),
+    "currency twice": (amount('1, "currency": "USD", "currency": "USD"'), NO_OBJECT),
+    "trailing comma": (GOOD[:-1] + ",}", NO_OBJECT),
+    "colon for comma": (GOOD.replace(",", ":", 1), NO_OBJECT),
+    "form feed as space": (GOOD.replace(" ", "\f", 1), NO_OBJECT),
+    "long number as key": (amount(f"1, {10**45}: 1"), NO_OBJECT),
+    "long leading zero": (amount(f'1, "note": 0{10**45}'), NO_OBJECT),
+    "overflowing number as id": (GOOD.replace('"shop"', "1e999"), invalid("source")),
+    "further field named malformed": (capture(malformed="yes"), set()),
     "not a number": (amount("NaN"), NO_OBJECT),
     "leading zero": (amount("021"), NO_OBJECT),
     **{
@@ -122,6 +137,31 @@ def test_faults_are_found_exactly(verdicts, name):
     assert verdicts[name].valid == (not expected)
 
 
+def test_plain_items_are_judged_as_all_others_are(spark):
+    """Escaping one letter changes no value, but sends the item the long way."""
+    draw, texts = random.Random(7), []
+    for item in 600 * [*samples.trade(), with_payload(order(skus="AB"), currency="USD")]:
+        tokens = re.findall(r'"[^"]*"|\d+|\S', json.dumps(item, sort_keys=draw.random() < 0.5))
+        source, target = draw.randrange(len(tokens)), draw.randrange(len(tokens))
+        size = draw.choice([1, 1, 4])
+        copied = tokens[source : source + draw.choice([0, size, size])]
+        tokens[target : target + draw.choice([0, size, size])] = copied
+        texts.append("".join(tokens))
+    escaped = [text.replace("_", "\\u005f", 1) for text in texts]
+    as_sent, examined = (decode(batch(spark, each)).drop("raw") for each in (texts, escaped))
+    assert 500 < as_sent.where("valid").count() < 2000
+    assert_same_rows(as_sent, examined)
+
+
+def test_only_real_dates_are_instants(spark):
+    spelled = spark.range(2401 * 14 * 33).selectExpr(
+        "format_string('%04d-%02d-%02d', id DIV 462, id DIV 33 % 14, id % 33) AS day"
+    )
+    allowed = spelled.where(matches("concat(day, 'T00:00Z')", INSTANT_PATTERN))
+    real_days = date(2400, 12, 31).toordinal()
+    assert rows(allowed, "count(*)", "count(try_cast(day AS date))") == [(real_days, real_days)]
+
+
 def test_times_become_utc_instants(spark):
     spellings = {
         "2025-03-03t00:30z": "2025-03-03 00:30:00",
