@@ -5,7 +5,6 @@ request itself was refused or names something that does not exist.
 """
 
 import argparse
-import importlib
 import json
 import sys
 from argparse import Namespace
@@ -15,7 +14,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.errors import NotFound, TallybookError
+from tallybook.catalog import named_queries, named_query
+from tallybook.errors import TallybookError
 from tallybook.functions import json_text
 from tallybook.jobs.incremental import Ledger
 from tallybook.jobs.rebuild import rebuild
@@ -79,13 +79,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query, such as ledger.daily_cash, on a folder of input tables."""
-    module, _, function = args.name.partition(".")
-    try:
-        query = getattr(importlib.import_module(f"tallybook.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise NotFound(f"there is no query {args.name}") from error
-    _deliver(query(spark, args.data_dir), args)
+    """Run a named query, such as daily_cash, on a folder of input tables."""
+    _deliver(named_query(args.name)(spark, args.data_dir), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> bool:
@@ -236,7 +231,11 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "inbox", "location")
     stream.add_argument("--job", choices=STREAM_JOBS, default="daily")
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
-    command("query", _query, "name", "data_dir", options=[printing])
+    query = command("query", _query, "name", "data_dir", options=[printing])
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name}\n    {found.__doc__.splitlines()[0]}" for name, found in named_queries().items()
+    )
 
     command("run", _run, "store", options=[reading]).add_argument("inputs", nargs="+")
     submit = command("submit", _submit, "store", "input", "key", options=[reading])

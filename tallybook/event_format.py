@@ -39,10 +39,11 @@ class Rule:
     sql_type: str
     pattern: str
     default: str | None = None
+    is_free_text: bool = False
 
 
 def _text_up_to(length: int) -> Rule:
-    return Rule("text_length", "STRING", f'"{_CHARACTER}{{1,{length}}}+"')
+    return Rule("text_length", "STRING", f'"{_CHARACTER}{{1,{length}}}+"', is_free_text=True)
 
 
 def _word_among(words, default: str | None = None) -> Rule:

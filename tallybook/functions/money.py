@@ -6,15 +6,14 @@ POSTED = ("booked_cents", "captured_cents", "refunded_cents")
 METRICS = (*POSTED, "net_cents")
 NET = "captured_cents - refunded_cents AS net_cents"
 
+_ADD_LINE = "(total, element) -> total + element.quantity * element.unit_price_cents"
+
 # Quantity times the ordered price, over an order's lines. A valid order can exceed 64 bits, so this
 # is a decimal: it fails only when it is cast for a result, not if the order is superseded first.
-ORDER_VALUE = (
-    "aggregate(lines, cast(0 AS decimal(38, 0)),"
-    " (total, element) -> total + element.quantity * element.unit_price_cents)"
-)
+ORDER_VALUE = f"aggregate(lines, cast(0 AS decimal(38, 0)), {_ADD_LINE})"
 
 # What an event of any type posts, zero where it posts nothing.
-BOOKED = f"if(event_type = '{ORDER}', bigint({ORDER_VALUE}), 0L) AS booked_cents"
+BOOKED = f"if(event_type = '{ORDER}', aggregate(lines, 0L, {_ADD_LINE}), 0L) AS booked_cents"
 CAPTURED = f"if(event_type = '{CAPTURE}', amount_cents, 0L) AS captured_cents"
 REFUNDED = f"if(event_type = '{REFUND}', amount_cents, 0L) AS refunded_cents"
 EVENT_AMOUNTS = (BOOKED, CAPTURED, REFUNDED)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.event_format import IDENTITY, PRODUCT
 from tallybook.functions import exprs, money
 from tallybook.operators import cash, identity, products, stock
-from tallybook.operators.content import decode, valid_only
+from tallybook.operators.content import TEXT_COLUMNS, decode, valid_only
 from tallybook.operators.unions import union_all
 from tallybook.session import concurrently, configure
 from tallybook.sources.scratch import staged
@@ -106,7 +106,7 @@ def signed_changes(identities: KeyedTable, version: int) -> AbstractContextManag
     changes = (
         union_all(after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign"))
         .where("NOT conflict")
-        .drop("conflict", "deliveries", "business_hash", "payload", "envelope_extra")
+        .drop("conflict", "deliveries", "business_hash", *TEXT_COLUMNS)
     )
     return staged(changes, "changes")
 

@@ -21,10 +21,10 @@ from tallybook.operators import (
     reconciliation,
     stock,
 )
-from tallybook.operators.content import decode, valid_only
+from tallybook.operators.content import TEXT_COLUMNS, decode, valid_only
 from tallybook.operators.unions import union_all
 from tallybook.session import concurrently
-from tallybook.sources.parquet import write_table
+from tallybook.sources.parquet import gathered, write_table
 from tallybook.sources.scratch import scratch_path, staged
 
 # Changes whenever the same input would give other tables.
@@ -56,7 +56,7 @@ def rebuild(items: DataFrame, output: str, run_id: str | None = None) -> Report:
 def findings_only(decoded: DataFrame) -> DataFrame:
     """Store the findings on a table of decoded items, without building the rest of the report."""
     events = identity.accepted(valid_only(decoded))
-    with staged(events.drop("payload", "envelope_extra", "business_hash"), "events") as stored:
+    with staged(events.drop(*TEXT_COLUMNS, "business_hash"), "events") as stored:
         path = scratch_path(decoded.sparkSession, "exceptions")
         return write_exceptions(stored, identity.quarantined(decoded), path)
 
@@ -67,13 +67,17 @@ def write_events(report: Report, items: DataFrame) -> list[DataFrame]:
         return concurrently(
             report.spark,
             lambda: store_events(report, identity.accepted(valid_only(decoded))),
-            lambda: report.write("quarantine", identity.quarantined(decoded)),
+            lambda: report.write("quarantine", gathered(identity.quarantined(decoded))),
         )
 
 
 def store_events(report: Report, events: DataFrame) -> DataFrame:
-    """Write accepted events, grouped by type so that a rule's scan skips the other types."""
-    table = events.withColumnRenamed("line", "input_line").sortWithinPartitions("event_type")
+    """Write accepted events, each with the order that it relates to, and return them as stored.
+
+    Files are sorted by event type, so that a rule's scan skips the other types.
+    """
+    related = orders.with_related_order(events).withColumnRenamed("line", "input_line")
+    table = related.sortWithinPartitions("event_type")
     return report.write("events", table).withColumnRenamed("input_line", "line")
 
 
@@ -81,7 +85,8 @@ def write_exceptions(events: DataFrame, quarantine: DataFrame, path: str) -> Dat
     """Write all findings, partitioned by what they concern, and return them as stored."""
 
     def write(subject: str, findings: DataFrame) -> DataFrame:
-        return write_table(exceptions.with_severity(findings), f"{path}/subject={subject}")
+        rated = exceptions.with_severity(findings)
+        return write_table(gathered(rated), f"{path}/subject={subject}")
 
     parts = concurrently(
         events.sparkSession,
@@ -93,20 +98,14 @@ def write_exceptions(events: DataFrame, quarantine: DataFrame, path: str) -> Dat
 
 
 def write_orders(report: Report, events: DataFrame) -> None:
-    """Write the order store: summaries, related events and historical lines.
+    """Write the summaries and historical lines that, with the events table, are the order store.
 
-    The three tables are flat, because one order may have more events than fit in a row. Files are
-    sorted by order id, so that Parquet's statistics narrow a lookup to a page of each.
+    The tables are flat, because one order may have more events than fit in a row.
     """
-
-    def write(name: str, table: DataFrame) -> None:
-        report.write(name, table.sortWithinPartitions("order_id"))
-
     concurrently(
         report.spark,
-        lambda: write("order_lines", products.order_lines(events)),
-        lambda: write("orders", orders.summaries(events)),
-        lambda: write("order_events", orders.related_events(events)),
+        lambda: report.write("order_lines", products.order_lines(events)),
+        lambda: report.write("orders", orders.summaries(events)),
     )
 
 

@@ -1,9 +1,9 @@
 """The output folder of a rebuild: where each part lies, and how consumers read it.
 
-    events/ postings/ movements/ daily/ inventory/              the ledger tables
-    report/exceptions/ report/quarantine/                       what blocks publication
-    report/orders/ report/order_events/ report/order_lines/     the order store
-    report.json                                                 counts, totals, checks, fingerprint
+    events/ postings/ movements/ daily/ inventory/    the ledger tables
+    report/exceptions/ report/quarantine/             what blocks publication
+    report/orders/ report/order_lines/                with the events, the order store
+    report.json                                       counts, totals, checks, fingerprint
 
 report.json is written last, so a folder that has it is complete.
 """
@@ -22,9 +22,12 @@ from tallybook.sources.files import Folder
 from tallybook.sources.parquet import write_table
 
 LEDGER_TABLES = ("events", "postings", "movements", "daily", "inventory")
-REPORT_TABLES = ("exceptions", "quarantine", "orders", "order_events", "order_lines")
+REPORT_TABLES = ("exceptions", "quarantine", "orders", "order_lines")
 SUMMARY_FILE = "report.json"
 
+# Up to this many input lines are picked out by the scan itself, and more by a join with all input.
+MAX_LISTED_LINES = 1000
+
 SUMMARY_SCHEMA = """
     run_id string, transform_version string, fingerprint string, can_publish boolean,
     input_count bigint, accepted_count bigint, duplicate_count bigint, invalid_count bigint,
@@ -46,7 +49,7 @@ class Report:
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Write one table, which must not exist yet, and return it as stored."""
-        self._tables[name] = write_table(table, self.table_path(name))
+        self._tables[name] = write_table(table, self.table_path(name), lookup_by="order_id")
         return self._tables[name]
 
     def table(self, name: str) -> DataFrame:
@@ -81,7 +84,7 @@ class Report:
 
     def order_details(self, order_id: str | None = None) -> DataFrame:
         """One order, or all of them, with events and lines nested."""
-        parts = [self.table(name) for name in ("orders", "order_events", "order_lines")]
+        parts = [self.table(name) for name in ("orders", "events", "order_lines")]
         if order_id is not None:
             self._require_order(order_id)
             parts = [part.where(F.col("order_id") == order_id) for part in parts]
@@ -90,12 +93,13 @@ class Report:
     def trace_order(self, order_id: str, items: DataFrame) -> DataFrame:
         """An order's events, numbered as `seq` in event order, each with its `raw` input line."""
         self._require_order(order_id)
-        events = self.table("order_events").where(F.col("order_id") == order_id)
-        return (
-            with_position(events, EVENT_ORDER)
-            .join(items.selectExpr("line AS input_line", "raw"), "input_line")
-            .selectExpr("int(position) AS seq", *events.columns, "raw")
-        )
+        events = self.table("events").where(F.col("order_id") == order_id)
+        numbered = with_position(events, EVENT_ORDER)
+        lines = [line for (line,) in numbered.select("input_line").take(MAX_LISTED_LINES + 1)]
+        if len(lines) <= MAX_LISTED_LINES:
+            items = items.where(F.col("line").isin(lines))
+        traced = numbered.join(items.selectExpr("line AS input_line", "raw"), "input_line")
+        return traced.selectExpr("int(position) AS seq", *events.columns, "raw")
 
     def _require_order(self, order_id: str) -> None:
         if self.table("orders").where(F.col("order_id") == order_id).isEmpty():

@@ -11,6 +11,9 @@ from tallybook.functions.json_text import canonical, member, members, parse_exac
 from tallybook.functions.times import instant_text
 from tallybook.operators.validation import describe_rejects, validate
 
+# The content as JSON text. It is most of a delivery's size, and only audits and lookups need it.
+TEXT_COLUMNS = ("payload", "envelope_extra")
+
 
 def decode(items: DataFrame) -> DataFrame:
     """Turn raw items into deliveries, one row each, in a single pass without a shuffle.
@@ -23,7 +26,8 @@ def decode(items: DataFrame) -> DataFrame:
         *items.columns,
         *(name for name in fmt.ENVELOPE if name != "schema_version"),
         *fmt.PAYLOAD_COLUMNS,
-        "payload", "envelope_extra", "business_hash", "valid", "message",
+        *TEXT_COLUMNS,
+        "business_hash", "valid", "message",
     )
 
 
@@ -48,6 +52,7 @@ def with_business_hash(validated: DataFrame) -> DataFrame:
         f"transform_values({_unlisted('item', _array_of(['ingested_at']))},"
         f" (key, held) -> {case('key', normalised, 'held')})"
     )
+    payload = f"if(valid AND item IS NULL, {_typed_payload()}, {canonical('full_payload')})"
     content = f"if(envelope_extra IS NULL, {_object_text(listed)}, {extended})"
     return (
         validated.selectExpr(
@@ -57,7 +62,7 @@ def with_business_hash(validated: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (further)",
-            f"if(valid AND item IS NULL, {_typed_payload()}, {canonical('full_payload')}) AS payload",
+            f"{payload} AS payload",
             f"if(size(further) > 0, {canonical('further')}, NULL) AS envelope_extra",
         )
         .selectExpr(

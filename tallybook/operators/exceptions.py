@@ -34,8 +34,8 @@ def with_severity(findings: DataFrame) -> DataFrame:
 
 def delivery_findings(quarantine: DataFrame) -> DataFrame:
     """One finding for each delivery that counts nowhere, being invalid or part of a conflict."""
-    conflict = "Deliveries of this identity disagree, so none of them counts."
-    return quarantine.selectExpr("code", "event_id", "line", f"nvl(message, '{conflict}') AS message")
+    message = "nvl(message, 'Deliveries of this identity disagree, so none of them counts.')"
+    return quarantine.selectExpr("code", "event_id", "line", f"{message} AS message")
 
 
 def event_findings(events: DataFrame) -> DataFrame:

@@ -13,17 +13,11 @@ from pyspark.sql import DataFrame, GroupedData
 from tallybook import event_format as fmt
 from tallybook.event_format import IDENTITY
 from tallybook.functions import exprs, one_of
-from tallybook.operators.content import content_fields, valid_only
+from tallybook.operators.content import TEXT_COLUMNS, content_fields, valid_only
 from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
 
-FIRST_ARRIVAL = "min(struct(ingested_at, line))"
-
-_CONTENT = (
-    "event_type", "entity_id", "occurred_at",
-    *fmt.PAYLOAD_COLUMNS,
-    "payload", "envelope_extra",
-)
+_CONTENT = ("event_type", "entity_id", "occurred_at", *fmt.PAYLOAD_COLUMNS, *TEXT_COLUMNS)
 
 
 def by_identity(deliveries: DataFrame, by: Sequence[str] = ()) -> GroupedData:
@@ -57,7 +51,7 @@ def merge(identities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                 "sum(deliveries) AS deliveries",
                 "bool_or(conflict) OR min(business_hash) <> max(business_hash) AS conflict",
                 "min(business_hash) AS business_hash",
-                f"{FIRST_ARRIVAL} AS arrival",
+                "min(struct(ingested_at, line)) AS arrival",
                 *(f"any_value({name}) AS {name}" for name in content),
             )
         )

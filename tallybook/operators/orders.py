@@ -45,21 +45,17 @@ def page(order_summaries: DataFrame, offset: int, limit: int) -> DataFrame:
     )
 
 
-def related_events(events: DataFrame) -> DataFrame:
-    """Each order, and each other event whose payload names an order, even in a further field."""
+def with_related_order(events: DataFrame) -> DataFrame:
+    """Fill in `order_id` for orders, and for events that name an order only in a further field."""
     given = json_text.member("try_parse_json(payload)", "order_id")
     as_text = let("given", given, json_text.strict("given", "STRING"))
     further = f"if(contains(payload, 'order_id'), {as_text}, NULL)"
     named = f"if(event_type = '{ORDER}', entity_id, nvl(order_id, {further}))"
-    return events.selectExpr(
-        f"{named} AS order_id",
-        "source", "event_id", "event_type", "entity_id", "occurred_at", "ingested_at",
-        "payload", "envelope_extra", "line AS input_line", "business_hash",
-    ).where("order_id IS NOT NULL")
+    return events.withColumn("order_id", F.expr(named))
 
 
 def nested(order_summaries: DataFrame, related: DataFrame, lines: DataFrame) -> DataFrame:
-    """Summaries with their `related_events` and order lines as arrays, both in event order.
+    """Summaries with their `related` events and order lines as arrays, both in event order.
 
     An order becomes one row here, so select the orders wanted first where some are very large.
     """

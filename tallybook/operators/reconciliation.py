@@ -132,8 +132,9 @@ def cell_differences(
 
 
 def _check(name: str, unit: str, expected: str, observed: str) -> str:
-    return f"struct('{name}' AS id, '{unit}' AS unit, {expected} AS expected, {observed} AS observed)"
+    sides = f"{expected} AS expected, {observed} AS observed"
+    return f"struct('{name}' AS id, '{unit}' AS unit, {sides})"
 
 
-def _compared(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "observed - expected AS difference", "observed = expected AS passed")
+def _compared(sides: DataFrame) -> DataFrame:
+    return sides.selectExpr("*", "observed - expected AS difference", "difference = 0 AS passed")

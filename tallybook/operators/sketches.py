@@ -42,9 +42,9 @@ def feed_profile(sketches: DataFrame) -> DataFrame:
         "nvl(sum(deliveries), 0) AS deliveries",
         *(f"hll_union_agg({name}) AS {name}" for name in _COUNTED),
     )
-    return sketches.unionByName(merged).selectExpr(
-        "period", "deliveries", *(f"hll_sketch_estimate({name}) AS {name}" for name in _COUNTED)
-    )
+    # Merged with itself, a sketch forgets the order of its input, so that repeats change nothing.
+    estimates = (f"hll_sketch_estimate(hll_union({name}, {name})) AS {name}" for name in _COUNTED)
+    return sketches.unionByName(merged).selectExpr("period", "deliveries", *estimates)
 
 
 def arrival_lag(deliveries: DataFrame) -> DataFrame:

@@ -107,4 +107,7 @@ class _Slices:
             .where("continued")
         )
         # Only the first key of a slice can continue an earlier one: at most one row per partition.
-        return self.rows.join(F.broadcast(carried), group, "left")
+        joined = self.rows.join(F.broadcast(carried), group, "left")
+        # The window's own shuffle would hash the slices, and so give several of them to one task.
+        partitions = int(joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return joined.repartitionById(partitions, "slice")

@@ -67,23 +67,22 @@ def _content(deliveries: DataFrame) -> str:
 
 
 def _accepted(deliveries: DataFrame, event_types: tuple[str, ...]) -> DataFrame:
-    """Typed contents can be compared as they are, which costs half as much as hashing them."""
+    """Typed contents are compared as they are, which costs half as much as hashing them.
+
+    No part of these two aggregates can be pruned, so a plan that uses the events twice finds the
+    same shuffle under both uses and runs it once.
+    """
     content = _content(deliveries)
+    first = f"min(struct({content} AS content, ingested_at, line))"
     return (
         identity.by_identity(deliveries)
-        .agg(
-            *exprs(
-                f"min({content}) AS content",
-                f"max({content}) AS greatest",
-                f"{identity.FIRST_ARRIVAL} AS arrival",
-            )
-        )
-        .where("content = greatest")
+        .agg(*exprs(f"{first} AS earliest", f"max({content}) AS greatest"))
+        .where("earliest.content = greatest")
         .selectExpr(
             *fmt.IDENTITY,
-            "arrival.*",
-            "content.* EXCEPT (event_type)",
-            f"{_known_type('content.event_type', event_types)} AS event_type",
+            "earliest.* EXCEPT (content)",
+            "greatest.* EXCEPT (event_type)",
+            f"{_known_type('greatest.event_type', event_types)} AS event_type",
         )
     )
 

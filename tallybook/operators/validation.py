@@ -3,37 +3,19 @@
 Everything here works row by row, without a shuffle, on batches and streams alike. No item,
 however broken, fails the job.
 
-Nearly all items are *plain*: valid, without further fields and without escapes. One regular
-expression and one typed parse show that. Only the others are parsed as a VARIANT and examined field
-by field, which costs ten times as much. Both ways apply the same patterns of `event_format`.
+Most items pass the quick test of `plain_items`. Only the others are parsed as a VARIANT and given
+to `item_faults`, which costs ten times as much. Both apply the same patterns of `event_format`.
 """
 
 from pyspark.sql import DataFrame
 
 from tallybook import event_format as fmt
-from tallybook.functions import (
-    case,
-    constant,
-    exprs,
-    json_patterns,
-    json_text,
-    let,
-    matches,
-    one_of,
-)
-from tallybook.functions.json_text import member, scalar_text, unmarked
+from tallybook.functions import case, exprs, item_faults, json_text, let, one_of, plain_items
+from tallybook.functions.json_text import member, unmarked
 from tallybook.functions.times import parse_instant
 
 MAX_MESSAGE_LENGTH = 1200
 
-# One struct with room for every field of every event type, and for the text if it is no JSON.
-_ITEM_TYPE = fmt.struct_type(
-    fmt.sql_types(fmt.ENVELOPE)
-    | {"payload": fmt.struct_type(fmt.PAYLOAD_COLUMNS), "malformed": "STRING"}
-)
-_CHECKS_TYPE = "array<struct<field: string, rule: string, pattern_no: string, optional: boolean>>"
-_NAMED_TYPE = r'"event_type"\s*+:\s*+"([^"]*+)'
-
 
 def validate(items: DataFrame) -> DataFrame:
     """Add the decoded fields and the verdict to each row of `items`, which has a `raw` column.
@@ -43,12 +25,12 @@ def validate(items: DataFrame) -> DataFrame:
     list the field. `item` is the `parse_exact` value of any JSON text that is not plain. Only
     invalid items keep their `raw` text.
     """
-    parsed = f"from_json(raw, '{_ITEM_TYPE}', map('columnNameOfCorruptRecord', 'malformed'))"
-    passed = "struct(parsed AS fields, cast(NULL AS variant) AS item, array() AS violations)"
+    passed = "struct(candidate AS fields, cast(NULL AS variant) AS item, array() AS violations)"
+    verdict = f"if({plain_items.is_plain('candidate')}, {passed}, {_examined('raw')})"
     return (
-        items.selectExpr("*", f"regexp_extract(raw, r'{_NAMED_TYPE}') AS named_type")
-        .selectExpr("*", f"if({_looks_plain()}, {parsed}, NULL) AS parsed")
-        .selectExpr("*", f"if({_proves_plain()}, {passed}, {_examined()}) AS verdict")
+        items.selectExpr("*", f"{plain_items.named_type('raw')} AS named_type")
+        .selectExpr("*", f"{plain_items.parse_candidate('raw', 'named_type')} AS candidate")
+        .selectExpr("*", f"{verdict} AS verdict")
         # A one-row generator stops the optimizer from pushing later filters below the projections,
         # which would parse the item once more for every field that they mention.
         .selectExpr(*items.columns, "inline(array(verdict))")
@@ -96,154 +78,37 @@ def violations_by_rule(validated: DataFrame) -> DataFrame:
     )
 
 
-def _looks_plain() -> str:
-    """Whether the text has no escapes, and just the fields of the type that it names, all valid."""
-
-    def shape(rules: dict[str, fmt.Rule], **nested: str) -> str:
-        patterns = {name: rule.pattern for name, rule in rules.items()}
-        optional = [name for name, rule in rules.items() if rule.default]
-        return json_patterns.closed_object(patterns | nested, optional)
-
-    def item(kind: str) -> str:
-        nested = {}
-        if kind in fmt.LINE:
-            nested["lines"] = json_patterns.array(shape(fmt.LINE[kind]), fmt.MAX_LINES)
-        payload = shape(fmt.PAYLOAD[kind], **nested)
-        return json_patterns.document(shape(fmt.ENVELOPE, payload=payload))
-
-    by_type = {kind: matches("raw", item(kind)) for kind in fmt.EVENT_TYPES}
-    return f"NOT contains(raw, chr(92)) AND {case('named_type', by_type)}"
-
-
-def _proves_plain() -> str:
-    """Whether an item that looks plain is well-formed, and has no key and no ordered SKU twice.
-
-    Its members have been counted, so a key can only be repeated if a required one is missing.
-    """
-
-    def all_found(rules: dict[str, fmt.Rule], holder: str) -> str:
-        required = (name for name, rule in rules.items() if not rule.default)
-        return " AND ".join(f"{holder}.{name} IS NOT NULL" for name in required)
-
-    lines = "parsed.payload.lines"
-    by_type = {kind: all_found(rules, "parsed.payload") for kind, rules in fmt.PAYLOAD.items()}
-    for kind, rules in fmt.LINE.items():
-        by_type[kind] += (
-            f" AND {lines} IS NOT NULL"
-            f" AND forall({lines}, element -> {all_found(rules, 'element')})"
-        )
-    by_type[fmt.ORDER] += f" AND size(array_distinct({lines}.sku)) = size({lines})"
-    complete = f"{all_found(fmt.ENVELOPE, 'parsed')} AND {case('parsed.event_type', by_type)}"
-    return f"parsed.malformed IS NULL AND {complete}"
-
-
-def _examined() -> str:
-    """The `fields` if it is valid, the `item` and the `violations` of any raw text."""
-    given = f"""struct(
-        {json_text.members("item")} AS envelope,
-        {member("item", "event_type", "string")} AS event_type,
-        {member("item", "payload", "map<string,variant>")} AS payload,
-        {member("item", "payload.lines", "array<map<string,variant>>")} AS lines)"""
-    fields = f"if(size(violations) = 0, try_cast(item AS {_ITEM_TYPE}), NULL)"
+def _examined(text: str) -> str:
+    """For any text: its `fields` if it is valid, its `item` and its `violations`."""
+    fields = f"if(size(violations) = 0, try_cast(item AS {plain_items.ITEM_TYPE}), NULL)"
     verdict = f"struct({fields} AS fields, item AS item, violations AS violations)"
-    judged = let("violations", let("given", given, _faults()), verdict)
-    return let("item", json_text.parse_exact("raw"), judged)
+    judged = let("violations", item_faults.faults("item"), verdict)
+    return let("item", json_text.parse_exact(text), judged)
 
 
 def _typed_columns() -> list[str]:
     """One column per field, null for the types that do not list it."""
-
-    def decoded(value: str, rule: fmt.Rule) -> str:
-        if rule == fmt.INSTANT:
-            return parse_instant(value)
-        if rule.name == "text_length":
-            return f"if(item IS NULL, {value}, {unmarked(value)})"
-        return f"coalesce({value}, '{rule.default}')" if rule.default else value
-
-    columns = [f"{decoded('fields.' + name, rule)} AS {name}" for name, rule in fmt.ENVELOPE.items()]
+    columns = [f"{_typed(f'fields.{name}', rule)} AS {name}" for name, rule in fmt.ENVELOPE.items()]
     for name, rule in fmt.all_fields(fmt.PAYLOAD).items():
         kinds = [kind for kind, rules in fmt.PAYLOAD.items() if name in rules]
-        value = decoded(f"fields.payload.{name}", rule)
+        value = _typed(f"fields.payload.{name}", rule)
         columns.append(f"if({one_of('fields.event_type', kinds)}, {value}, NULL) AS {name}")
-    lines = {kind: _typed_lines(rules) for kind, rules in fmt.LINE.items()}
+    lines = {kind: _typed_lines("fields.payload.lines", rules) for kind, rules in fmt.LINE.items()}
     return [*columns, f"{case('fields.event_type', lines)} AS lines"]
 
 
-def _typed_lines(rules: dict[str, fmt.Rule]) -> str:
+def _typed(value: str, rule: fmt.Rule) -> str:
+    if rule == fmt.INSTANT:
+        return parse_instant(value)
+    if rule.is_free_text:
+        return f"if(item IS NULL, {value}, {unmarked(value)})"
+    return f"coalesce({value}, '{rule.default}')" if rule.default else value
+
+
+def _typed_lines(lines: str, rules: dict[str, fmt.Rule]) -> str:
     """`lines` with null for the fields that only the lines of another type have."""
     every_field = fmt.all_fields(fmt.LINE)
     if rules.keys() == every_field.keys():
-        return "fields.payload.lines"
-    columns = (f"fields.payload.lines.{name}" if name in rules else "array()" for name in every_field)
-    return f"cast(arrays_zip({', '.join(columns)}) AS {fmt.PAYLOAD_COLUMNS['lines']})"
-
-
-def _faults() -> str:
-    """All faults of an item. Its payload is examined only if it is an object of a known type."""
-    no_object = _fault("envelope", "'$'", "'object'")
-    no_payload = _fault("envelope", "'payload'", "'object'", _problem("given.envelope['payload']"))
-    in_envelope = _field_faults("envelope", "given.envelope", {"any": fmt.ENVELOPE}, "'any'")
-    in_payload = _field_faults("payload", "given.payload", fmt.PAYLOAD, "given.event_type")
-    return f"""if(given.envelope IS NULL, array({no_object}), concat(
-        {in_envelope},
-        CASE WHEN given.payload IS NULL THEN array({no_payload})
-            WHEN {one_of("given.event_type", fmt.EVENT_TYPES)} THEN concat({in_payload}, {_line_faults()})
-            ELSE array() END))"""
-
-
-def _line_faults() -> str:
-    """Faults of `lines`. The elements of a list of the wrong size are not examined."""
-    place = "'lines[', string(i + 1), ']'"
-    no_object = _fault("payload", f"concat({place})", "'object'")
-    in_line = _field_faults("payload", "element", fmt.LINE, "given.event_type", f"concat({place}, '.')")
-    bad_list = _fault("payload", "'lines'", "'line_count'", _problem("given.payload['lines']"))
-    repeated = _fault("payload", "'lines'", "'unique_skus'", "'repeated_sku'")
-    skus = f"transform(given.lines, element -> {scalar_text('element.sku')})"
-    repeats = let(
-        "ids",
-        f"filter({skus}, text -> {matches('text', fmt.ID.pattern)})",
-        "size(array_distinct(ids)) < size(ids)",
-    )
-    return f"""CASE WHEN NOT {one_of("given.event_type", fmt.LINE)} THEN array()
-        WHEN size(given.lines) BETWEEN 1 AND {fmt.MAX_LINES} THEN concat(
-            if(given.event_type = '{fmt.ORDER}' AND {repeats}, array({repeated}), array()),
-            flatten(transform(given.lines, (element, i) ->
-                if(element IS NULL, array({no_object}), {in_line}))))
-        ELSE array({bad_list}) END"""
-
-
-def _field_faults(part: str, given: str, rules_by_type: dict, kind: str, prefix: str = "''") -> str:
-    """Faults of the map of members `given`, under the rules that `rules_by_type` has for `kind`.
-
-    The fields are data that one check runs over, which keeps the expression small.
-    """
-    patterns = sorted({rule.pattern for rules in rules_by_type.values() for rule in rules.values()})
-    numbers = {pattern: str(number) for number, pattern in enumerate(patterns)}
-    table = {
-        key: [
-            {
-                "field": field,
-                "rule": rule.name,
-                "pattern_no": numbers[rule.pattern],
-                "optional": rule.default is not None,
-            }
-            for field, rule in rules.items()
-        ]
-        for key, rules in rules_by_type.items()
-    }
-    checks = f"{constant(table, f'map<string,{_CHECKS_TYPE}>')}[{kind}]"
-    value = f"{given}[check.field]"
-    # A pattern taken from the data would be compiled anew for every value.
-    tests = {number: matches("text", pattern) for pattern, number in numbers.items()}
-    holds = let("text", scalar_text(value), case("check.pattern_no", tests))
-    fault = _fault(part, f"concat({prefix}, check.field)", "check.rule", _problem(value))
-    failed = f"filter({checks}, check -> NOT coalesce({holds}, check.optional))"
-    return f"transform({failed}, check -> {fault})"
-
-
-def _fault(part: str, path: str, rule: str, problem: str = "'invalid'") -> str:
-    return f"struct('{part}' AS part, {path} AS path, {problem} AS problem, {rule} AS rule)"
-
-
-def _problem(value: str) -> str:
-    return f"if({value} IS NULL, 'missing', 'invalid')"
+        return lines
+    columns = ", ".join(f"{lines}.{name}" if name in rules else "array()" for name in every_field)
+    return f"cast(arrays_zip({columns}) AS {fmt.PAYLOAD_COLUMNS['lines']})"

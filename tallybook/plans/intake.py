@@ -10,6 +10,7 @@ from tallybook.operators import content, identity, products, sketches, typed, va
 from tallybook.plans import inputs
 from tallybook.session import concurrently
 from tallybook.sources import text_batches
+from tallybook.sources.parquet import gathered
 from tallybook.sources.scratch import checkpoint, scratch_path, stage, staged
 from tallybook.sources.tables import read_table
 
@@ -26,7 +27,8 @@ def read_event_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the items that break the event format, with their raw text, and say what is wrong."""
-    rejects = stage(identity.rejects(content.decode(inputs.feed(spark, data_dir))), "quarantine")
+    decoded = content.decode(inputs.feed(spark, data_dir))
+    rejects = stage(gathered(identity.rejects(decoded)), "quarantine")
     return rejects.selectExpr("line", "event_id", "code", "'quarantined' AS severity", "message")
 
 
@@ -53,7 +55,7 @@ def route_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
         valid = content.valid_only(decoded)
         _, *tables = concurrently(
             spark,
-            partial(stage, identity.rejects(decoded), "quarantine"),
+            partial(stage, gathered(identity.rejects(decoded)), "quarantine"),
             *(partial(stage, typed.of_one_type(valid, kind), kind) for kind in EVENT_TYPES),
         )
     return typed.widen(*tables).selectExpr(

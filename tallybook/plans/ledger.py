@@ -83,7 +83,10 @@ def source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_detail_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the order store, and read every order back with its events and lines nested."""
+    """Write the order store, and read every order back with its events and lines nested.
+
+    The store can be read by order id, and keeps each related event's times, payload and hash.
+    """
     return _order_store(spark, data_dir).order_details()
 
 
@@ -124,5 +127,5 @@ def _order_store(spark: SparkSession, data_dir: str) -> Report:
 
 
 def _first_refunded_order(store: Report) -> str | None:
-    refunded = identity.of_type(store.table("order_events"), REFUND).select("order_id").distinct()
+    refunded = identity.of_type(store.table("events"), REFUND).select("order_id").distinct()
     return store.table("orders").join(refunded, "order_id").selectExpr("min(order_id)").first()[0]

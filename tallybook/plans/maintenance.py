@@ -1,8 +1,9 @@
 """Queries that store a table as it once stood, and then update, correct or audit it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import pairwise
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,21 +30,22 @@ from tallybook.sources.tables import read_table
 from tallybook.sources.versioned import KeyedTable
 from tallybook.store.archive import Archive
 
+# The landing dates on which the second and the third load begin.
+LOAD_STARTS = (date(2025, 4, 19), date(2025, 6, 1))
+
 
 def incremental_rebuild(
-    spark: SparkSession,
-    data_dir: str,
-    load_starts: Sequence[date] = (date(2025, 4, 19), date(2025, 6, 1)),
+    spark: SparkSession, data_dir: str, load_starts: Sequence[date] = LOAD_STARTS
 ) -> DataFrame:
     """Apply the feed in loads cut by landing date, and return the daily table after each."""
-    feed = inputs.raw_table(spark, data_dir)
-    ledger = Ledger(spark, scratch_path(spark, "ledger"))
-    states = []
-    for load_no, (start, end) in enumerate(pairwise([None, *load_starts, None]), start=1):
-        load = feed.where(f"landed_on >= '{start}'") if start else feed
-        ledger.apply_load(load_no, load.where(f"landed_on < '{end}'") if end else load)
-        states.append(ledger.daily.read().selectExpr(f"{load_no} AS load_no", "*"))
-    return union_all(*states)
+    return _after_each_load(spark, data_dir, load_starts, attrgetter("daily"))
+
+
+def incremental_inventory(
+    spark: SparkSession, data_dir: str, load_starts: Sequence[date] = LOAD_STARTS
+) -> DataFrame:
+    """Apply the feed in loads cut by landing date, and return the inventory table after each."""
+    return _after_each_load(spark, data_dir, load_starts, attrgetter("inventory")).drop("movements")
 
 
 def backfill_date_range(
@@ -55,7 +57,7 @@ def backfill_date_range(
 ) -> DataFrame:
     """Store the daily table of what landed before `stored_on`, then backfill a range of dates."""
     daily = KeyedTable(spark, scratch_path(spark, "daily"), ["date"])
-    needed = inputs.feed_deliveries(spark, data_dir).drop("payload", "envelope_extra")
+    needed = inputs.feed_deliveries(spark, data_dir).drop(*content.TEXT_COLUMNS)
     with staged(needed, "deliveries") as deliveries:
         early = identity.accepted(deliveries.where(f"landed_on < '{stored_on}'"))
         daily.commit(0, cash.daily(cash.postings(early)))
@@ -69,12 +71,13 @@ def reconcile_snapshot_to_source(
     """Audit the tables built from what landed before `stored_on` against the whole feed."""
     deliveries = stage(inputs.feed_deliveries(spark, data_dir), "deliveries")
     early = identity.accepted(deliveries.where(f"landed_on < '{stored_on}'"))
-    on_hand = stock.on_hand(stock.movements(early))
-    daily, inventory = concurrently(
-        spark,
-        lambda: stage(cash.daily(cash.postings(early)), "daily"),
-        lambda: stage(stock.inventory(on_hand, products.latest_names(early)), "inventory"),
-    )
+    with staged(early.drop(*content.TEXT_COLUMNS, "business_hash"), "events") as events:
+        on_hand = stock.on_hand(stock.movements(events))
+        daily, inventory = concurrently(
+            spark,
+            lambda: stage(cash.daily(cash.postings(events)), "daily"),
+            lambda: stage(stock.inventory(on_hand, products.latest_names(events)), "inventory"),
+        )
     return reconciliation.reconcile(identity.accepted(deliveries), daily, inventory)
 
 
@@ -99,7 +102,7 @@ def corrected_batch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     deciding = corrections.deciding(read_table(spark, data_dir, "feed_corrections"))
 
     def decoded(items: DataFrame) -> DataFrame:
-        return stage(content.decode(items).drop("payload", "envelope_extra"), "deliveries")
+        return stage(content.decode(items).drop(*content.TEXT_COLUMNS), "deliveries")
 
     original, new = concurrently(
         spark,
@@ -131,3 +134,19 @@ def merge_late_product_versions(
             "product AS new_product", "product_event_id AS new_product_event_id",
         )
     )
+
+
+def _after_each_load(
+    spark: SparkSession,
+    data_dir: str,
+    load_starts: Sequence[date],
+    table: Callable[[Ledger], KeyedTable],
+) -> DataFrame:
+    feed = inputs.raw_table(spark, data_dir)
+    ledger = Ledger(spark, scratch_path(spark, "ledger"))
+    states = []
+    for load_no, (start, end) in enumerate(pairwise([None, *load_starts, None]), start=1):
+        load = feed.where(f"landed_on >= '{start}'") if start else feed
+        ledger.apply_load(load_no, load.where(f"landed_on < '{end}'") if end else load)
+        states.append(table(ledger).read().selectExpr(f"{load_no} AS load_no", "*"))
+    return union_all(*states)

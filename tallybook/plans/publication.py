@@ -113,7 +113,7 @@ def _batch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted events of all batches, each batch judged alone."""
     decoded = content.decode(inputs.raw_table(spark, data_dir, "submitted_batches"))
     events = identity.accepted(content.valid_only(decoded), ["batch"])
-    return stage(events.drop("payload", "envelope_extra", "business_hash"), "events")
+    return stage(events.drop(*content.TEXT_COLUMNS, "business_hash"), "events")
 
 
 def _daily_and_inventory(events: DataFrame) -> tuple[DataFrame, DataFrame]:

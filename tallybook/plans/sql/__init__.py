@@ -2,6 +2,7 @@
 
 Each file is one SELECT over views named after the input tables, without the columns whose value is
 open, such as messages. A line `-- uses: a, b AS c` names the files in `shared` that it builds on.
+The files in `exact` give the true figures against which sketches and models are judged.
 """
 
 import re

@@ -9,7 +9,8 @@ WITH screened AS (
     FROM run_requests q
     LEFT JOIN runs r ON r.run_id = retry_of AND status IN ('failed', 'cancelled', 'blocked')
 ), ranked AS (
-    SELECT *, first(request_no) OVER earliest AS first_no, first(meaning) OVER earliest AS first_meant
+    SELECT *, first(request_no) OVER earliest AS first_no,
+           first(meaning) OVER earliest AS first_meant
     FROM screened WHERE flaw IS NULL
     WINDOW earliest AS (PARTITION BY request_key ORDER BY received, request_no)
 )

@@ -21,18 +21,37 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, lookup_by: str | None = None) -> DataFrame:
     """Write ZSTD Parquet to a path that must not exist yet, and return the stored table.
 
     What is built on the result reads the files, so it neither repeats the work nor depends on the
-    executors that did it.
+    executors that did it. A column named `lookup_by` gets Bloom filters, with which a search for
+    one value skips the row groups that lack it.
     """
-    table.write.options(**_WRITE_OPTIONS).parquet(path)
+    writer = table.write.options(**_WRITE_OPTIONS)
+    if lookup_by in table.columns:
+        writer = writer.options(**_bloom_filter(lookup_by))
+    writer.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def gathered(sparse: DataFrame) -> DataFrame:
+    """Pack rows that many tasks find few of into full files, instead of one tiny file per task."""
+    return sparse.hint("rebalance")
+
+
 def local_table(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few control rows, made without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _bloom_filter(column: str) -> dict:
+    """Options for a filter that takes the least of twelve sizes, 2 KB to 4 MB, that suffices."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.candidates.number#{column}": 12,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 4 << 20,
+    }

@@ -4,7 +4,6 @@ It lies in the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 

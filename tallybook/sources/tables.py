@@ -7,6 +7,8 @@ from tallybook.sources.files import Folder
 
 # Below this many stored bytes per core, a scan has too few splits to keep all cores parsing.
 _SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
+# Starting a task costs more than parsing fewer stored bytes than this.
+_MIN_BYTES_PER_TASK = 96 << 10
 
 
 def _decoded(payload: str) -> str:
@@ -67,7 +69,7 @@ def read_items(spark: SparkSession, path: str, schema: str = ITEM_SCHEMA) -> Dat
     splits already and is not shuffled.
     """
     items = configure(spark).read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, path).size() < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return items.repartition(cores, "line")
+    cores, size = spark.sparkContext.defaultParallelism, Folder(spark, path).size()
+    if size < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        return items.repartition(min(cores, 1 + size // _MIN_BYTES_PER_TASK), "line")
     return items

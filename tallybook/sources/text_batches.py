@@ -7,6 +7,9 @@ from tallybook.operators.skew import lookup_join, running_sums, with_position
 from tallybook.session import configure
 from tallybook.sources.scratch import stage
 
+# The file name endings by which Spark recognises compressed text.
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
+
 
 def write_text_batch(items: DataFrame, path: str) -> None:
     """Write (line, landed_on, raw) so that folder, file and text order give the items' order.
@@ -24,7 +27,7 @@ def write_text_batch(items: DataFrame, path: str) -> None:
 
 
 def read_text_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Read `landed_on=<date>` folders of text files as one batch of (line, landed_on, raw).
+    """Read text files as one batch of (line, landed_on, raw), dated by `landed_on=<date>` folders.
 
     `line` runs from 1 without gaps: by day, by file name (shorter names first, so that numbers sort
     naturally) and by place in the file. Files are read in splits, and only the splits' line counts
@@ -50,9 +53,10 @@ def read_text_batch(spark: SparkSession, path: str) -> DataFrame:
     # gap in the file's size, and it is put back so that an item reads the same wherever it lies.
     splits = splits.selectExpr(
         "*",
-        "date(regexp_extract(file, 'landed_on=([^/]*)/[^/]*$')) AS landed_on",
+        "try_cast(regexp_extract(file, 'landed_on=([^/]*)/[^/]*$') AS date) AS landed_on",
         "length(file) AS name_length",
-        "split_start = 0 AND file_size - sum(bytes) OVER (PARTITION BY file) = 3 AS lost_mark",
+        f"split_start = 0 AND file NOT RLIKE r'{_COMPRESSED}'"
+        " AND file_size - sum(bytes) OVER (PARTITION BY file) = 3 AS lost_mark",
     )
     order = ["landed_on", "name_length", *split]
     ends = running_sums(splits, [], order, last_line="items").drop("file_size")

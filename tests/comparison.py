@@ -1,7 +1,5 @@
 """Compare a Spark result with SQL that DuckDB runs over the same tables."""
 
-import importlib
-import pkgutil
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -9,19 +7,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallybook import plans
 from tallybook.sources.tables import SCHEMAS, table_path
 
 
-def named_query(name: str):
-    """The function of that name in whichever module of `tallybook.plans` defines it."""
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        query = getattr(importlib.import_module(found.name), name, None)
-        if getattr(query, "__module__", None) == found.name:
-            return query
-    raise LookupError(name)
-
-
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

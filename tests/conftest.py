@@ -1,11 +1,13 @@
 """Fixtures: one Spark session, and the folders of input tables that tests run on."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tallybook import get_session
 from tests import crowded
+from tests.settings import LIKE_A_CLUSTER, changed
 
 
 @pytest.fixture(scope="session")
@@ -25,30 +27,13 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(values: dict) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as undo:
+        yield lambda values: undo.enter_context(changed(spark, values))
 
 
 @pytest.fixture
 def like_a_cluster(settings):
-    """Keep small data in several partitions and shuffle all joins, as happens with large data."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

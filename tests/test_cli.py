@@ -64,7 +64,13 @@ def test_three_ways_to_a_daily_table(spark, call, tmp_path):
 
 
 def test_named_queries_print_a_few_rows_or_save_all(spark, call, sample_tables, tmp_path):
-    assert len(call("query", "operations.recent_runs", sample_tables, "--rows", 3)) == 3
-    call("query", "operations.recent_runs", sample_tables, "--rows", 3, "--save", tmp_path / "all")
+    assert len(call("query", "recent_runs", sample_tables, "--rows", 3)) == 3
+    call("query", "recent_runs", sample_tables, "--rows", 3, "--save", tmp_path / "all")
     assert spark.read.parquet(str(tmp_path / "all")).count() == 50
-    call("query", "operations.nothing", sample_tables, status=2)
+    call("query", "nothing", sample_tables, status=2)
+
+
+def test_the_help_lists_the_named_queries(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "over_refund\n    Payments whose refunds" in capsys.readouterr().out

@@ -7,57 +7,16 @@ import numpy as np
 import pytest
 
 from tallybook.models import shipments
-from tallybook.operators import stock
+from tallybook.operators import sketches, stock
 from tallybook.plans import forecasts, inputs, intake, sql
 from tests.comparison import assert_same_rows, run_sql
+from tests.samples import rows
 
 ALL_TABLES = ["large_tables", "crowded_tables", "empty_tables"]
 
-DISTINCT_COUNTS = """
--- uses: feed_items AS items, deliveries
-SELECT coalesce(month, 'all') AS period, count(DISTINCT line) AS deliveries,
-       count(DISTINCT source || ' ' || event_id) AS identities,
-       count(DISTINCT customer_id) AS customers, count(DISTINCT named) AS skus
-FROM (SELECT *, strftime(landed_on, '%Y-%m') AS month,
-             unnest(coalesce([l.sku FOR l IN lines], [sku])) AS named
-      FROM deliveries JOIN event_feed USING (line))
-GROUP BY ROLLUP (month)
-"""
-SORTED_LAGS = """
--- uses: typed_deliveries
-SELECT event_type, source,
-       list_sort(list(floor((epoch_us(ingested_at) - epoch_us(occurred_at)) / 1e6))) AS lags
-FROM typed_deliveries GROUP BY ALL
-"""
-MENTIONS = """
-SELECT sku, count(*) AS mentions
-FROM (SELECT sku FROM stock_events UNION ALL SELECT unnest(lines).sku FROM shipment_events)
-GROUP BY sku
-"""
-REFUND_LABELS = """
--- uses: typed_accepted AS accepted, current_orders
-SELECT order_id, EXISTS (FROM accepted r WHERE r.event_type = 'refund.issued'
-    AND r.order_id = o.order_id AND r.occurred_at <= o.occurred_at + INTERVAL 30 DAYS) AS refunded
-FROM current_orders o WHERE occurred_at >= '2024-09-01'
-"""
-WEEKLY_FACTS = """
--- uses: typed_accepted AS accepted, movements
-WITH dated AS (
-    SELECT *, occurred_at::DATE - DATE '2024-12-02' AS day,
-           if(event_type = 'shipment.sent', -quantity, 0) AS units
-    FROM movements
-)
-SELECT sku, DATE '2024-12-02' + start::INT AS week_start,
-       sum(if(day BETWEEN start AND start + 6, units, 0))::BIGINT AS actual_units,
-       sum(if(day < 0, quantity, 0))::BIGINT AS opening_stock,
-       sum(if(day BETWEEN -56 AND -1, units, 0)) / 8 AS recent_mean
-FROM dated, range(0, 28, 7) AS weeks(start)
-GROUP BY sku, start HAVING sum(if(day < 0, units, 0)) > 0
-"""
-
-
-def exactly(select: str, data_dir: str):
-    return run_sql(sql.complete(select), data_dir)
+
+def exactly(name: str, data_dir: str):
+    return run_sql(sql.statement(f"exact/{name}"), data_dir)
 
 
 @pytest.fixture(params=ALL_TABLES)
@@ -66,7 +25,7 @@ def data_dir(request) -> str:
 
 
 def test_distinct_counts(spark, data_dir):
-    exact = {row["period"]: row for row in exactly(DISTINCT_COUNTS, data_dir).to_pylist()}
+    exact = {row["period"]: row for row in exactly("distinct_counts", data_dir).to_pylist()}
     estimated = intake.approx_feed_profile(spark, data_dir).collect()
     assert sorted(row.period for row in estimated) == sorted(exact)
     for row in estimated:
@@ -75,8 +34,25 @@ def test_distinct_counts(spark, data_dir):
             assert row[name] == pytest.approx(exact[row.period][name], rel=0.03)
 
 
+def test_repeated_deliveries_change_no_estimate(spark):
+    def estimates(numbers) -> list[tuple]:
+        deliveries = numbers.selectExpr(
+            "date_add('2025-01-30', int(id % 3)) AS landed_on",
+            "'shop' AS source",
+            "string(id) AS event_id",
+            "string(id % 5000) AS customer_id",
+            "array(struct(string(id % 70) AS sku)) AS lines",
+            "string(NULL) AS sku",
+        )
+        profile = sketches.feed_profile(sketches.monthly_sketches(deliveries))
+        return rows(profile.drop("deliveries"))
+
+    once = spark.range(0, 12_000, numPartitions=8)
+    assert estimates(once) == estimates(spark.range(9_000, 11_000).union(once))
+
+
 def test_lag_percentiles(spark, data_dir):
-    groups = exactly(SORTED_LAGS, data_dir).to_pylist()
+    groups = exactly("sorted_lags", data_dir).to_pylist()
     exact = {(group["event_type"], group["source"]): group["lags"] for group in groups}
     estimated = intake.approx_arrival_lag(spark, data_dir).collect()
     assert len(estimated) == len(exact)
@@ -90,7 +66,7 @@ def test_lag_percentiles(spark, data_dir):
 
 
 def test_heavy_skus(spark, data_dir):
-    exact = {row["sku"]: row["mentions"] for row in exactly(MENTIONS, data_dir).to_pylist()}
+    exact = {row["sku"]: row["mentions"] for row in exactly("sku_mentions", data_dir).to_pylist()}
     total = sum(exact.values())
     reported = {row.sku: row for row in intake.approx_heavy_skus(spark, data_dir).collect()}
     assert {sku for sku, mentions in exact.items() if mentions >= total / 100} <= set(reported)
@@ -101,7 +77,7 @@ def test_heavy_skus(spark, data_dir):
 
 def test_every_later_order_gets_its_label_and_a_probability(spark, data_dir):
     scored = forecasts.refund_risk_model(spark, data_dir)
-    assert_same_rows(scored, exactly(REFUND_LABELS, data_dir))
+    assert_same_rows(scored, exactly("refund_labels", data_dir))
     assert scored.where("(probability BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
 
 
@@ -115,7 +91,7 @@ def test_refund_risk_ranks_and_is_calibrated_on_later_orders(spark, large_tables
 
 def test_forecasts_come_with_the_true_stock_and_shipments(spark, data_dir):
     forecast = forecasts.shipment_forecast(spark, data_dir)
-    assert_same_rows(forecast, exactly(WEEKLY_FACTS, data_dir).drop_columns("recent_mean"))
+    assert_same_rows(forecast, exactly("weekly_shipments", data_dir).drop_columns("recent_mean"))
     weeks = forecast.orderBy("sku", "week_start").toArrow().to_pandas()
     assert (weeks.forecast_units >= 0).all()
     used = weeks.groupby("sku").forecast_units.cumsum()
@@ -124,7 +100,7 @@ def test_forecasts_come_with_the_true_stock_and_shipments(spark, data_dir):
 
 def test_forecasts_match_a_moving_average_on_later_weeks(spark, large_tables):
     forecast = forecasts.shipment_forecast(spark, large_tables).toArrow().to_pandas()
-    weeks = forecast.merge(exactly(WEEKLY_FACTS, large_tables).to_pandas())
+    weeks = forecast.merge(exactly("weekly_shipments", large_tables).to_pandas())
     error = (weeks.forecast_units - weeks.actual_units).abs().sum()
     assert error <= 1.05 * (weeks.recent_mean - weeks.actual_units).abs().sum()
     assert weeks.forecast_units.sum() == pytest.approx(weeks.actual_units.sum(), rel=0.2)

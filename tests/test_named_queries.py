@@ -1,24 +1,37 @@
 """Every named query that has SQL gives the same rows as that SQL does in DuckDB."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tallybook.catalog import named_query
 from tallybook.plans import sql
-from tests.comparison import assert_same_rows, named_query, run_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.settings import LIKE_A_CLUSTER, changed
 
-pytestmark = pytest.mark.parametrize("name", sql.stated_queries())
+# Ordinary tables, tables full of ties and damage, and tables without rows.
+SETTINGS = {"sample_tables": {}, "crowded_tables": LIKE_A_CLUSTER, "empty_tables": {}}
+DOES_NOT_SCALE = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(named_query(name)(spark, data_dir), run_sql(sql.statement(name), data_dir))
-
-
-def test_on_sample_tables(spark, sample_tables, name):
-    check(spark, name, sample_tables)
+    result = named_query(name)(spark, data_dir)
+    assert_same_rows(result, run_sql(sql.statement(name), data_dir))
+    assert not re.search(DOES_NOT_SCALE, result._jdf.queryExecution().executedPlan().toString())
 
 
-def test_on_tables_full_of_ties_and_damage(spark, like_a_cluster, crowded_tables, name):
-    check(spark, name, crowded_tables)
+@pytest.fixture(scope="module", params=SETTINGS)
+def checks(request, spark):
+    """The selected checks, run several at a time, since each spends most of its time planning."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [params["name"] for params in selected if params["checks"] == request.param]
+    with changed(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+@pytest.mark.parametrize("name", sql.stated_queries())
+def test_a_query_agrees_with_its_sql(checks, name):
+    checks[name].result()

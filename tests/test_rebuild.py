@@ -8,7 +8,7 @@ import pytest
 
 from tallybook.errors import NotFound, Refused
 from tallybook.jobs.rebuild import rebuild
-from tallybook.jobs.report import LEDGER_TABLES, Report
+from tallybook.jobs.report import LEDGER_TABLES, MAX_LISTED_LINES, Report
 from tallybook.operators import cash, digests, stock
 from tests.samples import at, batch, capture, rows, trade
 
@@ -46,7 +46,9 @@ def test_tables_are_zstd_parquet(output, table):
     assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
 
 
-def test_an_order_leads_back_to_its_input_lines(spark, report):
+@pytest.mark.parametrize("max_listed", [1, MAX_LISTED_LINES])
+def test_an_order_leads_back_to_its_input_lines(spark, report, monkeypatch, max_listed):
+    monkeypatch.setattr("tallybook.jobs.report.MAX_LISTED_LINES", max_listed)
     (detail,) = report.order_details("A").collect()
     assert [event.input_line for event in detail.events] == [3, 4, 5, 6]
     assert [tuple(line) for line in detail.lines] == [("MUG", "Mug", "MUG", 3, 700)]

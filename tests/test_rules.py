@@ -113,7 +113,8 @@ def test_withholding_spreads_from_order_to_capture_to_refund(spark):
 def test_only_a_text_order_id_in_a_further_field_relates_an_event(spark):
     named = [("IN-1", "A"), ("IN-2", 7), ("IN-3", {"order_id": "A"})]
     events = accepted(spark, [with_payload(receipt(entity=e), order_id=o) for e, o in named])
-    assert rows(orders.related_events(events), "order_id", "event_id") == [("A", "IN-1")]
+    related = rows(orders.with_related_order(events), "event_id", "order_id")
+    assert related == [("IN-1", "A"), ("IN-2", None), ("IN-3", None)]
 
 
 def test_money_beyond_64_bits_fails_only_where_it_is_reported(spark):

@@ -10,7 +10,7 @@ import pytest
 from tallybook.errors import NotFound, Refused
 from tallybook.sources import scratch, text_batches
 from tallybook.sources.files import Folder
-from tallybook.sources.parquet import local_table
+from tallybook.sources.parquet import local_table, write_table
 from tallybook.sources.versioned import AppendTable, KeyedTable
 from tallybook.store.record import Record
 from tests.samples import rows
@@ -33,8 +33,9 @@ def test_text_round_trip_in_any_splits(spark, like_a_cluster, settings, tmp_path
     ]
 
 
-def test_text_files_of_other_writers(spark, tmp_path):
-    day = tmp_path / "landed_on=2025-01-01"
+@pytest.mark.parametrize("folder", ["landed_on=2025-01-01", "undated"])
+def test_text_files_of_other_writers(spark, tmp_path, folder):
+    day = tmp_path / folder
     day.mkdir()
     (day / "10.jsonl").write_text("c\nd")
     (day / "9.jsonl").write_text("a\nb\n")
@@ -51,12 +52,23 @@ def test_array_files_keep_every_element(spark, tmp_path):
     assert rows(read) == [(1, '{"a":2,"b":2.0}'), (2, "null"), (3, '"x"')]
 
 
-def test_a_broken_array_file_fails_the_read(spark, tmp_path):
-    (tmp_path / "a.json").write_text("[1] [2]")
+# These files are corrupted on purpose, and made up for the test.
+@pytest.mark.parametrize("text", ["[1] [2]", "[1],[2]", "[NaN]", "['a']", '[{"a":1,"a":1}]', "{}"])
+def test_a_broken_array_file_fails_the_read(spark, tmp_path, text):
+    (tmp_path / "a.json").write_text(text)
     with pytest.raises(Exception, match="not a JSON array"):
         text_batches.read_array_batch(spark, str(tmp_path))
 
 
+def test_a_lookup_skips_the_files_that_lack_its_value(spark, tmp_path):
+    unsorted = spark.range(0, 8000, numPartitions=8).selectExpr("id", "md5(string(id)) AS key")
+    found = write_table(unsorted, str(tmp_path / "table"), lookup_by="key").where("key = md5('7')")
+    assert [row.id for row in found.collect()] == [7]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000
+    assert Folder(spark, tmp_path).size() < 1 << 20
+
+
 @pytest.mark.parametrize("compact_every", [2, 32])
 def test_keyed_table_upserts_deletes_and_remembers(spark, tmp_path, compact_every):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_every)
