@@ -19,6 +19,7 @@ ADJUSTMENT = "stock.adjusted"
 PRODUCT = "product.updated"
 EVENT_TYPES = (ORDER, CAPTURE, REFUND, SHIPMENT, RECEIPT, ADJUSTMENT, PRODUCT)
 
+# The most lines that an order or a shipment may have.
 MAX_LINES = 100
 
 # Amounts and quantities go up to one billion.
@@ -58,6 +59,7 @@ PRICE = Rule("integer", "BIGINT", f"0|{_ONE_TO_A_BILLION}")
 SIGNED = Rule("integer", "BIGINT", f"0|-?{_ONE_TO_A_BILLION}")
 CURRENCY = _word_among(["USD"], default="USD")
 
+# The fields that every event has besides its payload.
 ENVELOPE = {
     "source": ID,
     "event_id": ID,

@@ -12,6 +12,9 @@ from tallybook.functions.times import MICROSECOND_FORMAT
 _MARK = "\ud7ff"
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _HIGH_CHARACTER = r"[\x{D7FF}\x{E000}-\x{FFFF}]|\\u(?i:d7ff|[ef]...)"
+_LONE_SURROGATE = (
+    r"\\(u(?i:d[89ab]\p{XDigit}{2}(?!\\ud[c-f])|(?<!\\ud[89ab]..\\u)d[c-f]\p{XDigit}{2}))"
+)
 _UP_TO_BARE_FRACTION = rf'\G((?:[^".]++|{_STRING_TOKEN}|\.\d++[eE])*+\.\d++)'
 _UP_TO_HUGE_INTEGER = (
     rf'\G((?:[^"\d-]++|{_STRING_TOKEN}|-?\d++[.eE][\d.eE+-]*+|-?\d{{1,38}}+(?!\d))*+)'
@@ -21,7 +24,7 @@ _UP_TO_HUGE_INTEGER = (
 
 def lossless(value: str = "struct(*)") -> str:
     """A struct, by default the whole row, as JSON with its nulls and with exact instants."""
-    options = f"""map('ignoreNullFields', 'false', 'timestampFormat', "{MICROSECOND_FORMAT}")"""
+    options = f"map('ignoreNullFields', 'false', 'timestampFormat', '{MICROSECOND_FORMAT}')"
     return f"to_json({value}, {options})"
 
 
@@ -58,9 +61,10 @@ def strict(value: str, sql_type: str) -> str:
 def parse_exact(text: str) -> str:
     """Like `parse_strict`, but in such a way that `canonical` can print the value without loss.
 
-    Left alone, VARIANT prints 2.0 as 2, loses digits of integers longer than 38, and orders keys by
-    UTF-16 unit. So fractions get an exponent, which keeps them non-integers; such integers become
-    marked strings; and characters above the surrogates get a mark that sorts them below.
+    Left alone, VARIANT prints 2.0 as 2, loses digits of integers longer than 38, prints half a
+    surrogate pair as ?, and orders keys by UTF-16 unit. So fractions get an exponent, which keeps
+    them non-integers; such integers and halves become marked text; and characters above the
+    surrogates get a mark that sorts them below.
     """
     return _only_value(_marked(text), f"xxhash64({text})")
 
@@ -81,7 +85,7 @@ def parse_elements(text: str) -> str:
 
 def unmarked(text: str) -> str:
     """Remove the marks of `parse_exact` from a key, a string or printed JSON."""
-    return rf"""regexp_replace({text}, r'"{_MARK}(-?\d+)"|{_MARK}(.)', '$1$2')"""
+    return rf"""regexp_replace({text}, r'"{_MARK}(-?\d+)"|{_MARK}\\?(.)', '$1$2')"""
 
 
 def canonical(value: str) -> str:
@@ -118,8 +122,11 @@ def json_type(value: str) -> str:
 
 
 def _marked(text: str) -> str:
-    marked = rf"replace({text}, r'\\', concat(chr(92), 'u005c'))"
+    # With escaped backslashes respelled, every backslash that is left starts an escape.
+    backslash = "concat(repeat(chr(92), 2), 'u005c')"
+    marked = rf"regexp_replace({text}, r'\\\\', {backslash})"
     marked = f"regexp_replace({marked}, r'{_HIGH_CHARACTER}', '{_MARK}$0')"
+    marked = f"regexp_replace({marked}, r'{_LONE_SURROGATE}', concat('{_MARK}', {backslash}, '$1'))"
     marked = f"regexp_replace({marked}, r'{_UP_TO_BARE_FRACTION}', '$1e0')"
     return f"""regexp_replace({marked}, r'{_UP_TO_HUGE_INTEGER}', '$1"{_MARK}$2"')"""
 

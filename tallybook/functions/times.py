@@ -12,7 +12,7 @@ _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
 _OFFSET = r"[Zz]|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)"
 
 INSTANT_PATTERN = f"(?:{_DATE})[Tt ]{_TIME}(?:{_OFFSET})"
-MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+MICROSECOND_FORMAT = r"yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSXXX"
 
 
 def parse_instant(text: str) -> str:
@@ -26,7 +26,7 @@ def parse_instant(text: str) -> str:
 
 def instant_text(instant: str) -> str:
     """The one spelling of an instant: UTC, with six fraction digits unless all are zero."""
-    return f"""replace(date_format({instant}, "{MICROSECOND_FORMAT}"), '.000000', '')"""
+    return f"replace(date_format({instant}, '{MICROSECOND_FORMAT}'), '.000000', '')"
 
 
 def day_text(instant: str) -> str:

@@ -1,18 +1,16 @@
-"""Content hashes equal SHA-256 over canonical JSON, computed here with the standard library."""
+"""Content hashes equal SHA-256 over canonical JSON, as computed with the standard library."""
 
-import hashlib
 import json
-from datetime import datetime, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook import event_format as fmt
 from tallybook.operators import identity
 from tallybook.operators.content import decode, valid_only
 from tallybook.plans import intake, ledger
 from tallybook.sources.tables import read_table
 from tests import samples
+from tests.brute_force import compact, expected_hash, has_fraction, normalised
 from tests.samples import at, batch, capture, product, rows, with_payload
 
 # Characters on which JSON writers, and UTF-16 against code point order, are known to disagree.
@@ -25,30 +23,6 @@ VALUES = st.recursive(
 FURTHER = st.dictionaries(AWKWARD, VALUES, max_size=3)
 
 
-def normalised(raw: str) -> dict:
-    item = json.loads(raw)
-    del item["ingested_at"]
-    instant = datetime.fromisoformat(item["occurred_at"].upper()).astimezone(timezone.utc)
-    item["occurred_at"] = instant.isoformat().replace("+00:00", "Z")
-    if item["event_type"] in (fmt.ORDER, fmt.CAPTURE, fmt.REFUND):
-        item["payload"].setdefault("currency", "USD")
-    return item
-
-
-def compact(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
-
-
-def expected_hash(raw: str) -> str:
-    return hashlib.sha256(compact(normalised(raw)).encode()).hexdigest()
-
-
-def has_fraction(raw: str) -> bool:
-    found = []
-    json.loads(raw, parse_float=found.append)
-    return bool(found)
-
-
 def hashes(spark, items: list) -> list[str]:
     return [value for _, value in rows(decode(batch(spark, items)), "line", "business_hash")]
 
@@ -107,6 +81,7 @@ def test_non_integers_are_equal_by_value(spark):
 def test_small_differences_are_content(spark):
     notes = ["2", "2.0", '"2"', '"2.0"', "null", "[1,2]", "[2,1]", '"a"', '"A"', "{}", "[]"]
     notes += [str(10**45), str(10**45 + 1), f'"{10**45}"', "1e45"]
+    notes += [r'"\ud800"', r'"\udc00"', r'"\\ud800"', '"ud800"', '"?"']
     found = hashes(spark, [capture(), capture(note=None), *map(with_note, notes)])
     assert None not in found and len(set(found)) == len(found)
 
