@@ -1,19 +1,12 @@
-"""Keep ledger tables current load by load, with the same result as a full rebuild.
-
-A load first changes the table of identities. Each changed identity adds its accepted event and
-takes back the one it had before, so sums are corrected without rereading their other events. That
-also covers the hard case, a late delivery that turns an accepted event into a conflict.
-"""
-
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+"""Keep ledger tables current load by load, with the same result as a full rebuild."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.event_format import IDENTITY, PRODUCT
-from tallybook.functions import exprs, money
+from tallybook.functions import money
+from tallybook.jobs.changes import IdentityTable, adjusted, mirror
 from tallybook.operators import cash, identity, products, stock
-from tallybook.operators.content import TEXT_COLUMNS, decode, valid_only
+from tallybook.operators.content import decode, valid_only
 from tallybook.operators.unions import union_all
 from tallybook.session import concurrently, configure
 from tallybook.sources.scratch import staged
@@ -26,7 +19,7 @@ class CashLedger:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
         self.quarantine = AppendTable(spark, f"{location}/quarantine")
-        self.identities = KeyedTable(spark, f"{location}/events", IDENTITY)
+        self.identities = IdentityTable(spark, f"{location}/events")
         self.daily = KeyedTable(spark, f"{location}/daily", ["date"])
 
     def events(self) -> DataFrame:
@@ -40,17 +33,11 @@ class CashLedger:
         at any point, repeating the load finishes what was left.
         """
         if load_no not in self.identities.versions():
-            self._absorb(load_no, items)
+            with staged(decode(items), "deliveries") as decoded:
+                self.quarantine.commit(load_no, identity.rejects(decoded))
+                self.identities.absorb(load_no, valid_only(decoded))
         for version in sorted(set(self.identities.versions()) - self._finished()):
-            with signed_changes(self.identities, version) as changes:
-                self._restate(version, changes)
-
-    def _absorb(self, load_no: int, items: DataFrame) -> None:
-        with staged(decode(items), "deliveries") as decoded:
-            self.quarantine.commit(load_no, identity.rejects(decoded))
-            arrived = identity.unresolved(valid_only(decoded))
-            known = self.identities.superseded_by(load_no, arrived)
-            self.identities.commit(load_no, identity.merge(union_all(arrived, known)))
+            self._restate(version, self.identities.changes(version))
 
     def _finished(self) -> set[int]:
         return set(self.daily.versions())
@@ -92,35 +79,3 @@ class Ledger(CashLedger):
         totals = adjusted(self.inventory, version, touched, ("on_hand", "movements"))
         names = products.latest_names(self.catalog.read(touched.select("sku")))
         self.inventory.commit(version, stock.inventory(totals, names), delete_when="movements = 0")
-
-
-def signed_changes(identities: KeyedTable, version: int) -> AbstractContextManager[DataFrame]:
-    """What one version did to the accepted events: `sign` 1 for each added, -1 for each taken back.
-
-    Only an identity with several deliveries can have been seen before, so only those are looked up.
-    The changes are staged, which tells Spark their real size: if that is small, it broadcasts their
-    keys and does not shuffle the stored tables in which it looks them up.
-    """
-    after = identities.written_in(version)
-    before = identities.superseded_by(version, after.where("deliveries > 1"))
-    changes = (
-        union_all(after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign"))
-        .where("NOT conflict")
-        .drop("conflict", "deliveries", "business_hash", *TEXT_COLUMNS)
-    )
-    return staged(changes, "changes")
-
-
-def adjusted(
-    table: KeyedTable, version: int, changes: DataFrame, amounts: Sequence[str]
-) -> DataFrame:
-    """For the keys in `changes`: the table's `amounts` before `version` plus the signed changes."""
-    deltas = changes.selectExpr(*table.key, *(f"sign * {name} AS {name}" for name in amounts))
-    both = union_all(deltas, table.superseded_by(version, deltas))
-    return both.groupBy(*table.key).agg(*exprs(*money.sums(*amounts)))
-
-
-def mirror(table: KeyedTable, version: int, changes: DataFrame, columns: Sequence[str]) -> None:
-    """Keep `columns` of the accepted events in a table whose key ends with their identity."""
-    added = changes.where("sign > 0").selectExpr(*table.key, *columns)
-    table.commit(version, added, replacing=changes.where("sign < 0"))

@@ -159,7 +159,8 @@ def verify_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
     expectations = wanted.groupBy("run_id", "path").agg(
         *exprs("max(expected) AS expected", "max(verdict) AS verdict")
     )
-    hashes = files.selectExpr("path", "sha2(content, 256) AS observed")
+    unstaged = files.where("path NOT LIKE 'staging/%'")
+    hashes = unstaged.selectExpr("path", "sha2(content, 256) AS observed")
     return lookup_join(expectations, hashes, ["path"], "left").selectExpr(
         "run_id", "path", "expected", "observed", f"nvl(verdict, {HASH_RESULT}) AS result"
     )

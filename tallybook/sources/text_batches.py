@@ -19,7 +19,7 @@ def write_text_batch(items: DataFrame, path: str) -> None:
     """
     (
         items.orderBy("landed_on", "line")
-        .selectExpr("landed_on", r"translate(nvl(raw, ''), '\r\n', '  ') AS value")
+        .selectExpr("landed_on", r"regexp_replace(nvl(raw, ''), '[\r\n]', ' ') AS value")
         .write.partitionBy("landed_on")
         .options(lineSep="\n", maxRecordsPerFile=0)
         .text(path)

@@ -50,6 +50,10 @@ class AppendTable:
         """All rows of all versions."""
         return self._scan(list(self._committed(_CHANGES).values()))
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that one version added."""
+        return self._scan([self._committed(_CHANGES)[version]])
+
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         name = f"{kind}-{version:012d}-{uuid.uuid4().hex}"
         stored = write_table(rows, self.folder.path(name))
@@ -116,8 +120,7 @@ class KeyedTable(AppendTable):
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version upserted."""
-        rows = self._scan([self._committed(_CHANGES)[version]])
-        return rows.where("_present").drop("_present", "_version")
+        return super().written_in(version).where("_present").drop("_present", "_version")
 
     def superseded_by(self, version: int, rows: DataFrame) -> DataFrame:
         """The rows that held the keys of `rows` before `version`; none if it is the first."""

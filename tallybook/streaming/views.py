@@ -1,8 +1,8 @@
 """Reports kept current from streams of decoded deliveries.
 
-Spark's state store resolves identities. Each micro-batch then yields signed changes of the accepted
-events, and only the SKUs, orders or prerequisites that they touch are computed again, by the same
-operators as in a batch.
+Each micro-batch yields signed changes of the accepted events, and only the SKUs, orders or
+prerequisites that they touch are computed again, by the same operators as in a batch. Identities
+are kept in a table, because a streaming aggregate would not tell what a row was before it changed.
 """
 
 from abc import abstractmethod
@@ -10,31 +10,33 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.event_format import IDENTITY, ORDER
-from tallybook.jobs.incremental import adjusted, mirror, signed_changes
-from tallybook.operators import identity, orders, relationships, stock
+from tallybook.jobs.changes import IdentityTable, adjusted, mirror
+from tallybook.operators import orders, relationships, stock
 from tallybook.operators.relationships import PREREQUISITE
 from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
-from tallybook.streaming.job import StreamJob, commit_state
+from tallybook.sources.scratch import staged
+from tallybook.streaming.job import StreamJob
 
 # Identity is judged within each stream, which the column `origin` names.
 _EVENT = ("origin", *IDENTITY)
+_DELIVERY = (*_EVENT, "line", "ingested_at", "business_hash")
 
 
 class EventView(StreamJob):
     """A job on hashed deliveries with an `origin` column, as `typed.combine` gives them."""
 
+    # The content that the view needs of each event. No other is stored.
+    columns: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.identities = self.keyed("identities", _EVENT)
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return identity.resolve(arrivals, ["origin"])
+        self.identities = IdentityTable(spark, f"{location}/identities", ["origin"])
 
     def apply(self, rows: DataFrame, version: int) -> None:
-        commit_state(self.identities, version, rows)
-        with signed_changes(self.identities, version) as changes:
-            self.restate(changes, version)
+        with staged(rows.selectExpr(*_DELIVERY, *self.columns), "deliveries") as deliveries:
+            self.identities.absorb(version, deliveries)
+        self.restate(self.identities.changes(version), version)
 
     @abstractmethod
     def restate(self, changes: DataFrame, version: int) -> None:
@@ -44,6 +46,8 @@ class EventView(StreamJob):
 class StockBalances(EventView):
     """Each SKU's stock, lowest balance and first negative instant, from shipments and stock."""
 
+    columns = ("event_type", "occurred_at", "sku", "quantity", "lines")
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.instants = self.keyed("instants", ["sku", "occurred_at"])
@@ -67,6 +71,10 @@ class StockBalances(EventView):
 class OrderSummaries(EventView):
     """Each order's booked, captured, refunded and net money, from orders, captures and refunds."""
 
+    columns = (
+        "event_type", "entity_id", "occurred_at", "order_id", "customer_id", "lines", "amount_cents"
+    )
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.entries = self.keyed("entries", ["order_id", *_EVENT])
@@ -76,8 +84,7 @@ class OrderSummaries(EventView):
         named = changes.selectExpr(
             "* EXCEPT (order_id)", f"if(event_type = '{ORDER}', entity_id, order_id) AS order_id"
         )
-        kept = ["event_type", "entity_id", "occurred_at", "customer_id", "lines", "amount_cents"]
-        mirror(self.entries, version, named, kept)
+        mirror(self.entries, version, named, [name for name in self.columns if name != "order_id"])
         touched = named.select("order_id").distinct()
         self.summaries.commit(version, orders.summaries(self.entries.read(touched)), touched)
 
@@ -88,6 +95,8 @@ class OrderSummaries(EventView):
 class PendingPrerequisites(EventView):
     """The captures, shipments and refunds whose order or payment is not an accepted event now."""
 
+    columns = ("event_type", "entity_id", "order_id", "payment_id")
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.links = self.keyed("links", [*PREREQUISITE, *_EVENT])
