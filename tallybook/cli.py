@@ -26,12 +26,12 @@ from tallybook.operators.content import decode, valid_only
 from tallybook.session import get_session
 from tallybook.sources.parquet import write_table
 from tallybook.sources.scratch import staged
-from tallybook.sources.tables import ITEM_SCHEMA, read_items
+from tallybook.sources.tables import ITEM_SCHEMA, SCHEMAS, read_items
 from tallybook.sources.text_batches import read_array_batch, read_text_batch
 from tallybook.sources.versioned import KeyedTable
 from tallybook.store import Run, Store, Worker, run_batches
 from tallybook.store.run import FAIL_BEFORE_PUBLISH
-from tallybook.streaming import feed
+from tallybook.streaming import feed, views
 
 READERS = {"parquet": read_items, "lines": read_text_batch, "array": read_array_batch}
 STREAM_JOBS = {
@@ -39,6 +39,9 @@ STREAM_JOBS = {
     "identities": feed.Identities,
     "daily": feed.DailyCash,
     "monitor": feed.ArrivalMonitor,
+    "stock": views.StockBalances,
+    "orders": views.OrderSummaries,
+    "pending": views.PendingPrerequisites,
 }
 
 
@@ -72,10 +75,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on the Parquet files of (line, raw) that arrive in a folder."""
+    """Run a job on the Parquet files of (line, raw) arriving in a folder, and show its table."""
+    job = STREAM_JOBS[args.job](spark, args.location)
     arrivals = spark.readStream.schema(ITEM_SCHEMA).parquet(args.inbox)
+    if isinstance(job, views.EventView):
+        arrivals = views.from_raw(arrivals)
     trigger = {"processingTime": args.every} if args.every else {}
-    STREAM_JOBS[args.job](spark, args.location).start(arrivals, **trigger).awaitTermination()
+    job.start(arrivals, **trigger).awaitTermination()
+    _deliver(job.result(), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +115,12 @@ def _retry(spark: SparkSession, args: Namespace) -> None:
     _emit(asdict(Store(spark, args.store).retry(args.run, args.key)))
 
 
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Queue a run's input again, with a Parquet table of corrections applied to its lines."""
+    changes = spark.read.schema(SCHEMAS["feed_corrections"]).parquet(args.corrections)
+    _emit(asdict(Store(spark, args.store).correct(args.run, changes, args.key)))
+
+
 def _cancel(spark: SparkSession, args: Namespace) -> None:
     """Stop a queued or running run at its next step."""
     _emit(asdict(Store(spark, args.store).cancel(args.run)))
@@ -228,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "input", "daily", options=[reading])
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
-    stream = command("stream", _stream, "inbox", "location")
+    stream = command("stream", _stream, "inbox", "location", options=[printing])
     stream.add_argument("--job", choices=STREAM_JOBS, default="daily")
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
     query = command("query", _query, "name", "data_dir", options=[printing])
@@ -244,6 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     work = command("work", _work, "store")
     work.add_argument("--recover", action="store_true", help="first take over from a dead worker")
     command("retry", _retry, "store", "run", "key")
+    command("correct", _correct, "store", "run", "corrections", "key")
     command("cancel", _cancel, "store", "run")
 
     command("verify", _verify, "store", "run")

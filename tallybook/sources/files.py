@@ -19,7 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
         self.spark = spark
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
         given = self._new_path(os.fspath(location))
         self._fs = given.getFileSystem(self._settings)
@@ -45,8 +45,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, sorted."""
-        found = self._fs.globStatus(self._hadoop(pattern)) or ()
-        return sorted(entry.getPath().toString()[len(self.location) + 1 :] for entry in found)
+        found = self._fs.globStatus(self._hadoop(pattern))
+        if not found:
+            return []
+        # Printed by the JVM as {a,b,c}, any number of paths comes back in one call.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.location}/")[1:])
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop(name))
@@ -81,13 +86,12 @@ class Folder:
         """Rename a file or folder in one step. False, and nothing changes, if the name is taken."""
         if self._local_root:
             return self._move_local(self._local(name), self._local(new_name))
-        jvm = self.spark._jvm
         target = self._hadoop(new_name)
         self._fs.mkdirs(target.getParent())
-        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
         context = contexts.getFileContext(target.toUri(), self._settings)
         no_overwrite = self.spark.sparkContext._gateway.new_array(
-            getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0
+            self._java("org.apache.hadoop.fs.Options$Rename"), 0
         )
         try:
             context.rename(self._hadoop(name), target, no_overwrite)
@@ -97,6 +101,9 @@ class Folder:
             raise
         return True
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self, name: str):
         return self._new_path(self.path(name))
 

@@ -1,8 +1,8 @@
 """Parquet tables that change in numbered versions, for loads and streams that may be repeated.
 
-Each version writes only its changes, to a folder of its own, and then a marker. Readers see marked
-folders only, so a half-written version is invisible, and committing a version twice does nothing.
-Nothing is ever overwritten or deleted. A table has one writer at a time.
+Each version writes only its changes, to a folder of its own, and then a marker in `commits` that
+names the folder. Readers go by the markers, so a half-written version is invisible, and committing
+a version twice does nothing. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
@@ -19,7 +19,6 @@ from tallybook.operators.unions import union_all
 from tallybook.sources.files import Folder
 from tallybook.sources.parquet import write_table
 
-_MARKER = "_COMMITTED"
 _CHANGES, _WHOLE = "changes", "whole"
 
 
@@ -32,7 +31,7 @@ class AppendTable:
 
     def versions(self) -> list[int]:
         """The committed versions, in rising order."""
-        return list(self._committed(_CHANGES))
+        return self._committed(_CHANGES)
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -48,26 +47,28 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows of all versions."""
-        return self._scan(list(self._committed(_CHANGES).values()))
+        return self._scan([_part(_CHANGES, version) for version in self.versions()])
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        return self._scan([self._committed(_CHANGES)[version]])
+        return self._scan([_part(_CHANGES, version)])
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        name = f"{kind}-{version:012d}-{uuid.uuid4().hex}"
+        part = _part(kind, version)
+        name = f"{part}-{uuid.uuid4().hex}"
         stored = write_table(rows, self.folder.path(name))
-        self.folder.create_text(f"{name}/{_MARKER}", stored.schema.json())
+        marker = {"folder": name, "schema": stored.schema.jsonValue()}
+        self.folder.create_text(f"commits/{part}", json.dumps(marker))
 
-    def _committed(self, kind: str) -> dict[int, str]:
-        names = [path.split("/")[0] for path in self.folder.find(f"{kind}-*/{_MARKER}")]
-        return {int(name.split("-")[1]): name for name in names}
+    def _committed(self, kind: str) -> list[int]:
+        return [int(path.rpartition("-")[2]) for path in self.folder.find(f"commits/{kind}-*")]
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        if not names:
+    def _scan(self, parts: list[str]) -> DataFrame:
+        if not parts:
             raise NotFound(f"nothing has been committed to {self.folder.location}")
-        schema = StructType.fromJson(json.loads(self.folder.read_text(f"{names[-1]}/{_MARKER}")))
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, names))
+        markers = [json.loads(self.folder.read_text(f"commits/{part}")) for part in parts]
+        reader = self.spark.read.schema(StructType.fromJson(markers[-1]["schema"]))
+        return reader.parquet(*(self.folder.path(marker["folder"]) for marker in markers))
 
 
 class KeyedTable(AppendTable):
@@ -131,11 +132,13 @@ class KeyedTable(AppendTable):
     def _parts(self, before: int | None = None) -> list[str]:
         """The newest whole copy before a version, if any, and the changes after that copy."""
 
-        def earlier(kind: str) -> dict[int, str]:
-            found = self._committed(kind)
-            return {v: name for v, name in found.items() if before is None or v < before}
+        def earlier(kind: str) -> list[int]:
+            return [v for v in self._committed(kind) if before is None or v < before]
 
-        copies = earlier(_WHOLE)
-        base = max(copies, default=-1)
-        changes = [name for version, name in earlier(_CHANGES).items() if version > base]
-        return [copies[base], *changes] if copies else changes
+        base = max(earlier(_WHOLE), default=-1)
+        changes = [_part(_CHANGES, version) for version in earlier(_CHANGES) if version > base]
+        return [_part(_WHOLE, base), *changes] if base >= 0 else changes
+
+
+def _part(kind: str, version: int) -> str:
+    return f"{kind}-{version:012d}"

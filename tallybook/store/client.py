@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.errors import NotFound, Refused, TallybookError
 from tallybook.functions import exprs
 from tallybook.jobs.report import Report
+from tallybook.operators import corrections
 from tallybook.operators.digests import checksum
 from tallybook.operators.runs import RETRYABLE
 from tallybook.operators.store_audit import compare_totals
@@ -19,6 +20,7 @@ from tallybook.operators.unions import side_by_side
 from tallybook.session import configure
 from tallybook.sources.files import Folder, read_files
 from tallybook.sources.parquet import local_table
+from tallybook.sources.scratch import staged
 from tallybook.sources.tables import SCHEMAS
 from tallybook.store import manifest
 from tallybook.store.archive import Archive
@@ -76,6 +78,18 @@ class Store:
         child = Run(run_id_for(request_key), request_key, *inherited, parent_id=run_id)
         return self._enqueue(child, lambda: self.archive.verify(parent.raw_hash))
 
+    def correct(self, run_id: str, changes: DataFrame, request_key: str) -> Run:
+        """Queue a run on the input of another, as an operator's corrections leave it.
+
+        The result is retained as new input, and the original stays as it is.
+        """
+        run = self.run(run_id)
+        if flawed := corrections.unusable(changes).first():
+            raise Refused(f"correction {flawed.correction_id} is unusable: {flawed.reason}")
+        items = corrections.corrected(self.archive.load(run.raw_hash), changes)
+        with staged(items, "corrected") as corrected:
+            return self.submit(corrected, request_key, run.scenario)
+
     def cancel(self, run_id: str) -> Run:
         """Ask for a run to stop at its next step. Once this returns, it will not be published."""
 

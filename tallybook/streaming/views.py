@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.event_format import IDENTITY, ORDER
 from tallybook.jobs.changes import IdentityTable, adjusted, mirror
 from tallybook.operators import orders, relationships, stock
+from tallybook.operators.content import decode, valid_only
 from tallybook.operators.relationships import PREREQUISITE
 from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
@@ -23,8 +24,13 @@ _EVENT = ("origin", *IDENTITY)
 _DELIVERY = (*_EVENT, "line", "ingested_at", "business_hash")
 
 
+def from_raw(items: DataFrame) -> DataFrame:
+    """A stream of (line, raw) as the input of a view. Invalid items are left to `feed.Ingest`."""
+    return valid_only(decode(items)).selectExpr("*", "'feed' AS origin")
+
+
 class EventView(StreamJob):
-    """A job on hashed deliveries with an `origin` column, as `typed.combine` gives them."""
+    """A job on hashed deliveries with an `origin`, as `from_raw` and `typed.combine` give them."""
 
     # The content that the view needs of each event. No other is stored.
     columns: tuple[str, ...]

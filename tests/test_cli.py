@@ -6,8 +6,10 @@ import pytest
 
 from tallybook import cli
 from tallybook.jobs.incremental import Ledger
+from tallybook.sources.parquet import local_table
+from tallybook.sources.tables import SCHEMAS
 from tallybook.sources.versioned import KeyedTable
-from tests.samples import batch, rows, trade
+from tests.samples import START, batch, rows, trade
 
 
 @pytest.fixture
@@ -48,7 +50,28 @@ def test_a_batch_that_cannot_be_published_gives_status_1(spark, call, tmp_path):
     source = tmp_path / "items"
     batch(spark, [*trade(), None]).write.parquet(str(source))
     assert call("rebuild", source, tmp_path / "out", status=1)[0]["exception_count"] == 1
-    assert call("run", tmp_path / "store", source, status=1)[0]["status"] == "blocked"
+
+
+def test_a_blocked_batch_is_published_once_it_is_corrected(spark, call, tmp_path):
+    source, store = tmp_path / "items", tmp_path / "store"
+    batch(spark, [*trade(), None]).write.parquet(str(source))
+    (blocked,) = call("run", store, source, status=1)
+    assert blocked["status"] == "blocked"
+    for operation in ("erase", "withdraw"):
+        changes = local_table(spark, [(1, 8, operation, None, START)], SCHEMAS["feed_corrections"])
+        changes.write.parquet(str(tmp_path / operation))
+
+    call("correct", store, blocked["run_id"], tmp_path / "erase", "request-2", status=2)
+    call("correct", store, blocked["run_id"], tmp_path / "withdraw", "request-2")
+    (corrected,) = call("work", store)
+    assert (corrected["status"], corrected["input_count"]) == ("published", 7)
+    assert call("input", store, blocked["run_id"], 8)[0]["raw"] is None
+
+
+def test_a_streamed_view_of_raw_items(spark, call, tmp_path):
+    batch(spark, trade()).write.parquet(str(tmp_path / "items"))
+    (mug,) = call("stream", tmp_path / "items", tmp_path / "job", "--job", "stock")
+    assert (mug["sku"], mug["on_hand"]) == ("MUG", 16)
 
 
 def test_three_ways_to_a_daily_table(spark, call, tmp_path):

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallybook.operators.content import decode, valid_only
 from tallybook.sources.tables import ITEM_SCHEMA
 from tallybook.streaming import feed, views
 from tests.samples import at, batch, capture, order, receipt, refund, rows, shipment
@@ -20,7 +19,7 @@ def deliver(spark, tmp_path):
             landed.extend(items)
         arrivals = spark.readStream.schema(ITEM_SCHEMA).parquet(inbox)
         if issubclass(job_type, views.EventView):
-            arrivals = valid_only(decode(arrivals)).selectExpr("*", "'feed' AS origin")
+            arrivals = views.from_raw(arrivals)
         job = job_type(spark, str(tmp_path / "job"))
         job.start(arrivals).awaitTermination()
         return job.result()
