@@ -53,19 +53,25 @@ class Folder:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{self.location}/")[1:])
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._hadoop(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
         """Create a file in one step, unless it exists. Of rival writers exactly one gets True."""
         with self.draft(hidden=True) as draft:
-            self._write(draft, text.encode())
+            self._write(draft, content)
             return self.move(draft, name)
 
+    def create_text(self, name: str, text: str) -> bool:
+        return self.create_bytes(name, text.encode())
+
     @contextmanager
     def draft(self, hidden: bool = False) -> Iterator[str]:
         """A new, unique name to write to. Whatever still has it when the block ends is removed."""

@@ -6,6 +6,7 @@ It lies in the shared folder that the cluster names in `spark.checkpoint.dir`.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +27,19 @@ def stage(table: DataFrame, label: str) -> DataFrame:
     return write_table(table, scratch_path(table.sparkSession, label))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, unused path whose contents are removed as soon as the block ends."""
+    shared = Folder(spark, _shared_location(spark))
+    with shared.draft() as name:
+        yield shared.path(name)
+
+
 @contextmanager
 def staged(table: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `stage`, but the copy is removed as soon as the block ends."""
-    shared = Folder(table.sparkSession, _shared_location(table.sparkSession))
-    with shared.draft() as name:
-        yield write_table(table, shared.path(f"{name}/{label}"))
+    with scratch_folder(table.sparkSession) as folder:
+        yield write_table(table, f"{folder}/{label}")
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -46,5 +54,11 @@ def _shared_location(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not named and not is_local(spark):
             raise Refused("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallybook-"))
+        context.setCheckpointDir(named or _own_location(spark))
     return named or context.getCheckpointDir()
+
+
+def _own_location(spark: SparkSession) -> str:
+    """For a session on one machine that names no folder: a new one, removed when it ends."""
+    machine = Folder(spark, Path(tempfile.gettempdir()).resolve().as_uri())
+    return machine.path(machine.new_temporary())
