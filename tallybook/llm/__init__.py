@@ -8,5 +8,5 @@ docstring says otherwise, each one treats odd input alike:
 - An empty table gives an empty result.
 - Other columns, whatever their names, are ignored by reports and passed on by filters.
 
-Words and n-grams are compared by hashes of 64 bits or more.
+Words and n-grams are compared by hashes of about 64 bits, lines and whole sets by 128.
 """

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,13 +82,31 @@ def map_groups(
     return first.applyInArrow(lambda value, rows: run(value, rows), struct)
 
 
+def filter_chunks(
+    docs: DataFrame, test: Callable[[pa.RecordBatch], np.ndarray], budget: int = CHUNK_BYTES
+) -> DataFrame:
+    """The rows that pass `test`, which is given `chunks` of the text column alone."""
+    _supply(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def passes(text: pa.Array) -> pa.Array:
+        verdicts = map(test, chunks([pa.record_batch({"text": text})], budget=budget))
+        return pa.array(np.concatenate([np.zeros(0, bool), *verdicts]))
+
+    return docs.where(passes(F.col("text").cast("string")))
+
+
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
+    _supply(spark)
+    struct = StructType.fromDDL(schema)
+    return struct, to_arrow_schema(struct)
+
+
+def _supply(spark: SparkSession) -> None:
     prefer(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
     if spark.sparkContext not in _supplied_contexts:
         _send_library(spark)
         _supplied_contexts.add(spark.sparkContext)
-    struct = StructType.fromDDL(schema)
-    return struct, to_arrow_schema(struct)
 
 
 def _send_library(spark: SparkSession) -> None:
