@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.llm import (
     decontamination,
+    html_extraction,
+    jaccard_join,
+    katz,
     line_dedup,
+    packing,
+    quality,
+    substring_dedup,
     token_store,
+    toxicity,
 )
 from tallybook.llm.documents import read_corpus_table
 from tallybook.sources.scratch import scratch_path
 
+# A seventh of the documents, chosen by id alone, on which a language model is not trained.
+HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, and a digest of the rest."""
@@ -22,6 +32,19 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long passages that each document repeats from earlier ones, and its text without them."""
+    return substring_dedup.dedup_passages(_documents(spark, data_dir)).selectExpr(
+        "doc_id", "n_removed > 0 AS has_duplicate", "n_words", "n_removed", "passages", "text"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the group of near copies that it belongs to."""
+    groups = jaccard_join.similar_documents(_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it quotes."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -36,11 +59,53 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it is good enough."""
+    docs = _documents(spark, data_dir)
+    model = quality.train_quality(docs, read_corpus_table(spark, data_dir, "labels"))
+    return quality.score_quality(docs, model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with the probabilities of three kinds of abuse and of any."""
+    docs = _documents(spark, data_dir)
+    chain = toxicity.train_chain_from_flags(docs, read_corpus_table(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(docs, chain)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of all that are not held out."""
+    docs = _documents(spark, data_dir)
+    model = katz.train_katz(docs.where(f"NOT {HELD_OUT}"))
+    return model.score(docs).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+        "power(10, -score / n_tokens) AS perplexity",
+    )
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and describe each as it is decoded from the files."""
     store = token_store.write_tokens(_documents(spark, data_dir), scratch_path(spark, "tokens"))
     return store.read(with_ids=False)
 
 
+def extracted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model of the pages whose markup shows their article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = html_extraction.train_extractor(html_extraction.self_labelled(pages))
+    return html_extraction.extract_text(pages, model)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing.pack(_documents(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
