@@ -1,8 +1,8 @@
 """Tell prose from junk, by two fixed rules and a calibrated classifier.
 
 The classifier is a logistic regression on hashed word and character n-grams, which keep their case
-and punctuation. It is fitted to a bounded sample of labelled documents and then scores every whole
-text in Arrow batches, without a shuffle.
+and punctuation, and on the share of words in repeated n-grams. It is fitted to a bounded sample of
+labelled documents and then scores every whole text in Arrow batches, without a shuffle.
 """
 
 from dataclasses import dataclass, replace
@@ -100,7 +100,7 @@ def _is_kept(model: Logistic, thresholds: Thresholds, chunk: pa.RecordBatch) ->
 def _verdicts(model: Logistic, thresholds: Thresholds, words: Words) -> Columns:
     hashes, n_words = words.hashes(), words.counts
     repeated = _repeated_words(hashes, words.bounds)
-    probability = model.probabilities(_features(words, hashes))
+    probability = model.probabilities(_features(words, hashes, repeated))
     too_repetitive = 100 * repeated > thresholds.max_repeat_percent * n_words
     failed = (n_words < thresholds.min_words) | too_repetitive
     return {
@@ -114,11 +114,12 @@ def _verdicts(model: Logistic, thresholds: Thresholds, words: Words) -> Columns:
 
 def _text_features(column: pa.Array) -> SparseRows:
     words = Words.of(column, lower=False)
-    return _features(words, words.hashes())
+    hashes = words.hashes()
+    return _features(words, hashes, _repeated_words(hashes, words.bounds))
 
 
-def _features(words: Words, hashes: np.ndarray) -> SparseRows:
-    """Square roots of relative frequencies: a vector of length one, however long the text."""
+def _features(words: Words, hashes: np.ndarray, repeated: np.ndarray) -> SparseRows:
+    """Square roots of relative frequencies, a unit vector for any text, and the repeated share."""
     characters = features.code_points(words)
     families = [
         *(ngrams(hashes, words.bounds, order) for order in WORD_ORDERS),
@@ -126,7 +127,8 @@ def _features(words: Words, hashes: np.ndarray) -> SparseRows:
     ]
     counts = features.hashed_counts(families, FEATURE_BITS)
     totals = sums(counts.values, counts.bounds).astype(np.float32).repeat(np.diff(counts.bounds))
-    return replace(counts, values=np.sqrt(counts.values / totals))
+    unit = replace(counts, values=np.sqrt(counts.values / totals))
+    return unit.widened(repeated / words.counts.clip(1))
 
 
 def _repeated_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
