@@ -32,8 +32,8 @@ CUES = {
     "dehumanising": ("disgusting", "filth", "garbage", "scum", "trash", "vermin"),
 }
 
-_STEM_BYTES = 7
-_PENALTY = 0.1
+_STEM_BYTES = 6
+_PENALTY = 0.03
 # The G statistic that a word needs to count as a sign of a category: p is about 0.0005.
 _MIN_EVIDENCE = 12.0
 
