@@ -40,7 +40,8 @@ from tallybook.sources.files import Folder
 
 DICTIONARY_BYTES = 110 << 10
 DICTIONARY_SAMPLE_ROWS = 2000
-COMPRESSION_LEVEL = 3
+# Lower levels overlook matches as short as two ids, which are most of what a dictionary offers.
+COMPRESSION_LEVEL = 6
 
 # Longer documents compress well without help, so the dictionary is not trained on them.
 _SHORT_TEXT_BYTES = 16 << 10
@@ -159,7 +160,9 @@ def _train_codec(rows: DataFrame, vocabulary: Vocabulary, sample_rows: int) -> C
     )
     arrays = _serialized(*vocabulary.encode(short.toArrow()["text"].combine_chunks()), id_type)
     with suppress(zstandard.ZstdError):
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=256, d=6)
+        trained = zstandard.train_dictionary(
+            DICTIONARY_BYTES, arrays, k=256, d=6, level=COMPRESSION_LEVEL
+        )
         return Codec(id_type, trained.as_bytes())
     return Codec(id_type, b"")
 
