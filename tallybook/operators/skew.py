@@ -8,10 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallybook.functions import exprs
+from tallybook.functions import exprs, json_text
 from tallybook.sources.scratch import checkpoint
 
+_SAMPLED_ROWS_PER_SLICE = 50
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join `rows`, whose keys may be hot, to `lookup`, which has one row per key.
@@ -78,14 +81,22 @@ class _Slices:
     """Rows cut into equally large ranges of (keys, order), so that a hot key spans several.
 
     A window then covers one key within one slice, and what earlier slices contribute is joined on.
-    The cut points come from a sample, so the slices are checkpointed before they are used twice.
+    Each row finds its slice among the cut points by binary search, so it is shuffled only once.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
-        self.rows = checkpoint(
-            rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS slice")
-        )
+        place = f"struct({', '.join([*keys, *order])})"
+        rows = checkpoint(rows)
+        cuts = _cut_points(rows, place)
+        self.count = len(cuts) + 1
+        cut_type = ArrayType(rows.selectExpr(place).schema[0].dataType)
+        rows = rows.withColumns({"cuts": F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type)})
+        rows = rows.selectExpr("*", "0 AS slice")
+        for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+            onward = f"if(get(cuts, slice + {step - 1}) <= {place}, {step}, 0)"
+            rows = rows.withColumn("slice", F.expr(f"slice + {onward}"))
+        self.rows = rows
         self.so_far = (
             f"OVER (PARTITION BY {', '.join([*keys, 'slice'])} ORDER BY {', '.join(order)}"
             " ROWS UNBOUNDED PRECEDING)"
@@ -95,19 +106,26 @@ class _Slices:
         """The rows with `<name>_before`: the key's `totals` of earlier slices, combined."""
         group = [*self.keys, "slice"]
         by_key = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
-        earlier = f"OVER ({by_key} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        so_far = f"OVER ({by_key} ORDER BY slice ROWS UNBOUNDED PRECEDING)"
+        # Only the key at a cut point goes on into the next slice: at most one row per partition.
+        goes_on = ["slice < size(cuts)", *(f"{key} <=> get(cuts, slice).{key}" for key in self.keys)]
         carried = (
-            self.rows.groupBy(*group)
+            self.rows.where(" AND ".join(goes_on))
+            .groupBy(*group)
             .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
-            .selectExpr(
-                *group,
-                f"count(*) {earlier} > 0 AS continued",
-                *(f"{combine.format(name)} {earlier} AS {name}_before" for name in totals),
-            )
-            .where("continued")
+            .coalesce(1)
+            .selectExpr(*group, *(f"{combine.format(n)} {so_far} AS {n}_before" for n in totals))
+            .withColumn("slice", F.expr("slice + 1"))
         )
-        # Only the first key of a slice can continue an earlier one: at most one row per partition.
-        joined = self.rows.join(F.broadcast(carried), group, "left")
         # The window's own shuffle would hash the slices, and so give several of them to one task.
-        partitions = int(joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return joined.repartitionById(partitions, "slice")
+        dealt = self.rows.drop("cuts").repartitionById(self.count, "slice")
+        return dealt.join(F.broadcast(carried), group, "left")
+
+
+def _cut_points(rows: DataFrame, place: str) -> list[str]:
+    """The `place` of the first row of each slice but the first, ascending and as JSON."""
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / max(1, rows.count()))
+    in_order = f"transform(sort_array(collect_list({place})), cut -> {json_text.lossless('cut')})"
+    ((sample,),) = rows.sample(share, seed=0).selectExpr(in_order).collect()
+    return list(dict.fromkeys(sample[n * len(sample) // slices] for n in range(1, slices) if sample))
