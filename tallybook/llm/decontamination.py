@@ -146,7 +146,8 @@ def _searched(
     total = items.selectExpr(f"nvl(sum({size}), 0)").first()[0]
     parts = [items]
     if total > part_bytes:
-        items = save(running_sums(items, [], ["item_id", "text"], filled=size), "items")
+        items = items.selectExpr("*", "xxhash64(item_id, text) AS lot")
+        items = save(running_sums(items, [], ["lot"], filled=size), "items")
         numbers = range(1 + total // part_bytes)
         parts = [items.where(f"filled DIV {part_bytes} = {number}") for number in numbers]
     for part in parts:
