@@ -1,7 +1,7 @@
 """Builders of Spark SQL expressions.
 
 Each takes and returns expression text, so they nest freely inside `selectExpr`, `where` and `agg`.
-All use built-in functions only: no row ever leaves the JVM.
+All use built-in functions only. Just the texts that `oversized` picks out leave the JVM.
 """
 
 import json

@@ -1,25 +1,29 @@
 """Strict JSON parsing and canonical JSON text, on top of Spark's VARIANT type.
 
 Canonical text has keys sorted by code point at every depth, no white space between tokens and no
-escapes beyond those that JSON requires. Integers of any length are exact. Other numbers are
-doubles, and stay apart from integers: 2 is not 2.0.
+escapes beyond those that JSON requires. Numbers of any length and size are exact. Those with a
+fraction or an exponent have one spelling per value, and stay apart from integers: 2 is not 2.0.
 """
 
-from tallybook.functions import let
+from tallybook.functions import let, matches
 from tallybook.functions.times import MICROSECOND_FORMAT
 
 # U+D7FF, the last character before the surrogates, marks what `parse_exact` has rewritten.
-_MARK = "\ud7ff"
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+MARK = "\ud7ff"
+# A marked number, the two ends of a container that stands as a string, and any marked character.
+MARKED = rf'"{MARK}(-?\d[\d.e-]*)"|"{MARK}([\[{{])|{MARK}([\]}}])"|{MARK}\\?(.)'
+
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"?'
 _HIGH_CHARACTER = r"[\x{D7FF}\x{E000}-\x{FFFF}]|\\u(?i:d7ff|[ef]...)"
 _LONE_SURROGATE = (
     r"\\(u(?i:d[89ab]\p{XDigit}{2}(?!\\ud[c-f])|(?<!\\ud[89ab]..\\u)d[c-f]\p{XDigit}{2}))"
 )
-_UP_TO_BARE_FRACTION = rf'\G((?:[^".]++|{_STRING_TOKEN}|\.\d++[eE])*+\.\d++)'
-_UP_TO_HUGE_INTEGER = (
-    rf'\G((?:[^"\d-]++|{_STRING_TOKEN}|-?\d++[.eE][\d.eE+-]*+|-?\d{{1,38}}+(?!\d))*+)'
-    r"(-?[1-9]\d++)(?!\s*+:)"
-)
+# A number where a value may end, and one that VARIANT cannot hold as it is.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}]|\s*+\z)"
+_INEXACT_NUMBER = rf"(?=-?\d++[.eE]|-?\d{{39}}){_NUMBER}"
+_OTHER_TOKENS = rf'(?:[^"\d-]++|{_STRING_TOKEN}|(?!{_INEXACT_NUMBER})[\d.eE+-]++)++'
+# An exponent is added to in so many of its last digits, and carried from there as text.
+_EXPONENT_DIGITS = 15
 
 
 def lossless(value: str = "struct(*)") -> str:
@@ -61,12 +65,11 @@ def strict(value: str, sql_type: str) -> str:
 def parse_exact(text: str) -> str:
     """Like `parse_strict`, but in such a way that `canonical` can print the value without loss.
 
-    Left alone, VARIANT prints 2.0 as 2, loses digits of integers longer than 38, prints half a
-    surrogate pair as ?, and orders keys by UTF-16 unit. So fractions get an exponent, which keeps
-    them non-integers; such integers and halves become marked text; and characters above the
-    surrogates get a mark that sorts them below.
+    Left alone, VARIANT prints 2.0 as 2, rounds long numbers to doubles, prints half a surrogate
+    pair as ?, and orders keys by UTF-16 unit. So non-integers, integers of over 38 digits and such
+    halves become marked text, and characters above the surrogates get a mark that sorts them below.
     """
-    return _only_value(_marked(text), f"xxhash64({text})")
+    return _only_value(marked(text), f"xxhash64({text})")
 
 
 def parse_elements(text: str) -> str:
@@ -75,7 +78,7 @@ def parse_elements(text: str) -> str:
     Each element is a variant of its own, so the array may exceed the size limit of one.
     """
     options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    guarded = f"concat('[', {_marked(text)}, ',[', string(xxhash64({text})), ']]')"
+    guarded = f"concat('[', {marked(text)}, ',[', string(xxhash64({text})), ']]')"
     return let(
         "pair",
         f"from_json({guarded}, 'array<array<variant>>', {options})",
@@ -85,7 +88,8 @@ def parse_elements(text: str) -> str:
 
 def unmarked(text: str) -> str:
     """Remove the marks of `parse_exact` from a key, a string or printed JSON."""
-    return rf"""regexp_replace({text}, r'"{_MARK}(-?\d+)"|{_MARK}\\?(.)', '$1$2')"""
+    without = f"regexp_replace(held, r'{MARKED}', '$1$2$3$4')"
+    return let("held", text, f"if(contains(held, '{MARK}'), {without}, held)")
 
 
 def canonical(value: str) -> str:
@@ -107,6 +111,11 @@ def scalar_text(value: str) -> str:
         THEN {unmarked(f"to_json({value})")} WHEN {value} IS NOT NULL THEN '' END"""
 
 
+def string_value(value: str) -> str:
+    """The string that a `parse_exact` value is; null for any other value."""
+    return f"if({json_type(value)} = 'string', {unmarked(f'string({value})')}, NULL)"
+
+
 def json_type(value: str) -> str:
     """The JSON type of a `parse_exact` value, telling 'integer' from any other 'number'."""
     return f"""CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
@@ -114,21 +123,69 @@ def json_type(value: str) -> str:
         WHEN 'BOOLEAN' THEN 'boolean'
         WHEN 'BIGINT' THEN 'integer'
         WHEN 'DECIMAL' THEN 'integer'
-        WHEN 'DOUBLE' THEN 'number'
         WHEN 'ARRAY' THEN 'array'
         WHEN 'OBJECT' THEN 'object'
-        WHEN 'STRING' THEN if(cast({value} AS string) RLIKE '^{_MARK}[-0-9]', 'integer', 'string')
+        WHEN 'STRING' THEN CASE regexp_extract(string({value}), '^{MARK}-?[0-9]*([0-9]$|[.])')
+            WHEN '' THEN 'string' WHEN '.' THEN 'number' ELSE 'integer' END
         END"""
 
 
-def _marked(text: str) -> str:
+def marked(text: str) -> str:
+    """The text in a column as `parse_exact` rewrites it. A rewrite that cannot apply is skipped."""
     # With escaped backslashes respelled, every backslash that is left starts an escape.
     backslash = "concat(repeat(chr(92), 2), 'u005c')"
-    marked = rf"regexp_replace({text}, r'\\\\', {backslash})"
-    marked = f"regexp_replace({marked}, r'{_HIGH_CHARACTER}', '{_MARK}$0')"
-    marked = f"regexp_replace({marked}, r'{_LONE_SURROGATE}', concat('{_MARK}', {backslash}, '$1'))"
-    marked = f"regexp_replace({marked}, r'{_UP_TO_BARE_FRACTION}', '$1e0')"
-    return f"""regexp_replace({marked}, r'{_UP_TO_HUGE_INTEGER}', '$1"{_MARK}$2"')"""
+    wide = rf"regexp_replace({text}, r'\\\\', {backslash})"
+    wide = f"regexp_replace({wide}, r'{_HIGH_CHARACTER}', '{MARK}$0')"
+    wide = f"regexp_replace({wide}, r'{_LONE_SURROGATE}', concat('{MARK}', {backslash}, '$1'))"
+    plain = f"octet_length({text}) = length({text}) AND NOT contains({text}, chr(92))"
+
+    pieces = f"regexp_extract_all(respelled, r'(?s){_OTHER_TOKENS}|{_INEXACT_NUMBER}', 0)"
+    number = f"""concat('"{MARK}', {_one_spelling("piece")}, '"')"""
+    piece = f"if({matches('piece', _INEXACT_NUMBER)}, {number}, piece)"
+    exact = f"array_join(transform({pieces}, piece -> {piece}), '')"
+    return let("respelled", f"if({plain}, {text}, {wide})", exact)
+
+
+def _one_spelling(number: str) -> str:
+    """An integer as it is, and any other number as 0.0, 120.5, 0.003 or 1.205e30 would be."""
+
+    def part(group: int) -> str:
+        pattern = r"(-?)(\d+)\.?(\d*)[eE]?\+?(-?)0*(\d*)"
+        return f"regexp_extract({number}, r'{pattern}', {group})"
+
+    all_digits = f"concat({part(2)}, {part(3)})"
+    parts = f"""struct({part(1)} AS sign, trim(LEADING '0' FROM {all_digits}) AS padded,
+        length({part(3)}) AS decimals, {part(4)} AS exponent_sign, {part(5)} AS exponent)"""
+    power = _added("n.exponent_sign", "n.exponent", "length(n.padded) - n.decimals - 1")
+    positional = """if(int(v.power) < 0, concat('0.', repeat('0', -1 - int(v.power)), v.digits),
+        concat(rpad(v.digits, int(v.power) + 1, '0'), '.',
+            nvl(nullif(substr(v.digits, int(v.power) + 2), ''), '0')))"""
+    spelled = f"""CASE WHEN v.digits = '' THEN '0.0'
+        WHEN try_cast(v.power AS int) BETWEEN -7 AND 20 THEN concat(n.sign, {positional})
+        ELSE concat(n.sign, left(v.digits, 1), '.', nvl(nullif(substr(v.digits, 2), ''), '0'),
+            'e', v.power) END"""
+    significant = f"struct(trim(TRAILING '0' FROM n.padded) AS digits, {power} AS power)"
+    value = let("v", significant, spelled)
+    return f"if({number} RLIKE '[.eE]', {let('n', parts, value)}, {number})"
+
+
+def _added(sign: str, digits: str, small: str) -> str:
+    """The text of an integer of any length, given by its sign and digits, plus a small one."""
+    width, base = _EXPONENT_DIGITS, 10**_EXPONENT_DIGITS
+    head = f"left({digits}, length({digits}) - {width})"
+    # A carry or a borrow passes through the nines or zeros that end the head.
+    stem = f"trim(TRAILING if(tail < 0, '0', '9') FROM concat('0', {head}))"
+    carried = f"""rpad(concat(left(stem, length(stem) - 1), int(right(stem, 1)) + int(sign(tail))),
+        length({head}) + 1, if(tail < 0, '9', '0'))"""
+    new_head = f"if(tail BETWEEN 0 AND {base - 1}, {head}, {let('stem', stem, carried)})"
+    new_digits = f"concat({new_head}, lpad(pmod(tail, {base}), {width}, '0'))"
+    long = let(
+        "tail",
+        f"bigint(right({digits}, {width})) + if({sign} = '-', -1, 1) * ({small})",
+        f"concat({sign}, trim(LEADING '0' FROM {new_digits}))",
+    )
+    short = f"string(bigint(concat({sign}, '0', {digits})) + {small})"
+    return f"if(length({digits}) <= {width}, {short}, {long})"
 
 
 def _only_value(text: str, sentinel: str) -> str:

@@ -5,7 +5,8 @@ and one typed parse show that, and give its values.
 """
 
 from tallybook import event_format as fmt
-from tallybook.functions import case, json_patterns, matches
+from tallybook.functions import case, json_patterns, let, matches
+from tallybook.functions.json_text import MARK, member
 
 # One struct with room for every field of every event type, and for the text if it is no JSON.
 ITEM_TYPE = fmt.struct_type(
@@ -21,9 +22,8 @@ def named_type(text: str) -> str:
 
 def parse_candidate(text: str, event_type: str) -> str:
     """The text as an `ITEM_TYPE` if it has just the fields of that type, all valid; else null."""
-    fits = case(event_type, {kind: matches(text, _item_pattern(kind)) for kind in fmt.EVENT_TYPES})
     parsed = f"from_json({text}, '{ITEM_TYPE}', map('columnNameOfCorruptRecord', 'malformed'))"
-    return f"if(NOT contains({text}, chr(92)) AND {fits}, {parsed}, NULL)"
+    return f"if(NOT contains({text}, chr(92)) AND {_fits(text, event_type)}, {parsed}, NULL)"
 
 
 def is_plain(candidate: str) -> str:
@@ -42,6 +42,30 @@ def is_plain(candidate: str) -> str:
     )
 
 
+def is_valid_but_for_further_fields(item: str) -> str:
+    """Whether a `parse_exact` value would be plain without the fields that no event type lists.
+
+    This spares a sender who adds a field to every item the listing of faults that it does not have.
+    """
+
+    def as_given(names) -> dict[str, str]:
+        return dict.fromkeys(names, "variant")
+
+    lines = f"array<{fmt.struct_type(as_given(fmt.all_fields(fmt.LINE)))}>"
+    payload = fmt.struct_type(as_given(fmt.PAYLOAD_COLUMNS) | {"lines": lines})
+    listed = fmt.struct_type(as_given(fmt.ENVELOPE) | {"payload": payload})
+    kind = member(item, "event_type", "string")
+    printed = "to_json(listed, map('ignoreNullFields', 'true'))"
+    skus = "try_cast(listed.payload.lines.sku AS array<string>)"
+    fits = let("text", printed, f"NOT contains(text, '{MARK}') AND {_fits('text', kind)}")
+    unique = f"{kind} <> '{fmt.ORDER}' OR size(array_distinct({skus})) = size({skus})"
+    return let("listed", f"try_cast({item} AS {listed})", f"{fits} AND ({unique})")
+
+
+def _fits(text: str, event_type: str) -> str:
+    return case(event_type, {kind: matches(text, _item_pattern(kind)) for kind in fmt.EVENT_TYPES})
+
+
 def _item_pattern(event_type: str) -> str:
     nested = {}
     if event_type in fmt.LINE:

@@ -8,25 +8,29 @@ from pyspark.sql import DataFrame
 from tallybook import event_format as fmt
 from tallybook.functions import case, exprs, json_text
 from tallybook.functions.json_text import canonical, member, members, parse_exact, unmarked
+from tallybook.functions.oversized import with_parsed
 from tallybook.functions.times import instant_text
 from tallybook.operators.validation import describe_rejects, validate
 
-# The content as JSON text. It is most of a delivery's size, and only audits and lookups need it.
-TEXT_COLUMNS = ("payload", "envelope_extra")
+# The content as JSON text, and the order that a further field names. They are most of a delivery's
+# size, and only audits and lookups need them.
+TEXT_COLUMNS = ("payload", "envelope_extra", "further_order_id")
 
 
 def decode(items: DataFrame) -> DataFrame:
     """Turn raw items into deliveries, one row each, in a single pass without a shuffle.
 
-    A `valid` row has typed fields, `payload`, `envelope_extra` and `business_hash`.
+    A `valid` row has typed fields, the `TEXT_COLUMNS` and a `business_hash`.
     Any other row has its `raw` text and a `message` that says what is wrong with it.
     """
     deliveries = describe_rejects(with_business_hash(validate(items)))
+    named = json_text.string_value(member("item", "payload.order_id"))
     return deliveries.selectExpr(
         *items.columns,
         *(name for name in fmt.ENVELOPE if name != "schema_version"),
         *fmt.PAYLOAD_COLUMNS,
-        *TEXT_COLUMNS,
+        "payload", "envelope_extra",
+        f"if(valid AND order_id IS NULL, {named}, NULL) AS further_order_id",
         "business_hash", "valid", "message",
     )
 
@@ -74,19 +78,22 @@ def with_business_hash(validated: DataFrame) -> DataFrame:
 def content_fields(deliveries: DataFrame, keep: list[str]) -> DataFrame:
     """One row per top-level or direct payload field: `keep`, in_payload, field and value."""
 
-    def fields_of(text: str, prefix: str) -> str:
-        return f"""transform(map_entries({members(parse_exact(text))}), entry -> struct(
+    def fields_of(part: str, prefix: str) -> str:
+        return f"""transform(map_entries({members(member("parts", part))}), entry -> struct(
             {bool(prefix)} AS in_payload,
             concat('{prefix}', {unmarked("entry.key")}) AS field,
-            to_json(entry.value) AS value))"""
+            {canonical("entry.value")} AS value))"""
 
     listed = ", ".join(
         f"struct(false AS in_payload, '{name}' AS field, cast({name} AS string) AS value)"
         for name in ("entity_id", "event_type", "occurred_at")
     )
-    further = fields_of("nvl(envelope_extra, '{}')", "")
-    return deliveries.selectExpr(
-        *keep, f"inline(concat(array({listed}), {further}, {fields_of('payload', 'payload.')}))"
+    text = """concat('{"further":', nvl(envelope_extra, '{}'), ',"payload":', payload, '}')"""
+    fields = f"array({listed}), {fields_of('further', '')}, {fields_of('payload', 'payload.')}"
+    return (
+        with_parsed(deliveries.selectExpr("*", f"{text} AS text"), "text")
+        .selectExpr("*", f"if(oversized, parsed, {parse_exact('text')}) AS parts")
+        .selectExpr(*keep, f"inline(concat({fields}))")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.errors import Refused
 from tallybook.event_format import CAPTURE, ORDER, REFUND, SHIPMENT
-from tallybook.functions import exprs, json_text, let, money
+from tallybook.functions import exprs, money
 from tallybook.operators import stock
 from tallybook.operators.cash import collections
 from tallybook.operators.identity import of_type
@@ -47,10 +47,7 @@ def page(order_summaries: DataFrame, offset: int, limit: int) -> DataFrame:
 
 def with_related_order(events: DataFrame) -> DataFrame:
     """Fill in `order_id` for orders, and for events that name an order only in a further field."""
-    given = json_text.member("try_parse_json(payload)", "order_id")
-    as_text = let("given", given, json_text.strict("given", "STRING"))
-    further = f"if(contains(payload, 'order_id'), {as_text}, NULL)"
-    named = f"if(event_type = '{ORDER}', entity_id, nvl(order_id, {further}))"
+    named = f"if(event_type = '{ORDER}', entity_id, nvl(order_id, further_order_id))"
     return events.withColumn("order_id", F.expr(named))
 
 

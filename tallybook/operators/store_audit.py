@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import exprs, json_text, money
 from tallybook.functions.json_text import member, strict
+from tallybook.functions.oversized import with_parsed
 from tallybook.operators.skew import lookup_join, with_position
 from tallybook.operators.unions import side_by_side, union_all
 from tallybook.sources.scratch import checkpoint
 
-# A folder with more files than this gets a manifest in several parts.
-FILES_PER_MANIFEST_PART = 10_000
-
 # The verdict on a file, from the hashes in the columns `expected` and `observed`.
 HASH_RESULT = """CASE WHEN expected IS NULL THEN 'unlisted' WHEN observed IS NULL THEN 'missing'
     WHEN observed = expected THEN 'ok' ELSE 'mismatch' END"""
@@ -54,7 +52,7 @@ def orphan_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def reports(files: DataFrame, area: str) -> DataFrame:
-    """The summary fields of each run's report.json. One of the wrong JSON type is null."""
+    """The summary fields of each run's report.json of any size. One of the wrong type is null."""
     fields = {
         "fingerprint": "STRING",
         "transform_version": "STRING",
@@ -68,7 +66,7 @@ def reports(files: DataFrame, area: str) -> DataFrame:
         for path, sql_type in fields.items()
     )
     # The one-row generator keeps filters on these fields from parsing the report again.
-    documents = _documents(files, area, "report.json")
+    documents = _documents(files, area, "report.json", ".".join(fields).split("."))
     return documents.selectExpr("run_id", f"inline(array(struct({read})))")
 
 
@@ -125,9 +123,10 @@ def publication_history(runs: DataFrame, files: DataFrame) -> DataFrame:
 def verify_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Check every published run's files against its manifest, and its input against its hash."""
     listed = json_text.members(member("document", "artifacts"))
+    listed = f"transform_keys({listed}, (file, hash) -> {json_text.unmarked('file')})"
     sealed = _documents(files, "snapshots", "manifest.json").selectExpr(
         "run_id",
-        f"transform_values({listed}, (file, hash) -> {strict('hash', 'STRING')}) AS listed",
+        f"transform_values({listed}, (file, hash) -> {json_text.string_value('hash')}) AS listed",
     )
     published = checkpoint(
         runs.where(_PUBLISHED)
@@ -166,80 +165,60 @@ def verify_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def manifests(
-    runs: DataFrame, files: DataFrame, part_size: int = FILES_PER_MANIFEST_PART
-) -> DataFrame:
-    """The manifest of each staged run that passed its checks and is complete but not yet sealed."""
+def manifests(runs: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The manifests of the staged runs that passed their checks and are complete but not sealed.
+
+    However many files a run has, its manifest is one header row and one entry row per file.
+    """
     staged = checkpoint(
         located(files)
         .where("area = 'staging'")
-        .selectExpr("folder AS run_id", "name", "sha2(content, 256) AS sha256", "bytes")
+        .selectExpr("folder AS run_id", "name AS artifact", "sha2(content, 256) AS sha256", "bytes")
     )
-    ready = (
+    unsealed = "bool_and(sha256 IS NOT NULL AND artifact <> 'manifest.json') AS unsealed"
+    headers = checkpoint(
         staged.groupBy("run_id")
-        .agg(
-            *exprs(
-                "bool_and(sha256 IS NOT NULL AND name <> 'manifest.json') AS unsealed",
-                f"ceil(count(*) / {part_size}) AS parts",
-            )
-        )
+        .agg(*exprs(unsealed, "count(*) AS files"))
         .join(reports(files, "staging"), "run_id")
         .where("unsealed AND can_publish AND fingerprint IS NOT NULL")
         .join(runs, "run_id")
         .selectExpr(
-            "run_id", "raw_hash", "transform_version",
-            "fingerprint AS business_fingerprint", "parts",
-        )
-    )
-    return (
-        lookup_join(staged, ready, ["run_id"], "inner")
-        .groupBy(*exprs(*ready.columns, "pmod(xxhash64(name), parts) + 1 AS part"))
-        .agg(*exprs("sort_array(collect_list(struct(name, sha256, bytes))) AS entries"))
-        .selectExpr(
-            "* EXCEPT (entries)",
-            "current_timestamp() AS created_at",
-            "map_from_arrays(entries.name, entries.sha256) AS artifacts",
-            "map_from_arrays(entries.name, entries.bytes) AS sizes",
+            "run_id", "raw_hash", "transform_version", "fingerprint AS business_fingerprint",
+            "current_timestamp() AS created_at", "files",
         )
     )
+    return headers, lookup_join(staged, headers.select("run_id"), ["run_id"], "left_semi")
 
 
 def retained_items(runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The numbered items of each run's input, a JSON array, or one row on why it is refused."""
-    inputs = runs.select("raw_hash").distinct()
+    """The numbered items of each run's input, a JSON array, or one row on why it is refused.
+
+    Only wanted files are parsed. One task splits a file, and its elements are then dealt out to be
+    printed, which is most of the work.
+    """
     stored = files.where("path LIKE 'raw/%.json' AND content IS NOT NULL").selectExpr(
         "substr(path, 5, length(path) - 9) AS raw_hash", "content"
     )
-    exact_items = json_text.parse_elements("text")
-    event_id = member("element", "event_id")
-    is_string = f"{json_text.json_type(event_id)} = 'string'"
-    items = (
-        stored.selectExpr(
+    elements = f"if(intact, {json_text.parse_elements('text')}, NULL)"
+    status = """CASE WHEN intact IS NULL THEN 'missing' WHEN NOT intact THEN 'mismatch'
+        WHEN index IS NULL THEN 'no_items' ELSE 'verified' END"""
+    return (
+        runs.select("raw_hash")
+        .distinct()
+        .join(stored, "raw_hash", "left")
+        .selectExpr(
             "raw_hash",
             "sha2(content, 256) = raw_hash AS intact",
             f"{json_text.utf8_text('content')} AS text",
         )
+        .selectExpr("raw_hash", "intact", f"posexplode_outer({elements}) AS (index, element)")
+        .hint("rebalance", "raw_hash", "index")
         .selectExpr(
-            "raw_hash",
-            "intact",
-            f"posexplode_outer(if(intact, {exact_items}, NULL)) AS (index, element)",
-        )
-        .selectExpr(
-            "raw_hash", "intact", "index + 1L AS line",
-            f"if({is_string}, {json_text.unmarked(f'string({event_id})')}, NULL) AS event_id",
+            "raw_hash", "nvl(index + 1L, 0) AS line", f"{status} AS status",
+            f"{json_text.string_value(member('element', 'event_id'))} AS event_id",
             f"{json_text.canonical('element')} AS item",
         )
     )
-    status = """CASE WHEN NOT intact THEN 'mismatch'
-        WHEN line IS NULL THEN 'no_items' ELSE 'verified' END"""
-    return union_all(
-        lookup_join(items, inputs, ["raw_hash"], "inner").selectExpr(
-            "raw_hash", "nvl(line, 0) AS line", f"{status} AS status", "event_id", "item"
-        ),
-        inputs.join(stored, "raw_hash", "left_anti").selectExpr(
-            "raw_hash", "0L AS line", "'missing' AS status"
-        ),
-    )
 
 
 def retention_plan(runs: DataFrame, files: DataFrame, days: int = 30) -> DataFrame:
@@ -286,11 +265,16 @@ def retention_plan(runs: DataFrame, files: DataFrame, days: int = 30) -> DataFra
     )
 
 
-def _documents(files: DataFrame, area: str, name: str) -> DataFrame:
-    """Each run's file of that name, parsed as `document`; null unless it is strict UTF-8 JSON."""
-    return (
+def _documents(files: DataFrame, area: str, name: str, only: list[str] | None = None) -> DataFrame:
+    """Each run's file of that name, parsed as `document`; null unless it is strict UTF-8 JSON.
+
+    It is a `parse_exact` value, unless `only` names all the keys that will be read from it.
+    """
+    texts = (
         located(files)
         .where(f"area = '{area}' AND name = '{name}'")
         .selectExpr("folder AS run_id", f"{json_text.utf8_text('content')} AS text")
-        .selectExpr("run_id", f"{json_text.parse_strict('text')} AS document")
     )
+    parse = json_text.parse_strict if only else json_text.parse_exact
+    document = f"if(oversized, parsed, {parse('text')}) AS document"
+    return with_parsed(texts, "text", only).selectExpr("run_id", document)

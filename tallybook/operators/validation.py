@@ -3,8 +3,9 @@
 Everything here works row by row, without a shuffle, on batches and streams alike. No item,
 however broken, fails the job.
 
-Most items pass the quick test of `plain_items`. Only the others are parsed as a VARIANT and given
-to `item_faults`, which costs ten times as much. Both apply the same patterns of `event_format`.
+Most items pass the quick test of `plain_items`. The others are parsed as a VARIANT and get the same
+test without their further fields. Only what fails that too is given to `item_faults`, which costs
+ten times as much. All three apply the same patterns of `event_format`.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from tallybook import event_format as fmt
 from tallybook.functions import case, exprs, item_faults, json_text, let, one_of, plain_items
 from tallybook.functions.json_text import member, unmarked
+from tallybook.functions.oversized import with_parsed
 from tallybook.functions.times import parse_instant
 
 MAX_MESSAGE_LENGTH = 1200
@@ -28,7 +30,8 @@ def validate(items: DataFrame) -> DataFrame:
     passed = "struct(candidate AS fields, cast(NULL AS variant) AS item, array() AS violations)"
     verdict = f"if({plain_items.is_plain('candidate')}, {passed}, {_examined('raw')})"
     return (
-        items.selectExpr("*", f"{plain_items.named_type('raw')} AS named_type")
+        with_parsed(items, "raw")
+        .selectExpr("*", f"{plain_items.named_type('raw')} AS named_type")
         .selectExpr("*", f"{plain_items.parse_candidate('raw', 'named_type')} AS candidate")
         .selectExpr("*", f"{verdict} AS verdict")
         # A one-row generator stops the optimizer from pushing later filters below the projections,
@@ -82,8 +85,9 @@ def _examined(text: str) -> str:
     """For any text: its `fields` if it is valid, its `item` and its `violations`."""
     fields = f"if(size(violations) = 0, try_cast(item AS {plain_items.ITEM_TYPE}), NULL)"
     verdict = f"struct({fields} AS fields, item AS item, violations AS violations)"
-    judged = let("violations", item_faults.faults("item"), verdict)
-    return let("item", json_text.parse_exact(text), judged)
+    faultless = plain_items.is_valid_but_for_further_fields("item")
+    judged = let("violations", f"if({faultless}, array(), {item_faults.faults('item')})", verdict)
+    return let("item", f"if(oversized, parsed, {json_text.parse_exact(text)})", judged)
 
 
 def _typed_columns() -> list[str]:

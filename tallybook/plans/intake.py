@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.event_format import EVENT_TYPES
 from tallybook.functions import json_text
+from tallybook.functions.oversized import with_parsed
 from tallybook.operators import content, identity, products, sketches, typed, validation
 from tallybook.plans import inputs
 from tallybook.session import concurrently
@@ -19,8 +20,8 @@ def read_event_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed as dated folders of JSON Lines, and number its items from the files alone."""
     path = scratch_path(spark, "text_batch")
     text_batches.write_text_batch(read_table(spark, data_dir, "event_feed"), path)
-    is_object = json_text.is_object(json_text.parse_strict("raw"))
-    return text_batches.read_text_batch(spark, path).selectExpr(
+    is_object = json_text.is_object(f"if(oversized, parsed, {json_text.parse_exact('raw')})")
+    return with_parsed(text_batches.read_text_batch(spark, path), "raw").selectExpr(
         "line AS position", "landed_on", "raw", f"{is_object} AS is_object"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.jobs.admission import admit
 from tallybook.operators import runs, store_audit
+from tallybook.operators.skew import lookup_join
 from tallybook.sources.scratch import scratch_path, stage
 from tallybook.sources.tables import read_table
 from tallybook.sources.versioned import AppendTable
@@ -52,15 +53,14 @@ def orphan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON manifest for each staged run that is ready, and list the files they seal."""
+    folder, stored = scratch_path(spark, "manifests"), []
     manifests = store_audit.manifests(*_runs_and_files(spark, data_dir))
-    path = scratch_path(spark, "manifests")
-    manifests.write.json(path)
-    entries = "arrays_zip(map_keys(artifacts), map_values(artifacts), map_values(sizes))"
-    return spark.read.json(path, manifests.schema).selectExpr(
-        "run_id",
-        f"inline({entries}) AS (artifact, sha256, bytes)",
-        "raw_hash",
-        "business_fingerprint",
+    for name, table in zip(("headers", "entries"), manifests):
+        table.write.json(f"{folder}/{name}")
+        stored.append(spark.read.json(f"{folder}/{name}", table.schema))
+    headers, entries = stored
+    return lookup_join(entries, headers, ["run_id"], "inner").selectExpr(
+        *entries.columns, "raw_hash", "business_fingerprint"
     )
 
 

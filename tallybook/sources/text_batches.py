@@ -70,8 +70,8 @@ def read_text_batch(spark: SparkSession, path: str) -> DataFrame:
 def read_array_batch(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON array files as one batch of (line, raw), numbered by file name and position.
 
-    An array cannot be split, so each file is parsed by one task; large batches belong in JSON Lines
-    or Parquet. A file that is no JSON array fails the read, since its items cannot be told apart.
+    One task splits each file, and others print its elements; large batches belong in JSON Lines or
+    Parquet. A file that is no JSON array fails the read, since its items cannot be told apart.
     """
     given = json_text.parse_elements("value")
     items = f"coalesce({given}, raise_error(concat('not a JSON array: ', file)))"
@@ -80,6 +80,7 @@ def read_array_batch(spark: SparkSession, path: str) -> DataFrame:
         .read.text(path, wholetext=True)
         .selectExpr("value", "_metadata.file_path AS file")
         .selectExpr("file", f"posexplode({items}) AS (index, element)")
+        .hint("rebalance", "file", "index")
         .selectExpr("file", "index", f"{json_text.canonical('element')} AS raw")
     )
     numbered = with_position(stage(elements, "array_items"), ["file", "index"], "line")

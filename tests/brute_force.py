@@ -4,6 +4,7 @@ import hashlib
 import json
 import re
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 from tallybook import event_format as fmt
 
@@ -19,7 +20,7 @@ def is_valid(raw: str) -> bool:
 
 
 def normalised(raw: str) -> dict:
-    item = json.loads(raw)
+    item = exact(raw)
     del item["ingested_at"]
     instant = datetime.fromisoformat(item["occurred_at"].upper()).astimezone(timezone.utc)
     item["occurred_at"] = instant.isoformat().replace("+00:00", "Z")
@@ -28,18 +29,28 @@ def normalised(raw: str) -> dict:
     return item
 
 
+def exact(raw: str):
+    return json.loads(raw, parse_float=Decimal)
+
+
 def compact(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(k)}:{compact(value[k])}" for k in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return _spelled(value) if isinstance(value, Decimal) else json.dumps(value, ensure_ascii=False)
 
 
 def expected_hash(raw: str) -> str:
     return hashlib.sha256(compact(normalised(raw)).encode(errors="backslashreplace")).hexdigest()
 
 
-def has_fraction(raw: str) -> bool:
-    found = []
-    json.loads(raw, parse_float=found.append)
-    return bool(found)
+def _spelled(number: Decimal) -> str:
+    if not number:
+        return "0.0"
+    digits, _, power = format(number, "f" if -7 <= number.adjusted() <= 20 else "e").partition("e")
+    whole, _, fraction = digits.partition(".")
+    return f"{whole}.{fraction.rstrip('0') or 0}" + (power and f"e{int(power)}")
 
 
 def _without_repeats(pairs: list[tuple]) -> dict:

@@ -1,17 +1,20 @@
 """Content hashes equal SHA-256 over canonical JSON, as computed with the standard library."""
 
+import hashlib
 import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallybook.functions.oversized import MAX_BYTES
 from tallybook.operators import identity
 from tallybook.operators.content import decode, valid_only
 from tallybook.plans import intake, ledger
+from tallybook.sources.scratch import checkpoint
 from tallybook.sources.tables import read_table
 from tests import samples
-from tests.brute_force import compact, expected_hash, has_fraction, normalised
-from tests.samples import at, batch, capture, product, rows, with_payload
+from tests.brute_force import compact, exact, expected_hash, normalised
+from tests.samples import at, batch, capture, product, receipt, rows, with_payload
 
 # Characters on which JSON writers, and UTF-16 against code point order, are known to disagree.
 AWKWARD = st.text('a1.e-"\\/u0\x00\x0b\x1f\x7f\né\u2028\ud7ff\ue000\uffff\U0001f33f', max_size=6)
@@ -47,8 +50,7 @@ def test_hashes_of_the_sample_feed(spark, sample_tables):
     feed = read_table(spark, sample_tables, "event_feed")
     hashed = intake.business_hashes(spark, sample_tables)
     found = rows(hashed.join(feed, "line"), "raw", "business_hash")
-    exact = [(raw, value) for raw, value in found if not has_fraction(raw)]
-    assert exact and exact == [(raw, expected_hash(raw)) for raw, _ in exact]
+    assert found and found == [(raw, expected_hash(raw)) for raw, _ in found]
 
 
 def test_stored_payloads_lose_nothing(spark, crowded_tables):
@@ -57,7 +59,7 @@ def test_stored_payloads_lose_nothing(spark, crowded_tables):
     found = rows(events.join(feed, "input_line"), "raw", "payload")
     assert found
     for raw, payload in found:
-        assert compact(json.loads(payload)) == compact(normalised(raw)["payload"])
+        assert payload == compact(normalised(raw)["payload"])
 
 
 def test_spelling_and_arrival_are_not_content(spark):
@@ -86,6 +88,70 @@ def test_small_differences_are_content(spark):
     assert None not in found and len(set(found)) == len(found)
 
 
+def test_numbers_keep_every_digit(spark):
+    notes = ["0.0", "-0e5", "120.50", "-3E-3", "1e20", "1e21", "12e-8", "0.12e-7", "1e999", "-1e-999"]
+    notes += ["1234567890123456.71", "0." + "3" * 1200, "[1.0,2e0 ,\n3.50]", '"1.50 \\" 2e0"']
+    texts = [with_note(note) for note in notes]
+    decoded = rows(decode(batch(spark, texts)), "line", "payload", "business_hash")
+    for note, text, (_, payload, digest) in zip(notes, texts, decoded, strict=True):
+        assert exact(payload)["note"] == exact(note) and digest == expected_hash(text)
+
+
+def test_exponents_of_any_length_are_compared_by_value(spark):
+    vast = 10**45
+    equal = [
+        (f"10e{vast - 1}", f"1e{vast}", f"0.01e+00{vast + 2}"),
+        (f"0.1e{vast}", f"1e{vast - 1}"),
+        (f"10e-{vast}", f"1e-{vast - 1}"),
+        (f"0.1e{10**15}", f"1e{10**15 - 1}"),
+    ]
+    found = iter(hashes(spark, [with_note(note) for notes in equal for note in notes]))
+    groups = [{next(found) for _ in notes} for notes in equal]
+    assert all(len(group) == 1 for group in groups) and len(set.union(*groups) - {None}) == 4
+
+
+def test_numbers_that_one_double_stands_for_are_a_conflict(spark):
+    pairs = [
+        ("1234567890123456.71", "1234567890123456.72"),
+        ("1e999", "2e999"),
+        ("1e-999", "0.0"),
+        ("1e999", '"Infinity"'),
+    ]
+    sent = [with_note(x).replace("shop", f"shop{n}") for n, pair in enumerate(pairs) for x in pair]
+    held = identity.quarantined(decode(batch(spark, sent)))
+    assert rows(held, "code") == [("identity_conflict",)] * 8
+
+
+def test_items_beyond_the_limits_of_the_parser_count(spark):
+    def nested(depth: int, inner: str) -> str:
+        return '{"b":0,"a":[' * depth + inner + "]}" * depth
+
+    awkward = json.dumps({"\ue000": 'q"\\\x1f\ud7ff\ud800', "\U0001f33f": 10**40, "f": 2.5})
+    sorted_deep = '{"a":[' * 550 + compact(exact(awkward)) + '],"b":0}' * 550
+    notes = {
+        nested(550, awkward): sorted_deep,
+        "[" * 30_000 + "]" * 30_000: "[" * 30_000 + "]" * 30_000,
+        f'{{"{"k" * 60_000}": {awkward}, "a": {10**30}}}': None,
+        f'["{"x" * MAX_BYTES}", {awkward}]': None,
+    }
+    decoded = decode(batch(spark, list(map(with_note, notes)))).orderBy("line").collect()
+    frame = compact(normalised(with_note('"?"')))
+    for (note, printed), row in zip(notes.items(), decoded, strict=True):
+        content = frame.replace('"?"', printed or compact(exact(note)))
+        content = content.encode(errors="backslashreplace")
+        assert row.payload.encode() in content
+        assert row.business_hash == hashlib.sha256(content).hexdigest()
+
+
+def test_oversized_items_are_explained_and_related_like_others(spark):
+    named = with_payload(receipt(), order_id="A", **{"k" * 60_000: 1})
+    sent = [named, *(with_note("[" * 1100 + digit + "]" * 1100) for digit in "12")]
+    deliveries = checkpoint(valid_only(decode(batch(spark, sent))))
+    assert rows(deliveries, "line", "further_order_id") == [(1, "A"), (2, None), (3, None)]
+    explained = identity.explain_conflicts(identity.conflicting(deliveries))
+    assert rows(explained, "differing_fields") == [("payload.note",)] * 2
+
+
 def test_the_first_arrival_stands_for_its_replays(spark):
     sent = [capture(ingested_at=at(hours)) for hours in (9, 5, 5, 7)]
     assert rows(samples.accepted(spark, sent), "line", "deliveries") == [(2, 4)]

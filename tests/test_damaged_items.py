@@ -2,7 +2,9 @@
 
 import json
 import random
+import re
 
+from tallybook.functions.oversized import MAX_BYTES
 from tallybook.operators.content import decode
 from tests import brute_force
 from tests.samples import batch, capture, order, product, rows, trade, with_payload
@@ -35,11 +37,13 @@ def damaged_texts(count: int, seed: int) -> list[str]:
 
 def test_verdicts_and_hashes_of_damaged_texts(spark):
     texts = damaged_texts(20_000, seed=1)
+    texts += [text + " " * MAX_BYTES for text in texts[:600]]
     decoded = rows(decode(batch(spark, texts)), "line", "valid", "business_hash")
     assert sum(valid for _, valid, _ in decoded) > 1000
     for text, (_, valid, digest) in zip(texts, decoded, strict=True):
         assert valid == brute_force.is_valid(text), text
-        if valid and not brute_force.has_fraction(text):
+        # Decimal has no room for an exponent of so many digits.
+        if valid and not re.search(r"\d[eE]\d{18}", text):
             assert digest == brute_force.expected_hash(text), text
 
 
@@ -59,6 +63,10 @@ def test_no_hostile_item_fails_the_job(spark):
         json.dumps(capture(occurred_at="9999-12-31T23:59-18:00")),
     ]
     hopeless = ["[" * 100_000, '"' * 100_001, "\\" * 100_001, "1." * 100_000, " " * 100_000]
+    for depth in (96, 97, 98):
+        flawed = ("{[1]: 2}", '{"a": 1, "a": 1}', "[NaN]", "[1,]", "[}", "{1.5: 2}", "[01.5]")
+        deep = "[" * 1000 + "]" * 1000
+        hopeless += [with_members(f'"a": {"[" * depth}{x}{"]" * depth}, "b": {deep}') for x in flawed]
     decoded = decode(batch(spark, acceptable + hopeless)).toArrow().sort_by("line")
     assert decoded["valid"].to_pylist() == [True] * len(acceptable) + [False] * len(hopeless)
     assert decoded["business_hash"].is_valid() == decoded["message"].is_null() == decoded["valid"]
