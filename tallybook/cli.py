@@ -1,7 +1,7 @@
 """The command line. Results are printed as JSON, one value per line.
 
 The exit status is 0 on success, 1 if a batch did not pass or a snapshot is damaged, and 2 if the
-request itself was refused or names something that does not exist.
+request itself was refused, names something that does not exist, or waited in vain for its turn.
 """
 
 import argparse
@@ -9,13 +9,15 @@ import json
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.catalog import named_queries, named_query
-from tallybook.errors import TallybookError
+from tallybook.errors import NotFound, TallybookError
 from tallybook.functions import json_text
 from tallybook.jobs.incremental import Ledger
 from tallybook.jobs.rebuild import rebuild
@@ -93,7 +95,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """Submit and run batches in the order of their paths. Repeating this starts nothing new."""
     batches = {path: READERS[args.format](spark, path) for path in args.inputs}
-    return _all_published(list(run_batches(Store(spark, args.store), batches)))
+    return _all_published(list(run_batches(Store(spark, args.store), batches, args.wait)))
 
 
 def _submit(spark: SparkSession, args: Namespace) -> None:
@@ -107,7 +109,7 @@ def _work(spark: SparkSession, args: Namespace) -> bool:
     worker = Worker(Store(spark, args.store))
     if args.recover and (abandoned := worker.recover()):
         _emit(asdict(abandoned))
-    return _all_published(worker.drain())
+    return _all_published(worker.drain(args.wait))
 
 
 def _retry(spark: SparkSession, args: Namespace) -> None:
@@ -147,6 +149,15 @@ def _overview(spark: SparkSession, args: Namespace) -> None:
     _emit({"active_run": active and asdict(active), "summary": summary, "orphans": store.orphans()})
 
 
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show one run with its steps and error, and its summary and checks if it got that far."""
+    store, summary = Store(spark, args.store), None
+    run = store.run(args.run)
+    with suppress(NotFound):
+        summary = store.report(run.run_id).figures()
+    _emit({"run": asdict(run), "summary": summary})
+
+
 def _runs(spark: SparkSession, args: Namespace) -> None:
     """List the latest runs."""
     _deliver(runs.recent(Store(spark, args.store).runs(), args.rows).orderBy("position"), args)
@@ -170,14 +181,22 @@ def _table(spark: SparkSession, args: Namespace) -> None:
 
 
 def _orders(spark: SparkSession, args: Namespace) -> None:
-    """Search and page the order summaries."""
-    page = _report(spark, args).order_page(args.search, args.offset, args.rows)
-    _deliver(page.orderBy("position"), args)
+    """Search the order summaries, and show their total and then one page."""
+    report = _report(spark, args)
+    page = report.order_page(args.search, args.offset, args.rows)
+    _emit({"total": report.order_count(args.search), "offset": args.offset})
+    _deliver(page.drop("total").orderBy("position"), args)
 
 
 def _order(spark: SparkSession, args: Namespace) -> None:
-    """Show one order with its events and lines."""
-    _deliver(_report(spark, args).order_details(args.order_id), args)
+    """Show one order's summary, and then its events or its lines."""
+    report, wanted = _report(spark, args), F.col("order_id") == args.order_id
+    detail = report.order_events(args.order_id).orderBy("seq")
+    if args.lines:
+        in_order = ("occurred_at", "input_source", "input_event_id", "line_pos")
+        detail = report.table("order_lines").where(wanted).orderBy(*in_order)
+    print(report.table("orders").where(wanted).selectExpr(json_text.lossless()).first()[0])
+    _deliver(detail, args)
 
 
 def _input(spark: SparkSession, args: Namespace) -> None:
@@ -223,11 +242,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    reading, printing, one_run = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    reading, printing, one_run, working = shared
     reading.add_argument("--format", choices=READERS, default="parquet", help="of the raw input")
     printing.add_argument("--rows", type=int, default=50, help="rows to print")
     printing.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead")
     one_run.add_argument("--run", help="read this run instead of the active snapshot")
+    working.add_argument(
+        "--wait", type=float, default=3600, metavar="SECONDS", help="for another worker's turn"
+    )
 
     def command(name: str, action, *positionals: str, options=()) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, parents=list(options))
@@ -250,11 +273,11 @@ def _parser() -> argparse.ArgumentParser:
         f"{name}\n    {found.__doc__.splitlines()[0]}" for name, found in named_queries().items()
     )
 
-    command("run", _run, "store", options=[reading]).add_argument("inputs", nargs="+")
+    command("run", _run, "store", options=[reading, working]).add_argument("inputs", nargs="+")
     submit = command("submit", _submit, "store", "input", "key", options=[reading])
     submit.add_argument("--scenario", default="", help="a free label")
     submit.add_argument("--drill", choices=[FAIL_BEFORE_PUBLISH], help="fail there on purpose")
-    work = command("work", _work, "store")
+    work = command("work", _work, "store", options=[working])
     work.add_argument("--recover", action="store_true", help="first take over from a dead worker")
     command("retry", _retry, "store", "run", "key")
     command("correct", _correct, "store", "run", "corrections", "key")
@@ -263,6 +286,7 @@ def _parser() -> argparse.ArgumentParser:
     command("verify", _verify, "store", "run")
     command("compare", _compare, "store", "before", "after", options=[printing])
     command("overview", _overview, "store")
+    command("show", _show, "store", "run")
     command("runs", _runs, "store", options=[printing])
     command("history", _history, "store", options=[printing])
     retention = command("retention", _retention, "store", options=[printing])
@@ -272,6 +296,7 @@ def _parser() -> argparse.ArgumentParser:
     orders = command("orders", _orders, "store", options=[printing, one_run])
     orders.add_argument("--search", default="")
     orders.add_argument("--offset", type=int, default=0)
-    command("order", _order, "store", "order_id", options=[printing, one_run])
+    order = command("order", _order, "store", "order_id", options=[printing, one_run])
+    order.add_argument("--lines", action="store_true", help="show its lines instead of its events")
     command("input", _input, "store", "run").add_argument("line", type=int)
     return parser

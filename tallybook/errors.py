@@ -19,3 +19,7 @@ class ChecksumMismatch(TallybookError):
 
 class RunFailed(TallybookError):
     """A run ended in an error instead of a verdict on its batch."""
+
+
+class Busy(TallybookError, TimeoutError):
+    """Another worker kept the turn for longer than the caller would wait."""

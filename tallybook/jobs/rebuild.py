@@ -5,6 +5,8 @@ reads what the one before it stored, so the checks audit the files that will be
 """
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +30,7 @@ from tallybook.sources.parquet import gathered, write_table
 from tallybook.sources.scratch import scratch_path, staged
 
 # Changes whenever the same input would give other tables.
-TRANSFORM_VERSION = "tallybook-1"
+TRANSFORM_VERSION = "tallybook-2"
 
 
 def rebuild(items: DataFrame, output: str, run_id: str | None = None) -> Report:
@@ -39,62 +41,49 @@ def rebuild(items: DataFrame, output: str, run_id: str | None = None) -> Report:
     report = Report(items.sparkSession, output)
     if report.folder.count("*"):
         raise Refused(f"the output folder {output} is not empty")
-    events, quarantine = write_events(report, items)
-    findings, _, ledger_checks, (profile,) = concurrently(
-        report.spark,
-        lambda: write_exceptions(events, quarantine, report.table_path("exceptions")),
-        lambda: write_orders(report, events),
-        lambda: _records(_write_and_check_ledgers(report, events)),
-        lambda: _records(reconciliation.profile(events, quarantine)),
-    )
+    with staged(decode(items), "deliveries") as decoded, resolved(report, decoded) as conflicts:
+        events = report.table("events").withColumnRenamed("input_line", "line")
+        (delivery_findings, profile), findings, _, ledger_checks = concurrently(
+            report.spark,
+            lambda: _write_quarantine(report, events, identity.quarantined(decoded, conflicts)),
+            lambda: _write_rule_findings(events, report.table_path("exceptions")),
+            lambda: write_orders(report, events),
+            lambda: _records(_write_and_check_ledgers(report, events)),
+        )
     summary = {"run_id": run_id, "transform_version": TRANSFORM_VERSION, **profile}
-    summary |= _verdict(report, findings, ledger_checks)
+    summary |= _verdict(report, union_all(findings, delivery_findings), ledger_checks)
     report.folder.create_text(SUMMARY_FILE, json.dumps(summary))
     return report
 
 
 def findings_only(decoded: DataFrame) -> DataFrame:
     """Store the findings on a table of decoded items, without building the rest of the report."""
-    events = identity.accepted(valid_only(decoded))
-    with staged(events.drop(*TEXT_COLUMNS, "business_hash"), "events") as stored:
+    identities = identity.resolve(valid_only(decoded)).drop(*TEXT_COLUMNS, "business_hash")
+    with staged(identities, "identities") as stored:
         path = scratch_path(decoded.sparkSession, "exceptions")
-        return write_exceptions(stored, identity.quarantined(decoded), path)
-
-
-def write_events(report: Report, items: DataFrame) -> list[DataFrame]:
-    """Sort the items into accepted events and quarantine, and return both as stored."""
-    with staged(decode(items), "deliveries") as decoded:
-        return concurrently(
-            report.spark,
-            lambda: store_events(report, identity.accepted(valid_only(decoded))),
-            lambda: report.write("quarantine", gathered(identity.quarantined(decoded))),
+        quarantine = identity.quarantined(decoded, stored.where("conflict"))
+        parts = concurrently(
+            decoded.sparkSession,
+            lambda: _write_rule_findings(stored.where("NOT conflict").drop("conflict"), path),
+            lambda: _write_findings(exceptions.delivery_findings(quarantine), path, "delivery"),
         )
+    return union_all(*parts)
 
 
-def store_events(report: Report, events: DataFrame) -> DataFrame:
-    """Write accepted events, each with the order that it relates to, and return them as stored.
-
-    Files are sorted by event type, so that a rule's scan skips the other types.
-    """
-    related = orders.with_related_order(events).withColumnRenamed("line", "input_line")
-    table = related.sortWithinPartitions("event_type")
-    return report.write("events", table).withColumnRenamed("input_line", "line")
-
-
-def write_exceptions(events: DataFrame, quarantine: DataFrame, path: str) -> DataFrame:
-    """Write all findings, partitioned by what they concern, and return them as stored."""
+@contextmanager
+def resolved(report: Report, decoded: DataFrame) -> Iterator[DataFrame]:
+    """Resolve every identity once: write the events table, and yield the conflicts."""
+    identities = _as_events(identity.resolve(valid_only(decoded)), "conflict")
+    with report.folder.draft(hidden=True) as draft:
+        path = report.folder.path(f"{draft}/identities")
+        write_table(identities, path, lookup_by="order_id", partition_by="conflict")
+        report.adopt("events", f"{draft}/identities/conflict=false", identities.drop("conflict"))
+        yield report.spark.read.schema(identities.schema).parquet(path)
 
-    def write(subject: str, findings: DataFrame) -> DataFrame:
-        rated = exceptions.with_severity(findings)
-        return write_table(gathered(rated), f"{path}/subject={subject}")
 
-    parts = concurrently(
-        events.sparkSession,
-        lambda: write("sku", exceptions.sku_findings(events)),
-        lambda: write("event", exceptions.event_findings(events)),
-        lambda: write("delivery", exceptions.delivery_findings(quarantine)),
-    )
-    return union_all(*parts)
+def store_events(report: Report, events: DataFrame) -> DataFrame:
+    """Write accepted events, and return them as stored."""
+    return report.write("events", _as_events(events)).withColumnRenamed("input_line", "line")
 
 
 def write_orders(report: Report, events: DataFrame) -> None:
@@ -109,6 +98,37 @@ def write_orders(report: Report, events: DataFrame) -> None:
     )
 
 
+def _as_events(identities: DataFrame, *sorted_by: str) -> DataFrame:
+    """With the order that each relates to, and sorted so that a rule's scan skips other types."""
+    related = orders.with_related_order(identities).withColumnRenamed("line", "input_line")
+    return related.drop("further_order_id").sortWithinPartitions(*sorted_by, "event_type")
+
+
+def _write_quarantine(report: Report, events: DataFrame, rows: DataFrame) -> tuple[DataFrame, dict]:
+    """Write the quarantine and its findings. Return those, and the counts of the whole batch."""
+    quarantine, path = report.write("quarantine", gathered(rows)), report.table_path("exceptions")
+    findings, (profile,) = concurrently(
+        report.spark,
+        lambda: _write_findings(exceptions.delivery_findings(quarantine), path, "delivery"),
+        lambda: _records(reconciliation.profile(events, quarantine)),
+    )
+    return findings, profile
+
+
+def _write_rule_findings(events: DataFrame, path: str) -> DataFrame:
+    parts = concurrently(
+        events.sparkSession,
+        lambda: _write_findings(exceptions.sku_findings(events), path, "sku"),
+        lambda: _write_findings(exceptions.event_findings(events), path, "event"),
+    )
+    return union_all(*parts)
+
+
+def _write_findings(findings: DataFrame, path: str, subject: str) -> DataFrame:
+    """Write one partition of the exceptions, which are divided by what they concern."""
+    return write_table(gathered(exceptions.with_severity(findings)), f"{path}/subject={subject}")
+
+
 def _write_and_check_ledgers(report: Report, events: DataFrame) -> DataFrame:
     """Write the money and stock tables, and return their checks against the source events."""
 

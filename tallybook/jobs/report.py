@@ -20,6 +20,7 @@ from tallybook.operators.skew import with_position
 from tallybook.session import configure
 from tallybook.sources.files import Folder
 from tallybook.sources.parquet import write_table
+from tallybook.sources.scratch import checkpoint
 
 LEDGER_TABLES = ("events", "postings", "movements", "daily", "inventory")
 REPORT_TABLES = ("exceptions", "quarantine", "orders", "order_lines")
@@ -52,6 +53,14 @@ class Report:
         self._tables[name] = write_table(table, self.table_path(name), lookup_by="order_id")
         return self._tables[name]
 
+    def adopt(self, name: str, written: str, like: DataFrame) -> None:
+        """Make a subfolder that a partitioned write has filled, if it had rows, a ledger table."""
+        if not self.folder.exists(written):
+            self.write(name, like.limit(0))
+            return
+        self.folder.move(written, name)
+        self._tables[name] = self.spark.read.schema(like.schema).parquet(self.table_path(name))
+
     def table(self, name: str) -> DataFrame:
         """One of the ledger or report tables."""
         if name not in self._tables:
@@ -82,6 +91,10 @@ class Report:
         """One page of the order summaries that match a search text."""
         return orders.page(orders.search(self.table("orders"), search), offset, limit)
 
+    def order_count(self, search: str = "") -> int:
+        """How many order summaries match a search text."""
+        return orders.search(self.table("orders"), search).count()
+
     def order_details(self, order_id: str | None = None) -> DataFrame:
         """One order, or all of them, with events and lines nested."""
         parts = [self.table(name) for name in ("orders", "events", "order_lines")]
@@ -90,16 +103,22 @@ class Report:
             parts = [part.where(F.col("order_id") == order_id) for part in parts]
         return orders.nested(*parts)
 
-    def trace_order(self, order_id: str, items: DataFrame) -> DataFrame:
-        """An order's events, numbered as `seq` in event order, each with its `raw` input line."""
+    def order_events(self, order_id: str) -> DataFrame:
+        """An order's events with times, payload and hash, numbered as `seq` in event order."""
         self._require_order(order_id)
         events = self.table("events").where(F.col("order_id") == order_id)
-        numbered = with_position(events, EVENT_ORDER)
-        lines = [line for (line,) in numbered.select("input_line").take(MAX_LISTED_LINES + 1)]
+        return with_position(events, EVENT_ORDER).selectExpr("int(position) AS seq", *events.columns)
+
+    def trace_order(self, order_id: str, items: DataFrame) -> DataFrame:
+        """The `order_events`, each with its `raw` input line, which must be among `items`."""
+        events = self.order_events(order_id)
+        lines = [line for (line,) in events.select("input_line").take(MAX_LISTED_LINES + 1)]
         if len(lines) <= MAX_LISTED_LINES:
             items = items.where(F.col("line").isin(lines))
-        traced = numbered.join(items.selectExpr("line AS input_line", "raw"), "input_line")
-        return traced.selectExpr("int(position) AS seq", *events.columns, "raw")
+        traced = checkpoint(events.join(items, F.expr("input_line = line"), "left"))
+        if lost := traced.where("line IS NULL").first():
+            raise NotFound(f"the input has no line {lost.input_line} for order {order_id}")
+        return traced.select(*events.columns, "raw")
 
     def _require_order(self, order_id: str) -> None:
         if self.table("orders").where(F.col("order_id") == order_id).isEmpty():

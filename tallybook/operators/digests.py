@@ -25,10 +25,11 @@ _BUSINESS_COLUMNS = {
 
 
 class Checksum(NamedTuple):
-    """The SHA-256 that identifies a raw batch, and its number of items."""
+    """The SHA-256 that identifies a raw batch, its number of items, and a digest of its lines."""
 
     raw_hash: str
     input_count: int
+    numbering: str
 
 
 def checksum(items: DataFrame, fan_out: int = FAN_OUT) -> Checksum:
@@ -37,10 +38,11 @@ def checksum(items: DataFrame, fan_out: int = FAN_OUT) -> Checksum:
     The hash is the root of a Merkle tree over the items' positions, built level by level. Only
     hashes are shuffled, and items need ranking only where their line numbers have gaps.
     """
-    count, first, last = items.selectExpr("count(*)", "min(line)", "max(line)").first()
+    figures = items.selectExpr("count(*)", "min(line)", "max(line)", bag_digest("line"))
+    count, first, last, numbering = figures.first()
     nodes = items.selectExpr("line", "nvl(sha2(raw, 256), 'null') AS digest")
     if count == 0:
-        return Checksum(_root_hash(0, ""), 0)
+        return Checksum(_root_hash(0, ""), 0, numbering)
     if last - first + 1 == count:
         nodes = nodes.selectExpr(f"line - ({first}L) AS place", "digest")
     else:
@@ -56,7 +58,13 @@ def checksum(items: DataFrame, fan_out: int = FAN_OUT) -> Checksum:
         )
         width = -(-width // fan_out)
     (root,) = nodes.collect()
-    return Checksum(_root_hash(count, root.digest), count)
+    return Checksum(_root_hash(count, root.digest), count, numbering)
+
+
+def bag_digest(*columns: str) -> str:
+    """An aggregate that is equal for equal rows in any order. It tells accidents, not forgeries."""
+    hashes = (f"cast(xxhash64({seed}, {', '.join(columns)}) AS decimal(28, 0))" for seed in (0, 1))
+    return f"md5(concat_ws(',', {', '.join(f'string(sum({value}))' for value in hashes)}))"
 
 
 def fingerprint(

@@ -16,6 +16,7 @@ from tallybook.functions import exprs, one_of
 from tallybook.operators.content import TEXT_COLUMNS, content_fields, valid_only
 from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
+from tallybook.sources.scratch import checkpoint
 
 _CONTENT = ("event_type", "entity_id", "occurred_at", *fmt.PAYLOAD_COLUMNS, *TEXT_COLUMNS)
 
@@ -69,21 +70,22 @@ def of_type(events: DataFrame, *event_types: str) -> DataFrame:
     return events.where(one_of("event_type", event_types))
 
 
-def conflicting(deliveries: DataFrame) -> DataFrame:
-    """Every valid delivery of an identity that has more than one content."""
-    conflicts = resolve(deliveries).where("conflict").selectExpr(*IDENTITY)
-    return lookup_join(deliveries, conflicts, IDENTITY, "left_semi")
+def conflicting(deliveries: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
+    """Every valid delivery of an identity with several contents. Pass those if they are known."""
+    if conflicts is None:
+        conflicts = resolve(deliveries).where("conflict")
+    return lookup_join(deliveries, conflicts.selectExpr(*IDENTITY), IDENTITY, "left_semi")
 
 
-def quarantined(decoded: DataFrame) -> DataFrame:
+def quarantined(decoded: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
     """The invalid and the conflicting rows of `decode`, each with the `code` that says which.
 
     A conflicting delivery is listed by line and identity alone, which spares a second shuffle of
     all payloads. `conflicting` and `explain_conflicts` give the variants in full.
     """
-    conflicts = conflicting(valid_only(decoded))
+    at_odds = conflicting(valid_only(decoded), conflicts)
     return union_all(
-        rejects(decoded), conflicts.selectExpr("line", *IDENTITY, "'identity_conflict' AS code")
+        rejects(decoded), at_odds.selectExpr("line", *IDENTITY, "'identity_conflict' AS code")
     )
 
 
@@ -105,6 +107,7 @@ def explain_conflicts(conflicts: DataFrame) -> DataFrame:
             *(f"any_value({name}) AS {name}" for name in compared),
         )
     )
+    variants = checkpoint(variants)
     sizes = variants.groupBy(*IDENTITY).agg(
         *exprs("sum(copies) AS deliveries", "count(*) AS variants")
     )

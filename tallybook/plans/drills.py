@@ -7,8 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.jobs.rebuild import write_events
+from tallybook.jobs.rebuild import store_events
 from tallybook.jobs.report import LEDGER_TABLES, Report
+from tallybook.operators import identity
+from tallybook.operators.content import decode, valid_only
 from tallybook.plans import inputs
 from tallybook.session import concurrently
 from tallybook.sources.parquet import local_table
@@ -158,7 +160,7 @@ def _net_cents(store: Store, run: Run) -> int | None:
 
 def _exit_while_staging(items: DataFrame, output: str, run_id: str) -> Report:
     """Write part of a candidate, then leave in a way that no error handling of a worker sees."""
-    write_events(Report(items.sparkSession, output), items)
+    store_events(Report(items.sparkSession, output), identity.accepted(valid_only(decode(items))))
     raise SystemExit(f"the worker of run {run_id} is gone")
 
 

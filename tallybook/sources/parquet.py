@@ -21,7 +21,9 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_table(table: DataFrame, path: str, lookup_by: str | None = None) -> DataFrame:
+def write_table(
+    table: DataFrame, path: str, lookup_by: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Write ZSTD Parquet to a path that must not exist yet, and return the stored table.
 
     What is built on the result reads the files, so it neither repeats the work nor depends on the
@@ -31,7 +33,7 @@ def write_table(table: DataFrame, path: str, lookup_by: str | None = None) -> Da
     writer = table.write.options(**_WRITE_OPTIONS)
     if lookup_by in table.columns:
         writer = writer.options(**_bloom_filter(lookup_by))
-    writer.parquet(path)
+    writer.parquet(path, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallybook.errors import ChecksumMismatch, NotFound
-from tallybook.operators.digests import Checksum, checksum
+from tallybook.operators.digests import Checksum, bag_digest, checksum
+from tallybook.operators.skew import with_position
 from tallybook.sources.files import Folder
 from tallybook.sources.parquet import write_table
 from tallybook.sources.tables import ITEM_SCHEMA, read_items
@@ -13,7 +14,8 @@ from tallybook.sources.tables import ITEM_SCHEMA, read_items
 class Archive:
     """Equal content is stored once, with the line numbers of its first submission.
 
-    A copy is never rewritten or removed, not even a damaged one: it stays as evidence.
+    Each other numbering of that content adds a small table from those lines to its own. A copy is
+    never rewritten or removed, not even a damaged one: it stays as evidence.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -24,32 +26,40 @@ class Archive:
         """Store (line, raw) and any other columns. If the content is there, check that copy.
 
         A caller that has the items' checksum passes it as `known`, which saves computing it and,
-        for content that is there already, writing anything.
+        for content that is there already, writing it.
         """
-        if known and self.folder.exists(known.raw_hash):
-            self.verify(known.raw_hash)
-            return known
-        with self.folder.draft() as draft:
-            copy = write_table(items, self.folder.path(draft))
-            content = known or checksum(copy)
-            if not self.folder.move(draft, content.raw_hash):
-                self.verify(content.raw_hash)
-        return content
+        if not (known and self.folder.exists(known.raw_hash)):
+            with self.folder.draft() as draft:
+                copy = write_table(items, self.folder.path(draft))
+                known = known or checksum(copy)
+                if self.folder.move(draft, known.raw_hash):
+                    return known
+        if self.verify(known.raw_hash).numbering != known.numbering:
+            self._retain_numbering(items, known)
+        return known
 
-    def verify(self, raw_hash: str) -> None:
+    def verify(self, raw_hash: str) -> Checksum:
         """Recompute the checksum from the stored copy, and raise unless it still matches."""
-        if checksum(self.unverified(raw_hash)).raw_hash != raw_hash:
+        stored = checksum(self.unverified(raw_hash))
+        if stored.raw_hash != raw_hash:
             raise ChecksumMismatch(f"retained input {raw_hash} no longer matches its checksum")
+        return stored
 
-    def load(self, raw_hash: str) -> DataFrame:
-        """The verified items, ready for parsing."""
-        self.verify(raw_hash)
-        return read_items(self.spark, self.folder.path(raw_hash))
+    def load(self, raw_hash: str, numbering: str | None = None) -> DataFrame:
+        """The verified items, ready for parsing, with the lines of a numbering or of the first."""
+        as_stored = numbering in (None, self.verify(raw_hash).numbering)
+        items = read_items(self.spark, self.folder.path(raw_hash))
+        if as_stored:
+            return items
+        if self.folder.exists(name := _numbering_name(raw_hash, numbering)):
+            lines = self.spark.read.parquet(self.folder.path(name))
+            if lines.selectExpr(bag_digest("own_line")).first()[0] == numbering:
+                return items.join(lines, "line").selectExpr("own_line AS line", "raw")
+        raise ChecksumMismatch(f"the lines of retained input {raw_hash} fail their checksum")
 
-    def item(self, raw_hash: str, line: int) -> str | None:
+    def item(self, raw_hash: str, line: int, numbering: str | None = None) -> str | None:
         """The verified text of one input line."""
-        self.verify(raw_hash)
-        found = self.unverified(raw_hash).where(f"line = {line:d}").first()
+        found = self.load(raw_hash, numbering).where(f"line = {line:d}").first()
         if found is None:
             raise NotFound(f"retained input {raw_hash} has no line {line}")
         return found.raw
@@ -59,3 +69,18 @@ class Archive:
         if not self.folder.exists(raw_hash):
             raise NotFound(f"there is no retained input {raw_hash}")
         return self.spark.read.schema(schema).parquet(self.folder.path(raw_hash))
+
+    def _retain_numbering(self, items: DataFrame, content: Checksum) -> None:
+        name = _numbering_name(content.raw_hash, content.numbering)
+        if self.folder.exists(name):
+            return
+        stored = with_position(self.unverified(content.raw_hash).select("line"), ["line"])
+        own = with_position(items.selectExpr("line AS own_line"), ["own_line"])
+        with self.folder.draft() as draft:
+            write_table(stored.join(own, "position"), self.folder.path(draft))
+            self.folder.move(draft, name)
+
+
+def _numbering_name(raw_hash: str, numbering: str) -> str:
+    """Scans of the copy skip a folder whose name begins with an underscore."""
+    return f"{raw_hash}/_numberings/{numbering}"

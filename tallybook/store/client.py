@@ -74,9 +74,9 @@ class Store:
         parent = self.run(run_id)
         if parent.status not in RETRYABLE:
             raise Refused(f"run {run_id} is {parent.status} and cannot be retried")
-        inherited = (parent.scenario, parent.raw_hash, parent.input_count)
+        inherited = (parent.scenario, parent.raw_hash, parent.input_count, parent.numbering)
         child = Run(run_id_for(request_key), request_key, *inherited, parent_id=run_id)
-        return self._enqueue(child, lambda: self.archive.verify(parent.raw_hash))
+        return self._enqueue(child, lambda: self.input(run_id))
 
     def correct(self, run_id: str, changes: DataFrame, request_key: str) -> Run:
         """Queue a run on the input of another, as an operator's corrections leave it.
@@ -86,7 +86,7 @@ class Store:
         run = self.run(run_id)
         if flawed := corrections.unusable(changes).first():
             raise Refused(f"correction {flawed.correction_id} is unusable: {flawed.reason}")
-        items = corrections.corrected(self.archive.load(run.raw_hash), changes)
+        items = corrections.corrected(self.input(run_id), changes)
         with staged(items, "corrected") as corrected:
             return self.submit(corrected, request_key, run.scenario)
 
@@ -157,9 +157,15 @@ class Store:
                 return found
         raise NotFound(f"run {run_id} has no complete report")
 
+    def input(self, run_id: str) -> DataFrame:
+        """A run's retained input, verified, with the line numbers that it was submitted with."""
+        run = self.run(run_id)
+        return self.archive.load(run.raw_hash, run.numbering)
+
     def input_line(self, run_id: str, line: int) -> str | None:
         """The text of one line of a run's retained input."""
-        return self.archive.item(self.run(run_id).raw_hash, line)
+        run = self.run(run_id)
+        return self.archive.item(run.raw_hash, line, run.numbering)
 
     def orphans(self) -> list[str]:
         """The sealed snapshots whose run is not published. They are left for a person to judge."""
@@ -169,12 +175,13 @@ class Store:
         return sorted(row.run_id for row in stray.collect())
 
     def compare(self, before: str, after: str) -> DataFrame:
-        """The money totals of two published runs side by side, and whether their results agree."""
+        """The money totals and the fingerprints of two published runs side by side."""
         pair = side_by_side(
             self.snapshot(before).summary().selectExpr("struct(*) AS before"),
             self.snapshot(after).summary().selectExpr("struct(*) AS after"),
         )
-        return compare_totals(pair, [])
+        fingerprints = [f"{side}.fingerprint AS {side}_fingerprint" for side in pair.columns]
+        return compare_totals(pair, fingerprints)
 
     def verify(self, run_id: str) -> Verification:
         """Recompute the hashes of a published snapshot and of its input. Nothing is changed."""
@@ -182,13 +189,13 @@ class Store:
         verdicts = sorted(Verdict(*row) for row in manifest.check_artifacts(snapshot).collect())
         if sum(verdict.files for verdict in verdicts) != manifest.header(snapshot)["files"]:
             verdicts.append(Verdict("manifest", False, 1))
-        verdicts.append(self._verify_input(self.run(run_id).raw_hash))
+        verdicts.append(self._verify_input(self.run(run_id)))
         return Verification(all(verdict.passed for verdict in verdicts), verdicts)
 
-    def _verify_input(self, raw_hash: str) -> Verdict:
-        files = self.archive.folder.count(f"{raw_hash}/*.parquet")
+    def _verify_input(self, run: Run) -> Verdict:
+        files = self.archive.folder.count(f"{run.raw_hash}/*.parquet")
         try:
-            self.archive.verify(raw_hash)
+            self.input(run.run_id)
         except (TallybookError, PySparkException, Py4JJavaError):
             # Damage may also leave the files unreadable as Parquet.
             return Verdict("raw_input", False, files)

@@ -1,6 +1,7 @@
 """A small JSON record that several processes can update safely without a lock."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 
 from tallybook.sources.files import Folder
@@ -31,8 +32,15 @@ class Record:
                 return changed
 
     def _latest(self) -> tuple[int, dict]:
-        revision = self.folder.count(f"{self.name}/*.json")
+        """Revisions have no gaps, so the last is found by doubling and bisecting, not listing."""
+        beyond = 1
+        while not self._is_unused(beyond):
+            beyond *= 2
+        revision = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._is_unused) - 1
         return revision, json.loads(self.folder.read_text(self._file(revision))) if revision else {}
 
+    def _is_unused(self, revision: int) -> bool:
+        return not self.folder.exists(self._file(revision))
+
     def _file(self, revision: int) -> str:
         return f"{self.name}/{revision:09d}.json"

@@ -36,6 +36,7 @@ class Run:
     scenario: str
     raw_hash: str
     input_count: int
+    numbering: str | None = None
     fault: str | None = None
     parent_id: str | None = None
     status: str = "queued"

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
-from tallybook.errors import TallybookError
+from tallybook.errors import Busy, TallybookError
 from tallybook.jobs.rebuild import rebuild
 from tallybook.jobs.report import Report
 from tallybook.operators.runs import ABANDONED
@@ -55,11 +55,11 @@ class Worker:
         self._end_turn(run_id)
         return self.store.run(run_id)
 
-    def drain(self) -> list[Run]:
+    def drain(self, patience: float | None = None) -> list[Run]:
         """Execute queued runs, oldest first, until none is left."""
         done = []
         while oldest := self._oldest_queued():
-            done.append(self.execute(oldest))
+            done.append(self.execute(oldest, patience))
         return done
 
     def recover(self) -> Run | None:
@@ -95,7 +95,7 @@ class Worker:
     def _publish(self, run: Run) -> None:
         folder, staging = self.store.folder, f"staging/{run.run_id}"
         self._begin(run, "verify_input")
-        items = self.store.archive.load(run.raw_hash)
+        items = self.store.input(run.run_id)
         self._begin(run, "rebuild")
         candidate = self.build(items, folder.path(staging), run.run_id)
         self._begin(run, "audit")
@@ -135,17 +135,19 @@ class Worker:
     def _take_turn(self, run_id: str, patience: float | None) -> None:
         def take(head: dict) -> dict:
             if head.get("writer"):
-                raise TimeoutError(f"run {head['writer']} has the turn; recover if its worker died")
+                raise Busy(f"run {head['writer']} has the turn; recover it if its worker has died")
             return head | {"writer": run_id, "revoked": False}
 
-        started = time.monotonic()
+        started, told = time.monotonic(), None
         while True:
             try:
                 self.store.head.update(take)
                 return
-            except TimeoutError:
+            except Busy as busy:
                 if patience is not None and time.monotonic() - started >= patience:
                     raise
+                if str(busy) != told:
+                    log.warning("run %s is waiting: %s", run_id, told := str(busy))
                 time.sleep(_POLL_SECONDS)
 
     def _end_turn(self, run_id: str) -> None:
@@ -158,11 +160,13 @@ class Worker:
         return queue.selectExpr("min_by(run_id, struct(created_at, run_id))").first()[0]
 
 
-def run_batches(store: Store, batches: Mapping[str, DataFrame]) -> Iterator[Run]:
+def run_batches(
+    store: Store, batches: Mapping[str, DataFrame], patience: float | None = None
+) -> Iterator[Run]:
     """Submit and run named batches in name order, yielding each run as it ends.
 
     A batch's name determines its request key, so calling this again starts nothing new.
     """
     worker = Worker(store)
     for name in sorted(batches):
-        yield worker.execute(store.submit(batches[name], batch_key(name), name).run_id)
+        yield worker.execute(store.submit(batches[name], batch_key(name), name).run_id, patience)

@@ -2,6 +2,7 @@
 
 import os
 from contextlib import ExitStack
+from uuid import uuid4
 
 import pytest
 
@@ -36,6 +37,15 @@ def like_a_cluster(settings):
     settings(LIKE_A_CLUSTER)
 
 
+@pytest.fixture
+def remote_path(spark, tmp_path) -> str:
+    """A folder that only Hadoop's file system interface reaches, as on a cluster."""
+    table = f"mounts{uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/data"
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,6 +1,9 @@
 """The command line, from raw files to a verified snapshot."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +12,7 @@ from tallybook.jobs.incremental import Ledger
 from tallybook.sources.parquet import local_table
 from tallybook.sources.tables import SCHEMAS
 from tallybook.sources.versioned import KeyedTable
+from tests import dying_worker
 from tests.samples import START, batch, rows, trade
 
 
@@ -36,10 +40,20 @@ def test_from_a_json_file_to_a_verified_snapshot(call, tmp_path):
     assert call("overview", store)[0]["summary"]["totals"]["net_cents"] == 1400
     assert [run["retries"] for run in call("runs", store)] == [0, 1]
     assert call("table", store, "inventory") == [{"sku": "MUG", "on_hand": 16, "product": "Mug"}]
-    assert [order["total"] for order in call("orders", store, "--search", "ada")] == [1]
-    assert len(call("order", store, "A", "--run", run_id)[0]["events"]) == 4
+    head, found = call("orders", store, "--search", "ada")
+    assert (head["total"], found["order_id"]) == (1, "A")
+    assert call("orders", store, "--offset", 5) == [{"total": 1, "offset": 5}]
+    summary, *events = call("order", store, "A", "--run", run_id)
+    assert summary["net_cents"] == 1400 and [event["seq"] for event in events] == [1, 2, 3, 4]
+    assert {"occurred_at", "ingested_at", "payload", "business_hash"} <= events[0].keys()
+    assert [line["product"] for line in call("order", store, "A", "--lines")[1:]] == ["Mug"]
     assert json.loads(call("input", store, run_id, 3)[0]["raw"]) == trade()[2]
-    assert {row["difference"] for row in call("compare", store, run_id, run_id)} == {0}
+    fingerprint = call("show", store, run_id)[0]["summary"]["fingerprint"]
+    assert {
+        (row["difference"], row["before_fingerprint"], row["after_fingerprint"])
+        for row in call("compare", store, run_id, run_id)
+    } == {(0, fingerprint, fingerprint)}
+    assert call("show", store, queued["run_id"])[0]["summary"] is None
     assert {row["action"] for row in call("retention", store)} == {"keep"}
     assert call("history", store) == []
     call("order", store, "nobody", status=2)
@@ -56,7 +70,9 @@ def test_a_blocked_batch_is_published_once_it_is_corrected(spark, call, tmp_path
     source, store = tmp_path / "items", tmp_path / "store"
     batch(spark, [*trade(), None]).write.parquet(str(source))
     (blocked,) = call("run", store, source, status=1)
-    assert blocked["status"] == "blocked"
+    (shown,) = call("show", store, blocked["run_id"])
+    assert shown["run"] == blocked and blocked["status"] == "blocked" and blocked["steps"]
+    assert [check["passed"] for check in shown["summary"]["checks"]] == [True] * 4 + [False]
     for operation in ("erase", "withdraw"):
         changes = local_table(spark, [(1, 8, operation, None, START)], SCHEMAS["feed_corrections"])
         changes.write.parquet(str(tmp_path / operation))
@@ -68,6 +84,21 @@ def test_a_blocked_batch_is_published_once_it_is_corrected(spark, call, tmp_path
     assert call("input", store, blocked["run_id"], 8)[0]["raw"] is None
 
 
+def test_a_worker_process_that_dies_while_staging_is_recovered(spark, call, caplog, tmp_path):
+    source, store = tmp_path / "items", tmp_path / "store"
+    batch(spark, trade()).write.parquet(str(source))
+    lost, waiting = (call("submit", store, source, f"request-{n}")[0]["run_id"] for n in (1, 2))
+    command = [sys.executable, "-m", dying_worker.__name__, store, lost, tmp_path / "scratch"]
+    died = subprocess.run(command, cwd=Path(__file__).parents[1], timeout=600, capture_output=True)
+    assert died.returncode == dying_worker.EXIT_STATUS, died.stderr
+    assert list(store.glob(f"staging/{lost}/events/*.parquet"))
+
+    assert call("work", store, "--wait", 0.5, status=2) == []
+    assert f"run {lost} has the turn" in caplog.text
+    ended = [(run["run_id"], run["status"]) for run in call("work", store, "--recover")]
+    assert ended == [(lost, "failed"), (waiting, "published")]
+
+
 def test_a_streamed_view_of_raw_items(spark, call, tmp_path):
     batch(spark, trade()).write.parquet(str(tmp_path / "items"))
     (mug,) = call("stream", tmp_path / "items", tmp_path / "job", "--job", "stock")

@@ -57,9 +57,11 @@ def test_an_order_leads_back_to_its_input_lines(spark, report, monkeypatch, max_
     assert ids == [(1, "A"), (2, "PAY-A"), (3, "OUT-A"), (4, "BACK-A")]
 
 
-def test_an_unknown_order_is_not_found(report):
+def test_an_unknown_order_or_input_line_is_not_found(spark, report):
     with pytest.raises(NotFound):
         report.order_details("a")
+    with pytest.raises(NotFound, match="no line 4"):
+        report.trace_order("A", batch(spark, trade()).where("line <> 4"))
 
 
 def test_earlier_output_is_never_overwritten(spark, output):

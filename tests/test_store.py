@@ -1,6 +1,7 @@
 """Publication: what readers see when runs pass, fail, race or are tampered with."""
 
 import hashlib
+import json
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,11 @@ from tallybook.jobs.rebuild import rebuild
 from tallybook.operators import runs, store_audit
 from tallybook.operators.digests import checksum
 from tallybook.plans import drills
+from tallybook.sources.parquet import local_table
+from tallybook.sources.tables import SCHEMAS
 from tallybook.store import Store, Worker, manifest, run_batches
 from tallybook.store.run import FAIL_BEFORE_PUBLISH
-from tests.samples import batch, capture, refund, rows, trade
+from tests.samples import START, batch, capture, refund, rows, trade
 
 LATE_REFUND = [*trade(), refund(100, entity="BACK-2")]
 
@@ -147,6 +150,12 @@ def test_the_audit_operators_work_on_a_live_store(used):
     }
 
 
+def test_a_store_works_on_a_file_system_that_is_not_local(spark, remote_path):
+    store = Store(spark, f"{remote_path}/store")
+    (run,) = run_batches(store, {"trade": batch(spark, trade())})
+    assert run.unless_failed() == store.active_run() and store.verify(run.run_id)
+
+
 def test_a_key_stands_for_one_request(spark, store):
     run = store.submit(batch(spark, trade()), "request-1")
     assert store.submit(batch(spark, trade(), first_line=50), "request-1") == run
@@ -161,6 +170,25 @@ def test_a_key_stands_for_one_request(spark, store):
     assert store.archive.folder.find("*") == [run.raw_hash]
 
 
+def test_each_run_keeps_its_own_line_numbers(spark, store):
+    first = store.submit(batch(spark, trade()), "request-1")
+    second = store.submit(batch(spark, trade(), first_line=101), "request-2")
+    assert store.archive.folder.find("*") == [first.raw_hash]
+    assert store.input_line(second.run_id, 104) == store.input_line(first.run_id, 4)
+    with pytest.raises(NotFound):
+        store.input_line(second.run_id, 4)
+
+    changes = [(1, 106, "put", json.dumps(refund(5)), START), (2, 107, "withdraw", None, START)]
+    changes = local_table(spark, changes, SCHEMAS["feed_corrections"])
+    corrected = store.correct(second.run_id, changes, "request-3")
+    expected = batch(spark, [*trade()[:5], refund(5)], first_line=101)
+    assert rows(store.input(corrected.run_id)) == rows(expected)
+
+    store.cancel(second.run_id)
+    retried = store.retry(Worker(store).execute(second.run_id).run_id, "request-4")
+    assert rows(store.input(retried.run_id), "min(line)") == [(101,)]
+
+
 def test_a_retry_ends_as_an_undisturbed_run_would(spark, store, used):
     worker = Worker(store)
     drill = store.submit(batch(spark, LATE_REFUND), "request-1", fault=FAIL_BEFORE_PUBLISH)
