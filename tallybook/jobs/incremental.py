@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.errors import Refused
 from tallybook.event_format import IDENTITY, PRODUCT
 from tallybook.functions import money
 from tallybook.jobs.changes import IdentityTable, adjusted, mirror
 from tallybook.operators import cash, identity, products, stock
-from tallybook.operators.content import decode, valid_only
+from tallybook.operators.content import TEXT_COLUMNS, decode, valid_only
+from tallybook.operators.digests import bag_digest
 from tallybook.operators.unions import union_all
 from tallybook.session import concurrently, configure
+from tallybook.sources.files import Folder
 from tallybook.sources.scratch import staged
 from tallybook.sources.versioned import AppendTable, KeyedTable
 
@@ -18,24 +21,38 @@ class CashLedger:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
+        self.digests = Folder(spark, f"{location}/digests")
         self.quarantine = AppendTable(spark, f"{location}/quarantine")
+        self.texts = AppendTable(spark, f"{location}/texts")
         self.identities = IdentityTable(spark, f"{location}/events")
         self.daily = KeyedTable(spark, f"{location}/daily", ["date"])
 
     def events(self) -> DataFrame:
-        """The accepted events of all loads so far."""
-        return self.identities.read().where("NOT conflict").drop("conflict")
+        """The accepted events of all loads so far, with the texts that loads never read again."""
+        accepted = self.identities.read().where("NOT conflict").drop("conflict")
+        return accepted.join(self.texts.read(), "line")
 
     def apply_load(self, load_no: int, items: DataFrame) -> None:
         """Apply raw items as load `load_no`. Numbers must rise, and lines be unique over all loads.
 
         Every table records the loads it has. So a repeated load changes nothing, and after a stop
-        at any point, repeating the load finishes what was left.
+        at any point, repeating the load finishes what was left. Its number is refused for other
+        items.
         """
+        (digest,) = items.selectExpr(bag_digest("line", "raw")).first()
+        if not self.digests.exists(str(load_no)):
+            self.digests.create_text(str(load_no), digest)
+        if self.digests.read_text(str(load_no)) != digest:
+            raise Refused(f"load {load_no} was applied with other items")
         if load_no not in self.identities.versions():
             with staged(decode(items), "deliveries") as decoded:
-                self.quarantine.commit(load_no, identity.rejects(decoded))
-                self.identities.absorb(load_no, valid_only(decoded))
+                valid = valid_only(decoded)
+                concurrently(
+                    self.spark,
+                    lambda: self.quarantine.commit(load_no, identity.rejects(decoded)),
+                    lambda: self.texts.commit(load_no, valid.select("line", *TEXT_COLUMNS)),
+                )
+                self.identities.absorb(load_no, valid.drop(*TEXT_COLUMNS))
         for version in sorted(set(self.identities.versions()) - self._finished()):
             self._restate(version, self.identities.changes(version))
 
@@ -53,7 +70,7 @@ class Ledger(CashLedger):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.catalog = KeyedTable(spark, f"{location}/catalog", ["sku", *IDENTITY])
+        self.catalog = KeyedTable(spark, f"{location}/catalog", ["sku", *IDENTITY], ["sku"])
         self.inventory = KeyedTable(spark, f"{location}/inventory", ["sku"])
 
     def _finished(self) -> set[int]:

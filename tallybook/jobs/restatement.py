@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.errors import Refused
 from tallybook.event_format import IDENTITY
@@ -13,7 +13,10 @@ from tallybook.operators.unions import union_all
 from tallybook.sources.scratch import checkpoint
 from tallybook.sources.versioned import KeyedTable
 
-ORDER_LINE_KEY = ("sku", "input_line", "line_pos")
+
+def order_line_table(spark: SparkSession, location: str) -> KeyedTable:
+    """A table for order lines, in which those of one SKU are found together."""
+    return KeyedTable(spark, location, ["sku", "input_line", "line_pos"], ["sku"])
 
 
 def backfill_daily(daily: KeyedTable, deliveries: DataFrame, first: date, last: date) -> None:

@@ -123,7 +123,7 @@ def merge_late_product_versions(
     tables = inputs.typed_tables(spark, data_dir, ORDERS, PRODUCTS)
     stalled = tables[PRODUCTS].where(f"ingested_at < '{stalled_on}'")
     known = typed.accepted({**tables, PRODUCTS: stalled})
-    lines = KeyedTable(spark, scratch_path(spark, "order_lines"), restatement.ORDER_LINE_KEY)
+    lines = restatement.order_line_table(spark, scratch_path(spark, "order_lines"))
     lines.commit(0, products.order_lines(known))
     return (
         restatement.restate_order_lines(lines, known, typed.accepted(tables))

@@ -1,13 +1,15 @@
 """Parquet tables that change in numbered versions, for loads and streams that may be repeated.
 
-Each version writes only its changes, to a folder of its own, and then a marker in `commits` that
-names the folder. Readers go by the markers, so a half-written version is invisible, and committing
-a version twice does nothing. Nothing is overwritten or deleted. A table has one writer at a time.
+Each version writes only its changes, as a part in a folder of its own, and then a marker in
+`commits` that lists the parts to read. Readers go by the markers, so a half-written version is
+invisible, and committing a version twice does nothing. Nothing is overwritten or deleted. A table
+has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,7 +21,9 @@ from tallybook.operators.unions import union_all
 from tallybook.sources.files import Folder
 from tallybook.sources.parquet import write_table
 
-_CHANGES, _WHOLE = "changes", "whole"
+# A part of a keyed table is divided into buckets of about this size, and so many at most.
+BUCKET_BYTES = 2 << 20
+MAX_BUCKETS = 1 << 16
 
 
 class AppendTable:
@@ -31,7 +35,7 @@ class AppendTable:
 
     def versions(self) -> list[int]:
         """The committed versions, in rising order."""
-        return self._committed(_CHANGES)
+        return [int(path.removeprefix("commits/")) for path in self.folder.find("commits/*")]
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -43,47 +47,72 @@ class AppendTable:
             return
         if version < max(known, default=0):
             raise Refused(f"version {version} is out of order in {self.folder.location}")
-        self._write(_CHANGES, version, rows)
+        marker = {"schema": rows.schema.jsonValue(), "changes": self._write(version, rows)}
+        marker |= self._layout(version, marker, known[-1:])
+        self.folder.create_text(f"commits/{version:012d}", json.dumps(marker))
 
     def read(self) -> DataFrame:
         """All rows of all versions."""
-        return self._scan([_part(_CHANGES, version) for version in self.versions()])
+        changes = [self._marker(version)["changes"] for version in self.versions()]
+        return self._scan(self._latest(), changes)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        return self._scan([_part(_CHANGES, version)])
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        part = _part(kind, version)
-        name = f"{part}-{uuid.uuid4().hex}"
-        stored = write_table(rows, self.folder.path(name))
-        marker = {"folder": name, "schema": stored.schema.jsonValue()}
-        self.folder.create_text(f"commits/{part}", json.dumps(marker))
-
-    def _committed(self, kind: str) -> list[int]:
-        return [int(path.rpartition("-")[2]) for path in self.folder.find(f"commits/{kind}-*")]
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
+        marker = self._marker(version)
+        return self._scan(marker, [marker["changes"]])
+
+    def _layout(self, version: int, marker: dict, previous: list[int]) -> dict:
+        """What else the marker of a new version says, given the version before it, if any."""
+        return {}
+
+    def _write(self, version: int, rows: DataFrame, buckets: int = 1) -> dict:
+        name = f"part-{version:012d}-{uuid.uuid4().hex}"
+        part = Folder(self.spark, self.folder.path(name))
+        write_table(rows, part.location, partition_by="bucket" if buckets > 1 else None)
+        filled = [int(path.removeprefix("bucket=")) for path in part.find("bucket=*")]
+        return {"folder": name, "bytes": part.size(), "buckets": buckets, "filled": filled}
+
+    def _marker(self, version: int) -> dict:
+        return json.loads(self.folder.read_text(f"commits/{version:012d}"))
+
+    def _latest(self, before: int | None = None) -> dict:
+        known = [version for version in self.versions() if before is None or version < before]
+        if not known:
             raise NotFound(f"nothing has been committed to {self.folder.location}")
-        markers = [json.loads(self.folder.read_text(f"commits/{part}")) for part in parts]
-        reader = self.spark.read.schema(StructType.fromJson(markers[-1]["schema"]))
-        return reader.parquet(*(self.folder.path(marker["folder"]) for marker in markers))
+        return self._marker(known[-1])
+
+    def _scan(self, marker: dict, parts: list[dict], touched: list[int] | None = None) -> DataFrame:
+        """The rows of the parts, or of just those buckets that some of MAX_BUCKETS fall into."""
+        folders = []
+        for part in parts:
+            wanted = part["filled"] if touched is None else [n % part["buckets"] for n in touched]
+            chosen = [f"/bucket={n}" for n in set(part["filled"]).intersection(wanted)]
+            folders += [part["folder"] + name for name in (chosen if part["buckets"] > 1 else [""])]
+        reader = self.spark.read.schema(StructType.fromJson(marker["schema"]))
+        return reader.parquet(*map(self.folder.path, folders))
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, in which each version upserts and deletes some keys.
 
-    A read takes each key's newest row. After `compact_every` versions the table is written whole
-    once more, and later reads start from there.
+    A read takes each key's newest row. Large parts are divided by a hash of `lookup`, the leading
+    key columns by which rows are looked up, so a lookup reads only the buckets that it touches.
+    The newest parts are merged once they are `merge_every` times as large as the oldest of them.
+    A row is thus rewritten once each time the table grows by that factor, not by every version.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, key: Sequence[str], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        lookup: Sequence[str] = (),
+        merge_every: int = 8,
     ):
         super().__init__(spark, location)
         self.key = list(key)
-        self.compact_every = compact_every
+        self.lookup = list(lookup or key)
+        self.merge_every = merge_every
 
     def commit(
         self,
@@ -97,26 +126,23 @@ class KeyedTable(AppendTable):
         if replacing is not None:
             changes = union_all(changes, replacing.selectExpr(*self.key, "false AS _present"))
         super().commit(version, changes.selectExpr("*", f"{version}L AS _version"))
-        if len(self._parts()) > self.compact_every:
-            latest = max(self.versions())
-            whole = self.read().selectExpr("*", "true AS _present", f"{latest}L AS _version")
-            self._write(_WHOLE, latest, whole)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those as they stood `before` a version.
 
-        With `matching`, which has some or all key columns, only rows that agree with one of its
-        rows are returned. They are picked before versions are merged, so the rest is never sorted.
+        With `matching`, which has the lookup columns and maybe more of the key, only rows that
+        agree with one of its rows are returned. They are picked before versions are merged.
         """
-        parts = self._parts(before)
-        rows = self._scan(parts)
+        marker, touched = self._latest(before), None
+        if matching is not None and any(part["buckets"] > 1 for part in marker["parts"]):
+            buckets = matching.selectExpr(self._bucket(MAX_BUCKETS)).distinct()
+            touched = buckets.toArrow()["bucket"].to_pylist()
+        rows = self._scan(marker, marker["parts"], touched)
         columns = [name for name in rows.columns if name not in ("_present", "_version")]
         if matching is not None:
             rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(parts) > 1:
-            values = ", ".join(name for name in rows.columns if name not in self.key)
-            newest = f"max_by(struct({values}), struct(_version, _present)) AS newest"
-            rows = rows.groupBy(*self.key).agg(*exprs(newest)).selectExpr(*self.key, "newest.*")
+        if len(marker["parts"]) > 1:
+            rows = self._newest(rows)
         return rows.where("_present").selectExpr(*columns)
 
     def written_in(self, version: int) -> DataFrame:
@@ -125,20 +151,32 @@ class KeyedTable(AppendTable):
 
     def superseded_by(self, version: int, rows: DataFrame) -> DataFrame:
         """The rows that held the keys of `rows` before `version`; none if it is the first."""
-        if not self._parts(version):
+        if min(self.versions(), default=version) >= version:
             return rows.limit(0)
         return self.read(rows.selectExpr(*self.key), before=version)
 
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The newest whole copy before a version, if any, and the changes after that copy."""
-
-        def earlier(kind: str) -> list[int]:
-            return [v for v in self._committed(kind) if before is None or v < before]
-
-        base = max(earlier(_WHOLE), default=-1)
-        changes = [_part(_CHANGES, version) for version in earlier(_CHANGES) if version > base]
-        return [_part(_WHOLE, base), *changes] if base >= 0 else changes
-
-
-def _part(kind: str, version: int) -> str:
-    return f"{kind}-{version:012d}"
+    def _layout(self, version: int, marker: dict, previous: list[int]) -> dict:
+        parts = [*(part for v in previous for part in self._marker(v)["parts"]), marker["changes"]]
+        sizes = [max(part["bytes"], BUCKET_BYTES) for part in reversed(parts)]
+        due = [n for n, sum_ in enumerate(accumulate(sizes)) if sum_ >= self.merge_every * sizes[n]]
+        merging = parts[-1 - max(due, default=0) :]
+        wanted = sum(part["bytes"] for part in merging) // BUCKET_BYTES
+        buckets = min(MAX_BUCKETS, 1 << (wanted // 2).bit_length())
+        if len(merging) == buckets == 1:
+            return {"parts": parts}
+
+        rows = self._newest(self._scan(marker, merging))
+        if merging == parts:
+            rows = rows.where("_present")
+        if buckets > 1:
+            rows = rows.selectExpr("*", self._bucket(buckets)).hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", *self.key)
+        return {"parts": [*parts[: -len(merging)], self._write(version, rows, buckets)]}
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.lookup)}), {buckets}) AS bucket"
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = ", ".join(name for name in rows.columns if name not in self.key)
+        newest = f"max_by(struct({values}), struct(_version, _present)) AS newest"
+        return rows.groupBy(*self.key).agg(*exprs(newest)).selectExpr(*self.key, "newest.*")

@@ -51,8 +51,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/{name}", key)
+    def keyed(self, name: str, key: Sequence[str], within: Sequence[str] = ()) -> KeyedTable:
+        """A table that is looked up by `key`, whose rows of one key differ in `within`."""
+        return KeyedTable(self.spark, f"{self.location}/{name}", [*key, *within], key)
 
 
 def commit_state(table: KeyedTable, version: int, changed: DataFrame) -> None:

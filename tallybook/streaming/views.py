@@ -9,19 +9,23 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.event_format import IDENTITY, ORDER
+from tallybook.event_format import CAPTURE, IDENTITY, ORDER, REFUND
+from tallybook.functions import exprs
 from tallybook.jobs.changes import IdentityTable, adjusted, mirror
 from tallybook.operators import orders, relationships, stock
 from tallybook.operators.content import decode, valid_only
+from tallybook.operators.identity import of_type
 from tallybook.operators.relationships import PREREQUISITE
-from tallybook.operators.skew import lookup_join
+from tallybook.operators.skew import lookup_join, running_sums
 from tallybook.operators.unions import union_all
-from tallybook.sources.scratch import staged
+from tallybook.session import concurrently
+from tallybook.sources.scratch import checkpoint, staged
 from tallybook.streaming.job import StreamJob
 
 # Identity is judged within each stream, which the column `origin` names.
 _EVENT = ("origin", *IDENTITY)
 _DELIVERY = (*_EVENT, "line", "ingested_at", "business_hash")
+_SKU_DAY = ("sku", "day")
 
 
 def from_raw(items: DataFrame) -> DataFrame:
@@ -50,32 +54,69 @@ class EventView(StreamJob):
 
 
 class StockBalances(EventView):
-    """Each SKU's stock, lowest balance and first negative instant, from shipments and stock."""
+    """Each SKU's stock, lowest balance and first negative instant, from shipments and stock.
+
+    A late movement shifts every later balance, but not the shape of any other day. So each day of a
+    SKU is stored as its net change and its deepest dip, and only touched days are summed again.
+    """
 
     columns = ("event_type", "occurred_at", "sku", "quantity", "lines")
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.instants = self.keyed("instants", ["sku", "occurred_at"])
+        self.instants = self.keyed("instants", _SKU_DAY, ["occurred_at"])
+        self.days = self.keyed("days", ["sku"], ["day"])
         self.balances = self.keyed("balances", ["sku"])
 
     def restate(self, changes: DataFrame, version: int) -> None:
         moves = stock.movements(changes, ["sign"]).selectExpr(
-            "*", "quantity AS net_quantity", "1L AS movements"
+            "*", "to_date(occurred_at) AS day", "quantity AS net_quantity", "1L AS movements"
         )
         netted = adjusted(self.instants, version, moves, ("net_quantity", "movements"))
         self.instants.commit(version, netted, delete_when="movements = 0")
-        # A late movement shifts every later balance, so a touched SKU is summed from its start.
-        touched = moves.select("sku").distinct()
-        summary = stock.balance_summary(stock.accumulate(self.instants.read(touched)))
-        self.balances.commit(version, summary, replacing=touched)
+        days, skus = moves.select(*_SKU_DAY).distinct(), moves.select("sku").distinct()
+        shape = ("sum(net_quantity) AS net", "sum(movements) AS movements", "min(so_far) AS dip")
+        self.days.commit(version, self._course(days).groupBy(*_SKU_DAY).agg(*exprs(*shape)), days)
+        self.balances.commit(version, self._summaries(skus), replacing=skus)
 
     def result(self) -> DataFrame:
-        return self.balances.read().drop("first_negative_balance")
+        return self.balances.read()
+
+    def _course(self, days: DataFrame) -> DataFrame:
+        """The instants of some days, each with the day's net change `so_far`."""
+        instants = self.instants.read(days.select(*_SKU_DAY))
+        return running_sums(instants, _SKU_DAY, ["occurred_at"], so_far="net_quantity")
+
+    def _summaries(self, skus: DataFrame) -> DataFrame:
+        # The window holds one row per day of a SKU, however many movements it has.
+        summaries = checkpoint(
+            self.days.read(skus)
+            .selectExpr("*", "sum(net) OVER (PARTITION BY sku ORDER BY day) - net AS opening")
+            .groupBy("sku")
+            .agg(
+                *exprs(
+                    "sum(net) AS on_hand",
+                    "sum(movements) AS movements",
+                    "min(opening + dip) AS lowest_balance",
+                    "min(struct(day, opening)) FILTER (WHERE opening + dip < 0) AS alert",
+                )
+            )
+        )
+        alerts = summaries.where("alert IS NOT NULL").select("sku", "alert.*")
+        first = (
+            lookup_join(self._course(alerts), alerts, _SKU_DAY, "inner")
+            .where("opening + so_far < 0")
+            .groupBy("sku")
+            .agg(*exprs("min(occurred_at) AS first_negative_at"))
+        )
+        return summaries.drop("alert").join(first, "sku", "left")
 
 
 class OrderSummaries(EventView):
-    """Each order's booked, captured, refunded and net money, from orders, captures and refunds."""
+    """Each order's booked, captured, refunded and net money, from orders, captures and refunds.
+
+    Payments are kept as sums, so an order's earlier ones are never read again.
+    """
 
     columns = (
         "event_type", "entity_id", "occurred_at", "order_id", "customer_id", "lines", "amount_cents"
@@ -83,43 +124,56 @@ class OrderSummaries(EventView):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.entries = self.keyed("entries", ["order_id", *_EVENT])
+        self.claims = self.keyed("claims", ["order_id"], _EVENT)
+        self.payments = self.keyed("payments", ["order_id"], ["event_type"])
         self.summaries = self.keyed("summaries", ["order_id"])
 
     def restate(self, changes: DataFrame, version: int) -> None:
         named = changes.selectExpr(
             "* EXCEPT (order_id)", f"if(event_type = '{ORDER}', entity_id, order_id) AS order_id"
         )
-        mirror(self.entries, version, named, [name for name in self.columns if name != "order_id"])
+        claimed = [name for name in self.columns if name != "order_id"]
+        paid = adjusted(self.payments, version, of_type(named, CAPTURE, REFUND), ["amount_cents"])
+        concurrently(
+            self.spark,
+            lambda: mirror(self.claims, version, of_type(named, ORDER), claimed),
+            lambda: self.payments.commit(version, paid, delete_when="amount_cents = 0"),
+        )
         touched = named.select("order_id").distinct()
-        self.summaries.commit(version, orders.summaries(self.entries.read(touched)), touched)
+        entries = union_all(self.claims.read(touched), self.payments.read(touched))
+        self.summaries.commit(version, orders.summaries(entries), touched)
 
     def result(self) -> DataFrame:
         return self.summaries.read()
 
 
 class PendingPrerequisites(EventView):
-    """The captures, shipments and refunds whose order or payment is not an accepted event now."""
+    """The captures, shipments and refunds whose order or payment is not an accepted event now.
+
+    Earlier dependents of an order or payment are read again only when that itself changes.
+    """
 
     columns = ("event_type", "entity_id", "order_id", "payment_id")
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.links = self.keyed("links", [*PREREQUISITE, *_EVENT])
-        self.pending = self.keyed("pending", [*PREREQUISITE, *_EVENT])
+        self.providers = self.keyed("providers", PREREQUISITE, _EVENT)
+        self.dependents = self.keyed("dependents", PREREQUISITE, _EVENT)
+        self.pending = self.keyed("pending", PREREQUISITE, _EVENT)
 
     def restate(self, changes: DataFrame, version: int) -> None:
-        links = union_all(
-            relationships.dependents(changes).selectExpr("*", "false AS provides"),
-            relationships.providers(changes).selectExpr("*", "true AS provides"),
+        providers, dependents = relationships.providers(changes), relationships.dependents(changes)
+        concurrently(
+            self.spark,
+            lambda: mirror(self.providers, version, providers, []),
+            lambda: mirror(self.dependents, version, dependents, ["event_type", "line"]),
         )
-        mirror(self.links, version, links, ["event_type", "line", "provides"])
-        touched = links.select(*PREREQUISITE)
-        around = self.links.read(touched)
-        met = around.where("provides").select(*PREREQUISITE).distinct()
-        waiting = lookup_join(around.where("NOT provides"), met, PREREQUISITE, "left_anti")
-        stale = self.pending.read(touched) if self.pending.versions() else None
-        self.pending.commit(version, waiting.drop("provides"), replacing=stale)
+        changed = providers.select(*PREREQUISITE).distinct()
+        new = lookup_join(self.dependents.written_in(version), changed, PREREQUISITE, "left_anti")
+        in_doubt = checkpoint(union_all(self.dependents.read(changed), new))
+        met = self.providers.read(in_doubt.select(*PREREQUISITE)).select(*PREREQUISITE).distinct()
+        waiting = lookup_join(in_doubt, met, PREREQUISITE, "left_anti")
+        self.pending.commit(version, waiting, union_all(in_doubt, dependents.where("sign < 0")))
 
     def result(self) -> DataFrame:
         return self.pending.read().select("event_type", "line", *IDENTITY, *PREREQUISITE)

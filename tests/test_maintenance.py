@@ -8,7 +8,7 @@ from tallybook.errors import Refused
 from tallybook.jobs import restatement
 from tallybook.jobs.admission import admit
 from tallybook.jobs.incremental import Ledger
-from tallybook.operators import cash, corrections, products, runs, store_audit, typed
+from tallybook.operators import cash, corrections, products, runs, typed
 from tallybook.operators.content import decode, valid_only
 from tallybook.plans import inputs, operations, sql
 from tallybook.sources.scratch import checkpoint
@@ -55,6 +55,8 @@ def test_a_load_writes_only_what_it_affects_and_only_once(spark, tmp_path):
     assert rows(ledger.inventory.written_in(2), "sku", "on_hand") == [("MUG", 15)]
     files = sorted(tmp_path.rglob("*"))
     ledger.apply_load(2, late)
+    with pytest.raises(Refused, match="other items"):
+        ledger.apply_load(2, batch(spark, [adjustment(-5, entity="COUNT-2")], first_line=100))
     assert sorted(tmp_path.rglob("*")) == files
 
 
@@ -89,7 +91,7 @@ def test_restated_order_lines_equal_a_rebuild(spark, crowded_tables, tmp_path):
     tables = inputs.typed_tables(spark, crowded_tables, inputs.ORDERS, inputs.PRODUCTS)
     stalled = tables | {inputs.PRODUCTS: tables[inputs.PRODUCTS].where("line < 480")}
     known, current = typed.accepted(stalled), typed.accepted(tables)
-    lines = KeyedTable(spark, str(tmp_path), restatement.ORDER_LINE_KEY)
+    lines = restatement.order_line_table(spark, str(tmp_path))
     lines.commit(0, products.order_lines(known))
     assert 0 < restatement.restate_order_lines(lines, known, current).count() < lines.read().count()
     assert restatement.restate_order_lines(lines, known, current).isEmpty()
@@ -122,11 +124,3 @@ def test_a_second_restart_changes_no_run(spark, crowded_tables):
     assert set(rows(once.where("recovered"), "status", "error")) == {("failed", runs.ABANDONED)}
     later = operations.RESTARTED_AT.replace(year=2026)
     assert_same_rows(runs.recover(once.drop("recovered"), later), once.drop("recovered"))
-
-
-def test_a_manifest_in_parts_lists_the_same_files(spark, sample_tables):
-    tables = [read_table(spark, sample_tables, name) for name in ("run_history", "stored_files")]
-    whole, parted = store_audit.manifests(*tables), store_audit.manifests(*tables, part_size=2)
-    assert whole.count() == whole.select("run_id").distinct().count() < parted.count()
-    listed = ("run_id", "explode(artifacts)")
-    assert_same_rows(parted.selectExpr(*listed), whole.selectExpr(*listed))

@@ -69,9 +69,12 @@ def test_a_lookup_skips_the_files_that_lack_its_value(spark, tmp_path):
     assert Folder(spark, tmp_path).size() < 1 << 20
 
 
-@pytest.mark.parametrize("compact_every", [2, 32])
-def test_keyed_table_upserts_deletes_and_remembers(spark, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every)
+@pytest.mark.parametrize("merge_every, bucket_bytes", [(2, 400), (2, 1 << 20), (8, 1 << 20)])
+def test_keyed_table_upserts_deletes_and_remembers(
+    spark, tmp_path, monkeypatch, merge_every, bucket_bytes
+):
+    monkeypatch.setattr("tallybook.sources.versioned.BUCKET_BYTES", bucket_bytes)
+    table = KeyedTable(spark, str(tmp_path), ["key"], merge_every=merge_every)
     table.commit(1, pairs(spark, a=1, b=1, c=1))
     table.commit(2, pairs(spark, a=None, b=0), delete_when="value <=> 0")
     table.commit(5, pairs(spark, d=5), replacing=pairs(spark, c=0, d=0))
@@ -82,6 +85,19 @@ def test_keyed_table_upserts_deletes_and_remembers(spark, tmp_path, compact_ever
     assert rows(table.written_in(5)) == [("d", 5)]
 
 
+def test_small_versions_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallybook.sources.versioned.BUCKET_BYTES", 20_000)
+    table = KeyedTable(spark, str(tmp_path), ["key"], merge_every=3)
+    table.commit(0, spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    large = set(table.read().inputFiles())
+    for version in range(1, 7):
+        table.commit(version, pairs(spark, a=version))
+    assert len(set(table.read().inputFiles()) - large) == 2 and table.read().count() == 20_001
+    found = table.read(pairs(spark, a=0).select("key"))
+    assert rows(found) == [("a", 6)] and len(large & set(found.inputFiles())) == 1 < len(large)
+    assert table.read(pairs(spark).select("key")).isEmpty()
+
+
 def test_a_version_is_committed_once_and_in_order(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     with pytest.raises(NotFound):
@@ -95,16 +111,14 @@ def test_a_version_is_committed_once_and_in_order(spark, tmp_path):
 
 def test_a_version_without_its_marker_is_invisible(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    pairs(spark, lost=0).write.parquet(str(tmp_path / "changes-000000000000-unfinished"))
+    pairs(spark, lost=0).write.parquet(str(tmp_path / "part-000000000000-unfinished"))
     table.commit(0, pairs(spark, a=1))
     assert rows(table.read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("through_hadoop", [False, True])
-def test_a_name_can_be_taken_only_once(spark, tmp_path, through_hadoop):
-    folder = Folder(spark, tmp_path / "a folder")
-    if through_hadoop:
-        folder._local_root = None
+@pytest.mark.parametrize("place", ["tmp_path", "remote_path"])
+def test_a_name_can_be_taken_only_once(spark, request, place):
+    folder = Folder(spark, f"{request.getfixturevalue(place)}/a folder")
     assert folder.create_text("one/x.json", "first é")
     assert not folder.create_text("one/x.json", "second")
     assert folder.create_text("two/x.json", "third")
