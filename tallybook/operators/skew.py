@@ -91,12 +91,13 @@ class _Slices:
         cuts = _cut_points(rows, place)
         self.count = len(cuts) + 1
         cut_type = ArrayType(rows.selectExpr(place).schema[0].dataType)
-        rows = rows.withColumns({"cuts": F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type)})
-        rows = rows.selectExpr("*", "0 AS slice")
+        self.cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type)
+        searched = rows.withColumns({"cuts": self.cuts, "passed": F.lit(0)})
         for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-            onward = f"if(get(cuts, slice + {step - 1}) <= {place}, {step}, 0)"
-            rows = rows.withColumn("slice", F.expr(f"slice + {onward}"))
-        self.rows = rows
+            onward = f"if(get(cuts, passed + {step - 1}) <= {place}, {step}, 0)"
+            searched = searched.withColumn("passed", F.expr(f"passed + {onward}"))
+        # Without this generator, a filter pushed below the search would double with every step.
+        self.rows = searched.selectExpr(*rows.columns, "explode(array(passed)) AS slice")
         self.so_far = (
             f"OVER (PARTITION BY {', '.join([*keys, 'slice'])} ORDER BY {', '.join(order)}"
             " ROWS UNBOUNDED PRECEDING)"
@@ -108,9 +109,10 @@ class _Slices:
         by_key = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
         so_far = f"OVER ({by_key} ORDER BY slice ROWS UNBOUNDED PRECEDING)"
         # Only the key at a cut point goes on into the next slice: at most one row per partition.
-        goes_on = ["slice < size(cuts)", *(f"{key} <=> get(cuts, slice).{key}" for key in self.keys)]
+        goes_on = ["cut IS NOT NULL", *(f"{key} <=> cut.{key}" for key in self.keys)]
         carried = (
-            self.rows.where(" AND ".join(goes_on))
+            self.rows.withColumn("cut", F.get(self.cuts, "slice"))
+            .where(" AND ".join(goes_on))
             .groupBy(*group)
             .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
             .coalesce(1)
@@ -118,7 +120,7 @@ class _Slices:
             .withColumn("slice", F.expr("slice + 1"))
         )
         # The window's own shuffle would hash the slices, and so give several of them to one task.
-        dealt = self.rows.drop("cuts").repartitionById(self.count, "slice")
+        dealt = self.rows.repartitionById(self.count, "slice")
         return dealt.join(F.broadcast(carried), group, "left")
 
 
@@ -128,4 +130,5 @@ def _cut_points(rows: DataFrame, place: str) -> list[str]:
     share = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / max(1, rows.count()))
     in_order = f"transform(sort_array(collect_list({place})), cut -> {json_text.lossless('cut')})"
     ((sample,),) = rows.sample(share, seed=0).selectExpr(in_order).collect()
-    return list(dict.fromkeys(sample[n * len(sample) // slices] for n in range(1, slices) if sample))
+    cuts = [sample[n * len(sample) // slices] for n in range(1, slices) if sample]
+    return list(dict.fromkeys(cuts))
