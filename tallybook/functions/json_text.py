@@ -11,19 +11,20 @@ from tallybook.functions.times import MICROSECOND_FORMAT
 # U+D7FF, the last character before the surrogates, marks what `parse_exact` has rewritten.
 MARK = "\ud7ff"
 # A marked number, the two ends of a container that stands as a string, and any marked character.
-MARKED = rf'"{MARK}(-?\d[\d.e-]*)"|"{MARK}([\[{{])|{MARK}([\]}}])"|{MARK}\\?(.)'
+MARKED = rf'"{MARK}(-?\d[\d.eE+-]*)"|"{MARK}([\[{{])|{MARK}([\]}}])"|{MARK}\\?(.)'
+HIGH_CHARACTER = r"[\uD7FF\uE000-\uFFFF]|\\u(?i:d7ff|[ef]...)"
+LONE_SURROGATE = r"\\(u(?i:d[89ab][0-9a-f]{2}(?!\\ud[c-f])|(?<!\\ud[89ab]..\\u)d[c-f][0-9a-f]{2}))"
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"?'
-_HIGH_CHARACTER = r"[\x{D7FF}\x{E000}-\x{FFFF}]|\\u(?i:d7ff|[ef]...)"
-_LONE_SURROGATE = (
-    r"\\(u(?i:d[89ab]\p{XDigit}{2}(?!\\ud[c-f])|(?<!\\ud[89ab]..\\u)d[c-f]\p{XDigit}{2}))"
-)
 # A number where a value may end, and one that VARIANT cannot hold as it is.
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}]|\s*+\z)"
 _INEXACT_NUMBER = rf"(?=-?\d++[.eE]|-?\d{{39}}){_NUMBER}"
 _OTHER_TOKENS = rf'(?:[^"\d-]++|{_STRING_TOKEN}|(?!{_INEXACT_NUMBER})[\d.eE+-]++)++'
-# An exponent is added to in so many of its last digits, and carried from there as text.
-_EXPONENT_DIGITS = 15
+
+# A non-integer is written out if it has at most so many digits before and after the point.
+WHOLE_DIGITS, FRACTION_DIGITS = 20, 18
+# A number with an even longer exponent keeps its spelling, so respelling it counts as a change.
+EXPONENT_DIGITS = 36
 
 
 def lossless(value: str = "struct(*)") -> str:
@@ -32,11 +33,6 @@ def lossless(value: str = "struct(*)") -> str:
     return f"to_json({value}, {options})"
 
 
-def parse_strict(text: str) -> str:
-    """The JSON value in column `text` as a variant; null if the text is anything but one value."""
-    return _only_value(text, f"xxhash64({text})")
-
-
 def utf8_text(content: str) -> str:
     """Bytes as text; null unless they are well-formed UTF-8."""
     return f"try_validate_utf8(cast({content} AS string))"
@@ -58,18 +54,21 @@ def is_object(value: str) -> str:
 
 
 def strict(value: str, sql_type: str) -> str:
-    """A variant as STRING, BIGINT or BOOLEAN if it is one, else null: "25" is no BIGINT."""
-    return f"if(schema_of_variant({value}) = '{sql_type}', cast({value} AS {sql_type}), NULL)"
+    """A `parse_exact` value as STRING, BIGINT or BOOLEAN if it is one: "25" is no BIGINT."""
+    is_one, typed = f"schema_of_variant({value}) = '{sql_type}'", f"cast({value} AS {sql_type})"
+    if sql_type == "STRING":
+        return f"if({is_one} AND {typed} NOT RLIKE '^{MARK}[-0-9]', {unmarked(typed)}, NULL)"
+    return f"if({is_one}, {typed}, NULL)"
 
 
 def parse_exact(text: str) -> str:
-    """Like `parse_strict`, but in such a way that `canonical` can print the value without loss.
+    """The one JSON value in column `text`, else null, as a variant that `canonical` can print.
 
     Left alone, VARIANT prints 2.0 as 2, rounds long numbers to doubles, prints half a surrogate
     pair as ?, and orders keys by UTF-16 unit. So non-integers, integers of over 38 digits and such
     halves become marked text, and characters above the surrogates get a mark that sorts them below.
     """
-    return _only_value(marked(text), f"xxhash64({text})")
+    return _only_value(_marked(text), f"xxhash64({text})")
 
 
 def parse_elements(text: str) -> str:
@@ -78,7 +77,7 @@ def parse_elements(text: str) -> str:
     Each element is a variant of its own, so the array may exceed the size limit of one.
     """
     options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    guarded = f"concat('[', {marked(text)}, ',[', string(xxhash64({text})), ']]')"
+    guarded = f"concat('[', {_marked(text)}, ',[', string(xxhash64({text})), ']]')"
     return let(
         "pair",
         f"from_json({guarded}, 'array<array<variant>>', {options})",
@@ -88,8 +87,7 @@ def parse_elements(text: str) -> str:
 
 def unmarked(text: str) -> str:
     """Remove the marks of `parse_exact` from a key, a string or printed JSON."""
-    without = f"regexp_replace(held, r'{MARKED}', '$1$2$3$4')"
-    return let("held", text, f"if(contains(held, '{MARK}'), {without}, held)")
+    return f"regexp_replace({text}, r'{MARKED}', '$1$2$3$4')"
 
 
 def canonical(value: str) -> str:
@@ -111,11 +109,6 @@ def scalar_text(value: str) -> str:
         THEN {unmarked(f"to_json({value})")} WHEN {value} IS NOT NULL THEN '' END"""
 
 
-def string_value(value: str) -> str:
-    """The string that a `parse_exact` value is; null for any other value."""
-    return f"if({json_type(value)} = 'string', {unmarked(f'string({value})')}, NULL)"
-
-
 def json_type(value: str) -> str:
     """The JSON type of a `parse_exact` value, telling 'integer' from any other 'number'."""
     return f"""CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
@@ -125,67 +118,47 @@ def json_type(value: str) -> str:
         WHEN 'DECIMAL' THEN 'integer'
         WHEN 'ARRAY' THEN 'array'
         WHEN 'OBJECT' THEN 'object'
-        WHEN 'STRING' THEN CASE regexp_extract(string({value}), '^{MARK}-?[0-9]*([0-9]$|[.])')
-            WHEN '' THEN 'string' WHEN '.' THEN 'number' ELSE 'integer' END
+        WHEN 'STRING' THEN CASE WHEN string({value}) RLIKE '^{MARK}-?[0-9]+$' THEN 'integer'
+            WHEN string({value}) RLIKE '^{MARK}[-0-9]' THEN 'number' ELSE 'string' END
         END"""
 
 
-def marked(text: str) -> str:
+def _marked(text: str) -> str:
     """The text in a column as `parse_exact` rewrites it. A rewrite that cannot apply is skipped."""
     # With escaped backslashes respelled, every backslash that is left starts an escape.
     backslash = "concat(repeat(chr(92), 2), 'u005c')"
     wide = rf"regexp_replace({text}, r'\\\\', {backslash})"
-    wide = f"regexp_replace({wide}, r'{_HIGH_CHARACTER}', '{MARK}$0')"
-    wide = f"regexp_replace({wide}, r'{_LONE_SURROGATE}', concat('{MARK}', {backslash}, '$1'))"
+    wide = f"regexp_replace({wide}, r'{HIGH_CHARACTER}', '{MARK}$0')"
+    wide = f"regexp_replace({wide}, r'{LONE_SURROGATE}', concat('{MARK}', {backslash}, '$1'))"
     plain = f"octet_length({text}) = length({text}) AND NOT contains({text}, chr(92))"
 
-    pieces = f"regexp_extract_all(respelled, r'(?s){_OTHER_TOKENS}|{_INEXACT_NUMBER}', 0)"
+    tokens = f"r'(?s){_OTHER_TOKENS}|{_INEXACT_NUMBER}'"
+    pieces = f"regexp_extract_all(if({plain}, {text}, {wide}), {tokens}, 0)"
     number = f"""concat('"{MARK}', {_one_spelling("piece")}, '"')"""
     piece = f"if({matches('piece', _INEXACT_NUMBER)}, {number}, piece)"
-    exact = f"array_join(transform({pieces}, piece -> {piece}), '')"
-    return let("respelled", f"if({plain}, {text}, {wide})", exact)
+    return f"array_join(transform({pieces}, piece -> {piece}), '')"
 
 
 def _one_spelling(number: str) -> str:
-    """An integer as it is, and any other number as 0.0, 120.5, 0.003 or 1.205e30 would be."""
-
-    def part(group: int) -> str:
-        pattern = r"(-?)(\d+)\.?(\d*)[eE]?\+?(-?)0*(\d*)"
-        return f"regexp_extract({number}, r'{pattern}', {group})"
-
-    all_digits = f"concat({part(2)}, {part(3)})"
-    parts = f"""struct({part(1)} AS sign, trim(LEADING '0' FROM {all_digits}) AS padded,
-        length({part(3)}) AS decimals, {part(4)} AS exponent_sign, {part(5)} AS exponent)"""
-    power = _added("n.exponent_sign", "n.exponent", "length(n.padded) - n.decimals - 1")
-    positional = """if(int(v.power) < 0, concat('0.', repeat('0', -1 - int(v.power)), v.digits),
-        concat(rpad(v.digits, int(v.power) + 1, '0'), '.',
-            nvl(nullif(substr(v.digits, int(v.power) + 2), ''), '0')))"""
-    spelled = f"""CASE WHEN v.digits = '' THEN '0.0'
-        WHEN try_cast(v.power AS int) BETWEEN -7 AND 20 THEN concat(n.sign, {positional})
-        ELSE concat(n.sign, left(v.digits, 1), '.', nvl(nullif(substr(v.digits, 2), ''), '0'),
-            'e', v.power) END"""
-    significant = f"struct(trim(TRAILING '0' FROM n.padded) AS digits, {power} AS power)"
-    value = let("v", significant, spelled)
-    return f"if({number} RLIKE '[.eE]', {let('n', parts, value)}, {number})"
-
-
-def _added(sign: str, digits: str, small: str) -> str:
-    """The text of an integer of any length, given by its sign and digits, plus a small one."""
-    width, base = _EXPONENT_DIGITS, 10**_EXPONENT_DIGITS
-    head = f"left({digits}, length({digits}) - {width})"
-    # A carry or a borrow passes through the nines or zeros that end the head.
-    stem = f"trim(TRAILING if(tail < 0, '0', '9') FROM concat('0', {head}))"
-    carried = f"""rpad(concat(left(stem, length(stem) - 1), int(right(stem, 1)) + int(sign(tail))),
-        length({head}) + 1, if(tail < 0, '9', '0'))"""
-    new_head = f"if(tail BETWEEN 0 AND {base - 1}, {head}, {let('stem', stem, carried)})"
-    new_digits = f"concat({new_head}, lpad(pmod(tail, {base}), {width}, '0'))"
-    long = let(
-        "tail",
-        f"bigint(right({digits}, {width})) + if({sign} = '-', -1, 1) * ({small})",
-        f"concat({sign}, trim(LEADING '0' FROM {new_digits}))",
-    )
-    short = f"string(bigint(concat({sign}, '0', {digits})) + {small})"
-    return f"if(length({digits}) <= {width}, {short}, {long})"
+    """An integer as it is, and any other number as 0.0, 120.5, 0.003 or 1205e30 would be."""
+
+    def part(pattern: str) -> str:
+        return f"regexp_extract({number}, r'{pattern}')"
+
+    leading = f"replace({part(r'^-?([0-9.]*[1-9])?')}, '.')"
+    exponent = f"concat({part('[eE](-)')}, '0', {part('[eE][+-]?0*(.*)')})"
+    parts = f"""struct(
+        concat({part("^(-)")}, trim(LEADING '0' FROM {leading})) AS digits,
+        try_cast({exponent} AS decimal({EXPONENT_DIGITS}, 0))
+            + (length({part("([0-9]+)")}) - length({leading})) AS power)"""
+    compact = "concat(n.digits, 'e', string(n.power))"
+    fixed = f"cast({compact} AS decimal({WHOLE_DIGITS + FRACTION_DIGITS}, {FRACTION_DIGITS}))"
+    spelled = rf"""CASE WHEN n.digits IN ('', '-') THEN '0.0'
+        WHEN n.power IS NULL OR NOT {number} RLIKE '[.eE]' THEN {number}
+        WHEN n.power < -{FRACTION_DIGITS} THEN {compact}
+        WHEN n.power > {WHOLE_DIGITS} - length(replace(n.digits, '-')) THEN {compact}
+        ELSE regexp_replace(string({fixed}), r'(\.[0-9]+?)0*$', '$1') END"""
+    return let("n", parts, spelled)
 
 
 def _only_value(text: str, sentinel: str) -> str:

@@ -9,6 +9,7 @@ import json
 import re
 import sys
 from collections.abc import Collection
+from decimal import Decimal
 from functools import partial, update_wrapper
 
 from pyspark import cloudpickle
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType, VariantVal
 from pyspark.sql.variant_utils import VariantBuilder
 
-from tallybook.functions.json_text import MARK, MARKED, marked
+from tallybook.functions.json_text import (
+    EXPONENT_DIGITS,
+    FRACTION_DIGITS,
+    HIGH_CHARACTER,
+    LONE_SURROGATE,
+    MARK,
+    MARKED,
+    WHOLE_DIGITS,
+)
 
 # Well within the parser's limits, which apply to the slightly longer marked text.
 MAX_BYTES, MAX_CONTAINERS = 40_000, 900
@@ -33,34 +42,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def with_parsed(rows: DataFrame, text: str, only: Collection[str] | None = None) -> DataFrame:
-    """Add `oversized` and, where it is true, the strictly parsed value of `text` as `parsed`.
+    """Add `oversized` and, where it is true, the `parse_exact` value of `text` as `parsed`.
 
-    The value is what `parse_exact` would give. With `only`, it is what `parse_strict` would give,
-    but the members with other keys are checked and then left out, so the text may have any size.
+    With `only`, members with other keys are checked and then left out, so a text may have any size.
     """
     containers = f"length({text}) - length(replace(replace({text}, '['), '{{'))"
     beyond = f"""(octet_length({text}) > {MAX_CONTAINERS}
         AND (octet_length({text}) > {MAX_BYTES} OR {containers} > {MAX_CONTAINERS})) IS TRUE"""
-    # The one-row generators keep the optimizer from moving the marking into the Python call, and
-    # from planning all that follows once for each side of the union.
-    prepared = f"make_valid_utf8({text})" if only else marked(f"make_valid_utf8({text})")
     rare = rows.where(beyond)
     if not rows.isStreaming:
         # If this shuffle turns out empty, no Python worker is even started.
         rare = rare.hint("rebalance")
     parse = update_wrapper(partial(parse_oversized, only=only), parse_oversized)
-    parse = F.udf(parse, VariantType(), useArrow=True)
-    rare = rare.selectExpr("*", f"explode(array({prepared})) AS prepared")
+    parsed = F.udf(parse, VariantType(), useArrow=True)(F.make_valid_utf8(text))
     both = rows.where(f"NOT ({beyond})").selectExpr("*", "false AS oversized", "NULL AS parsed")
-    both = both.union(rare.select(*rows.columns, F.lit(True), parse("prepared")))
+    both = both.union(rare.select("*", F.lit(True), parsed))
+    # A one-row generator keeps what follows from being planned once for each side of the union.
     return both.selectExpr(*rows.columns, "inline(array(struct(oversized, parsed)))")
 
 
 def parse_oversized(text: str, only: Collection[str] | None = None) -> VariantVal | None:
     """The text's one JSON value; None if it has none, or one that no VARIANT can hold."""
+    text = re.sub(HIGH_CHARACTER, rf"{MARK}\g<0>", text.replace("\\\\", r"\u005c"))
+    text = re.sub(LONE_SURROGATE, rf"{MARK}\\u005c\1", text)
     try:
         try:
-            shallow = _reprinted(text, only) if only else _reprinted(_folded(text))
+            shallow = _reprinted(text if only else _folded(text), only)
         except RecursionError:
             shallow = _reprinted(_folded(text), only)
         return VariantVal(*VariantBuilder(MAX_VALUE_BYTES).build(shallow))
@@ -69,7 +76,7 @@ def parse_oversized(text: str, only: Collection[str] | None = None) -> VariantVa
 
 
 def _reprinted(text: str, only: Collection[str] | None = None) -> str:
-    """The text with sorted keys and without white space. Anything but strict JSON raises."""
+    """The text with sorted keys, marked numbers and no white space. Only strict JSON passes."""
 
     def as_object(pairs: list[tuple]) -> dict:
         members = dict(pairs)
@@ -77,12 +84,28 @@ def _reprinted(text: str, only: Collection[str] | None = None) -> str:
             raise ValueError("a key is repeated")
         return {key: members[key] for key in sorted(members) if not only or key in only}
 
-    def as_integer(digits: str) -> int | float:
-        return int(digits) if len(digits) < 40 else float(digits)
-
-    value = json.loads(text, object_pairs_hook=as_object, parse_int=as_integer, parse_constant=int)
-    printed = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    return printed.encode(errors="replace").decode()
+    value = json.loads(
+        text,
+        object_pairs_hook=as_object,
+        parse_int=lambda digits: int(digits) if len(digits.lstrip("-")) < 39 else MARK + digits,
+        parse_float=lambda number: MARK + _one_spelling(number),
+        parse_constant=int,
+    )
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+def _one_spelling(number: str) -> str:
+    parts = re.fullmatch(r"(-?)(\d+)\.?(\d*)[eE]?\+?(-?)0*(\d*)", number)
+    sign, whole, fraction, exponent_sign, exponent = parts.groups()
+    leading = (whole + fraction).rstrip("0")
+    if not leading or len(exponent) > EXPONENT_DIGITS:
+        return number if leading else "0.0"
+    digits = leading.lstrip("0")
+    power = int(f"{exponent_sign}0{exponent}") + len(whole) - len(leading)
+    compact = f"{sign}{digits}e{power}"
+    if -FRACTION_DIGITS <= power <= WHOLE_DIGITS - len(digits):
+        return f"{Decimal(compact):.{max(1, -power)}f}"
+    return compact
 
 
 def _folded(text: str) -> str:

@@ -24,7 +24,7 @@ def decode(items: DataFrame) -> DataFrame:
     Any other row has its `raw` text and a `message` that says what is wrong with it.
     """
     deliveries = describe_rejects(with_business_hash(validate(items)))
-    named = json_text.string_value(member("item", "payload.order_id"))
+    named = json_text.strict(member("item", "payload.order_id"), "STRING")
     return deliveries.selectExpr(
         *items.columns,
         *(name for name in fmt.ENVELOPE if name != "schema_version"),

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tallybook.event_format import ADJUSTMENT, CAPTURE, ORDER, RECEIPT, REFUND, SHIPMENT
 from tallybook.functions import case, exprs, money
+from tallybook.functions.oversized import MAX_BYTES, with_parsed
 from tallybook.operators import cash
 from tallybook.operators.unions import side_by_side, union_all
 
 _PAYLOAD_FIGURES = (
-    "amount_cents bigint, sku string, quantity bigint,"
-    " lines array<struct<sku: string, quantity: bigint, unit_price_cents: bigint>>"
+    "struct<amount_cents: bigint, sku: string, quantity: bigint,"
+    " lines: array<struct<sku: string, quantity: bigint, unit_price_cents: bigint>>>"
 )
 
 
@@ -38,8 +39,11 @@ def source_totals(events: DataFrame) -> DataFrame:
         RECEIPT: "array({})".format(figure("stock", "given.sku", "given.quantity")),
         ADJUSTMENT: "array({})".format(figure("stock", "given.sku", "given.quantity")),
     }
+    ordinary = f"from_json(payload, '{_PAYLOAD_FIGURES}', map('maxNumLen', '{MAX_BYTES}'))"
+    given = f"try_cast(parsed AS {_PAYLOAD_FIGURES}), {ordinary}"
     return (
-        events.selectExpr("event_type", f"from_json(payload, '{_PAYLOAD_FIGURES}') AS given")
+        with_parsed(events.select("event_type", "payload"), "payload")
+        .selectExpr("event_type", f"if(oversized, {given}) AS given")
         .selectExpr(f"inline({case('event_type', figures)})")
         .groupBy("kind", "item")
         .agg(*exprs("sum(amount) AS expected"))

@@ -126,7 +126,7 @@ def verify_snapshots(runs: DataFrame, files: DataFrame) -> DataFrame:
     listed = f"transform_keys({listed}, (file, hash) -> {json_text.unmarked('file')})"
     sealed = _documents(files, "snapshots", "manifest.json").selectExpr(
         "run_id",
-        f"transform_values({listed}, (file, hash) -> {json_text.string_value('hash')}) AS listed",
+        f"transform_values({listed}, (file, hash) -> {strict('hash', 'STRING')}) AS listed",
     )
     published = checkpoint(
         runs.where(_PUBLISHED)
@@ -215,7 +215,7 @@ def retained_items(runs: DataFrame, files: DataFrame) -> DataFrame:
         .hint("rebalance", "raw_hash", "index")
         .selectExpr(
             "raw_hash", "nvl(index + 1L, 0) AS line", f"{status} AS status",
-            f"{json_text.string_value(member('element', 'event_id'))} AS event_id",
+            f"{strict(member('element', 'event_id'), 'STRING')} AS event_id",
             f"{json_text.canonical('element')} AS item",
         )
     )
@@ -268,13 +268,12 @@ def retention_plan(runs: DataFrame, files: DataFrame, days: int = 30) -> DataFra
 def _documents(files: DataFrame, area: str, name: str, only: list[str] | None = None) -> DataFrame:
     """Each run's file of that name, parsed as `document`; null unless it is strict UTF-8 JSON.
 
-    It is a `parse_exact` value, unless `only` names all the keys that will be read from it.
+    If `only` names all the keys that will be read from it, the file may have any size.
     """
     texts = (
         located(files)
         .where(f"area = '{area}' AND name = '{name}'")
         .selectExpr("folder AS run_id", f"{json_text.utf8_text('content')} AS text")
     )
-    parse = json_text.parse_strict if only else json_text.parse_exact
-    document = f"if(oversized, parsed, {parse('text')}) AS document"
+    document = f"if(oversized, parsed, {json_text.parse_exact('text')}) AS document"
     return with_parsed(texts, "text", only).selectExpr("run_id", document)

@@ -4,7 +4,7 @@ import hashlib
 import json
 import re
 from datetime import datetime, timedelta, timezone
-from decimal import Decimal
+from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
 
 from tallybook import event_format as fmt
 
@@ -48,9 +48,11 @@ def expected_hash(raw: str) -> str:
 def _spelled(number: Decimal) -> str:
     if not number:
         return "0.0"
-    digits, _, power = format(number, "f" if -7 <= number.adjusted() <= 20 else "e").partition("e")
-    whole, _, fraction = digits.partition(".")
-    return f"{whole}.{fraction.rstrip('0') or 0}" + (power and f"e{int(power)}")
+    number = number.normalize(Context(MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX))
+    negative, digits, power = number.as_tuple()
+    if power >= -18 and number.adjusted() < 20:
+        return format(number, "f") + ".0" * (power >= 0)
+    return f"{'-' * negative}{''.join(map(str, digits))}e{power}"
 
 
 def _without_repeats(pairs: list[tuple]) -> dict:

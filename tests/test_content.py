@@ -89,25 +89,28 @@ def test_small_differences_are_content(spark):
 
 
 def test_numbers_keep_every_digit(spark):
-    notes = ["0.0", "-0e5", "120.50", "-3E-3", "1e20", "1e21", "12e-8", "0.12e-7", "1e999", "-1e-999"]
-    notes += ["1234567890123456.71", "0." + "3" * 1200, "[1.0,2e0 ,\n3.50]", '"1.50 \\" 2e0"']
+    notes = ["0.0", "-0e5", "120.50", "-3E-3", "-99e18", "1e20", "12e-18", "0.12e-17", "100.0"]
+    notes += ["1e999", "-1e-999", "1234567890123456.71", "0." + "3" * 1200]
+    notes += ["[1.0,2e0 ,\n3.50]", '"1.50 \\" 2e0"']
+    notes += [note + " " * MAX_BYTES for note in notes]
     texts = [with_note(note) for note in notes]
     decoded = rows(decode(batch(spark, texts)), "line", "payload", "business_hash")
     for note, text, (_, payload, digest) in zip(notes, texts, decoded, strict=True):
         assert exact(payload)["note"] == exact(note) and digest == expected_hash(text)
 
 
-def test_exponents_of_any_length_are_compared_by_value(spark):
-    vast = 10**45
+def test_very_long_exponents_are_compared_by_value_or_else_as_written(spark):
+    vast = 10**35
     equal = [
         (f"10e{vast - 1}", f"1e{vast}", f"0.01e+00{vast + 2}"),
         (f"0.1e{vast}", f"1e{vast - 1}"),
         (f"10e-{vast}", f"1e-{vast - 1}"),
-        (f"0.1e{10**15}", f"1e{10**15 - 1}"),
+        (f"1E+{vast**2}", f"1E+{vast**2}{' ' * MAX_BYTES}"),
+        (f"1E+{vast**2 + 1}",),
     ]
     found = iter(hashes(spark, [with_note(note) for notes in equal for note in notes]))
     groups = [{next(found) for _ in notes} for notes in equal]
-    assert all(len(group) == 1 for group in groups) and len(set.union(*groups) - {None}) == 4
+    assert all(len(group) == 1 for group in groups) and len(set.union(*groups) - {None}) == 5
 
 
 def test_numbers_that_one_double_stands_for_are_a_conflict(spark):

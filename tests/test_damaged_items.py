@@ -63,10 +63,10 @@ def test_no_hostile_item_fails_the_job(spark):
         json.dumps(capture(occurred_at="9999-12-31T23:59-18:00")),
     ]
     hopeless = ["[" * 100_000, '"' * 100_001, "\\" * 100_001, "1." * 100_000, " " * 100_000]
-    for depth in (96, 97, 98):
-        flawed = ("{[1]: 2}", '{"a": 1, "a": 1}', "[NaN]", "[1,]", "[}", "{1.5: 2}", "[01.5]")
-        deep = "[" * 1000 + "]" * 1000
-        hopeless += [with_members(f'"a": {"[" * depth}{x}{"]" * depth}, "b": {deep}') for x in flawed]
+    deep = "[" * 1000 + "]" * 1000
+    for flaw in ("{[1]: 2}", '{"a": 1, "a": 1}', "[NaN]", "[1,]", "[}", "{1.5: 2}", "[01.5]"):
+        for depth in (96, 97, 98):
+            hopeless.append(with_members(f'"a": {"[" * depth}{flaw}{"]" * depth}, "b": {deep}'))
     decoded = decode(batch(spark, acceptable + hopeless)).toArrow().sort_by("line")
     assert decoded["valid"].to_pylist() == [True] * len(acceptable) + [False] * len(hopeless)
     assert decoded["business_hash"].is_valid() == decoded["message"].is_null() == decoded["valid"]

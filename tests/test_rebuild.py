@@ -1,5 +1,6 @@
 """The rebuild job on a batch worked out by hand, and the laws that its output obeys."""
 
+import json
 import random
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from tallybook.errors import NotFound, Refused
 from tallybook.jobs.rebuild import rebuild
 from tallybook.jobs.report import LEDGER_TABLES, MAX_LISTED_LINES, Report
 from tallybook.operators import cash, digests, stock
-from tests.samples import at, batch, capture, rows, trade
+from tests.samples import at, batch, capture, refund, rows, trade, with_payload
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +106,13 @@ def test_the_checks_catch_faulty_ledgers(spark, tmp_path, monkeypatch):
     faulty = rebuild(batch(spark, trade()), str(tmp_path))
     assert failed_checks(faulty) == [("refunded_cents", -700), ("stock_ledger", 32)]
     assert not faulty.figures()["can_publish"]
+
+
+def test_events_beyond_the_limits_of_the_parser_count_and_reconcile(spark, tmp_path):
+    notes = ["[" * 1100 + "]" * 1100, f'{{"{"k" * 60_000}": 1}}', "0." + "7" * 1200]
+    refunds = [
+        json.dumps(with_payload(refund(100, entity=f"BACK-{n}"), a="?")).replace('"?"', note)
+        for n, note in enumerate(notes)
+    ]
+    figures = rebuild(batch(spark, [*trade(), *refunds]), str(tmp_path)).figures()
+    assert (figures["can_publish"], figures["totals"]["net_cents"]) == (True, 1100)
