@@ -107,7 +107,8 @@ class Report:
         """An order's events with times, payload and hash, numbered as `seq` in event order."""
         self._require_order(order_id)
         events = self.table("events").where(F.col("order_id") == order_id)
-        return with_position(events, EVENT_ORDER).selectExpr("int(position) AS seq", *events.columns)
+        numbered = with_position(events, EVENT_ORDER)
+        return numbered.selectExpr("int(position) AS seq", *events.columns)
 
     def trace_order(self, order_id: str, items: DataFrame) -> DataFrame:
         """The `order_events`, each with its `raw` input line, which must be among `items`."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import exprs, one_of
 from tallybook.operators.graphs import roots
-from tallybook.operators.skew import lookup_join, with_position
+from tallybook.operators.skew import lookup_join, running_sums, with_position
 from tallybook.operators.unions import union_all
 
 # The states from which a run may be retried, and the allowed lengths of a request key.
@@ -107,6 +107,29 @@ def recent(runs: DataFrame, limit: int = 50) -> DataFrame:
     )
 
 
+def turns(runs: DataFrame) -> DataFrame:
+    """Add how many `builds` each run logged, and whether its steps `overlapped` another run's.
+
+    The runs that overlap one are those that began before it ended, less those that had ended by
+    the time it began. Both are running counts over all beginnings and ends.
+    """
+    first, last = "array_min(steps.logged_at)", "array_max(steps.logged_at)"
+    edges = runs.where("size(steps) > 0").selectExpr(
+        "run_id", f"stack(2, {first}, true, {last}, false) AS (instant, begins)"
+    )
+    counted = running_sums(
+        edges, [], ["instant", "begins", "run_id"], begun="int(begins)", ended="int(NOT begins)"
+    )
+    itself = "if(min(instant) < max(instant), 1, -1)"
+    others = f"max(begun) FILTER (WHERE NOT begins) - max(ended) FILTER (WHERE begins) - {itself}"
+    overlaps = counted.groupBy("run_id").agg(*exprs(f"{others} > 0 AS overlapped"))
+    return runs.join(overlaps, "run_id", "left").selectExpr(
+        *runs.columns,
+        "size(filter(steps, step -> step.name = 'rebuild')) AS builds",
+        "overlapped IS TRUE AS overlapped",
+    )
+
+
 def lineage(runs: DataFrame) -> DataFrame:
     """Each run's first attempt, its depth below it, and the family's size and first publication."""
     reached = roots(runs.selectExpr("run_id AS node", "parent_id AS parent"))

@@ -1,15 +1,13 @@
 """Rehearsals of what can go wrong around a publication, each in a store of its own."""
 
-import threading
-from collections import Counter
 from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.jobs.rebuild import store_events
-from tallybook.jobs.report import LEDGER_TABLES, Report
-from tallybook.operators import identity
+from tallybook.jobs.report import SUMMARY_FILE, Report
+from tallybook.operators import identity, runs, store_audit
 from tallybook.operators.content import decode, valid_only
 from tallybook.plans import inputs
 from tallybook.session import concurrently
@@ -18,8 +16,6 @@ from tallybook.sources.scratch import scratch_path
 from tallybook.store import Run, Store, Worker, manifest
 from tallybook.store.run import FAIL_BEFORE_PUBLISH, batch_key
 
-_READ_EVERY_SECONDS = 0.1
-
 
 def retry_interrupted_publication(
     spark: SparkSession, data_dir: str, first: str = "b1", interrupted: str = "b4"
@@ -89,57 +85,37 @@ def restart_after_hard_stop(
     )
 
 
-def concurrent_submissions(spark: SparkSession, data_dir: str, rivals: int = 2) -> DataFrame:
-    """Let rival clients and workers use one store at once, while a reader follows the pointer.
+def concurrent_submissions(spark: SparkSession, data_dir: str, clients: int = 2) -> DataFrame:
+    """Let several clients send the same requests to one store, and audit what it has recorded.
 
-    All clients submit every batch and cancel the last; all workers drain the queue; all clients
-    retry the cancelled run. Each row is a run: how many `requests` it answered, how often it was
-    built, whether another run was building at the same time, and how often the reader found it
-    active with parts missing. A sound store shows at most one build, no overlap and no such read.
+    Every client submits every batch, cancels the last and retries it, and works off the queue. Each
+    row is a run, with the figures of `runs.turns`, its published total, and whether its snapshot
+    has all the files of its manifest. A sound store shows one run per request, at most one build
+    of each, no overlap, and only whole snapshots.
     """
-    store = Store(spark, scratch_path(spark, "store"))
-    batches = inputs.submitted_batches(spark, data_dir)
-    requests, torn_reads, finished = Counter(), Counter(), threading.Event()
-
-    def at_once(*actions) -> list:
-        return concurrently(spark, *(action for action in actions for _ in range(rivals)))
-
-    def contend() -> None:
-        try:
-            queued = at_once(*(partial(_submit, store, data_dir, name) for name in batches))
-            if queued:
-                last = queued[-1]
-                at_once(partial(store.cancel, last.run_id))
-                at_once(Worker(store).drain)
-                queued += at_once(partial(_retry, store, last))
-                at_once(Worker(store).drain)
-            requests.update(run.run_id for run in queued)
-        finally:
-            finished.set()
-
-    def read() -> None:
-        while not finished.wait(_READ_EVERY_SECONDS):
-            active = store.active_run()
-            if active and not _is_whole(store.snapshot(active.run_id)):
-                torn_reads[active.run_id] += 1
-
-    concurrently(spark, contend, read)
-    runs = [store.run(run_id).unless_failed() for run_id in requests]
-    rows = [
-        (
-            run.scenario, run.parent_id is not None, run.status, run.input_count,
-            _net_cents(store, run), requests[run.run_id],
-            sum(step["name"] == "rebuild" for step in run.steps),
-            any(_overlap(run, other) for other in runs if other != run),
-            torn_reads[run.run_id],
+    location = scratch_path(spark, "store")
+    stores = [Store(spark, location) for _ in range(clients)]
+    names = inputs.submitted_batches(spark, data_dir)
+    queued = concurrently(spark, *(partial(_submit, s, data_dir, n) for n in names for s in stores))
+    for last in queued[-1:]:
+        for store in stores:
+            store.cancel(last.run_id)
+        for store in stores:
+            Worker(store).drain()
+            Worker(store).execute(_retry(store, last).run_id).unless_failed()
+
+    store = stores[0]
+    published = local_table(spark, [], "run_id string, net_cents bigint, is_whole boolean")
+    if store.active_run():
+        totals = store_audit.reports(store.files(SUMMARY_FILE), "snapshots")
+        published = manifest.completeness(store.files()).join(totals, "run_id")
+    return (
+        runs.turns(store.runs())
+        .join(published, "run_id", "left")
+        .selectExpr(
+            "scenario AS batch", "parent_id IS NOT NULL AS is_retry", "status", "input_count",
+            "net_cents", "builds", "overlapped", "is_whole",
         )
-        for run in runs
-    ]
-    return local_table(
-        spark,
-        rows,
-        "batch string, is_retry boolean, status string, input_count bigint, net_cents bigint,"
-        " requests bigint, builds bigint, overlapped boolean, torn_reads bigint",
     )
 
 
@@ -162,14 +138,3 @@ def _exit_while_staging(items: DataFrame, output: str, run_id: str) -> Report:
     """Write part of a candidate, then leave in a way that no error handling of a worker sees."""
     store_events(Report(items.sparkSession, output), identity.accepted(valid_only(decode(items))))
     raise SystemExit(f"the worker of run {run_id} is gone")
-
-
-def _is_whole(snapshot: Report) -> bool:
-    parts = (*LEDGER_TABLES, manifest.HEADER_FILE)
-    return snapshot.is_complete() and all(map(snapshot.folder.exists, parts))
-
-
-def _overlap(run: Run, other: Run) -> bool:
-    """Whether each run took its first step before the other took its last."""
-    times, other_times = ([step["logged_at"] for step in each.steps] for each in (run, other))
-    return bool(times and other_times) and times[0] < other_times[-1] and other_times[0] < times[-1]

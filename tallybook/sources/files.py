@@ -5,13 +5,21 @@ bulk content are always read and written by Spark tasks.
 """
 
 import errno
+import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Spark reads a file up to this size as one value. A larger one is hashed as a stream.
+MAX_WHOLE_FILE_BYTES = 512 << 20
 
 
 class Folder:
@@ -32,6 +40,10 @@ class Folder:
         """The full location of `name`, as Spark's readers and writers take it."""
         return f"{self.location}/{name}" if name else self.location
 
+    def arrow_uri(self) -> str:
+        """The location as Arrow's file systems take it: escaped, and with their name for S3."""
+        return quote(re.sub("^s3a:", "s3:", self.location), safe=":/@")
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._hadoop(name))
 
@@ -157,3 +169,23 @@ def read_files(folder: Folder, **options) -> DataFrame:
         "length AS bytes",
         "content",
     )
+
+
+def hash_files(folder: Folder, **options) -> DataFrame:
+    """All files that `read_files` finds, of any size, as (path, bytes, sha256)."""
+    uri = folder.arrow_uri()
+
+    @F.udf("string", useArrow=True)
+    def hash_oversized(path: str) -> str:
+        (system, root), digest = FileSystem.from_uri(uri), hashlib.sha256()
+        with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+            while piece := stream.read(8 << 20):
+                digest.update(piece)
+        return digest.hexdigest()
+
+    files, is_large = read_files(folder, **options), F.col("bytes") > MAX_WHOLE_FILE_BYTES
+    whole = files.where(~is_large).selectExpr("path", "bytes", "sha2(content, 256) AS sha256")
+    # If this shuffle turns out empty, no Python worker is even started.
+    tasks = folder.spark.sparkContext.defaultParallelism
+    large = files.where(is_large).select("path", "bytes").repartition(tasks)
+    return whole.union(large.select("*", hash_oversized("path")))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Keeps every file small enough to be hashed as one value when a snapshot is sealed.
+# Keeps ordinary files small, so that hashing them for a manifest is spread over many tasks.
 MAX_ROWS_PER_FILE = 2_000_000
 
 # Columns whose values hardly repeat. Parquet would build a dictionary for each and then give it up.

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from tallybook.functions import exprs
 from tallybook.jobs.report import Report
-from tallybook.operators.store_audit import HASH_RESULT
-from tallybook.sources.files import read_files
+from tallybook.operators.store_audit import HASH_RESULT, located
+from tallybook.sources.files import hash_files
 from tallybook.sources.parquet import write_table
 from tallybook.store.run import Run, now
 
@@ -61,9 +61,20 @@ def check_artifacts(snapshot: Report) -> DataFrame:
     )
 
 
-def _hashed_files(report: Report, **options) -> DataFrame:
-    return (
-        read_files(report.folder, **options)
-        .where(f"path <> '{HEADER_FILE}' AND path NOT LIKE '{FILE_TABLE}/%'")
-        .selectExpr("path", "bytes", "sha2(content, 256) AS sha256")
+def completeness(files: DataFrame) -> DataFrame:
+    """For each snapshot among a store's files: whether it has as many as its manifest counts."""
+    snapshots = located(files).where("area = 'snapshots'").withColumnRenamed("folder", "run_id")
+    counted = snapshots.where(f"name = '{HEADER_FILE}'").selectExpr(
+        "run_id", "from_json(string(content), 'files bigint').files AS listed"
     )
+    present = snapshots.where(_is_listed("name")).groupBy("run_id").count()
+    both = present.join(counted, "run_id", "full")
+    return both.selectExpr("run_id", "count <=> listed AS is_whole")
+
+
+def _is_listed(path: str) -> str:
+    return f"{path} <> '{HEADER_FILE}' AND {path} NOT LIKE '{FILE_TABLE}/%'"
+
+
+def _hashed_files(report: Report, **options) -> DataFrame:
+    return hash_files(report.folder, **options).where(_is_listed("path"))

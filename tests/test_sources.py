@@ -1,6 +1,7 @@
 """Text batches, versioned tables, control files and scratch space."""
 
 import gzip
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -9,7 +10,7 @@ import pytest
 
 from tallybook.errors import NotFound, Refused
 from tallybook.sources import scratch, text_batches
-from tallybook.sources.files import Folder
+from tallybook.sources.files import Folder, hash_files
 from tallybook.sources.parquet import local_table, write_table
 from tallybook.sources.versioned import AppendTable, KeyedTable
 from tallybook.store.record import Record
@@ -128,6 +129,17 @@ def test_a_name_can_be_taken_only_once(spark, request, place):
     assert folder.find("*/*") == ["deep/down", "two/x.json"]
 
 
+def test_a_very_large_file_is_hashed_as_a_stream(spark, settings, monkeypatch, tmp_path):
+    monkeypatch.setattr("tallybook.sources.files.MAX_WHOLE_FILE_BYTES", 100)
+    settings({"spark.sql.sources.binaryFile.maxLength": "100"})
+    folder = Folder(spark, tmp_path / "a folder")
+    contents = {"deep/large.gz": b"x" * 20_000_000, "small": b"y" * 100}
+    for name, content in contents.items():
+        folder.create_bytes(name, content)
+    expected = [(name, hashlib.sha256(content).hexdigest()) for name, content in contents.items()]
+    assert rows(hash_files(folder), "path", "sha256") == expected
+
+
 def test_rival_updates_of_a_record_are_never_lost(spark, tmp_path):
     def count_up(_) -> None:
         Record(Folder(spark, tmp_path), "counter").update(lambda old: {"n": old.get("n", 0) + 1})

@@ -2,15 +2,20 @@
 
 import hashlib
 import json
+import threading
+from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallybook.errors import ChecksumMismatch, NotFound, Refused, RunFailed
 from tallybook.jobs.rebuild import rebuild
+from tallybook.jobs.report import LEDGER_TABLES, SUMMARY_FILE
 from tallybook.operators import runs, store_audit
 from tallybook.operators.digests import checksum
 from tallybook.plans import drills
+from tallybook.session import concurrently
 from tallybook.sources.parquet import local_table
 from tallybook.sources.tables import SCHEMAS
 from tallybook.store import Store, Worker, manifest, run_batches
@@ -266,15 +271,61 @@ def test_a_death_after_the_pointer_switch_still_counts_as_published(spark, store
     assert Worker(store).recover().status == "published"
 
 
-def test_rival_clients_and_workers(spark, crowded_tables):
-    outcome = drills.concurrent_submissions(spark, crowded_tables, rivals=3)
-    assert rows(outcome, "batch", "is_retry", "status", "builds") == [
-        ("B 'x", False, "blocked", 1),
-        ("b1", False, "published", 1),
-        ("b2", False, "published", 1),
-        ("b3", False, "blocked", 1),
-        ("b4", False, "published", 1),
-        ("b5", False, "cancelled", 0),
-        ("b5", True, "published", 1),
+def test_rival_clients_and_workers(spark, store):
+    batches = {"1": trade(), "2": [*trade(), capture(1)], "3": LATE_REFUND}
+    finished, seen = threading.Event(), set()
+
+    def thrice(*actions) -> list:
+        return concurrently(spark, *(action for action in actions for _ in range(3)))
+
+    def submit(name: str):
+        return store.submit(batch(spark, batches[name]), f"request-{name}", name)
+
+    def contend() -> list:
+        try:
+            answers = thrice(*(partial(submit, name) for name in batches))
+            thrice(partial(store.cancel, answers[-1].run_id))
+            thrice(Worker(store).drain)
+            answers += thrice(partial(store.retry, answers[-1].run_id, "request-4"))
+            thrice(Worker(store).drain)
+            return answers
+        finally:
+            finished.set()
+
+    def read() -> None:
+        while not finished.wait(0.05):
+            if active := store.active_run():
+                parts = (*LEDGER_TABLES, SUMMARY_FILE, manifest.HEADER_FILE)
+                seen.add(all(map(store.snapshot(active.run_id).folder.exists, parts)))
+
+    answers, _ = concurrently(spark, contend, read)
+    assert list(Counter(run.run_id for run in answers).values()) == [3] * 4 and seen == {True}
+    assert rows(runs.turns(store.runs()), "scenario", "status", "builds", "overlapped") == [
+        ("1", "published", 1, False),
+        ("2", "blocked", 1, False),
+        ("3", "cancelled", 0, False),
+        ("3", "published", 1, False),
+    ]
+
+
+def test_runs_that_did_not_take_turns_are_found(spark):
+    def steps(*minutes: int) -> list[dict]:
+        return [{"name": "rebuild", "logged_at": START.replace(minute=n)} for n in minutes]
+
+    logged = [("a", steps(0, 9)), ("b", steps(2)), ("c", steps(5)), ("d", steps(9)), ("e", [])]
+    schema = "run_id string, steps array<struct<name: string, logged_at: timestamp>>"
+    found = runs.turns(local_table(spark, logged, schema))
+    assert rows(found.where("overlapped OR builds > 1"), "run_id") == [("a",), ("b",), ("c",)]
+
+
+def test_the_audit_of_repeated_requests(spark, crowded_tables):
+    outcome = drills.concurrent_submissions(spark, crowded_tables)
+    assert rows(outcome, "batch", "is_retry", "status", "builds", "overlapped", "is_whole") == [
+        ("B 'x", False, "blocked", 1, False, None),
+        ("b1", False, "published", 1, False, True),
+        ("b2", False, "published", 1, False, True),
+        ("b3", False, "blocked", 1, False, None),
+        ("b4", False, "published", 1, False, True),
+        ("b5", False, "cancelled", 0, False, None),
+        ("b5", True, "published", 1, False, True),
     ]
-    assert set(rows(outcome, "requests", "overlapped", "torn_reads")) == {(3, False, 0)}
