@@ -1,9 +1,13 @@
-"""Every named query that has SQL gives the same rows as that SQL does in DuckDB."""
+"""Every named query that has SQL gives that SQL's rows, in its columns, by plans that scale."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.types import StructType
 
 from tallybook.catalog import named_query
 from tallybook.plans import sql
@@ -12,13 +16,39 @@ from tests.settings import LIKE_A_CLUSTER, changed
 
 # Ordinary tables, tables full of ties and damage, and tables without rows.
 SETTINGS = {"sample_tables": {}, "crowded_tables": LIKE_A_CLUSTER, "empty_tables": {}}
-DOES_NOT_SCALE = "CartesianProduct|NestedLoopJoin|EvalPython"
+# Python may see only the oversized texts and files that Spark cannot handle itself.
+DOES_NOT_SCALE = r"CartesianProduct|NestedLoopJoin|EvalPython(?! \[(parse|hash)_oversized)"
+COLUMNS = dict(
+    line.split(": ", 1)
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
+
+def assert_scales(table: DataFrame) -> None:
+    assert not re.search(DOES_NOT_SCALE, table._jdf.queryExecution().sparkPlan().toString())
+
+
+def watch_intermediate_results(patch: pytest.MonkeyPatch) -> None:
+    """Check the plan of everything that is written, checkpointed or collected on the way."""
+
+    def watched(action):
+        def run(subject, *arguments, **options):
+            assert_scales(subject._df if isinstance(subject, DataFrameWriter) else subject)
+            return action(subject, *arguments, **options)
+
+        return run
+
+    for name in ("parquet", "json", "text"):
+        patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    for name in ("checkpoint", "collect"):
+        patch.setattr(DataFrame, name, watched(getattr(DataFrame, name)))
 
 
 def check(spark, name: str, data_dir: str) -> None:
     result = named_query(name)(spark, data_dir)
+    assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
     assert_same_rows(result, run_sql(sql.statement(name), data_dir))
-    assert not re.search(DOES_NOT_SCALE, result._jdf.queryExecution().executedPlan().toString())
+    assert_scales(result)
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
@@ -27,7 +57,13 @@ def checks(request, spark):
     data_dir = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     names = [params["name"] for params in selected if params["checks"] == request.param]
-    with changed(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+    with (
+        changed(spark, SETTINGS[request.param]),
+        pytest.MonkeyPatch.context() as patch,
+        ThreadPoolExecutor(8) as pool,
+    ):
+        if request.param == "sample_tables":
+            watch_intermediate_results(patch)
         yield {name: pool.submit(check, spark, name, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
 
