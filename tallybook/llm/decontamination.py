@@ -53,7 +53,8 @@ def contamination(
     A null text has no words. A repeated item counts once. An item without an id makes hits, but is
     not among `item_ids`, which are sorted as strings.
     """
-    first, *more = _searched(docs, benchmark, part_bytes, partial(_matches, window), _MATCHES_SCHEMA)
+    search = partial(_matches, window)
+    first, *more = _searched(docs, benchmark, part_bytes, search, _MATCHES_SCHEMA)
     if more:
         further = (
             reduce(DataFrame.union, more)

@@ -39,7 +39,7 @@ def with_text(rows: DataFrame, text: str) -> DataFrame:
 
 
 def bounded_sample(table: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` distinct rows, chosen by hash: the same ones however the table is split."""
+    """At most `max_rows` distinct rows, chosen by hash: the same however the table is split."""
     lot: Column = F.xxhash64(*table.columns)
     # Thinning to about twice the sample first keeps what is shuffled and ranked small.
     one_in = max(1, table.count() // (2 * max_rows))

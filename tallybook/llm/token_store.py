@@ -14,13 +14,11 @@ of its own name and the index names the one that counts, so a lost executor corr
 
 import hashlib
 import json
-import re
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby, pairwise
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -100,7 +98,7 @@ class TokenStore:
         starts = self.manifest["shard_starts"]
         by_shard = index.repartitionById(len(starts), "shard").sortWithinPartitions("offset")
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-        work = partial(_read_shards, self.folder.path("shards"), self.codec, starts)
+        work = partial(_read_shards, self.folder.arrow_uri(), self.codec, starts)
         return map_partitions(by_shard, work, f"{schema}, ids array<int>" if with_ids else schema)
 
 
@@ -136,7 +134,7 @@ def write_tokens(
         F.asc_nulls_last("doc_id"), "ids_crc32", "frame"
     )
     with releasing_shuffles(spark):
-        work = partial(_write_shards, folder.path("shards"))
+        work = partial(_write_shards, folder.arrow_uri())
         map_partitions(in_order, work, _INDEX_SCHEMA).write.parquet(folder.path("index"))
 
     tokens = dict(_read_index(folder).groupBy("shard").sum("n_tokens").collect())
@@ -189,8 +187,8 @@ def _frames(
     }
 
 
-def _write_shards(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    system, root = _file_system(location)
+def _write_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    system, root = FileSystem.from_uri(f"{uri}/shards")
     for shard, parts in groupby(batches, lambda batch: batch["shard"][0].as_py()):
         name, tokens = f"{shard:06}-{uuid4().hex}.bin", 0
         system.create_dir(root)
@@ -212,9 +210,9 @@ def _write_shards(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _read_shards(
-    location: str, codec: Codec, shard_starts: list[int], batches: Iterator[pa.RecordBatch]
+    uri: str, codec: Codec, shard_starts: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    system, root = _file_system(location)
+    system, root = FileSystem.from_uri(f"{uri}/shards")
     for batch in batches:
         with system.open_input_file(f"{root}/{batch['file'][0]}") as file:
             for part in portions(batch["n_tokens"].to_numpy(), _TOKENS_PER_READ):
@@ -241,8 +239,3 @@ def _read_frames(file: pa.NativeFile, entries: pa.RecordBatch) -> Iterator[bytes
 
 def _read_index(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(_INDEX_SCHEMA).parquet(folder.path("index"))
-
-
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a Hadoop location, which is not escaped and calls S3 `s3a`."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))

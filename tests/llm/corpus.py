@@ -40,7 +40,7 @@ def edited(text: str, every: int, seed: int) -> str:
     chance, result = random.Random(seed), []
     for place, word in enumerate(text.split()):
         new = f"new{seed}x{place}"
-        result += chance.choice([[new], [], [word, new]]) if chance.randrange(every) == 0 else [word]
+        result += [word] if chance.randrange(every) else chance.choice([[new], [], [word, new]])
     return " ".join(result)
 
 

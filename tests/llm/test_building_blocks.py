@@ -15,6 +15,7 @@ from tests.llm import corpus
 
 PIECES = ["a", "A", "é", "É", "🙂", "\0", " ", "\n", "\v", "-", " ", "x" * 7, "y" * 45]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1)
+VALUES_BY_KEY = st.dictionaries(st.integers(0, 2**63 - 1), st.integers(-(2**63), 2**63 - 1))
 
 
 def assert_equal_exactly_where(hashes: np.ndarray, values: list) -> None:
@@ -49,10 +50,9 @@ def test_ngrams_stay_within_their_text(texts, n):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(0, 2**63 - 1), st.integers(-(2**63), 2**63 - 1)), st.integers(1, 9))
+@given(VALUES_BY_KEY, st.integers(1, 9))
 def test_parcels_give_back_their_entries(values, buckets):
-    keys = sorted(values)
-    entries = {"key": np.array(keys, np.int64), "value": np.array([values[k] for k in keys], np.int64)}
+    entries = dict(zip(("key", "value"), np.array(sorted(values.items()), int).reshape(-1, 2).T))
     back = exchange.unpack(pa.table(exchange.pack_by_key(buckets, 7, entries)), buckets)
     assert sorted(zip(back["key"].tolist(), back["value"].tolist())) == sorted(values.items())
 

@@ -27,17 +27,18 @@ def counts(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if corpus.words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    repeated = len({i + k for i, three in enumerate(windows) if seen[three] > 1 for k in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * repeated > len(words)
-    duplicates = len(lines) - len(set(lines))
-    return doc_id, len(words), len("".join(words)), symbols, duplicates, repeated, failed, not failed
+    chars, duplicates = len("".join(words)), len(lines) - len(set(lines))
+    return doc_id, len(words), chars, symbols, duplicates, repeated, failed, not failed
 
 
 @pytest.fixture(scope="module")
 def split(spark, large_tables):
     """Documents, labels to train on, and labelled documents of whose texts training sees none."""
-    docs, labels = (read_corpus_table(spark, large_tables, name) for name in ("documents", "labels"))
+    docs = read_corpus_table(spark, large_tables, "documents")
+    labels = read_corpus_table(spark, large_tables, "labels")
     labelled = docs.join(labels, "doc_id").selectExpr("*", "crc32(text) % 4 = 0 AS spared")
     return docs, labelled.where("NOT spared").select(labels.columns), labelled.where("spared")
 
@@ -96,7 +97,8 @@ def test_a_later_category_builds_on_the_earlier_ones(spark):
 
 
 def test_odd_labels_are_left_out(spark):
-    docs = corpus.documents(spark, [(n, f"text {n}") for n in range(5)] + [(4, "other"), (None, "x")])
+    rows = [(n, f"text {n}") for n in range(5)] + [(4, "other"), (None, "nameless")]
+    docs = corpus.documents(spark, rows)
     flags = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (4, 0), (None, 1), (77, 1)]
     labels = local_table(spark, [(doc_id, flag, None) for doc_id, flag in flags], LABELS)
     sample = labelled_sample(docs, labels, ["quality"], 10)

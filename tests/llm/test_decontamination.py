@@ -65,7 +65,7 @@ def benchmark(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 3), max_size=60), st.lists(st.integers(1, 3), min_size=1, max_size=9))
+@given(st.lists(st.integers(0, 3), max_size=60), st.lists(st.integers(1, 3), min_size=1))
 def test_a_suffix_array_finds_the_longest_match_and_all_its_places(text, pattern):
     index, patterns = SuffixArray(np.array([*text, GAP])), np.array([*pattern, STOP])
     agreed = [

@@ -1,4 +1,4 @@
-"""Sum-product against enumeration, and extraction from made-up pages in layouts never trained on."""
+"""Sum-product against enumeration, and extraction from made-up pages in unfamiliar layouts."""
 
 import html
 import re
@@ -32,7 +32,7 @@ LAYOUTS = [
     <aside>{OTHER}</aside><footer>{OTHER}</footer>""",
     f"""<form><div class="top">{MENU}</div><div class="content-sidebar-wrap">{HEADLINE}
     <div class="post-body">{BODY}</div><div class="sidebar">{OTHER * 4}</div></div></form>""",
-    f"<div>{MENU}</div><div>{prose(5, 9)}</div><div><div>{HEADLINE}{BODY}</div></div><div>© Us</div>",
+    f"<div>{MENU}</div><div>{prose(5, 9)}</div><div><div>{HEADLINE}{BODY}</div></div><div>© Us",
     f"<table><tr><td>{MENU}<td>{HEADLINE}{BODY}<tr><td>{prose(6, 12)}</table>",
 ]
 

@@ -82,7 +82,8 @@ def test_a_tile_adds_up_thin_and_full_columns():
     )
 
     def matrix(sets: list[set]) -> Incidence:
-        return Incidence(np.array([key for row in sets for key in row]), bounds_of([*map(len, sets)]))
+        keys = np.array([key for row in sets for key in row])
+        return Incidence(keys, bounds_of([len(row) for row in sets]))
 
     expected = [[len(a & b) for b in right] for a in left]
     assert overlaps(matrix(left), matrix(right)).tolist() == expected

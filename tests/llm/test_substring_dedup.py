@@ -10,7 +10,8 @@ from tallybook.llm.substring_dedup import dedup_passages
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose
 
-ANCHORS = st.lists(st.tuples(*[st.integers(0, 60)] * 2, st.integers(1, 12)), min_size=1, max_size=20)
+PLACES = st.integers(0, 60)
+ANCHORS = st.lists(st.tuples(PLACES, PLACES, st.integers(1, 12)), min_size=1, max_size=20)
 SEQUENCES = st.lists(st.integers(0, 3), max_size=25)
 
 PASSAGE, SHORT, SPLIT = prose(1, 120), prose(2, 45), prose(3, 60).split()
