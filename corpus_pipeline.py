@@ -5,6 +5,8 @@ the last return the rows that they keep, with the columns of `docs`. The operato
 states its results for null, empty and repeated input.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook import configure
@@ -53,10 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each reads what the one before wrote to shared storage."""
+    """Apply all stages to `documents`.
+
+    Each reads what the one before it wrote to shared storage, and that is then released.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (last_name, last) = STAGES
-    with scratch_folder(spark) as folder:
+    with ExitStack() as everything:
+        read = ExitStack()
         for name, stage in filters:
+            written = everything.enter_context(ExitStack())
+            folder = written.enter_context(scratch_folder(spark))
             docs = save(stage(spark, docs, sf_dir), name, folder)
+            read.close()
+            read = written
         return save(last(spark, docs, sf_dir), last_name)
