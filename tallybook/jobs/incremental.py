@@ -44,7 +44,7 @@ class CashLedger:
             self.digests.create_text(str(load_no), digest)
         if self.digests.read_text(str(load_no)) != digest:
             raise Refused(f"load {load_no} was applied with other items")
-        if load_no not in self.identities.versions():
+        if not self.identities.has(load_no):
             with staged(decode(items), "deliveries") as decoded:
                 valid = valid_only(decoded)
                 concurrently(
@@ -53,11 +53,11 @@ class CashLedger:
                     lambda: self.texts.commit(load_no, valid.select("line", *TEXT_COLUMNS)),
                 )
                 self.identities.absorb(load_no, valid.drop(*TEXT_COLUMNS))
-        for version in sorted(set(self.identities.versions()) - self._finished()):
+        for version in self.identities.versions(after=self._last_finished()):
             self._restate(version, self.identities.changes(version))
 
-    def _finished(self) -> set[int]:
-        return set(self.daily.versions())
+    def _last_finished(self) -> int:
+        return self.daily.last_version()
 
     def _restate(self, version: int, changes: DataFrame) -> None:
         per_sign = cash.daily(cash.postings(changes, ["sign"]), ["sign"])
@@ -73,8 +73,8 @@ class Ledger(CashLedger):
         self.catalog = KeyedTable(spark, f"{location}/catalog", ["sku", *IDENTITY], ["sku"])
         self.inventory = KeyedTable(spark, f"{location}/inventory", ["sku"])
 
-    def _finished(self) -> set[int]:
-        return super()._finished() & set(self.inventory.versions())
+    def _last_finished(self) -> int:
+        return min(super()._last_finished(), self.inventory.last_version())
 
     def _restate(self, version: int, changes: DataFrame) -> None:
         restate_cash = super()._restate

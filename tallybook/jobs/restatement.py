@@ -33,7 +33,7 @@ def backfill_daily(daily: KeyedTable, deliveries: DataFrame, first: date, last:
     in_range = f"BETWEEN '{first}' AND '{last}'"
     concerned = deliveries.where(f"to_date(occurred_at) {in_range}").select(*IDENTITY).distinct()
     events = identity.accepted(lookup_join(deliveries, concerned, IDENTITY, "left_semi"))
-    stale = daily.read().where(f"date {in_range}") if daily.versions() else None
+    stale = daily.read().where(f"date {in_range}") if daily.next_version() else None
     daily.commit(daily.next_version(), cash.daily(cash.postings(events)), replacing=stale)
 
 

@@ -14,6 +14,7 @@ from tallybook.functions.oversized import with_parsed
 from tallybook.operators.skew import lookup_join, with_position
 from tallybook.operators.unions import side_by_side, union_all
 from tallybook.sources.scratch import checkpoint
+from tallybook.sources.text_batches import array_elements
 
 # The verdict on a file, from the hashes in the columns `expected` and `observed`.
 HASH_RESULT = """CASE WHEN expected IS NULL THEN 'unlisted' WHEN observed IS NULL THEN 'missing'
@@ -199,25 +200,20 @@ def retained_items(runs: DataFrame, files: DataFrame) -> DataFrame:
     stored = files.where("path LIKE 'raw/%.json' AND content IS NOT NULL").selectExpr(
         "substr(path, 5, length(path) - 9) AS raw_hash", "content"
     )
-    elements = f"if(intact, {json_text.parse_elements('text')}, NULL)"
-    status = """CASE WHEN intact IS NULL THEN 'missing' WHEN NOT intact THEN 'mismatch'
-        WHEN index IS NULL THEN 'no_items' ELSE 'verified' END"""
-    return (
+    text = json_text.utf8_text("content")
+    wanted = (
         runs.select("raw_hash")
         .distinct()
         .join(stored, "raw_hash", "left")
-        .selectExpr(
-            "raw_hash",
-            "sha2(content, 256) = raw_hash AS intact",
-            f"{json_text.utf8_text('content')} AS text",
-        )
-        .selectExpr("raw_hash", "intact", f"posexplode_outer({elements}) AS (index, element)")
-        .hint("rebalance", "raw_hash", "index")
-        .selectExpr(
-            "raw_hash", "nvl(index + 1L, 0) AS line", f"{status} AS status",
-            f"{strict(member('element', 'event_id'), 'STRING')} AS event_id",
-            f"{json_text.canonical('element')} AS item",
-        )
+        .selectExpr("raw_hash", "sha2(content, 256) = raw_hash AS intact", "content")
+        .selectExpr("raw_hash", "intact", f"if(intact, {text}, NULL) AS text")
+    )
+    status = """CASE WHEN intact IS NULL THEN 'missing' WHEN NOT intact THEN 'mismatch'
+        WHEN index IS NULL THEN 'no_items' ELSE 'verified' END"""
+    return array_elements(wanted).selectExpr(
+        "raw_hash", "nvl(index + 1L, 0) AS line", f"{status} AS status",
+        f"{strict(member('element', 'event_id'), 'STRING')} AS event_id",
+        f"{json_text.canonical('element')} AS item",
     )
 
 

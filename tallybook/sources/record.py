@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from tallybook.sources.files import Folder
 
@@ -16,7 +16,11 @@ class Record:
 
     def read(self) -> dict:
         """The current value; empty if there is no revision yet."""
-        return self._latest()[1]
+        return self._value(self._last_revision())
+
+    def history(self) -> Iterator[dict]:
+        """Every value so far, the newest first, each read only when it is asked for."""
+        return map(self._value, range(self._last_revision(), 0, -1))
 
     def update(self, change: Callable[[dict], dict]) -> dict:
         """Replace the value by `change(value)` and return the result.
@@ -24,20 +28,23 @@ class Record:
         If another writer gets there first, `change` is applied again to what that writer left.
         """
         while True:
-            revision, value = self._latest()
+            revision = self._last_revision()
+            value = self._value(revision)
             changed = change(value)
             if changed == value:
                 return value
             if self.folder.create_text(self._file(revision + 1), json.dumps(changed)):
                 return changed
 
-    def _latest(self) -> tuple[int, dict]:
+    def _last_revision(self) -> int:
         """Revisions have no gaps, so the last is found by doubling and bisecting, not listing."""
         beyond = 1
         while not self._is_unused(beyond):
             beyond *= 2
-        revision = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._is_unused) - 1
-        return revision, json.loads(self.folder.read_text(self._file(revision))) if revision else {}
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=self._is_unused) - 1
+
+    def _value(self, revision: int) -> dict:
+        return json.loads(self.folder.read_text(self._file(revision))) if revision else {}
 
     def _is_unused(self, revision: int) -> bool:
         return not self.folder.exists(self._file(revision))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions import exprs, json_text
+from tallybook.functions.oversized import with_parsed
 from tallybook.operators.skew import lookup_join, running_sums, with_position
 from tallybook.session import configure
-from tallybook.sources.scratch import stage
+from tallybook.sources.scratch import checkpoint, stage
 
 # The file name endings by which Spark recognises compressed text.
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
@@ -73,15 +74,32 @@ def read_array_batch(spark: SparkSession, path: str) -> DataFrame:
     One task splits each file, and others print its elements; large batches belong in JSON Lines or
     Parquet. A file that is no JSON array fails the read, since its items cannot be told apart.
     """
-    given = json_text.parse_elements("value")
-    items = f"coalesce({given}, raise_error(concat('not a JSON array: ', file)))"
+    files = configure(spark).read.text(path, wholetext=True)
     elements = (
-        configure(spark)
-        .read.text(path, wholetext=True)
-        .selectExpr("value", "_metadata.file_path AS file")
-        .selectExpr("file", f"posexplode({items}) AS (index, element)")
-        .hint("rebalance", "file", "index")
+        array_elements(files.selectExpr("_metadata.file_path AS file", "value AS text"))
+        .where("if(is_array, index IS NOT NULL, raise_error(concat('not a JSON array: ', file)))")
         .selectExpr("file", "index", f"{json_text.canonical('element')} AS raw")
     )
     numbered = with_position(stage(elements, "array_items"), ["file", "index"], "line")
     return numbered.select("line", "raw")
+
+
+def array_elements(files: DataFrame) -> DataFrame:
+    """Replace each row's `text` by `is_array`, and by each `index` and `parse_exact` `element`.
+
+    A text without elements gives one row, with nulls. The elements of one text are dealt out to
+    many tasks.
+    """
+    keep = [name for name in files.columns if name != "text"]
+    split = (
+        files.selectExpr("*", f"explode(array({json_text.parse_elements('text')})) AS elements")
+        .selectExpr("*", "elements IS NOT NULL AS split", "if(split, NULL, text) AS rest")
+        .selectExpr(*keep, "split", "rest", "posexplode_outer(elements) AS (index, element)")
+    )
+    return (
+        with_parsed(checkpoint(split.hint("rebalance", *keep, "index")), "rest")
+        .selectExpr("*", "try_cast(parsed AS array<variant>) AS rescued")
+        .selectExpr("*", "split OR rescued IS NOT NULL AS is_array")
+        .selectExpr(*keep, "is_array", "index", "element", "posexplode_outer(rescued)")
+        .selectExpr(*keep, "is_array", "nvl(index, pos) AS index", "nvl(element, col) AS element")
+    )

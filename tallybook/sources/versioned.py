@@ -6,10 +6,9 @@ invisible, and committing a version twice does nothing. Nothing is overwritten o
 has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +19,7 @@ from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
 from tallybook.sources.files import Folder
 from tallybook.sources.parquet import write_table
+from tallybook.sources.record import Record
 
 # A part of a keyed table is divided into buckets of about this size, and so many at most.
 BUCKET_BYTES = 2 << 20
@@ -32,37 +32,47 @@ class AppendTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._commits = Record(self.folder, "commits")
 
-    def versions(self) -> list[int]:
-        """The committed versions, in rising order."""
-        return [int(path.removeprefix("commits/")) for path in self.folder.find("commits/*")]
+    def versions(self, after: int = -1) -> list[int]:
+        """The committed versions after one, in rising order. Earlier markers are not read."""
+        newest_first = (marker["version"] for marker in self._commits.history())
+        return sorted(takewhile(lambda version: version > after, newest_first))
+
+    def has(self, version: int) -> bool:
+        return version in self.versions(after=version - 1)
+
+    def last_version(self) -> int:
+        """The newest committed version, or -1."""
+        return self._commits.read().get("version", -1)
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        return self.last_version() + 1
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as `version`, unless that version is there already."""
-        known = self.versions()
-        if version in known:
-            return
-        if version < max(known, default=0):
+        if version <= self.last_version():
+            if self.has(version):
+                return
             raise Refused(f"version {version} is out of order in {self.folder.location}")
-        marker = {"schema": rows.schema.jsonValue(), "changes": self._write(version, rows)}
-        marker |= self._layout(version, marker, known[-1:])
-        self.folder.create_text(f"commits/{version:012d}", json.dumps(marker))
+        changes = self._write(version, rows)
+        marker = {"version": version, "schema": rows.schema.jsonValue(), "changes": changes}
+        marker |= self._layout(marker)
+        self._commits.update(lambda last: last if last.get("version") == version else marker)
 
     def read(self) -> DataFrame:
         """All rows of all versions."""
-        changes = [self._marker(version)["changes"] for version in self.versions()]
-        return self._scan(self._latest(), changes)
+        return self._scan(self._latest(), [marker["changes"] for marker in self._commits.history()])
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        marker = self._marker(version)
+        marker = self._latest(before=version + 1)
+        if marker["version"] != version:
+            raise NotFound(f"{self.folder.location} has no version {version}")
         return self._scan(marker, [marker["changes"]])
 
-    def _layout(self, version: int, marker: dict, previous: list[int]) -> dict:
-        """What else the marker of a new version says, given the version before it, if any."""
+    def _layout(self, marker: dict) -> dict:
+        """What else the marker of a new version says."""
         return {}
 
     def _write(self, version: int, rows: DataFrame, buckets: int = 1) -> dict:
@@ -72,14 +82,14 @@ class AppendTable:
         filled = [int(path.removeprefix("bucket=")) for path in part.find("bucket=*")]
         return {"folder": name, "bytes": part.size(), "buckets": buckets, "filled": filled}
 
-    def _marker(self, version: int) -> dict:
-        return json.loads(self.folder.read_text(f"commits/{version:012d}"))
+    def _marker(self, before: int | None) -> dict | None:
+        markers = self._commits.history()
+        return next((m for m in markers if before is None or m["version"] < before), None)
 
     def _latest(self, before: int | None = None) -> dict:
-        known = [version for version in self.versions() if before is None or version < before]
-        if not known:
-            raise NotFound(f"nothing has been committed to {self.folder.location}")
-        return self._marker(known[-1])
+        if marker := self._marker(before):
+            return marker
+        raise NotFound(f"nothing has been committed to {self.folder.location}")
 
     def _scan(self, marker: dict, parts: list[dict], touched: list[int] | None = None) -> DataFrame:
         """The rows of the parts, or of just those buckets that some of MAX_BUCKETS fall into."""
@@ -151,12 +161,12 @@ class KeyedTable(AppendTable):
 
     def superseded_by(self, version: int, rows: DataFrame) -> DataFrame:
         """The rows that held the keys of `rows` before `version`; none if it is the first."""
-        if min(self.versions(), default=version) >= version:
+        if not self._marker(before=version):
             return rows.limit(0)
         return self.read(rows.selectExpr(*self.key), before=version)
 
-    def _layout(self, version: int, marker: dict, previous: list[int]) -> dict:
-        parts = [*(part for v in previous for part in self._marker(v)["parts"]), marker["changes"]]
+    def _layout(self, marker: dict) -> dict:
+        parts = [*self._commits.read().get("parts", []), marker["changes"]]
         sizes = [max(part["bytes"], BUCKET_BYTES) for part in reversed(parts)]
         due = [n for n, sum_ in enumerate(accumulate(sizes)) if sum_ >= self.merge_every * sizes[n]]
         merging = parts[-1 - max(due, default=0) :]
@@ -171,7 +181,7 @@ class KeyedTable(AppendTable):
         if buckets > 1:
             rows = rows.selectExpr("*", self._bucket(buckets)).hint("rebalance", "bucket")
             rows = rows.sortWithinPartitions("bucket", *self.key)
-        return {"parts": [*parts[: -len(merging)], self._write(version, rows, buckets)]}
+        return {"parts": [*parts[: -len(merging)], self._write(marker["version"], rows, buckets)]}
 
     def _bucket(self, buckets: int) -> str:
         return f"pmod(xxhash64({', '.join(self.lookup)}), {buckets}) AS bucket"

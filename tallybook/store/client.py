@@ -20,11 +20,11 @@ from tallybook.operators.unions import side_by_side
 from tallybook.session import configure
 from tallybook.sources.files import Folder, read_files
 from tallybook.sources.parquet import local_table
+from tallybook.sources.record import Record
 from tallybook.sources.scratch import staged
 from tallybook.sources.tables import SCHEMAS
 from tallybook.store import manifest
 from tallybook.store.archive import Archive
-from tallybook.store.record import Record
 from tallybook.store.run import FAIL_BEFORE_PUBLISH, Run, now, run_id_for
 
 

@@ -62,7 +62,7 @@ def commit_state(table: KeyedTable, version: int, changed: DataFrame) -> None:
     Spark saves its state only as these rows are consumed. So when a micro-batch is repeated whose
     table commit had already gone through, they are still read to the end.
     """
-    if version in table.versions():
+    if table.has(version):
         changed.write.format("noop").mode("append").save()
     else:
         table.commit(version, changed)

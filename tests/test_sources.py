@@ -12,8 +12,8 @@ from tallybook.errors import NotFound, Refused
 from tallybook.sources import scratch, text_batches
 from tallybook.sources.files import Folder, hash_files
 from tallybook.sources.parquet import local_table, write_table
+from tallybook.sources.record import Record
 from tallybook.sources.versioned import AppendTable, KeyedTable
-from tallybook.store.record import Record
 from tests.samples import rows
 
 
@@ -49,8 +49,10 @@ def test_array_files_keep_every_element(spark, tmp_path):
     (tmp_path / "a.json").write_text('[{"b": 2.0, "a": 2},\n null]')
     (tmp_path / "b.json").write_text("[]")
     (tmp_path / "c.json").write_text('["x"]')
+    deep = "[" * 1100 + "]" * 1100
+    (tmp_path / "d.json").write_text(f"[{deep}, null]")
     read = text_batches.read_array_batch(spark, str(tmp_path))
-    assert rows(read) == [(1, '{"a":2,"b":2.0}'), (2, "null"), (3, '"x"')]
+    assert rows(read) == list(enumerate(['{"a":2,"b":2.0}', "null", '"x"', deep, "null"], start=1))
 
 
 # These files are corrupted on purpose, and made up for the test.
