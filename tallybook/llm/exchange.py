@@ -27,7 +27,7 @@ ENTRIES_PER_BUCKET = 1 << 20
 Entries = dict[str, np.ndarray]
 
 _MAX_BLOCKS_PER_TASK = 1 << 20
-_SEVEN_BIT_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
+_SIZE_LIMITS = [1 << bits for bits in range(0, 64, 7)]
 _BLOCK_SCHEMA = (
     "address bigint, n_entries bigint, doc_ids array<bigint>, row_keys array<string>,"
     " counts array<bigint>, vocabulary binary, words binary"
@@ -49,12 +49,13 @@ class WordBlock:
 
     @classmethod
     def read(cls, stored: pa.Table) -> "WordBlock":
+        planes = from_binary(stored["words"])[0].reshape(4, -1)
         return cls(
             stored["doc_ids"][0].values,
             stored["row_keys"][0].values,
             bounds_of(stored["counts"][0].values.to_numpy()),
             from_binary(stored["vocabulary"])[0].view(np.uint64),
-            _decode(from_binary(stored["words"])[0])[0],
+            np.ascontiguousarray(planes.T).view("<i4").ravel(),
         )
 
     def hashes(self) -> np.ndarray:
@@ -163,8 +164,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     first = TaskContext.get().partitionId() * _MAX_BLOCKS_PER_TASK
     for address, chunk in enumerate(chunks(batches), first):
         words = Words.of(chunk["text"])
-        # Numbered as they first appear, so that frequent words get short numbers.
+        # Numbered as they first appear, frequent words get small numbers. With all lowest bytes
+        # together, then all second ones and so on, those compress well.
         places, vocabulary = pd.factorize(words.hashes())
+        planes = places.astype("<i4").view(np.uint8).reshape(-1, 4).T
         whole = np.array([0, len(chunk)])
         yield {
             "address": [address],
@@ -173,7 +176,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             "row_keys": to_lists(chunk["row_key"], whole),
             "counts": to_lists(words.counts, whole),
             "vocabulary": [vocabulary.tobytes()],
-            "words": [_encode(places)[0].tobytes()],
+            "words": [planes.tobytes()],
         }
 
 
@@ -184,24 +187,30 @@ def _by_address(addresses: np.ndarray) -> np.ndarray:
 
 def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of the values' 64 bits as unsigned LEB128."""
-    rest = values.view(np.uint64)
-    bounds = bounds_of(np.searchsorted(_SEVEN_BIT_LIMITS, rest, "right") + 1)
-    data, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    values = values.view(np.uint64)
+    longer, sizes = np.flatnonzero(values > 0x7F), np.ones(len(values), np.uint8)
+    rest = values[longer]
+    sizes[longer] = sum((rest >= limit).view(np.uint8) for limit in _SIZE_LIMITS)
+    bounds = bounds_of(sizes)
+    data, at = np.repeat(values.astype(np.uint8), sizes), bounds[longer]
     while len(at):
-        data[at] = rest.astype(np.uint8) | 0x80
+        data[at] |= 0x80
+        at, rest = at + 1, rest >> 7
+        data[at] = rest
         longer = np.flatnonzero(rest > 0x7F)
-        at, rest = at[longer] + 1, rest[longer] >> 7
-    data[bounds[1:] - 1] &= 0x7F
+        at, rest = at[longer], rest[longer]
     return data, bounds
 
 
 def _decode(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values that `_encode` wrote, and the place of each one's last byte."""
     last = np.flatnonzero(data < 0x80)
-    values, sizes = data[last].astype(np.int64), np.diff(last, prepend=-1)
-    longer, back = np.flatnonzero(sizes > 1), 1
+    values = data[last].astype(np.int64)
+    longer = np.flatnonzero(np.roll(data, 1)[last] > 0x7F)
+    at = last[longer] - 1
     while len(longer):
-        values[longer] = values[longer] << 7 | data[last[longer] - back] & 0x7F
-        back += 1
-        longer = longer[sizes[longer] > back]
+        values[longer] = values[longer] << 7 | data[at] & 0x7F
+        at -= 1
+        further = np.flatnonzero(data[at] > 0x7F)
+        longer, at = longer[further], at[further]
     return values, last

@@ -12,7 +12,8 @@ column for each shingle. Bounds derived from the sets' sizes discard what cannot
    the bound for their sizes. It reports one edge per row, not the pairs.
 
 So that a huge group of near copies does not cost all its tiles, a first sweep multiplies each
-block only with the largest that it meets. The second skips tiles within a group so connected.
+block only with the largest that it meets. The second takes the blocks that met any other, cuts
+them anew by the groups so connected, and skips the tiles within a group.
 """
 
 from collections.abc import Generator, Iterator
@@ -84,13 +85,20 @@ def similar_documents(
     with scratch_folder(docs.sparkSession) as folder:
         rows = _matrix_rows(docs, shingle_words, min_percent, folder)
         sets = save(_distinct_sets(rows), "sets", folder)
-        members = sets.selectExpr("set_id", "size", "anchor", "set_id AS group_id")
+        unsettled = sets.withColumn("group_id", F.col("set_id"))
+        groups = unsettled.select("set_id", "group_id").limit(0)
         for choose_tiles in [_all_tiles] if count_links else [_hub_tiles, _all_tiles]:
-            blocks = save(_blocks(sets, members, block_entries), "blocks", folder)
-            tiles = choose_tiles(save(_meetings(blocks, min_percent), "meetings", folder))
-            found = save(_products(blocks, tiles, min_percent), "edges", folder)
-            members = save(_regrouped(members, found), "members", folder)
-        return save(_per_row(rows, sets, members, found if count_links else None), "components")
+            blocks = save(_blocks(unsettled, block_entries), "blocks", folder)
+            meetings = save(_meetings(blocks, min_percent), "meetings", folder)
+            meeting = blocks.join(meetings.select("block").distinct(), "block")
+            meeting = save(meeting.select("block", "sets"), "meeting", folder)
+            found = _products(blocks, meeting, choose_tiles(meetings), min_percent)
+            found = save(found, "edges", folder)
+            edges = found.selectExpr("set_id AS node", "root AS other").union(groups)
+            groups = connected_components(edges).toDF("set_id", "group_id")
+            unsettled = _with_group(meeting.selectExpr("inline(sets)"), groups)
+        result = _per_row(rows, _with_group(sets, groups), found if count_links else None)
+        return save(result, "components")
 
 
 def drop_near_duplicates(docs: DataFrame, **similarity: int) -> DataFrame:
@@ -194,15 +202,15 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(sets: DataFrame, members: DataFrame, block_entries: int) -> DataFrame:
+def _blocks(sets: DataFrame, block_entries: int) -> DataFrame:
     """Rows of (block, label, mixed, entries, sets).
 
     A mixed block holds several groups. Other blocks share their label if they share their group.
     """
-    weight = f"greatest(size, {_MIN_ROW_ENTRIES})"
-    places = running_sums(members, ["anchor"], ["group_id", "size", "set_id"], filled=weight)
+    order, weight = ["group_id", "size", "set_id"], f"greatest(size, {_MIN_ROW_ENTRIES})"
+    places = running_sums(sets.select("anchor", *order), ["anchor"], order, filled=weight)
     return (
-        places.selectExpr("set_id", "group_id", f"filled DIV {block_entries} AS part")
+        places.selectExpr("set_id", f"filled DIV {block_entries} AS part")
         .join(sets, "set_id")
         .groupBy("anchor", "part")
         .agg(
@@ -211,7 +219,7 @@ def _blocks(sets: DataFrame, members: DataFrame, block_entries: int) -> DataFram
                 "min(group_id) AS group_id",
                 "min(group_id) < max(group_id) AS mixed",
                 "sum(size) AS entries",
-                "collect_list(struct(set_id, size, copies, shingles)) AS sets",
+                "collect_list(struct(set_id, size, copies, anchor, shingles)) AS sets",
             )
         )
         .selectExpr("block", "if(mixed, -1 - block, group_id) AS label", "mixed", "entries", "sets")
@@ -265,13 +273,13 @@ def _all_tiles(meetings: DataFrame) -> DataFrame:
     )
 
 
-def _products(blocks: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
-    """Rows of (set_id, root, n_links) for each set with links in a tile.
+def _products(blocks: DataFrame, meeting: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """Rows of (set_id, root, n_links) for each set with links within its block or in a tile.
 
     The larger block of a tile is joined on last, so that its copies are not shuffled.
     """
-    smaller = lookup_join(tiles, blocks.select("block", "sets"), ["block"], "inner")
-    larger = blocks.selectExpr("block AS partner", "sets AS others")
+    smaller = lookup_join(tiles, meeting, ["block"], "inner")
+    larger = meeting.selectExpr("block AS partner", "sets AS others")
     across = lookup_join(smaller, larger, ["partner"], "inner").select("sets", "others")
     within = blocks.where("mixed").selectExpr("sets", "NULL")
     schema = "set_id bigint, root bigint, n_links bigint"
@@ -310,20 +318,13 @@ def _multiply(percent: int, sets: pa.StructArray, others: pa.StructArray | None)
     return np.stack([ids, ids[order[roots[ranks]]], n_links])[:, n_links > 0]
 
 
-def _regrouped(members: DataFrame, found: DataFrame) -> DataFrame:
-    edges = found.selectExpr("set_id AS node", "root AS other")
-    roots = connected_components(edges.union(members.select("set_id", "group_id")))
-    return members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").selectExpr(
-        "set_id", "size", "anchor", "nvl(root, set_id) AS group_id"
-    )
+def _with_group(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    return sets.join(groups, "set_id", "left").withColumn("group_id", F.nvl("group_id", "set_id"))
 
 
-def _per_row(
-    rows: DataFrame, sets: DataFrame, members: DataFrame, links: DataFrame | None
-) -> DataFrame:
+def _per_row(rows: DataFrame, sets: DataFrame, links: DataFrame | None) -> DataFrame:
     rows = rows.select("row_key", "doc_id", "size", "fingerprint")
-    sets = sets.select("set_id", "fingerprint", "copies", "first")
-    sets = sets.join(members.select("set_id", "group_id"), "set_id")
+    sets = sets.select("set_id", "group_id", "fingerprint", "copies", "first")
     firsts = sets.groupBy("group_id").agg(F.min("first").alias("first"))
     sets = lookup_join(sets.drop("first"), firsts, ["group_id"], "inner")
     counted = []
