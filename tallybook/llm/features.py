@@ -1,7 +1,9 @@
 """Hashed n-gram features, and the bounded labelled samples that classifiers are fitted to."""
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 from tallybook.llm.arrays import from_lists, mix, owners, sums, tally, to_lists
 from tallybook.llm.documents import bounded_sample, texts
 from tallybook.llm.linear import SparseRows
-from tallybook.llm.tasks import Columns, map_chunks
+from tallybook.llm.tasks import Columns, map_chunks, map_partitions
 from tallybook.llm.words import Words
 
 # Features outnumber words several times, so they are made from smaller chunks of text.
 FEATURE_CHUNK_BYTES = 1 << 20
 
+Model = TypeVar("Model")
+
 _SAMPLE_SCHEMA = (
     "doc_id bigint, lot bigint, targets array<boolean>, columns array<int>, values array<float>"
 )
@@ -72,24 +76,37 @@ def labelled_sample(
     return chosen.groupBy("doc_id", *targets).agg(F.min("text").alias("text"))
 
 
-def training_rows(
-    sample: DataFrame, featurise: Callable[[pa.Array], SparseRows], targets: list[str]
-) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """Featurise a bounded sample on the executors and collect it, with its targets as columns.
+def fit_to_sample(
+    sample: DataFrame,
+    featurise: Callable[[pa.Array], SparseRows],
+    targets: list[str],
+    fit: Callable[[SparseRows, np.ndarray, np.ndarray], Model],
+) -> Model:
+    """Featurise a bounded sample in parallel, fit to it in one task, and collect only the model.
 
-    The third result is a hash of each text. Folds drawn from it keep copies together.
+    `fit` is given the rows, their targets as columns, and a hash of each text. Folds drawn from
+    that hash keep copies together.
     """
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        table = pa.Table.from_batches(batches).sort_by("doc_id")[:-1]
+        columns, bounds = from_lists(table["columns"].combine_chunks())
+        values, _ = from_lists(table["values"].combine_chunks())
+        labels = table["targets"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        rows = SparseRows(bounds, columns, values, featurise(pa.array([""])).width)
+        model = fit(rows, labels.reshape(-1, len(targets)), table["lot"].to_numpy())
+        yield {"model": [pickle.dumps(model)]}
+
     narrow = sample.select(
         "doc_id", "text", F.xxhash64("text").alias("lot"), F.array(*targets).alias("targets")
     )
     work = partial(_featurised, featurise)
-    found = map_chunks(narrow, work, _SAMPLE_SCHEMA, budget=FEATURE_CHUNK_BYTES)
-    table = found.toArrow().sort_by("doc_id")
-    columns, bounds = from_lists(table["columns"].combine_chunks())
-    values, _ = from_lists(table["values"].combine_chunks())
-    labels = table["targets"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    rows = SparseRows(bounds, columns, values, featurise(pa.array([""])).width)
-    return rows, labels.reshape(-1, len(targets)), table["lot"].to_numpy()
+    featurised = map_chunks(narrow, work, _SAMPLE_SCHEMA, budget=FEATURE_CHUNK_BYTES)
+    # A row of nulls, which sorts last, makes sure that even an empty sample has a task to fit in.
+    blank = sample.sparkSession.range(1).select()
+    gathered = featurised.repartition(1).unionByName(blank, allowMissingColumns=True).coalesce(1)
+    ((model,),) = map_partitions(gathered, fit_all, "model binary").collect()
+    return pickle.loads(model)
 
 
 def _featurised(featurise: Callable[[pa.Array], SparseRows], chunk: pa.RecordBatch) -> Columns:

@@ -54,12 +54,7 @@ def train_quality(
     See `features.labelled_sample` for odd labels. Without any, every probability is one half.
     """
     sample = features.labelled_sample(docs, labels, ["quality"], max_rows)
-    rows, targets, lots = features.training_rows(sample, _text_features, ["quality"])
-    good, spared = targets[:, 0], lots % _CALIBRATION_FOLDS == 0
-    fitted = rows.take(~spared)
-    recurring = np.bincount(fitted.columns, minlength=rows.width) > 1
-    model = fit_logistic(fitted, good[~spared], _PENALTY, recurring)
-    return calibrated(model, rows.take(spared), good[spared])
+    return features.fit_to_sample(sample, _text_features, ["quality"], _fit)
 
 
 def score_quality(
@@ -82,6 +77,14 @@ def keep_good(docs: DataFrame, model: Logistic, thresholds: Thresholds = Thresho
     return filter_chunks(docs, partial(_is_kept, model, thresholds), features.FEATURE_CHUNK_BYTES)
 
 
+def _fit(rows: SparseRows, targets: np.ndarray, lots: np.ndarray) -> Logistic:
+    good, spared = targets[:, 0], lots % _CALIBRATION_FOLDS == 0
+    fitted = rows.take(~spared)
+    recurring = np.bincount(fitted.columns, minlength=rows.width) > 1
+    model = fit_logistic(fitted, good[~spared], _PENALTY, recurring)
+    return calibrated(model, rows.take(spared), good[spared])
+
+
 def _scored(model: Logistic, thresholds: Thresholds, chunk: pa.RecordBatch) -> Columns:
     words = Words.of(chunk["text"], lower=False)
     return {

@@ -7,6 +7,7 @@ did not see the row, so a later model learns to trust them only as far as they h
 
 import re
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ def train_chain(
     See `features.labelled_sample` for odd labels. Without any, every probability is one half.
     """
     sample = features.labelled_sample(docs, labels, categories, max_rows)
-    return _fit(categories, *features.training_rows(sample, _features, categories))
+    return features.fit_to_sample(sample, _features, categories, partial(_fit, categories))
 
 
 def train_chain_from_flags(
@@ -83,7 +84,7 @@ def train_chain_from_flags(
         cued = F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b")
         sample = sample.withColumn(category, F.col("toxic") & F.nvl(cued, F.lit(False)))
     categories = [*cues, "toxic"]
-    return _fit(categories, *features.training_rows(sample, _features, categories))
+    return features.fit_to_sample(sample, _features, categories, partial(_fit, categories))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
