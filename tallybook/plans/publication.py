@@ -85,7 +85,9 @@ def compare_snapshots(spark: SparkSession, data_dir: str, baseline: str = "b1")
     published = {run.scenario: run.run_id for run in runs if run.status == "published"}
     before = published.pop(baseline, None)
     comparisons = [
-        store.compare(before, after).withColumn("after_batch", F.lit(name))
+        store.compare(before, after)
+        .drop("before_fingerprint", "after_fingerprint")
+        .withColumn("after_batch", F.lit(name))
         for name, after in (published.items() if before else ())
     ]
     return union_all(local_table(spark, [], _COMPARISON_SCHEMA), *comparisons)
