@@ -53,9 +53,9 @@ BLOCK_ENTRIES = 1 << 18
 
 # Every row counts as so many entries at least, which bounds the rows of a block too.
 _MIN_ROW_ENTRIES = 256
-# Columns are counted under keys with this many bits more than their number needs. Sharing a key
-# can only make a column seem more frequent, which costs work but no link.
-_SPARE_KEY_BITS = 6
+# Columns are counted under short keys, of which there are this many for each word of the corpus.
+# Sharing a key can only make a column seem more frequent, which costs work but no link.
+_KEYS_PER_WORD = 32
 _ROWS_SCHEMA = (
     "row bigint, row_key string, doc_id bigint, size bigint, fingerprint binary, anchor bigint,"
     " shingles array<bigint>"
@@ -88,7 +88,7 @@ def similar_documents(
         unsettled = sets.withColumn("group_id", F.col("set_id"))
         groups = unsettled.select("set_id", "group_id").limit(0)
         for choose_tiles in [_all_tiles] if count_links else [_hub_tiles, _all_tiles]:
-            blocks = save(_blocks(unsettled, block_entries), "blocks", folder)
+            blocks = save(_blocks(unsettled, block_entries), "blocks", folder, bucket_by="block")
             meetings = save(_meetings(blocks, min_percent), "meetings", folder)
             meeting = blocks.join(meetings.select("block").distinct(), "block")
             meeting = save(meeting.select("block", "sets"), "meeting", folder)
@@ -120,9 +120,9 @@ def drop_near_duplicates(docs: DataFrame, **similarity: int) -> DataFrame:
 def _matrix_rows(docs: DataFrame, shingle_words: int, percent: int, folder: str) -> DataFrame:
     with scratch_folder(docs.sparkSession) as block_folder:
         blocks, entries = exchange.word_blocks(docs, block_folder)
-        key_bits = entries.bit_length() + _SPARE_KEY_BITS
+        hashes_per_key = 2**64 // (_KEYS_PER_WORD * max(1, entries))
         inquiry = Inquiry(
-            partial(_pruned_rows, shingle_words, percent, key_bits),
+            partial(_pruned_rows, shingle_words, percent, hashes_per_key),
             ("count",),
             _column_counts,
             ("count",),
@@ -137,7 +137,7 @@ def _column_counts(questions: Entries) -> Entries:
 
 
 def _pruned_rows(
-    shingle_words: int, percent: int, key_bits: int, address: int, stored: pa.Table
+    shingle_words: int, percent: int, hashes_per_key: int, address: int, stored: pa.Table
 ) -> Generator:
     """Each row's size and, if it may link, a fingerprint of its set.
 
@@ -150,7 +150,7 @@ def _pruned_rows(
     cells, _ = tally(owners(window_bounds) << 32 | ranks)
     bounds = np.searchsorted(cells, np.arange(len(block.bounds)) << 32)
     columns = cells & 0xFFFFFFFF
-    keys = (shingles >> (64 - key_bits)).view(np.int64)
+    keys = (shingles // hashes_per_key).view(np.int64)
     key_bounds = run_bounds(keys)
     key_of_cell = owners(key_bounds)[columns]
 
@@ -210,19 +210,19 @@ def _blocks(sets: DataFrame, block_entries: int) -> DataFrame:
     order, weight = ["group_id", "size", "set_id"], f"greatest(size, {_MIN_ROW_ENTRIES})"
     places = running_sums(sets.select("anchor", *order), ["anchor"], order, filled=weight)
     return (
-        places.selectExpr("set_id", f"filled DIV {block_entries} AS part")
+        places.selectExpr("set_id", f"xxhash64(anchor, filled DIV {block_entries}) AS block")
         .join(sets, "set_id")
-        .groupBy("anchor", "part")
+        .groupBy("block")
         .agg(
             *exprs(
-                "min(set_id) AS block",
+                "-1 - min(set_id) AS own_label",
                 "min(group_id) AS group_id",
                 "min(group_id) < max(group_id) AS mixed",
                 "sum(size) AS entries",
                 "collect_list(struct(set_id, size, copies, anchor, shingles)) AS sets",
             )
         )
-        .selectExpr("block", "if(mixed, -1 - block, group_id) AS label", "mixed", "entries", "sets")
+        .selectExpr("block", "if(mixed, own_label, group_id) AS label", "mixed", "entries", "sets")
     )
 
 
