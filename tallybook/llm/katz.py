@@ -15,8 +15,10 @@ import json
 from collections.abc import Generator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +70,7 @@ class KatzModel:
         comparison. A null or empty text is just the end. A model of no documents scores all as 0.
         """
         spark = docs.sparkSession
-        numbering = spark.sparkContext.broadcast(_Numbering(self.short_words))
+        numbering = spark.sparkContext.broadcast(pd.Index(self.short_words))
         inquire = partial(_score, numbering, self.discounts, self.n_tokens + self.n_distinct + 1)
         with scratch_folder(spark) as folder:
             blocks, _ = exchange.word_blocks(docs, folder)
@@ -103,7 +105,7 @@ def train_katz(docs: DataFrame, order: int = ORDER) -> KatzModel:
             blocks, entries = exchange.word_blocks(docs, block_folder)
             buckets = exchange.bucket_count(blocks, entries * max(1, order - 1))
             short_words = _frequent_words(blocks, buckets)
-            numbering = spark.sparkContext.broadcast(_Numbering(short_words))
+            numbering = spark.sparkContext.broadcast(pd.Index(short_words))
             counts = [
                 save(_counts(blocks, numbering, n, buckets), "counts", folder, bucket_by="address")
                 for n in range(1, order + 1)
@@ -135,28 +137,39 @@ def good_turing(spectrum: list[int]) -> list[float]:
     return shares
 
 
-class _Numbering:
-    """Numbers words and n-grams: with small numbers where they are frequent, else by hash."""
+class _Grams(NamedTuple):
+    """N-grams of one order: their distinct numbers, ascending, and each one's place among those."""
 
-    def __init__(self, short_words: np.ndarray):
-        self.ranks = np.argsort(short_words).astype(np.int32)
-        self.known = short_words[self.ranks]
+    numbers: np.ndarray
+    places: np.ndarray
 
-    def ngrams(self, block: WordBlock, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """For n from 0, the n-gram that ends at each token, and where the one before it is.
+    @classmethod
+    def of(cls, numbers: np.ndarray) -> "_Grams":
+        firsts, places = distinct(numbers)
+        return cls(numbers[firsts], places)
 
-        One more entry, the last, is the n-gram of ends that precedes every text.
-        """
-        numbers = _hashed(block.vocabulary)
-        places = find(self.known, numbers)
-        numbers[places >= 0] = _END + 1 + self.ranks[places[places >= 0]]
-        tokens = np.append(np.insert(numbers[block.words], block.bounds[1:], _END), _END)
-        before = np.arange(-1, len(tokens) - 1)
-        before[_token_bounds(block)] = -1
-        grams = [np.zeros_like(tokens), tokens]
-        while len(grams) <= order:
-            grams.append(_joined(grams[-1][before], grams[-1]))
-        return grams, before[:-1]
+    def at(self, tokens: np.ndarray | slice) -> np.ndarray:
+        return self.numbers[self.places[tokens]]
+
+
+def _ngrams(block: WordBlock, short_words: pd.Index, order: int) -> tuple[list[_Grams], np.ndarray]:
+    """For n from 0, the n-gram that ends at each token, and where the one before it is.
+
+    One more entry, the last, is the n-gram of ends that precedes every text. Frequent words and
+    n-grams get small numbers, and the others a hash.
+    """
+    hashed = _hashed(block.vocabulary)
+    ranks = short_words.get_indexer(hashed)
+    words = _Grams.of(np.append(np.where(ranks < 0, hashed, _END + 1 + ranks), _END))
+    ends = np.append(block.bounds[1:], len(block.words))
+    tokens = words.places[np.insert(block.words, ends, -1)]
+    before = np.arange(-1, len(tokens) - 1)
+    before[_token_bounds(block)] = -1
+    grams = [_Grams(np.zeros(1, np.int64), np.zeros_like(tokens)), _Grams(words.numbers, tokens)]
+    while len(grams) <= order:
+        shorter = grams[-1].at(slice(None))
+        grams.append(_Grams.of(_joined(shorter[before], shorter)))
+    return grams, before[:-1]
 
 
 def _token_bounds(block: WordBlock) -> np.ndarray:
@@ -217,15 +230,18 @@ def _counts(blocks: DataFrame, numbering: Broadcast, n: int, buckets: int) -> Da
     """
 
     def count(address: int, rows: pa.Table) -> Columns:
-        grams, before = numbering.value.ngrams(WordBlock.read(rows), n)
-        at, ranks = distinct(grams[n][:-1])
+        grams, before = _ngrams(WordBlock.read(rows), numbering.value, n)
+        counts = np.bincount(grams[n].places[:-1])
+        examples = np.empty_like(counts)
+        examples[grams[n].places[:-1]] = np.arange(len(before))
+        examples = examples[counts > 0]
         entries = {
-            "context": grams[n - 1][before[at]],
-            "suffix": grams[max(1, n - 1)][at],
-            "middle": grams[max(0, n - 2)][before[at]],
-            "count": np.bincount(ranks),
+            "context": grams[n - 1].at(before[examples]),
+            "suffix": grams[max(1, n - 1)].at(examples),
+            "middle": grams[max(0, n - 2)].at(before[examples]),
+            "count": counts[counts > 0],
         }
-        return exchange.pack(grams[n][at] % buckets, address, entries)
+        return exchange.pack(grams[n].numbers[np.flatnonzero(counts)] % buckets, address, entries)
 
     def add(bucket: int, parcels: pa.Table) -> Columns:
         parts = exchange.unpack(parcels)
@@ -259,12 +275,11 @@ def _lookup(inquire: partial, columns: tuple[str, ...], buckets: int) -> Inquiry
     return Inquiry(inquire, (), answer, columns, buckets)
 
 
-def _keys(grams: dict[int, np.ndarray]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+def _keys(grams: dict[int, _Grams]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """The distinct keys of n-grams, given by ascending n, and each n-gram's place among them."""
-    found = {n: distinct(numbers) for n, numbers in grams.items()}
-    keys = [grams[n][at] | (n << _NUMBER_BITS) for n, (at, _) in found.items()]
+    keys = [level.numbers | (n << _NUMBER_BITS) for n, level in grams.items()]
     offsets = bounds_of([len(part) for part in keys])
-    places = {n: ranks + offset for (n, (_, ranks)), offset in zip(found.items(), offsets)}
+    places = {n: grams[n].places + offset for n, offset in zip(grams, offsets)}
     return np.concatenate(keys), places
 
 
@@ -278,12 +293,12 @@ def _context_sums(
         yield {"key": np.zeros(0, np.int64)}
         lower = np.zeros(len(counts))
     else:
-        keys, places = _keys({n - 2: grams["middle"], n - 1: grams["suffix"]})
+        keys, places = _keys({n - 2: _Grams.of(grams["middle"]), n - 1: _Grams.of(grams["suffix"])})
         known = yield {"key": keys}
         lower = _discounted(known["count"][places[n - 1]], discounts[n - 2])
         lower /= known["total"][places[n - 2]]
 
-    keys, places = _keys({n - 1: grams["context"], n: _numbers(n, grams)})
+    keys, places = _keys({n - 1: _Grams.of(grams["context"]), n: _Grams.of(_numbers(n, grams))})
     by_context = partial(np.bincount, places[n - 1], minlength=len(keys))
     entries = {
         "key": keys,
@@ -332,8 +347,8 @@ class _Tokens:
         context = self.places[n - 1][self.before[tokens]]
         counts, totals = self.known["count"][self.places[n][tokens]], self.known["total"][context]
         found, unseen = _discounted(counts, self.discounts[n - 1]) / totals.clip(1), counts == 0
-        weights = np.where(totals, self.known["weight"][context].view(np.float64), 1.0)
-        found[unseen] = weights[unseen] * self.probability(n - 1, tokens[unseen])
+        weights = np.where(totals[unseen], self.known["weight"][context[unseen]].view(float), 1.0)
+        found[unseen] = weights * self.probability(n - 1, tokens[unseen])
         return found
 
 
@@ -341,7 +356,7 @@ def _score(
     numbering: Broadcast, discounts: list[list[float]], add_one_total: int, _: int, rows: pa.Table
 ) -> Generator:
     block, order = WordBlock.read(rows), len(discounts)
-    grams, before = numbering.value.ngrams(block, order)
+    grams, before = _ngrams(block, numbering.value, order)
     keys, places = _keys(dict(enumerate(grams)))
     known = yield {"key": keys}
     bounds, counts = _token_bounds(block), known["count"][places[1][:-1]]
