@@ -9,7 +9,6 @@ import json
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
-from contextlib import suppress
 from dataclasses import asdict
 from datetime import date
 
@@ -17,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.catalog import named_queries, named_query
-from tallybook.errors import NotFound, TallybookError
+from tallybook.errors import TallybookError
 from tallybook.functions import json_text
+from tallybook.jobs.change_feed import write_change_feed
 from tallybook.jobs.incremental import Ledger
 from tallybook.jobs.rebuild import rebuild
 from tallybook.jobs.report import LEDGER_TABLES, REPORT_TABLES, Report
@@ -141,6 +141,15 @@ def _compare(spark: SparkSession, args: Namespace) -> None:
     _deliver(Store(spark, args.store).compare(args.before, args.after), args)
 
 
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Write the events that a run adds, removes or rewrites against a publication."""
+    store = Store(spark, args.store)
+    base = store.snapshot(args.base) if args.base or store.active_run() else None
+    header, changes = write_change_feed(base, store.report(args.run), args.output)
+    _emit(header)
+    _deliver(changes, args)
+
+
 def _overview(spark: SparkSession, args: Namespace) -> None:
     """Show the active run, its summary and the orphaned snapshots."""
     store = Store(spark, args.store)
@@ -150,12 +159,11 @@ def _overview(spark: SparkSession, args: Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
-    """Show one run with its steps and error, and its summary and checks if it got that far."""
-    store, summary = Store(spark, args.store), None
-    run = store.run(args.run)
-    with suppress(NotFound):
-        summary = store.report(run.run_id).figures()
-    _emit({"run": asdict(run), "summary": summary})
+    """Show one run with its steps and error, and its summary, checks and exceptions if any."""
+    run, is_active, report = Store(spark, args.store).inspect(args.run)
+    _emit({"run": asdict(run), "is_active": is_active, "summary": report and report.figures()})
+    if report:
+        _deliver(report.table("exceptions").drop("subject"), args)
 
 
 def _runs(spark: SparkSession, args: Namespace) -> None:
@@ -285,8 +293,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("verify", _verify, "store", "run")
     command("compare", _compare, "store", "before", "after", options=[printing])
+    changes = command("changes", _changes, "store", "run", "output", options=[printing])
+    changes.add_argument("--base", help="compare with this published run, not the active one")
     command("overview", _overview, "store")
-    command("show", _show, "store", "run")
+    command("show", _show, "store", "run", options=[printing])
     command("runs", _runs, "store", options=[printing])
     command("history", _history, "store", options=[printing])
     retention = command("retention", _retention, "store", options=[printing])

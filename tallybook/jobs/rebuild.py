@@ -5,7 +5,7 @@ reads what the one before it stored, so the checks audit the files that will be
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -33,15 +33,23 @@ from tallybook.sources.scratch import scratch_path, staged
 TRANSFORM_VERSION = "tallybook-2"
 
 
-def rebuild(items: DataFrame, output: str, run_id: str | None = None) -> Report:
+def rebuild(
+    items: DataFrame,
+    output: str,
+    run_id: str | None = None,
+    begin: Callable[[str], None] = lambda step: None,
+) -> Report:
     """Evaluate a batch of (line, raw) into the new folder `output`.
 
     Everything is written whether or not the batch passes; the report says if it may be published.
+    `begin` is told the name of each step as it starts, and can stop the rebuild by raising.
     """
     report = Report(items.sparkSession, output)
     if report.folder.count("*"):
         raise Refused(f"the output folder {output} is not empty")
+    begin("validate")
     with staged(decode(items), "deliveries") as decoded, resolved(report, decoded) as conflicts:
+        begin("model")
         events = report.table("events").withColumnRenamed("input_line", "line")
         (delivery_findings, profile), findings, _, ledger_checks = concurrently(
             report.spark,
@@ -50,6 +58,7 @@ def rebuild(items: DataFrame, output: str, run_id: str | None = None) -> Report:
             lambda: write_orders(report, events),
             lambda: _records(_write_and_check_ledgers(report, events)),
         )
+    begin("reconcile")
     summary = {"run_id": run_id, "transform_version": TRANSFORM_VERSION, **profile}
     summary |= _verdict(report, union_all(findings, delivery_findings), ledger_checks)
     report.folder.create_text(SUMMARY_FILE, json.dumps(summary))

@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.errors import NotFound, Refused
-from tallybook.event_format import EVENT_ORDER
 from tallybook.operators import orders
-from tallybook.operators.skew import with_position
 from tallybook.session import configure
 from tallybook.sources.files import Folder
 from tallybook.sources.parquet import write_table
@@ -29,15 +27,16 @@ SUMMARY_FILE = "report.json"
 # Up to this many input lines are picked out by the scan itself, and more by a join with all input.
 MAX_LISTED_LINES = 1000
 
-SUMMARY_SCHEMA = """
+CHECKS_TYPE = """array<struct<id: string, unit: string, expected: bigint, observed: bigint,
+    difference: bigint, passed: boolean>>"""
+SUMMARY_SCHEMA = f"""
     run_id string, transform_version string, fingerprint string, can_publish boolean,
     input_count bigint, accepted_count bigint, duplicate_count bigint, invalid_count bigint,
     conflicting_count bigint, exception_count bigint,
     event_time_min timestamp, event_time_max timestamp, arrival_time_max timestamp,
     totals struct<booked_cents: bigint, captured_cents: bigint, refunded_cents: bigint,
         net_cents: bigint>,
-    checks array<struct<id: string, unit: string, expected: bigint, observed: bigint,
-        difference: bigint, passed: boolean>>"""
+    checks {CHECKS_TYPE}"""
 
 
 class Report:
@@ -97,18 +96,11 @@ class Report:
 
     def order_details(self, order_id: str | None = None) -> DataFrame:
         """One order, or all of them, with events and lines nested."""
-        parts = [self.table(name) for name in ("orders", "events", "order_lines")]
-        if order_id is not None:
-            self._require_order(order_id)
-            parts = [part.where(F.col("order_id") == order_id) for part in parts]
-        return orders.nested(*parts)
-
-    def order_events(self, order_id: str) -> DataFrame:
-        """An order's events with times, payload and hash, numbered as `seq` in event order."""
-        self._require_order(order_id)
-        events = self.table("events").where(F.col("order_id") == order_id)
-        numbered = with_position(events, EVENT_ORDER)
-        return numbered.selectExpr("int(position) AS seq", *events.columns)
+        return orders.nested(*self._order_rows(order_id, "orders", "events", "order_lines"))
+
+    def order_events(self, order_id: str | None = None) -> DataFrame:
+        """The events of one order, or of all, with times, payload and hash; see `timelines`."""
+        return orders.timelines(*self._order_rows(order_id, "orders", "events"))
 
     def trace_order(self, order_id: str, items: DataFrame) -> DataFrame:
         """The `order_events`, each with its `raw` input line, which must be among `items`."""
@@ -121,9 +113,14 @@ class Report:
             raise NotFound(f"the input has no line {lost.input_line} for order {order_id}")
         return traced.select(*events.columns, "raw")
 
-    def _require_order(self, order_id: str) -> None:
-        if self.table("orders").where(F.col("order_id") == order_id).isEmpty():
+    def _order_rows(self, order_id: str | None, *names: str) -> list[DataFrame]:
+        """Some tables, whole or cut down to one order, which must exist."""
+        if order_id is None:
+            return [self.table(name) for name in names]
+        wanted = F.col("order_id") == order_id
+        if self.table("orders").where(wanted).isEmpty():
             raise NotFound(f"there is no order {order_id}")
+        return [self.table(name).where(wanted) for name in names]
 
     def _document(self) -> DataFrame:
         reader = self.spark.read.schema(SUMMARY_SCHEMA).option("mode", "FAILFAST")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.errors import Refused
-from tallybook.event_format import CAPTURE, ORDER, REFUND, SHIPMENT
+from tallybook.event_format import CAPTURE, EVENT_ORDER, ORDER, REFUND, SHIPMENT
 from tallybook.functions import exprs, money
 from tallybook.operators import stock
 from tallybook.operators.cash import collections
@@ -51,6 +51,17 @@ def with_related_order(events: DataFrame) -> DataFrame:
     return events.withColumn("order_id", F.expr(named))
 
 
+def timelines(order_summaries: DataFrame, related: DataFrame) -> DataFrame:
+    """The `related` events of each order, with its customer and their `seq` in event order.
+
+    Events that name none of the orders are left out. An order may have any number of events.
+    """
+    customers = order_summaries.select("order_id", "customer_id")
+    naming = related.where("order_id IS NOT NULL").drop("customer_id")
+    events = lookup_join(naming, customers, ["order_id"], "inner")
+    return running_sums(events, ["order_id"], EVENT_ORDER, seq="1L").select("seq", *events.columns)
+
+
 def nested(order_summaries: DataFrame, related: DataFrame, lines: DataFrame) -> DataFrame:
     """Summaries with their `related` events and order lines as arrays, both in event order.
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.event_format import ADJUSTMENT, CAPTURE, ORDER, RECEIPT, REFUND, SHIPMENT
+from tallybook.event_format import ADJUSTMENT, CAPTURE, IDENTITY, ORDER, RECEIPT, REFUND, SHIPMENT
 from tallybook.functions import case, exprs, money
 from tallybook.functions.oversized import MAX_BYTES, with_parsed
 from tallybook.operators import cash
@@ -100,6 +100,35 @@ def profile(events: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
+def event_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The identities that a stored events table has 'added', 'removed' or 'rewritten'.
+
+    Only content is compared, so replays, spelling, arrival times and line numbers change nothing.
+    The changes in cents add up to the difference between the two tables' totals.
+    """
+
+    def side(events: DataFrame, name: str) -> DataFrame:
+        facts = ", ".join(("input_line", "event_type", "business_hash", *money.EVENT_AMOUNTS))
+        return events.selectExpr(*IDENTITY, f"struct({facts}) AS {name}")
+
+    return (
+        side(before, "old")
+        .join(side(after, "new"), list(IDENTITY), "full")
+        .where("old.business_hash IS DISTINCT FROM new.business_hash")
+        .selectExpr(
+            *IDENTITY,
+            "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'rewritten')) AS change",
+            "nvl(new.event_type, old.event_type) AS event_type",
+            "old.input_line AS before_line",
+            "new.input_line AS after_line",
+            *(
+                f"nvl(new.{name}, 0) - nvl(old.{name}, 0) AS {name.removesuffix('_cents')}_change"
+                for name in money.POSTED
+            ),
+        )
+    )
+
+
 def cell_differences(
     daily: DataFrame, inventory: DataFrame, baseline: str, others: Sequence[str]
 ) -> DataFrame:

@@ -125,7 +125,7 @@ def turns(runs: DataFrame) -> DataFrame:
     overlaps = counted.groupBy("run_id").agg(*exprs(f"{others} > 0 AS overlapped"))
     return runs.join(overlaps, "run_id", "left").selectExpr(
         *runs.columns,
-        "size(filter(steps, step -> step.name = 'rebuild')) AS builds",
+        "size(filter(steps, step -> step.name = 'validate')) AS builds",
         "overlapped IS TRUE AS overlapped",
     )
 

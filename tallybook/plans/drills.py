@@ -1,12 +1,13 @@
 """Rehearsals of what can go wrong around a publication, each in a store of its own."""
 
+from collections.abc import Callable
 from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.jobs.rebuild import store_events
-from tallybook.jobs.report import SUMMARY_FILE, Report
+from tallybook.jobs.report import CHECKS_TYPE, SUMMARY_FILE, Report
 from tallybook.operators import identity, runs, store_audit
 from tallybook.operators.content import decode, valid_only
 from tallybook.plans import inputs
@@ -85,6 +86,39 @@ def restart_after_hard_stop(
     )
 
 
+def inspect_runs(
+    spark: SparkSession, data_dir: str, interrupted: str = "b4", waiting: str = "b5"
+) -> DataFrame:
+    """Show every run of a store with its stages, error, summary and checks, however it ended.
+
+    All batches are submitted and run in name order, but one fails just before the pointer switch
+    and one stays queued. The figures are those of each run's own report, and null without one.
+    """
+    store = Store(spark, scratch_path(spark, "store"))
+    names, faults = inputs.submitted_batches(spark, data_dir), {interrupted: FAIL_BEFORE_PUBLISH}
+    submissions = (partial(_submit, store, data_dir, name, faults.get(name)) for name in names)
+    queued = concurrently(spark, *submissions)
+    for run in queued:
+        if run.scenario != waiting:
+            Worker(store).execute(run.run_id)
+
+    def described(run_id: str) -> tuple:
+        run, is_active, report = store.inspect(run_id)
+        figures = report.figures() if report else {"totals": {}}
+        shown = ("accepted_count", "duplicate_count", "net_cents", "can_publish", "checks")
+        stages = [step["name"] for step in run.steps]
+        record = (run.scenario, run.status, stages, run.error, run.input_count, is_active)
+        return *record, *map((figures | figures["totals"]).get, shown)
+
+    return local_table(
+        spark,
+        [described(run.run_id) for run in queued],
+        "batch string, status string, stages array<string>, error string, input_count bigint,"
+        " is_active boolean, accepted_count bigint, duplicate_count bigint, net_cents bigint,"
+        f" can_publish boolean, checks {CHECKS_TYPE}",
+    )
+
+
 def concurrent_submissions(spark: SparkSession, data_dir: str, clients: int = 2) -> DataFrame:
     """Let several clients send the same requests to one store, and audit what it has recorded.
 
@@ -134,7 +168,8 @@ def _net_cents(store: Store, run: Run) -> int | None:
     return store.snapshot(run.run_id).figures()["totals"]["net_cents"]
 
 
-def _exit_while_staging(items: DataFrame, output: str, run_id: str) -> Report:
+def _exit_while_staging(items: DataFrame, output: str, run_id: str, begin: Callable) -> Report:
     """Write part of a candidate, then leave in a way that no error handling of a worker sees."""
+    begin("validate")
     store_events(Report(items.sparkSession, output), identity.accepted(valid_only(decode(items))))
     raise SystemExit(f"the worker of run {run_id} is gone")

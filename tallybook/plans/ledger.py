@@ -12,6 +12,7 @@ from tallybook.session import concurrently
 from tallybook.sources.parquet import local_table
 from tallybook.sources.scratch import checkpoint, scratch_path, stage, staged
 from tallybook.sources.tables import read_table
+from tallybook.store import Store, run_batches
 from tallybook.store.archive import Archive
 
 _TRACE_SCHEMA = (
@@ -102,7 +103,19 @@ def lookup_order(spark: SparkSession, data_dir: str, order_id: str | None = None
     nothing = local_table(spark, [], _TRACE_SCHEMA)
     if wanted is None:
         return nothing
-    return store.trace_order(wanted, retained).select(*nothing.columns)
+    return store.trace_order(wanted, retained).to(nothing.schema)
+
+
+def explore_run_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feed in a store, and read every order's events from that run, even if blocked."""
+    store = Store(spark, scratch_path(spark, "store"))
+    items = read_table(spark, data_dir, "event_feed").select("line", "raw")
+    (run,) = run_batches(store, {"feed": items})
+    events = store.report(run.unless_failed().run_id).order_events()
+    return events.select(
+        "order_id", "seq", "customer_id", "event_type", "source", "event_id", "entity_id",
+        "occurred_at", "ingested_at", "input_line", "payload", "business_hash",
+    )
 
 
 def exception_triage(spark: SparkSession, data_dir: str) -> DataFrame:

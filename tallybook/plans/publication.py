@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions import exprs
+from tallybook.jobs.change_feed import write_change_feed
 from tallybook.operators import cash, content, digests, identity, products, reconciliation, stock
 from tallybook.operators.unions import union_all
 from tallybook.plans import inputs
@@ -29,6 +30,11 @@ _COMPARISON_SCHEMA = (
     "after_batch string, metric string, before_cents bigint, after_cents bigint,"
     " difference bigint, same_business_result boolean"
 )
+_CHANGE_SCHEMA = (
+    "batch string, source string, event_id string, base_batch string, change string,"
+    " event_type string, before_line bigint, after_line bigint,"
+    " booked_change bigint, captured_change bigint, refunded_change bigint"
+)
 
 
 def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +99,25 @@ def compare_snapshots(spark: SparkSession, data_dir: str, baseline: str = "b1")
     return union_all(local_table(spark, [], _COMPARISON_SCHEMA), *comparisons)
 
 
+def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all batches, and list the events that each changes against the publication before it.
+
+    Blocked batches are compared too, but never become a base.
+    """
+    store = Store(spark, scratch_path(spark, "store"))
+
+    def compare(base: Run | None, run: Run) -> DataFrame:
+        reports = (base and store.snapshot(base.run_id), store.report(run.run_id))
+        names = {"batch": F.lit(run.scenario), "base_batch": F.lit(base and base.scenario)}
+        return write_change_feed(*reports, scratch_path(spark, "feed")).changes.withColumns(names)
+
+    comparisons, active = [], None
+    for run in run_batches(store, inputs.submitted_batches(spark, data_dir)):
+        comparisons.append(partial(compare, active, run.unless_failed()))
+        active = store.active_run()
+    return union_all(local_table(spark, [], _CHANGE_SCHEMA), *concurrently(spark, *comparisons))
+
+
 def business_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every batch's business result in one pass, and name the first equal batch."""
     events = _batch_events(spark, data_dir)

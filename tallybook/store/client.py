@@ -46,6 +46,14 @@ class Verification(NamedTuple):
         return self.ok
 
 
+class Inspection(NamedTuple):
+    """A run as it stands. It has a `report` once its rebuild is complete, whatever came after."""
+
+    run: Run
+    is_active: bool
+    report: Report | None
+
+
 class Store:
     """A store folder. All state is in its files, so any process can open it at any time."""
 
@@ -148,13 +156,17 @@ class Store:
             raise Refused(f"run {run_id} is not published")
         return Report(self.spark, self.folder.path(f"snapshots/{run_id or active}"))
 
+    def inspect(self, run_id: str) -> Inspection:
+        """Look at any run, published or not, without reading a table or changing anything."""
+        run = self.run(run_id)
+        paths = (self.folder.path(f"{area}/{run_id}") for area in ("staging", "snapshots"))
+        complete = filter(Report.is_complete, (Report(self.spark, path) for path in paths))
+        return Inspection(run, self.head.read().get("active") == run_id, next(complete, None))
+
     def report(self, run_id: str) -> Report:
         """The complete output of any run, for instance to see why it was blocked."""
-        run = self.run(run_id)
-        for area in ("staging", "snapshots"):
-            found = Report(self.spark, self.folder.path(f"{area}/{run.run_id}"))
-            if found.is_complete():
-                return found
+        if found := self.inspect(run_id).report:
+            return found
         raise NotFound(f"run {run_id} has no complete report")
 
     def input(self, run_id: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Execute queued runs: rebuild, audit, seal and publish.
+"""Execute queued runs in six steps: retain, validate, model, reconcile, seal and publish.
 
 Workers take turns. The turn and the pointer to the active snapshot are one record, so a worker
 that has lost its turn cannot publish, even if it was only thought to be dead.
@@ -7,6 +7,7 @@ that has lost its turn cannot publish, even if it was only thought to be dead.
 import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -33,9 +34,9 @@ class _Ended(TallybookError):
 
 
 class Worker:
-    """Executes the runs of one store. `build` turns (items, folder, run id) into a candidate."""
+    """Executes the runs of one store. `build` makes a candidate from the arguments of `rebuild`."""
 
-    def __init__(self, store: Store, build: Callable[[DataFrame, str, str], Report] = rebuild):
+    def __init__(self, store: Store, build: Callable[..., Report] = rebuild):
         self.store = store
         self.build = build
 
@@ -94,11 +95,9 @@ class Worker:
 
     def _publish(self, run: Run) -> None:
         folder, staging = self.store.folder, f"staging/{run.run_id}"
-        self._begin(run, "verify_input")
+        self._begin(run, "retain")
         items = self.store.input(run.run_id)
-        self._begin(run, "rebuild")
-        candidate = self.build(items, folder.path(staging), run.run_id)
-        self._begin(run, "audit")
+        candidate = self.build(items, folder.path(staging), run.run_id, partial(self._begin, run))
         failed = [check["id"] for check in candidate.figures()["checks"] if not check["passed"]]
         if failed:
             raise _Ended("blocked", f"Checks not passed: {', '.join(failed)}.")

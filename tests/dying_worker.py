@@ -9,7 +9,7 @@ from tallybook.store import Store, Worker
 EXIT_STATUS = 9
 
 
-def die_while_staging(items, output: str, run_id: str) -> None:
+def die_while_staging(items, output: str, *_) -> None:
     items.write.parquet(f"{output}/events")
     os._exit(EXIT_STATUS)
 

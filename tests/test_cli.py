@@ -70,8 +70,15 @@ def test_a_blocked_batch_is_published_once_it_is_corrected(spark, call, tmp_path
     source, store = tmp_path / "items", tmp_path / "store"
     batch(spark, [*trade(), None]).write.parquet(str(source))
     (blocked,) = call("run", store, source, status=1)
-    (shown,) = call("show", store, blocked["run_id"])
-    assert shown["run"] == blocked and blocked["status"] == "blocked" and blocked["steps"]
+    files = sorted(store.rglob("*"))
+    shown, finding = call("show", store, blocked["run_id"])
+    assert shown["run"] == blocked and blocked["status"] == "blocked" and blocked["error"]
+    assert [step["name"] for step in blocked["steps"]] == "retain validate model reconcile".split()
+    assert (shown["is_active"], finding["code"], finding["line"]) == (False, "invalid_schema", 8)
+    call("show", store, "abc", status=2)
+    header, *added = call("changes", store, blocked["run_id"], tmp_path / "first")
+    assert header["before_run_id"] is None and [row["change"] for row in added] == ["added"] * 7
+    assert sorted(store.rglob("*")) == files
     assert [check["passed"] for check in shown["summary"]["checks"]] == [True] * 4 + [False]
     for operation in ("erase", "withdraw"):
         changes = local_table(spark, [(1, 8, operation, None, START)], SCHEMAS["feed_corrections"])
@@ -82,6 +89,10 @@ def test_a_blocked_batch_is_published_once_it_is_corrected(spark, call, tmp_path
     (corrected,) = call("work", store)
     assert (corrected["status"], corrected["input_count"]) == ("published", 7)
     assert call("input", store, blocked["run_id"], 8)[0]["raw"] is None
+    call("changes", store, blocked["run_id"], tmp_path / "first", status=2)
+    (header,) = call("changes", store, blocked["run_id"], tmp_path / "second")
+    assert header["before_run_id"] == corrected["run_id"]
+    assert header["before_fingerprint"] == header["after_fingerprint"] is not None
 
 
 def test_a_worker_process_that_dies_while_staging_is_recovered(spark, call, caplog, tmp_path):

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from tallybook.errors import ChecksumMismatch, NotFound, Refused, RunFailed
+from tallybook.jobs.change_feed import write_change_feed
 from tallybook.jobs.rebuild import rebuild
 from tallybook.jobs.report import LEDGER_TABLES, SUMMARY_FILE
 from tallybook.operators import runs, store_audit
@@ -66,6 +67,15 @@ def test_a_blocked_run_leaves_the_last_publication_active(used):
     assert store.orphans() == []
 
 
+def test_a_change_feed_shows_the_history_that_a_candidate_would_lose(used, tmp_path):
+    store, _, (_, _, blocked) = used
+    _, changes = write_change_feed(store.snapshot(), store.report(blocked.run_id), str(tmp_path))
+    assert rows(changes, "event_id", "change", "captured_change", "refunded_change") == [
+        ("BACK-2", "removed", 0, -100),
+        ("PAY-A", "removed", -2100, 0),
+    ]
+
+
 def test_only_published_runs_can_be_verified_or_compared(used):
     store, _, (first, second, blocked) = used
     changed = store.compare(first.run_id, second.run_id).where("difference <> 0")
@@ -142,7 +152,7 @@ def test_input_lines_can_be_looked_up(used):
 def test_the_audit_operators_work_on_a_live_store(used):
     store, _, (first, second, _) = used
     assert rows(runs.recent(store.runs()), "position", "status", "last_step") == [
-        (1, "blocked", "audit"),
+        (1, "blocked", "reconcile"),
         (2, "published", "publish"),
         (3, "published", "publish"),
     ]
@@ -222,9 +232,10 @@ def test_altered_input_is_never_used_nor_repaired(spark, store):
 
 
 def test_cancelling_during_the_rebuild_prevents_publication(spark, store):
-    def cancelled_meanwhile(items, output, run_id):
+    def cancelled_meanwhile(items, output, run_id, begin):
+        candidate = rebuild(items, output, run_id, begin)
         store.cancel(run_id)
-        return rebuild(items, output, run_id)
+        return candidate
 
     run = store.submit(batch(spark, trade()), "request-1")
     assert Worker(store, cancelled_meanwhile).execute(run.run_id).status == "cancelled"
@@ -310,7 +321,7 @@ def test_rival_clients_and_workers(spark, store):
 
 def test_runs_that_did_not_take_turns_are_found(spark):
     def steps(*minutes: int) -> list[dict]:
-        return [{"name": "rebuild", "logged_at": START.replace(minute=n)} for n in minutes]
+        return [{"name": "validate", "logged_at": START.replace(minute=n)} for n in minutes]
 
     logged = [("a", steps(0, 9)), ("b", steps(2)), ("c", steps(5)), ("d", steps(9)), ("e", [])]
     schema = "run_id string, steps array<struct<name: string, logged_at: timestamp>>"
