@@ -20,6 +20,7 @@ from tallybook.errors import TallybookError
 from tallybook.functions import json_text
 from tallybook.jobs.change_feed import write_change_feed
 from tallybook.jobs.incremental import Ledger
+from tallybook.jobs.lifecycle import AuditedLedger
 from tallybook.jobs.rebuild import rebuild
 from tallybook.jobs.report import LEDGER_TABLES, REPORT_TABLES, Report
 from tallybook.jobs.restatement import backfill_daily
@@ -34,6 +35,8 @@ from tallybook.sources.versioned import KeyedTable
 from tallybook.store import Run, Store, Worker, run_batches
 from tallybook.store.run import FAIL_BEFORE_PUBLISH
 from tallybook.streaming import feed, views
+from tallybook.streaming.corrections import CorrectedLedger
+from tallybook.streaming.job import StreamJob
 
 READERS = {"parquet": read_items, "lines": read_text_batch, "array": read_array_batch}
 STREAM_JOBS = {
@@ -65,9 +68,22 @@ def _rebuild(spark: SparkSession, args: Namespace) -> bool:
     return figures["can_publish"]
 
 
-def _load(spark: SparkSession, args: Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> bool:
     """Apply one numbered load to an incremental ledger."""
-    Ledger(spark, args.ledger).apply_load(args.load_no, _items(spark, args))
+    ledger = (AuditedLedger if args.audit else Ledger)(spark, args.ledger)
+    ledger.apply_load(args.load_no, _items(spark, args))
+    if not args.audit:
+        return True
+    verdict = ledger.readiness.written_in(args.load_no).first()
+    _emit(verdict.asDict())
+    return verdict.can_publish
+
+
+def _exceptions(spark: SparkSession, args: Namespace) -> None:
+    """Show the open exceptions of an audited ledger, or what one load raised and cleared."""
+    ledger = AuditedLedger(spark, args.ledger)
+    shown = ledger.open_exceptions() if args.load is None else ledger.history.written_in(args.load)
+    _deliver(shown, args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -82,6 +98,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     arrivals = spark.readStream.schema(ITEM_SCHEMA).parquet(args.inbox)
     if isinstance(job, views.EventView):
         arrivals = views.from_raw(arrivals)
+    _follow(job, arrivals, args)
+
+
+def _amend(spark: SparkSession, args: Namespace) -> None:
+    """Store a batch's ledger, and apply the Parquet files of corrections arriving in a folder."""
+    job = CorrectedLedger(spark, args.location)
+    job.seed(_items(spark, args))
+    _follow(job, spark.readStream.schema(SCHEMAS["feed_corrections"]).parquet(args.inbox), args)
+
+
+def _follow(job: StreamJob, arrivals: DataFrame, args: Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else {}
     job.start(arrivals, **trigger).awaitTermination()
     _deliver(job.result(), args)
@@ -250,8 +277,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    shared = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    reading, printing, one_run, working = shared
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    reading, printing, one_run, working, following = shared
+    following.add_argument("--every", help="keep running with this interval, such as '1 minute'")
     reading.add_argument("--format", choices=READERS, default="parquet", help="of the raw input")
     printing.add_argument("--rows", type=int, default=50, help="rows to print")
     printing.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead")
@@ -268,13 +296,17 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("rebuild", _rebuild, "input", "output", options=[reading])
-    command("load", _load, "input", "ledger", options=[reading]).add_argument("load_no", type=int)
+    load = command("load", _load, "input", "ledger", options=[reading])
+    load.add_argument("load_no", type=int)
+    load.add_argument("--audit", action="store_true", help="keep exceptions too; use on every load")
+    exceptions = command("exceptions", _exceptions, "ledger", options=[printing])
+    exceptions.add_argument("--load", type=int, help="show what this load changed")
     backfill = command("backfill", _backfill, "input", "daily", options=[reading])
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
-    stream = command("stream", _stream, "inbox", "location", options=[printing])
+    stream = command("stream", _stream, "inbox", "location", options=[printing, following])
     stream.add_argument("--job", choices=STREAM_JOBS, default="daily")
-    stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    command("amend", _amend, "input", "inbox", "location", options=[reading, printing, following])
     query = command("query", _query, "name", "data_dir", options=[printing])
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(

@@ -19,6 +19,9 @@ from tallybook.sources.versioned import AppendTable, KeyedTable
 class CashLedger:
     """Stored events, quarantine and daily cash under one location."""
 
+    # What makes up a load: one with other values in these columns is another load.
+    item_columns = ("line", "raw")
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
         self.digests = Folder(spark, f"{location}/digests")
@@ -39,23 +42,27 @@ class CashLedger:
         at any point, repeating the load finishes what was left. Its number is refused for other
         items.
         """
-        (digest,) = items.selectExpr(bag_digest("line", "raw")).first()
+        (digest,) = items.selectExpr(bag_digest(*self.item_columns)).first()
         if not self.digests.exists(str(load_no)):
             self.digests.create_text(str(load_no), digest)
         if self.digests.read_text(str(load_no)) != digest:
             raise Refused(f"load {load_no} was applied with other items")
         if not self.identities.has(load_no):
             with staged(decode(items), "deliveries") as decoded:
-                valid = valid_only(decoded)
-                concurrently(
-                    self.spark,
-                    lambda: self.quarantine.commit(load_no, identity.rejects(decoded)),
-                    lambda: self.texts.commit(load_no, valid.select("line", *TEXT_COLUMNS)),
-                )
-                self.identities.absorb(load_no, valid.drop(*TEXT_COLUMNS))
+                self._absorb(load_no, decoded)
         for version in self.identities.versions(after=self._last_finished()):
             self._restate(version, self.identities.changes(version))
 
+    def _absorb(self, load_no: int, decoded: DataFrame) -> None:
+        """Store what is needed of a load's items, the identities last."""
+        valid = valid_only(decoded)
+        concurrently(
+            self.spark,
+            lambda: self.quarantine.commit(load_no, identity.rejects(decoded)),
+            lambda: self.texts.commit(load_no, valid.select("line", *TEXT_COLUMNS)),
+        )
+        self.identities.absorb(load_no, valid.drop(*TEXT_COLUMNS))
+
     def _last_finished(self) -> int:
         return self.daily.last_version()
 

@@ -17,12 +17,19 @@ def unusable(corrections: DataFrame) -> DataFrame:
 
 
 def deciding(corrections: DataFrame) -> DataFrame:
-    """The last usable correction of each line: line, operation, raw and correction_id."""
-    last = "max_by(struct(operation, raw, correction_id), struct(corrected_at, correction_id))"
+    """The last usable correction of each line."""
+    rank = "corrected_at, correction_id"
+    last = f"max_by(struct(operation, raw, {rank}), struct({rank}))"
     by_line = corrections.where(_USABLE).groupBy("line").agg(*exprs(f"{last} AS deciding"))
     return by_line.selectExpr("line", "deciding.*")
 
 
+def overruling(corrections: DataFrame, decided: DataFrame) -> DataFrame:
+    """Those corrections that decide their line even against the ones `decided` on so far."""
+    winners = deciding(corrections.unionByName(decided))
+    return winners.join(decided, ["line", "correction_id"], "left_anti")
+
+
 def corrected(items: DataFrame, corrections: DataFrame) -> DataFrame:
     """The batch after its corrections: line, raw, origin and the deciding correction_id.
 

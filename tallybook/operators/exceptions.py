@@ -1,5 +1,7 @@
 """Everything that stands between a batch and its publication, as one table of findings."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,42 @@ SEVERITIES = {
     "over_shipment": "blocked",
     "negative_stock": "blocked",
 }
-_SEVERITY = case("code", {code: f"'{severity}'" for code, severity in SEVERITIES.items()})
+SEVERITY = case("code", {code: f"'{severity}'" for code, severity in SEVERITIES.items()})
+
+# Each rule on accepted events, with SQL for the event type, code and message of what it finds.
+_EVENT_RULES = {
+    relationships.contested: (
+        "event_type",
+        f"if(event_type = '{PRODUCT}', 'product_version_conflict', 'entity_conflict')",
+        f"'%d events claim %s.', claims, if(event_type = '{PRODUCT}', sku, entity_id)",
+    ),
+    relationships.missing_prerequisites: ("event_type", "code", "'Waiting for %s.', missing_id"),
+    products.unversioned_lines: (
+        "event_type",
+        "'missing_product'",
+        "'%s was not in the catalog when it was ordered.', sku",
+    ),
+    relationships.refund_order_mismatches: (
+        f"'{REFUND}'",
+        "'refund_order_mismatch'",
+        "'Names %s, but %s paid for %s.', refund_order_id, payment_id, capture_order_id",
+    ),
+    relationships.over_refunds: (
+        f"'{CAPTURE}'",
+        "'over_refund'",
+        "'%d cents refunded of %d captured.', refunded_cents, captured_cents",
+    ),
+    relationships.over_shipments: (
+        f"'{ORDER}'",
+        "'over_shipment'",
+        "'%s: %d units shipped of %d ordered.', sku, shipped, ordered",
+    ),
+}
 
 
 def with_severity(findings: DataFrame) -> DataFrame:
     """Findings of any kind as code, severity, event_id, line and message. Equal rows stay."""
-    return findings.selectExpr("code", f"{_SEVERITY} AS severity", "event_id", "line", "message")
+    return findings.selectExpr("code", f"{SEVERITY} AS severity", "event_id", "line", "message")
 
 
 def delivery_findings(quarantine: DataFrame) -> DataFrame:
@@ -38,8 +70,8 @@ def delivery_findings(quarantine: DataFrame) -> DataFrame:
     return quarantine.selectExpr("code", "event_id", "line", f"{message} AS message")
 
 
-def event_findings(events: DataFrame) -> DataFrame:
-    """The findings that are raised on an accepted event, with its event_type.
+def event_findings(events: DataFrame, rules: Iterable[Callable] = tuple(_EVENT_RULES)) -> DataFrame:
+    """The findings that some rules, by default all, raise on an accepted event, with its type.
 
     Each rule scans its own columns of `events`, so pass a stored table.
     """
@@ -53,44 +85,7 @@ def event_findings(events: DataFrame) -> DataFrame:
             f"format_string({message}) AS message",
         )
 
-    return union_all(
-        found(
-            relationships.contested(events),
-            "event_type",
-            f"if(event_type = '{PRODUCT}', 'product_version_conflict', 'entity_conflict')",
-            f"'%d events claim %s.', claims, if(event_type = '{PRODUCT}', sku, entity_id)",
-        ),
-        found(
-            relationships.missing_prerequisites(events),
-            "event_type",
-            "code",
-            "'Waiting for %s.', missing_id",
-        ),
-        found(
-            products.unversioned_lines(events),
-            "event_type",
-            "'missing_product'",
-            "'%s was not in the catalog when it was ordered.', sku",
-        ),
-        found(
-            relationships.refund_order_mismatches(events),
-            f"'{REFUND}'",
-            "'refund_order_mismatch'",
-            "'Names %s, but %s paid for %s.', refund_order_id, payment_id, capture_order_id",
-        ),
-        found(
-            relationships.over_refunds(events),
-            f"'{CAPTURE}'",
-            "'over_refund'",
-            "'%d cents refunded of %d captured.', refunded_cents, captured_cents",
-        ),
-        found(
-            relationships.over_shipments(events),
-            f"'{ORDER}'",
-            "'over_shipment'",
-            "'%s: %d units shipped of %d ordered.', sku, shipped, ordered",
-        ),
-    )
+    return union_all(*(found(rule(events), *_EVENT_RULES[rule]) for rule in rules))
 
 
 def sku_findings(events: DataFrame) -> DataFrame:

@@ -119,10 +119,10 @@ def category_bookings(lines: DataFrame) -> DataFrame:
     )
 
 
-def sku_mentions(events: DataFrame) -> DataFrame:
+def sku_mentions(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per SKU that an event names, on a line or directly: event_type, occurred_at, sku."""
     return of_type(events, ORDER, SHIPMENT, RECEIPT, ADJUSTMENT, PRODUCT).selectExpr(
-        "event_type", "occurred_at", "explode(nvl(lines.sku, array(sku))) AS sku"
+        *by, "event_type", "occurred_at", "explode(nvl(lines.sku, array(sku))) AS sku"
     )
 
 

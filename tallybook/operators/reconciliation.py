@@ -129,28 +129,33 @@ def event_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def cell_differences(
-    daily: DataFrame, inventory: DataFrame, baseline: str, others: Sequence[str]
-) -> DataFrame:
-    """The daily and inventory cells in which the `others` batches differ from the `baseline`.
-
-    Both tables have a `batch` column. A row that exists on one side only is a difference too.
-    """
+def cells(daily: DataFrame, inventory: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every figure of the two tables as table_name, row_key, metric and value."""
     metrics = (*money.METRICS, "events")
     pairs = ", ".join(f"'{name}', {name}" for name in metrics)
-    cells = union_all(
+    return union_all(
         daily.selectExpr(
-            "batch", "'daily' AS table_name", "date AS row_key",
+            *by, "'daily' AS table_name", "date AS row_key",
             f"stack({len(metrics)}, {pairs}) AS (metric, value)",
         ),
         inventory.selectExpr(
-            "batch", "'inventory' AS table_name", "sku AS row_key",
+            *by, "'inventory' AS table_name", "sku AS row_key",
             "'on_hand' AS metric", "on_hand AS value",
         ),
     )
+
+
+def cell_differences(
+    daily: DataFrame, inventory: DataFrame, baseline: str, others: Sequence[str]
+) -> DataFrame:
+    """The daily and inventory cells in which the `others` batches differ from the `baseline`.
+
+    Both tables have a `batch` column. A row that exists on one side only is a difference too.
+    """
     every_other = F.lit(list(others)).cast("array<string>")
     return (
-        cells.withColumns({"is_before": F.col("batch") == baseline, "others": every_other})
+        cells(daily, inventory, ["batch"])
+        .withColumns({"is_before": F.col("batch") == baseline, "others": every_other})
         .selectExpr("* EXCEPT (batch)", "explode(if(is_before, others, array(batch))) AS batch")
         .groupBy("batch", "table_name", "row_key", "metric")
         .agg(

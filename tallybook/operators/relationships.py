@@ -18,6 +18,8 @@ from tallybook.sources.scratch import checkpoint
 
 IN_EVENT_ORDER = f"struct({', '.join(EVENT_ORDER)})"
 PREREQUISITE = ("code", "missing_id")
+# A product version claims an instant of its SKU. Any other event claims its entity.
+CLAIM = f"if(event_type = '{PRODUCT}', concat(sku, '@', unix_micros(occurred_at)), entity_id)"
 
 
 def current(events: DataFrame, event_type: str, key: str, columns: Sequence[str]) -> DataFrame:
@@ -31,12 +33,8 @@ def current(events: DataFrame, event_type: str, key: str, columns: Sequence[str]
 
 
 def contested(events: DataFrame) -> DataFrame:
-    """Events that claim what another claims too, with the number of `claims` and `is_current`.
-
-    A product version claims an instant of its SKU. Any other event claims its entity.
-    """
-    claim = f"if(event_type = '{PRODUCT}', concat(sku, '@', unix_micros(occurred_at)), entity_id)"
-    claimed = events.selectExpr("*", f"{claim} AS claim")
+    """Events that claim what another claims too, with the number of `claims` and `is_current`."""
+    claimed = events.selectExpr("*", f"{CLAIM} AS claim")
     key = ["event_type", "claim"]
     rivals = (
         claimed.groupBy(*key)

@@ -1,6 +1,6 @@
 """Queries that store a table as it once stood, and then update, correct or audit it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from itertools import pairwise
 from operator import attrgetter
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.jobs import restatement
 from tallybook.jobs.incremental import Ledger
+from tallybook.jobs.lifecycle import AuditedLedger
 from tallybook.jobs.rebuild import findings_only
 from tallybook.operators import (
     cash,
@@ -48,6 +49,19 @@ def incremental_inventory(
     return _after_each_load(spark, data_dir, load_starts, attrgetter("inventory")).drop("movements")
 
 
+def exception_lifecycle(
+    spark: SparkSession, data_dir: str, load_starts: Sequence[date] = LOAD_STARTS
+) -> DataFrame:
+    """Apply the feed in loads cut by landing date, and list what each raised and cleared.
+
+    Each row is a finding with its number of occurrences before and after a load that changed it.
+    """
+    ledger = AuditedLedger(spark, scratch_path(spark, "ledger"))
+    for load_no, load in _loads(spark, data_dir, load_starts):
+        ledger.apply_load(load_no, load)
+    return ledger.history.read().selectExpr("int(load_no) AS load_no", "* EXCEPT (load_no)")
+
+
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,
@@ -142,11 +156,18 @@ def _after_each_load(
     load_starts: Sequence[date],
     table: Callable[[Ledger], KeyedTable],
 ) -> DataFrame:
-    feed = inputs.raw_table(spark, data_dir)
     ledger = Ledger(spark, scratch_path(spark, "ledger"))
     states = []
-    for load_no, (start, end) in enumerate(pairwise([None, *load_starts, None]), start=1):
-        load = feed.where(f"landed_on >= '{start}'") if start else feed
-        ledger.apply_load(load_no, load.where(f"landed_on < '{end}'") if end else load)
+    for load_no, load in _loads(spark, data_dir, load_starts):
+        ledger.apply_load(load_no, load)
         states.append(table(ledger).read().selectExpr(f"{load_no} AS load_no", "*"))
     return union_all(*states)
+
+
+def _loads(
+    spark: SparkSession, data_dir: str, load_starts: Sequence[date]
+) -> Iterator[tuple[int, DataFrame]]:
+    feed = inputs.raw_table(spark, data_dir)
+    for load_no, (start, end) in enumerate(pairwise([None, *load_starts, None]), start=1):
+        load = feed.where(f"landed_on >= '{start}'") if start else feed
+        yield load_no, load.where(f"landed_on < '{end}'") if end else load

@@ -1,9 +1,5 @@
--- uses: batch_items AS items, daily, inventory
-WITH cells AS (
-    SELECT batch, 'daily' AS table_name, date AS row_key, metric, amount
-    FROM (UNPIVOT daily ON COLUMNS(* EXCLUDE (batch, date)) INTO NAME metric VALUE amount)
-    UNION ALL SELECT batch, 'inventory', sku, 'on_hand', on_hand FROM inventory
-), baseline AS (
+-- uses: batch_items AS items, cells
+WITH baseline AS (
     SELECT cells.* REPLACE (names.batch AS batch)
     FROM cells, (SELECT DISTINCT batch FROM items) names WHERE cells.batch = 'b1'
 )

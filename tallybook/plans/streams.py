@@ -8,7 +8,9 @@ from tallybook.operators import typed
 from tallybook.plans import inputs
 from tallybook.plans.inputs import CAPTURES, ORDERS, REFUNDS, SHIPMENTS, STOCK
 from tallybook.sources.scratch import scratch_path
+from tallybook.sources.tables import read_table
 from tallybook.streaming import feed, views
+from tallybook.streaming.corrections import CorrectedLedger
 from tallybook.streaming.job import StreamJob
 from tallybook.streaming.replay import replay
 
@@ -51,6 +53,14 @@ def stream_order_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_tables(views.OrderSummaries, spark, data_dir, ORDERS, CAPTURES, REFUNDS)
 
 
+def stream_ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily and inventory figure before and after a stream of corrections to the feed."""
+    job = CorrectedLedger(spark, scratch_path(spark, "stream"))
+    job.seed(inputs.feed(spark, data_dir))
+    tables = {"corrections": read_table(spark, data_dir, "feed_corrections")}
+    return replay(job, tables, itemgetter("corrections"), dealt_by="correction_id")
+
+
 def _on_feed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {"feed": inputs.feed(spark, data_dir)}
     return replay(job(spark, scratch_path(spark, "stream")), tables, itemgetter("feed"))

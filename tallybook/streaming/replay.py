@@ -16,17 +16,18 @@ def replay(
     tables: Mapping[str, DataFrame],
     combine: Callable[[dict[str, DataFrame]], DataFrame],
     increments: int = 3,
+    dealt_by: str = "line",
 ) -> DataFrame:
     """Deliver the tables' rows as arriving files, and return the job's result at the end.
 
-    Rows are dealt to the increments by a hash of their line, so they arrive out of order. The job
+    Rows are dealt to the increments by a hash of `dealt_by`, so they arrive out of order. The job
     stops after each increment and resumes from its checkpoint. `combine` turns the streams, one per
     table, into the job's input.
     """
     spark, inbox = job.spark, Folder(job.spark, f"{job.location}/inbox")
 
     def prepare(name: str, number: int) -> None:
-        share = tables[name].where(f"pmod(xxhash64(line), {increments}) = {number}")
+        share = tables[name].where(f"pmod(xxhash64({dealt_by}), {increments}) = {number}")
         write_table(share, inbox.path(f"waiting/{name}/{number}"))
 
     concurrently(spark, *(partial(prepare, name, n) for name in tables for n in range(increments)))

@@ -10,13 +10,13 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.event_format import CAPTURE, IDENTITY, ORDER, REFUND
-from tallybook.functions import exprs
+from tallybook.jobs.balances import StockTables
 from tallybook.jobs.changes import IdentityTable, adjusted, mirror
-from tallybook.operators import orders, relationships, stock
+from tallybook.operators import orders, relationships
 from tallybook.operators.content import decode, valid_only
 from tallybook.operators.identity import of_type
 from tallybook.operators.relationships import PREREQUISITE
-from tallybook.operators.skew import lookup_join, running_sums
+from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
 from tallybook.session import concurrently
 from tallybook.sources.scratch import checkpoint, staged
@@ -25,7 +25,6 @@ from tallybook.streaming.job import StreamJob
 # Identity is judged within each stream, which the column `origin` names.
 _EVENT = ("origin", *IDENTITY)
 _DELIVERY = (*_EVENT, "line", "ingested_at", "business_hash")
-_SKU_DAY = ("sku", "day")
 
 
 def from_raw(items: DataFrame) -> DataFrame:
@@ -54,62 +53,19 @@ class EventView(StreamJob):
 
 
 class StockBalances(EventView):
-    """Each SKU's stock, lowest balance and first negative instant, from shipments and stock.
-
-    A late movement shifts every later balance, but not the shape of any other day. So each day of a
-    SKU is stored as its net change and its deepest dip, and only touched days are summed again.
-    """
+    """Each SKU's stock, lowest balance and first negative instant, from shipments and stock."""
 
     columns = ("event_type", "occurred_at", "sku", "quantity", "lines")
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.instants = self.keyed("instants", _SKU_DAY, ["occurred_at"])
-        self.days = self.keyed("days", ["sku"], ["day"])
-        self.balances = self.keyed("balances", ["sku"])
+        self.stock = StockTables(spark, location)
 
     def restate(self, changes: DataFrame, version: int) -> None:
-        moves = stock.movements(changes, ["sign"]).selectExpr(
-            "*", "to_date(occurred_at) AS day", "quantity AS net_quantity", "1L AS movements"
-        )
-        netted = adjusted(self.instants, version, moves, ("net_quantity", "movements"))
-        self.instants.commit(version, netted, delete_when="movements = 0")
-        days, skus = moves.select(*_SKU_DAY).distinct(), moves.select("sku").distinct()
-        shape = ("sum(net_quantity) AS net", "sum(movements) AS movements", "min(so_far) AS dip")
-        self.days.commit(version, self._course(days).groupBy(*_SKU_DAY).agg(*exprs(*shape)), days)
-        self.balances.commit(version, self._summaries(skus), replacing=skus)
+        self.stock.restate(changes, version)
 
     def result(self) -> DataFrame:
-        return self.balances.read()
-
-    def _course(self, days: DataFrame) -> DataFrame:
-        """The instants of some days, each with the day's net change `so_far`."""
-        instants = self.instants.read(days.select(*_SKU_DAY))
-        return running_sums(instants, _SKU_DAY, ["occurred_at"], so_far="net_quantity")
-
-    def _summaries(self, skus: DataFrame) -> DataFrame:
-        # The window holds one row per day of a SKU, however many movements it has.
-        summaries = checkpoint(
-            self.days.read(skus)
-            .selectExpr("*", "sum(net) OVER (PARTITION BY sku ORDER BY day) - net AS opening")
-            .groupBy("sku")
-            .agg(
-                *exprs(
-                    "sum(net) AS on_hand",
-                    "sum(movements) AS movements",
-                    "min(opening + dip) AS lowest_balance",
-                    "min(struct(day, opening)) FILTER (WHERE opening + dip < 0) AS alert",
-                )
-            )
-        )
-        alerts = summaries.where("alert IS NOT NULL").select("sku", "alert.*")
-        first = (
-            lookup_join(self._course(alerts), alerts, _SKU_DAY, "inner")
-            .where("opening + so_far < 0")
-            .groupBy("sku")
-            .agg(*exprs("min(occurred_at) AS first_negative_at"))
-        )
-        return summaries.drop("alert").join(first, "sku", "left")
+        return self.stock.balances.read()
 
 
 class OrderSummaries(EventView):

@@ -116,6 +116,23 @@ def test_a_streamed_view_of_raw_items(spark, call, tmp_path):
     assert (mug["sku"], mug["on_hand"]) == ("MUG", 16)
 
 
+def test_an_audited_load_says_what_blocks_publication(spark, call, tmp_path):
+    source, ledger = tmp_path / "items", tmp_path / "ledger"
+    batch(spark, [*trade(), None]).write.parquet(str(source))
+    assert call("load", source, ledger, 1, "--audit", status=1)[0]["exception_count"] == 1
+    assert [row["line"] for row in call("exceptions", ledger)] == [8]
+    assert [row["after_count"] for row in call("exceptions", ledger, "--load", 1)] == [1]
+
+
+def test_a_ledger_is_amended_from_a_folder_of_corrections(spark, call, tmp_path):
+    source, inbox = tmp_path / "items", tmp_path / "inbox"
+    batch(spark, trade()).write.parquet(str(source))
+    withdrawal = local_table(spark, [(1, 7, "withdraw", None, START)], SCHEMAS["feed_corrections"])
+    withdrawal.write.parquet(str(inbox))
+    cells = {row["row_key"]: row for row in call("amend", source, inbox, tmp_path / "ledger")}
+    assert (cells["MUG"]["before_value"], cells["MUG"]["after_value"]) == (16, 17)
+
+
 def test_three_ways_to_a_daily_table(spark, call, tmp_path):
     source = tmp_path / "items"
     batch(spark, trade()).write.parquet(str(source))
