@@ -231,14 +231,19 @@ def test_altered_input_is_never_used_nor_repaired(spark, store):
     assert store.archive.unverified(run.raw_hash).count() == 8
 
 
-def test_cancelling_during_the_rebuild_prevents_publication(spark, store):
+@pytest.mark.parametrize("step", ["validate", "model", "reconcile"])
+def test_cancelling_during_the_rebuild_prevents_publication(spark, store, step):
     def cancelled_meanwhile(items, output, run_id, begin):
-        candidate = rebuild(items, output, run_id, begin)
-        store.cancel(run_id)
-        return candidate
+        def begin_and_cancel(name: str) -> None:
+            begin(name)
+            if name == step:
+                store.cancel(run_id)
+
+        return rebuild(items, output, run_id, begin_and_cancel)
 
     run = store.submit(batch(spark, trade()), "request-1")
-    assert Worker(store, cancelled_meanwhile).execute(run.run_id).status == "cancelled"
+    ended = Worker(store, cancelled_meanwhile).execute(run.run_id)
+    assert (ended.status, ended.last_step) == ("cancelled", step)
     assert store.active_run() is None and not store.folder.exists("snapshots")
 
 
