@@ -14,11 +14,14 @@ from tallybook.llm.arrays import ranges
 # A chain earns 1 for each word in an anchor, and pays this for each word skipped on either side.
 GAP_COST = 0.25
 # An alignment earns 1 for each word passed and pays this for each edit, so that it gains where
-# over two thirds of the words agree. It ends once it has fallen so far behind its best.
+# over two thirds of the words agree. It ends once it has fallen so far behind its best, which
+# lets it pass twelve edits in a row: all that 50 words at similarity 0.75 can hold.
 EDIT_COST = 3
-DROP_OFF = 12
+DROP_OFF = 30
 
 Anchor = tuple[int, int, int]
+# The lengths of two prefixes, and their edit distance.
+Reach = tuple[int, int, int]
 
 
 class Alignment(NamedTuple):
@@ -104,49 +107,98 @@ def chains(anchors: list[Anchor]) -> list[list[Anchor]]:
     return found
 
 
-def align(words: Sequence, source: Sequence, chain: list[Anchor]) -> Iterator[Alignment]:
+def align(
+    words: Sequence,
+    source: Sequence,
+    chain: list[Anchor],
+    min_words: int = 0,
+    min_similarity: float = 0.0,
+) -> Iterator[Alignment]:
     """Align the sequences along a chain, word by word, and outwards from its ends.
 
-    Where they differ too much between two anchors, one alignment ends and another begins.
+    Where they differ too much between two anchors, one alignment ends and another begins. If the
+    best-scoring one is too short or too dissimilar, other ends are taken where that mends it.
     """
     reached = 0
     for start, source_start, length in chain:
         if start + length <= reached:
             continue
-        back, source_back, edits_back = extend(words[:start][::-1], source[:source_start][::-1])
-        ahead, source_ahead, edits = extend(words[start:], source[source_start:])
-        reached = max(reached, start + ahead)
+        backs = _reaches(words[:start][::-1], source[:source_start][::-1])
+        aheads = _reaches(words[start:], source[source_start:])
+        back, ahead = _ends(backs, aheads, min_words, min_similarity)
+        reached = max(reached, start + ahead[0])
         yield Alignment(
-            start - back,
-            start + ahead,
-            source_start - source_back,
-            source_start + source_ahead,
-            edits + edits_back,
+            start - back[0],
+            start + ahead[0],
+            source_start - back[1],
+            source_start + ahead[1],
+            back[2] + ahead[2],
         )
 
 
-def extend(words: Sequence, source: Sequence) -> tuple[int, int, int]:
-    """The lengths and the edit distance of the best-scoring pair of prefixes.
+def extend(words: Sequence, source: Sequence) -> Reach:
+    """The lengths and the edit distance of the best-scoring pair of prefixes."""
+    return max(_reaches(words, source), key=_score)
+
+
+def _score(reach: Reach) -> float:
+    length, source_length, edits = reach
+    return (length + source_length) / 2 - EDIT_COST * edits
+
+
+def _ends(
+    backs: list[Reach], aheads: list[Reach], min_words: int, min_similarity: float
+) -> tuple[Reach, Reach]:
+    """The best-scoring pair that meets both bounds or, if none does, the best of all.
+
+    Ragged ends may double the edits, and add two for each agreeing word after their first. So
+    one chance word never pads a short exact copy out to a long one.
+    """
+    best = max(backs, key=_score), max(aheads, key=_score)
+    *best_lengths, best_edits = np.add(*best)
+
+    def fits(length, source_length, edits):
+        longer = np.maximum(length, source_length).clip(1)
+        gained = (longer - edits) - (max(best_lengths) - best_edits)
+        earned = edits <= 2 * (best_edits + (gained - 1).clip(0))
+        return earned & (length >= min_words) & (1 - edits / longer >= min_similarity)
+
+    if fits(*best_lengths, best_edits):
+        return best
+    pairs, onward = [], np.array(aheads)
+    for back in backs:
+        totals = (onward + back).T
+        if len(fitting := np.flatnonzero(fits(*totals))):
+            pairs.append((back, aheads[fitting[_score(totals)[fitting].argmax()]]))
+    return max(pairs, key=lambda pair: sum(map(_score, pair)), default=best)
+
+
+def _reaches(words: Sequence, source: Sequence) -> list[Reach]:
+    """The empty prefixes, and for each number of edits the longest pair that ends in agreement.
 
     For each number of edits it keeps the furthest point on every diagonal still worth following
     (Zhang et al., "A Greedy Algorithm for Aligning DNA Sequences", 2000).
     """
     size, source_size = len(words), len(source)
-    best_score, best = 0.0, (0, 0, 0)
+    best_score, found = 0.0, [(0, 0, 0)]
     front, edits = {0: 0}, 0
     while front:
         onward: dict[int, int] = {}
-        for diagonal, at in front.items():
-            limit = min(size, source_size + diagonal)
+        agreeing = []
+        for diagonal, entered in front.items():
+            at, limit = entered, min(size, source_size + diagonal)
             while at < limit and words[at] == source[at - diagonal]:
                 at += 1
             score = at - diagonal / 2 - EDIT_COST * edits
             if at > limit or score < best_score - DROP_OFF:
                 continue
-            if score > best_score:
-                best_score, best = score, (at, at - diagonal, edits)
+            if at > entered:
+                best_score = max(best_score, score)
+                agreeing.append((at, at - diagonal, edits))
             for step, further in ((-1, at), (0, at + 1), (1, at + 1)):
                 if onward.get(diagonal + step, -1) < further:
                     onward[diagonal + step] = further
+        if agreeing:
+            found.append(max(agreeing, key=_score))
         front, edits = onward, edits + 1
-    return best
+    return found

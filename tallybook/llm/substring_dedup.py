@@ -1,6 +1,6 @@
 """Remove long passages that repeat, word for word or nearly, what an earlier document says.
 
-1. Seeds are the k-mers of words that are minimizers, so copies of a stretch choose the same ones.
+1. Every k-mer of words is a seed. A round trip of short keys sets aside those that occur once.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents
    makes a million matches, not their square.
 3. A document's matches with each source are chained in order, with gap costs.
@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 
 from tallybook.functions import exprs
 from tallybook.llm import chaining, exchange
-from tallybook.llm.arrays import bounds_of, owners, ranges, run_bounds, to_binary
+from tallybook.llm.arrays import (
+    bounds_of,
+    distinct,
+    from_binary,
+    owners,
+    ranges,
+    run_bounds,
+    to_binary,
+)
 from tallybook.llm.documents import ROW_KEY, texts
 from tallybook.llm.exchange import Entries, Inquiry, WordBlock
 from tallybook.llm.tasks import MAX_CHUNK_ROWS, Columns, map_chunks, map_groups
@@ -29,6 +37,10 @@ from tallybook.sources.scratch import scratch_folder
 
 # Seeds are joined under keys with this many bits more than their number needs.
 _SPARE_KEY_BITS = 20
+# Screening needs fewer, since a collision there only passes a lone seed on to the join.
+_SPARE_SCREEN_BITS = 6
+# Shorter alignments arise by chance, and add nothing to a passage.
+_MIN_PIECE_WORDS = 8
 _WORD_TYPE = np.dtype(np.uint32)
 _CHAINS_SCHEMA = (
     "row_key string, source_row bigint, source_id bigint, start int, source_start int,"
@@ -45,15 +57,13 @@ _RESULT_SCHEMA = (
 class Search:
     """What counts as a repeated passage, and how closely it is looked for.
 
-    Any `seed_words + window - 1` words that two documents share hold a seed. As `window` is less
-    than `seed_words`, the seeds of an exact copy overlap without a break. An alignment may reach
-    `flank_words` beyond the outermost seeds of its chain.
+    Any `seed_words` words in a row that two documents share are a seed, and a copy without one
+    goes unseen. An alignment may reach `flank_words` beyond the outermost seeds of its chain.
     """
 
     min_words: int = 50
     min_similarity: float = 0.75
-    seed_words: int = 8
-    window: int = 7
+    seed_words: int = 5
     flank_words: int = 48
 
 
@@ -71,15 +81,48 @@ def dedup_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     with scratch_folder(docs.sparkSession) as folder:
         with scratch_folder(docs.sparkSession) as block_folder:
             blocks, entries = exchange.word_blocks(docs, block_folder)
-            chains = save(_chains(blocks, entries, search), "chains", folder)
+            screened, seeds = _screened(blocks, entries, search, block_folder)
+            chains = save(_chains(screened, seeds, search), "chains", folder)
             sources = save(_sources(blocks, chains), "sources", folder)
         matches = save(_matches(chains, sources, search), "matches")
     rows = lookup_join(texts(docs, ROW_KEY), matches, ["row_key"], "left").drop("row_key")
     return map_chunks(rows, partial(_cut, search), _RESULT_SCHEMA)
 
 
-def _chains(blocks: DataFrame, entries: int, search: Search) -> DataFrame:
-    seeds = 2 * entries // (search.window + 1)
+def _screened(
+    blocks: DataFrame, entries: int, search: Search, folder: str
+) -> tuple[DataFrame, int]:
+    """The blocks with a bit per seed, set for all that are `repeated`, and how many are set."""
+    inquire = partial(_screen_block, search, min(63, entries.bit_length() + _SPARE_SCREEN_BITS))
+    buckets = exchange.bucket_count(blocks, entries)
+    inquiry = Inquiry(inquire, (), _in_several_blocks, ("elsewhere",), buckets)
+    marks = inquiry.run(blocks, "address bigint, n_repeated bigint, repeated binary")
+    marks = save(marks, "marks", folder, bucket_by="address")
+    seeds = marks.selectExpr("nvl(sum(n_repeated), 0)").first()[0]
+    return blocks.join(marks.hint("merge"), "address"), seeds
+
+
+def _in_several_blocks(seeds: Entries) -> Entries:
+    _, ranks = distinct(seeds["key"])
+    return {"elsewhere": (np.bincount(ranks) > 1)[ranks].astype(np.int64)}
+
+
+def _screen_block(search: Search, key_bits: int, address: int, stored: pa.Table) -> Generator:
+    block = WordBlock.read(stored)
+    keys = _keys(ngrams(block.hashes(), block.bounds, search.seed_words)[0], key_bits)
+    firsts, ranks = distinct(keys)
+    answers = yield {"key": keys[firsts]}
+
+    repeated = (answers["elsewhere"] + np.bincount(ranks) > 1)[ranks]
+    bits = np.packbits(repeated).tobytes()
+    yield {"address": [address], "n_repeated": [repeated.sum()], "repeated": [bits]}
+
+
+def _keys(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes & ((1 << bits) - 1)).view(np.int64)
+
+
+def _chains(blocks: DataFrame, seeds: int, search: Search) -> DataFrame:
     inquire = partial(_chain_block, search, min(63, seeds.bit_length() + _SPARE_KEY_BITS))
     place = ("doc_id", "row", "start")
     buckets = exchange.bucket_count(blocks, seeds)
@@ -104,7 +147,8 @@ def _first_occurrences(seeds: Entries) -> Entries:
 
 def _chain_block(search: Search, key_bits: int, address: int, stored: pa.Table) -> Generator:
     block = WordBlock.read(stored)
-    key, doc_id, row, start = _seeds(block, search, key_bits)
+    places = np.flatnonzero(np.unpackbits(from_binary(stored["repeated"])[0]))
+    key, doc_id, row, start = _seeds(block, places, search, key_bits)
     bounds = run_bounds(key)
     first = bounds[:-1]
     own = {"doc_id": doc_id[first], "row": row[first], "start": start[first]}
@@ -119,12 +163,11 @@ def _chain_block(search: Search, key_bits: int, address: int, stored: pa.Table)
     yield _chain_rows(block, _anchors(matches, search.seed_words), search.flank_words)
 
 
-def _seeds(block: WordBlock, search: Search, key_bits: int) -> np.ndarray:
-    """The key, doc_id, row and start of each seed, sorted in that order."""
+def _seeds(block: WordBlock, places: np.ndarray, search: Search, key_bits: int) -> np.ndarray:
+    """The key, doc_id, row and start of the seeds at `places`, sorted in that order."""
     kmers, bounds = ngrams(block.hashes(), block.bounds, search.seed_words)
-    places = chaining.minimizers(kmers, bounds, search.window)
     row = owners(bounds)[places]
-    key = (kmers[places] & ((1 << key_bits) - 1)).view(np.int64)
+    key = _keys(kmers[places], key_bits)
     seeds = np.stack([key, block.doc_ids.fill_null(0).to_numpy()[row], row, places - bounds[row]])
     seeds = seeds[:, block.doc_ids.is_valid().to_numpy(zero_copy_only=False)[row]]
     seeds = seeds[:, np.lexsort(seeds[1::-1])]
@@ -216,9 +259,10 @@ def _align_all(search: Search, chunk: pa.RecordBatch) -> Columns:
 
 def _align(search: Search, chain: dict) -> Iterator[dict]:
     words, source = (memoryview(chain[name]).cast(_WORD_TYPE.char) for name in ("words", "source"))
-    for found in chaining.align(words, source, chain["anchors"]):
+    bounds = search.min_words, search.min_similarity
+    for found in chaining.align(words, source, chain["anchors"], *bounds):
         length = found.end - found.start
-        if length >= search.seed_words and found.similarity >= search.min_similarity:
+        if length >= _MIN_PIECE_WORDS and found.similarity >= search.min_similarity:
             yield {
                 "start": chain["start"] + found.start,
                 "length": length,

@@ -1,5 +1,7 @@
 """Chaining and alignment against quadratic versions, and passages planted in made-up prose."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -105,3 +107,41 @@ def test_all_other_rows_are_left_as_they_are(found, rows):
     others = [(row.doc_id, row.text) for row in found if row.doc_id not in changed]
     assert sorted(others, key=repr) == sorted((r for r in rows if r[0] not in changed), key=repr)
     assert all(row.n_words - row.n_removed == len(corpus.words(row.text)) for row in found)
+
+
+def edited_copies(length: int, similarity: float, count: int) -> list[tuple[str, str]]:
+    """Made-up pairs of texts that share, from word 60 on, a passage with all the edits allowed."""
+    chance, pairs = random.Random(f"{length} {similarity}"), []
+    while len(pairs) < count:
+        passage = prose(chance.getrandbits(40), length).split()
+        parts = [[word] for word in passage]
+        for place in chance.sample(range(1, length - 1), int(round(length * (1 - similarity), 6))):
+            parts[place] = chance.choice([["other"], [], [passage[place], "more"]])
+        source = sum(parts, [])
+        assert 1 - edit_distance(passage, source) / max(length, len(source)) >= similarity
+        around = [prose(chance.getrandbits(40), 60) for _ in range(4)]
+        texts = [around[0], *source, around[1]], [around[2], *passage, around[3]]
+        pairs.append(tuple(map(" ".join, texts)))
+    return pairs
+
+
+def test_edited_copies_are_found_down_to_the_least_length_and_similarity(spark):
+    cases = [(length, similarity) for length in (50, 60, 100) for similarity in (0.75, 0.8, 0.85)]
+    pairs = [(case[0], pair) for case in cases for pair in edited_copies(*case, count=40)]
+    rows = list(enumerate(text for _, pair in pairs for text in pair))
+    found = dedup_passages(corpus.documents(spark, rows)).orderBy("doc_id").collect()
+    assert not any(row.passages for row in found[::2])
+    assert sum(bool(row.passages) for row in found[1::2]) >= 0.98 * len(pairs)
+    removed = sum(
+        len(range(max(60, cut.start), min(60 + length, cut.start + cut.length)))
+        for (length, _), row in zip(pairs, found[1::2])
+        for cut in row.passages
+    )
+    assert removed >= 0.95 * sum(length for length, _ in pairs)
+
+
+def test_a_looser_continuation_does_not_hide_a_passage():
+    source = list(range(600))
+    words = [-1 if n >= 50 and n % 10 in (0, 3, 6) else n for n in source]
+    (found,) = chaining.align(words, source, [(0, 0, 50)], 50, 0.75)
+    assert found.start == 0 and found.end > 250 and found.similarity >= 0.75
