@@ -80,6 +80,8 @@ def chains(anchors: list[Anchor]) -> list[list[Anchor]]:
     later one's start. A sweep along one sequence enters each anchor that has ended into a Fenwick
     tree over the other, which then yields any anchor's best predecessor.
     """
+    if len(anchors) == 1:
+        return [anchors]
     source_ends = sorted({source + length for _, source, length in anchors})
     tree = FenwickMax(len(source_ends), (float("-inf"), -1))
     ending = sorted(range(len(anchors)), key=lambda i: -anchors[i][0] - anchors[i][2])
@@ -117,7 +119,8 @@ def align(
     """Align the sequences along a chain, word by word, and outwards from its ends.
 
     Where they differ too much between two anchors, one alignment ends and another begins. If the
-    best-scoring one is too short or too dissimilar, other ends are taken where that mends it.
+    best-scoring one is too short or too dissimilar, other ends are taken where that mends it, and
+    otherwise it is left out.
     """
     reached = 0
     for start, source_start, length in chain:
@@ -126,14 +129,16 @@ def align(
         backs = _reaches(words[:start][::-1], source[:source_start][::-1])
         aheads = _reaches(words[start:], source[source_start:])
         back, ahead = _ends(backs, aheads, min_words, min_similarity)
-        reached = max(reached, start + ahead[0])
-        yield Alignment(
+        found = Alignment(
             start - back[0],
             start + ahead[0],
             source_start - back[1],
             source_start + ahead[1],
             back[2] + ahead[2],
         )
+        if found.end - found.start >= min_words and found.similarity >= min_similarity:
+            reached = max(reached, found.end)
+            yield found
 
 
 def extend(words: Sequence, source: Sequence) -> Reach:
@@ -181,24 +186,35 @@ def _reaches(words: Sequence, source: Sequence) -> list[Reach]:
     """
     size, source_size = len(words), len(source)
     best_score, found = 0.0, [(0, 0, 0)]
-    front, edits = {0: 0}, 0
+    # The front lists neighbouring diagonals from `lowest` on, and begins a step before the words.
+    front, lowest, edits, dropped = [-1], 0, 0, -2
     while front:
-        onward: dict[int, int] = {}
-        agreeing = []
-        for diagonal, entered in front.items():
-            at, limit = entered, min(size, source_size + diagonal)
-            while at < limit and words[at] == source[at - diagonal]:
-                at += 1
-            score = at - diagonal / 2 - EDIT_COST * edits
-            if at > limit or score < best_score - DROP_OFF:
+        least = 2 * (best_score - DROP_OFF + EDIT_COST * edits)
+        onward, furthest, longest = [], None, 0
+        below = level = dropped
+        lowest -= 1
+        for diagonal, above in enumerate([*front, dropped, dropped], lowest):
+            at = (below if below > level else level) + 1
+            entered = at = above if above > at else at
+            below, level, source_at = level, above, at - diagonal
+            if not (0 <= at <= size and 0 <= source_at <= source_size):
+                onward.append(dropped)
                 continue
-            if at > entered:
-                best_score = max(best_score, score)
-                agreeing.append((at, at - diagonal, edits))
-            for step, further in ((-1, at), (0, at + 1), (1, at + 1)):
-                if onward.get(diagonal + step, -1) < further:
-                    onward[diagonal + step] = further
-        if agreeing:
-            found.append(max(agreeing, key=_score))
+            while at < size and source_at < source_size and words[at] == source[source_at]:
+                at += 1
+                source_at += 1
+            if at + source_at < least:
+                at = dropped
+            elif at > entered and at + source_at > longest:
+                furthest, longest = (at, source_at, edits), at + source_at
+            onward.append(at)
+        if furthest:
+            found.append(furthest)
+            best_score = max(best_score, _score(furthest))
+        while onward and onward[-1] == dropped:
+            onward.pop()
+        while onward and onward[0] == dropped:
+            del onward[0]
+            lowest += 1
         front, edits = onward, edits + 1
     return found

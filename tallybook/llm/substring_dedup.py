@@ -3,11 +3,14 @@
 1. Every k-mer of words is a seed. A round trip of short keys sets aside those that occur once.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents
    makes a million matches, not their square.
-3. A document's matches with each source are chained in order, with gap costs.
-4. Each chain is aligned with the source's words, which confirms it and finds its true ends.
+3. The first holder of a fragment can hide that of a whole passage, so a second join follows: of
+   windows as long as a passage, which finds every exact copy, and of the seeds of stretches that
+   are pieced together from fragments, which finds edited copies of those.
+4. A document's matches with each source are chained in order, with gap costs.
+5. Each chain is aligned with the source's words, which confirms it and finds its true ends.
 """
 
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,10 +24,12 @@ from tallybook.llm import chaining, exchange
 from tallybook.llm.arrays import (
     bounds_of,
     distinct,
+    find,
     from_binary,
     owners,
     ranges,
     run_bounds,
+    sums,
     to_binary,
 )
 from tallybook.llm.documents import ROW_KEY, texts
@@ -39,8 +44,11 @@ from tallybook.sources.scratch import scratch_folder
 _SPARE_KEY_BITS = 20
 # Screening needs fewer, since a collision there only passes a lone seed on to the join.
 _SPARE_SCREEN_BITS = 6
-# Shorter alignments arise by chance, and add nothing to a passage.
-_MIN_PIECE_WORDS = 8
+_PLACE = ("doc_id", "row", "start")
+# An anchor is a row, source_row, source_id, start, source_start and length.
+_ANCHOR_FIELDS = 6
+# A chain's pairs of words are hashed into so many slots. A collision only costs an alignment.
+_PAIR_SLOTS = 1 << 12
 _WORD_TYPE = np.dtype(np.uint32)
 _CHAINS_SCHEMA = (
     "row_key string, source_row bigint, source_id bigint, start int, source_start int,"
@@ -71,8 +79,8 @@ def dedup_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """For each row: doc_id, n_words, n_removed, the removed `passages` and the `text` that is left.
 
     Words are runs between ASCII white space, compared with A-Z in lower case. A passage is a
-    stretch of at least `min_words` words, covered by overlapping alignments with documents of a
-    smaller doc_id, so the first holder keeps its text. Each passage has its start and length in
+    stretch of at least `min_words` words that aligns with one document of a smaller doc_id, so the
+    first holder keeps its text. Passages that overlap are united. Each has its start and length in
     words and, for its longest alignment, the source's id, the start there and the similarity.
 
     A null text stays null. Rows with one doc_id are not compared with each other, and a row
@@ -82,7 +90,8 @@ def dedup_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
         with scratch_folder(docs.sparkSession) as block_folder:
             blocks, entries = exchange.word_blocks(docs, block_folder)
             screened, seeds = _screened(blocks, entries, search, block_folder)
-            chains = save(_chains(screened, seeds, search), "chains", folder)
+            anchored = _anchored(screened, seeds, search, block_folder)
+            chains = save(_chains(anchored, seeds, search), "chains", folder)
             sources = save(_sources(blocks, chains), "sources", folder)
         matches = save(_matches(chains, sources, search), "matches")
     rows = lookup_join(texts(docs, ROW_KEY), matches, ["row_key"], "left").drop("row_key")
@@ -122,58 +131,148 @@ def _keys(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes & ((1 << bits) - 1)).view(np.int64)
 
 
+def _anchored(blocks: DataFrame, seeds: int, search: Search, folder: str) -> DataFrame:
+    """The blocks with their `anchors` in the first holders of their seeds."""
+    anchors = _join(blocks, _anchor_block, seeds, search, "address bigint, anchors binary")
+    anchors = save(anchors, "anchors", folder, bucket_by="address")
+    return blocks.join(anchors.hint("merge"), "address")
+
+
 def _chains(blocks: DataFrame, seeds: int, search: Search) -> DataFrame:
-    inquire = partial(_chain_block, search, min(63, seeds.bit_length() + _SPARE_KEY_BITS))
-    place = ("doc_id", "row", "start")
+    # Each repeated seed is asked about at most twice: alone, and as the start of a window.
+    return _join(blocks, _chain_block, 2 * seeds, search, _CHAINS_SCHEMA)
+
+
+def _join(blocks: DataFrame, work: Callable, seeds: int, search: Search, schema: str) -> DataFrame:
+    inquire = partial(work, search, min(63, seeds.bit_length() + _SPARE_KEY_BITS))
+    asked, answered = (*_PLACE, "only_asks"), (*_PLACE, "elsewhere")
     buckets = exchange.bucket_count(blocks, seeds)
-    inquiry = Inquiry(inquire, place, _first_occurrences, (*place, "elsewhere"), buckets)
-    return inquiry.run(blocks, _CHAINS_SCHEMA)
+    return Inquiry(inquire, asked, _first_occurrences, answered, buckets).run(blocks, schema)
 
 
 def _first_occurrences(seeds: Entries) -> Entries:
-    """Where each seed occurs first, if a smaller doc_id has it; zeros, which are short, if not."""
-    order = np.lexsort((seeds["doc_id"], seeds["key"]))
+    """Where each seed is first held, if not by the asker; zeros, which are short, otherwise."""
+    doc_id, holds = seeds["doc_id"], seeds["only_asks"] == 0
+    order = np.lexsort((doc_id, ~holds, seeds["key"]))
     bounds = run_bounds(seeds["key"][order])
     first = np.empty_like(order)
     first[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
-    elsewhere = (seeds["doc_id"][first] < seeds["doc_id"]).astype(np.int64)
+    elsewhere = (holds[first] & (~holds | (doc_id[first] < doc_id))).astype(np.int64)
     return {
-        "doc_id": seeds["doc_id"][first] * elsewhere,
+        "doc_id": doc_id[first] * elsewhere,
         "row": exchange.row_numbers(seeds["sender"], seeds["row"])[first] * elsewhere,
         "start": seeds["start"][first] * elsewhere,
         "elsewhere": elsewhere,
     }
 
 
-def _chain_block(search: Search, key_bits: int, address: int, stored: pa.Table) -> Generator:
+def _anchor_block(search: Search, key_bits: int, address: int, stored: pa.Table) -> Generator:
     block = WordBlock.read(stored)
-    places = np.flatnonzero(np.unpackbits(from_binary(stored["repeated"])[0]))
-    key, doc_id, row, start = _seeds(block, places, search, key_bits)
+    places = _repeated(block, stored, search)
+    keys = _keys(_hashes_at(block, places, search.seed_words), key_bits)
+    seeds = _seeds(block, keys, places, False, search.seed_words, search)
+    matches, _ = yield from _match_seeds(address, seeds)
+    yield {"address": [address], "anchors": [_anchors(matches, search.seed_words).tobytes()]}
+
+
+def _chain_block(search: Search, key_bits: int, address: int, stored: pa.Table) -> Generator:
+    block, sizes = WordBlock.read(stored), (search.min_words, search.seed_words)
+    anchors = from_binary(stored["anchors"])[0].view(np.int64).reshape(_ANCHOR_FIELDS, -1)
+    *places, only_asks = _unsettled(block, _repeated(block, stored, search), anchors, search)
+    hashes = [_hashes_at(block, part, size) for part, size in zip(places, sizes)]
+    keys = _keys(np.concatenate(hashes), key_bits)
+    lengths = np.repeat(sizes, [len(part) for part in places])
+    seeds = _seeds(block, keys, np.concatenate(places), only_asks, lengths, search)
+    matches, lengths = yield from _match_seeds(address, seeds)
+    further = [_anchors(matches[:, lengths == size], size) for size in sizes]
+    yield _chain_rows(block, np.unique(np.hstack([anchors, *further]), axis=1), search.flank_words)
+
+
+def _unsettled(
+    block: WordBlock, repeated: np.ndarray, anchors: np.ndarray, search: Search
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the windows and seeds to join next, and which of all those only ask.
+
+    A window within one anchor is a known copy, and so no first holder. Any other is joined if all
+    its seeds are repeated. The seeds of short anchors ask for their first holder among the windows
+    that anchors cover only in pieces.
+    """
+    row, _, _, start, _, length = anchors
+    start, covered = block.bounds[row] + start, partial(_covered, len(block.words))
+    span = search.min_words - search.seed_words + 1
+    windows = _starts(block, search.min_words)
+    windows = windows[~covered(start, (length - search.min_words + 1).clip(0))[windows]]
+
+    def filled(marks: np.ndarray, count: int) -> np.ndarray:
+        before = bounds_of(marks)
+        return windows[before[windows + count] - before[windows] == count]
+
+    holds = covered(filled(covered(start, length), search.min_words), span)
+    asks = covered(start, (length - search.seed_words + 1) * (length < search.min_words))
+    exact, seeds = filled(covered(repeated, 1), span), repeated[(holds | asks)[repeated]]
+    return exact, seeds, np.append(np.zeros(len(exact), bool), ~holds[seeds])
+
+
+def _covered(size: int, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """Which of so many places lie in one of the ranges."""
+    count = partial(np.bincount, minlength=size + 1)
+    return np.cumsum(count(starts) - count(starts + lengths))[:-1] > 0
+
+
+def _starts(block: WordBlock, length: int) -> np.ndarray:
+    """The places among a block's words at which so many words of one row begin."""
+    return ranges(block.bounds[:-1], (np.diff(block.bounds) - length + 1).clip(0))
+
+
+def _repeated(block: WordBlock, stored: pa.Table, search: Search) -> np.ndarray:
+    starts = _starts(block, search.seed_words)
+    return starts[np.unpackbits(from_binary(stored["repeated"])[0])[: len(starts)].view(bool)]
+
+
+def _hashes_at(block: WordBlock, places: np.ndarray, length: int) -> np.ndarray:
+    """A hash of so many words from each place on. Other words are not touched."""
+    needed = np.flatnonzero(_covered(len(block.words), places, length))
+    hashes, _ = ngrams(block.vocabulary[block.words[needed]], bounds_of([len(needed)]), length)
+    return hashes[np.searchsorted(needed, places)]
+
+
+def _seeds(
+    block: WordBlock,
+    keys: np.ndarray,
+    places: np.ndarray,
+    only_asks: np.ndarray | bool,
+    lengths: np.ndarray | int,
+    search: Search,
+) -> np.ndarray:
+    """The key, only_asks, doc_id, row, start and length of each seed, sorted in that order."""
+    row = owners(block.bounds)[places]
+    doc_id, start = block.doc_ids.fill_null(0).to_numpy()[row], places - block.bounds[row]
+    order = np.lexsort(np.broadcast_arrays(doc_id, only_asks, keys))
+    order = order[block.doc_ids.is_valid().to_numpy(zero_copy_only=False)[row[order]]]
+    # In a text that repeats itself, the first and last of nearby repetitions cover the others.
+    bounds = run_bounds(keys[order], row[order], start[order] // max(1, search.flank_words // 2))
+    outer = np.zeros(len(order), bool)
+    outer[bounds[:-1]] = outer[bounds[1:] - 1] = True
+    seeds = np.stack(np.broadcast_arrays(keys, only_asks, doc_id, row, start, lengths))
+    return seeds.take(order[outer], axis=1)
+
+
+def _match_seeds(address: int, seeds: np.ndarray) -> Generator:
+    """Ask for each seed's first holder. Return the matches with smaller ids, and their lengths."""
+    key, only_asks, doc_id, row, start, length = seeds
     bounds = run_bounds(key)
-    first = bounds[:-1]
+    first, repeats = bounds[:-1], np.diff(bounds)
     own = {"doc_id": doc_id[first], "row": row[first], "start": start[first]}
-    answers = yield {"key": key[first]} | own
+    answers = yield {"key": key[first]} | own | {"only_asks": only_asks[first]}
 
     own["row"] = exchange.row_numbers(address, own["row"])
     source_id, source_row, source_start = (
-        np.repeat(np.where(answers["elsewhere"], answers[name], own[name]), np.diff(bounds))
-        for name in ("doc_id", "row", "start")
+        np.repeat(np.where(answers["elsewhere"], answers[name], own[name]), repeats)
+        for name in _PLACE
     )
-    matches = np.stack([row, source_row, source_id, start, source_start])[:, source_id < doc_id]
-    yield _chain_rows(block, _anchors(matches, search.seed_words), search.flank_words)
-
-
-def _seeds(block: WordBlock, places: np.ndarray, search: Search, key_bits: int) -> np.ndarray:
-    """The key, doc_id, row and start of the seeds at `places`, sorted in that order."""
-    kmers, bounds = ngrams(block.hashes(), block.bounds, search.seed_words)
-    row = owners(bounds)[places]
-    key = _keys(kmers[places], key_bits)
-    seeds = np.stack([key, block.doc_ids.fill_null(0).to_numpy()[row], row, places - bounds[row]])
-    seeds = seeds[:, block.doc_ids.is_valid().to_numpy(zero_copy_only=False)[row]]
-    seeds = seeds[:, np.lexsort(seeds[1::-1])]
-    # In a text that repeats itself, the flanks of one seed cover its nearby repetitions.
-    key, _, row, start = seeds
-    return seeds[:, run_bounds(key, row, start // max(1, search.flank_words // 2))[:-1]]
+    held = np.repeat((answers["elsewhere"] == 1) | (only_asks[first] == 0), repeats)
+    earlier = held & (source_id < doc_id)
+    return np.stack([row, source_row, source_id, start, source_start])[:, earlier], length[earlier]
 
 
 def _anchors(matches: np.ndarray, seed_words: int) -> np.ndarray:
@@ -233,7 +332,7 @@ def _sources(blocks: DataFrame, chains: DataFrame) -> DataFrame:
 
 
 def _matches(chains: DataFrame, sources: DataFrame, search: Search) -> DataFrame:
-    """For each row_key whose alignments may add up to a passage: those `matches`, by start."""
+    """For each row_key with alignments that are passages: those `matches`, by start."""
     width = _WORD_TYPE.itemsize
     paired = lookup_join(chains, sources, ["source_row"], "inner").selectExpr(
         *chains.columns,
@@ -244,38 +343,51 @@ def _matches(chains: DataFrame, sources: DataFrame, search: Search) -> DataFrame
         map_chunks(paired, partial(_align_all, search), schema, column="words", budget=1 << 20)
         .selectExpr("row_key", "explode(matches) AS match")
         .groupBy("row_key")
-        .agg(*exprs("sort_array(collect_set(match)) AS matches", "sum(match.length) AS words"))
-        .where(f"words >= {search.min_words}")
-        .drop("words")
+        .agg(*exprs("sort_array(collect_set(match)) AS matches"))
     )
 
 
 def _align_all(search: Search, chunk: pa.RecordBatch) -> Columns:
+    # An edit breaks at most two pairs of neighbouring words, so any passage shares this many.
+    least = int(search.min_words * (2 * search.min_similarity - 1)) - 1
+    chunk = chunk.filter(_shared_pairs(chunk) >= least)
     return {
         "row_key": chunk["row_key"],
         "matches": [list(_align(search, chain)) for chain in chunk.to_pylist()],
     }
 
 
+def _shared_pairs(chunk: pa.RecordBatch) -> np.ndarray:
+    """For each chain, at least the number of its pairs of words that its source has too."""
+
+    def pairs(name: str) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = from_binary(chunk[name])
+        words, bounds = data.view(_WORD_TYPE), bounds // _WORD_TYPE.itemsize
+        return owners(bounds) * _PAIR_SLOTS + (31 * words + np.roll(words, 1)) % _PAIR_SLOTS, bounds
+
+    in_source = np.zeros(len(chunk) * _PAIR_SLOTS, bool)
+    in_source[pairs("source")[0]] = True
+    slots, bounds = pairs("words")
+    return sums(in_source[slots], bounds)
+
+
 def _align(search: Search, chain: dict) -> Iterator[dict]:
     words, source = (memoryview(chain[name]).cast(_WORD_TYPE.char) for name in ("words", "source"))
     bounds = search.min_words, search.min_similarity
     for found in chaining.align(words, source, chain["anchors"], *bounds):
-        length = found.end - found.start
-        if length >= _MIN_PIECE_WORDS and found.similarity >= search.min_similarity:
-            yield {
-                "start": chain["start"] + found.start,
-                "length": length,
-                "source_id": chain["source_id"],
-                "source_start": chain["source_start"] + found.source_start,
-                "similarity": found.similarity,
-            }
+        yield {
+            "start": chain["start"] + found.start,
+            "length": found.end - found.start,
+            "source_id": chain["source_id"],
+            "source_start": chain["source_start"] + found.source_start,
+            "similarity": found.similarity,
+        }
 
 
 def _cut(search: Search, chunk: pa.RecordBatch) -> Columns:
     words = Words.of(chunk["text"], lower=False)
     left = chunk["text"].cast(pa.binary()).to_pylist()
-    passages = [_passages(found or [], search.min_words) for found in chunk["matches"].to_pylist()]
+    passages = [_passages(found or []) for found in chunk["matches"].to_pylist()]
     for row in np.flatnonzero([bool(found) for found in passages]):
         # A passage goes with the white space after it.
         places = np.append(
@@ -293,8 +405,8 @@ def _cut(search: Search, chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _passages(matches: list[dict], min_words: int) -> list[dict]:
-    """Unite overlapping matches, given by start, and keep the unions that are long enough."""
+def _passages(matches: list[dict]) -> list[dict]:
+    """Unite overlapping matches, given by start."""
     unions: list[list[dict]] = []
     ends: list[int] = []
     for match in matches:
@@ -304,7 +416,7 @@ def _passages(matches: list[dict], min_words: int) -> list[dict]:
         unions[-1].append(match)
         ends[-1] = max(ends[-1], match["start"] + match["length"])
     return [
-        max(union, key=lambda match: match["length"]) | {"start": start, "length": end - start}
+        max(union, key=lambda match: match["length"])
+        | {"start": union[0]["start"], "length": end - union[0]["start"]}
         for union, end in zip(unions, ends)
-        if end - (start := union[0]["start"]) >= min_words
     ]

@@ -103,7 +103,7 @@ def test_exact_and_fuzzy_copies_go_and_the_first_stays(found):
 
 
 def test_all_other_rows_are_left_as_they_are(found, rows):
-    changed = {2, 3, 5, 8, 9, 11, *range(100, 250)}
+    changed = {2, 3, 5, 9, 11, *range(100, 250)}
     others = [(row.doc_id, row.text) for row in found if row.doc_id not in changed]
     assert sorted(others, key=repr) == sorted((r for r in rows if r[0] not in changed), key=repr)
     assert all(row.n_words - row.n_removed == len(corpus.words(row.text)) for row in found)
@@ -145,3 +145,30 @@ def test_a_looser_continuation_does_not_hide_a_passage():
     words = [-1 if n >= 50 and n % 10 in (0, 3, 6) else n for n in source]
     (found,) = chaining.align(words, source, [(0, 0, 50)], 50, 0.75)
     assert found.start == 0 and found.end > 250 and found.similarity >= 0.75
+
+
+def test_earlier_fragments_neither_hide_a_copy_nor_cut_the_first_holder(spark):
+    # Made-up passages, their fragments, and one copy with every tenth word replaced.
+    line, whole = [f"a{n}" for n in range(51)], [f"b{n}" for n in range(70)]
+    changed = ["other" if n % 10 == 5 else word for n, word in enumerate(whole)]
+    texts = [line[:49], line[45:], line, line, whole[:45], whole[25:], whole, changed]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = dedup_passages(corpus.documents(spark, rows)).where("n_removed > 0").collect()
+    assert {row.doc_id: [tuple(cut) for cut in row.passages] for row in found} == {
+        3: [(0, 51, 2, 0, 1.0)],
+        7: [(0, 70, 6, 0, 0.9)],
+    }
+
+
+def test_every_window_that_an_earlier_document_holds_is_cut(spark, like_a_cluster):
+    chance = random.Random(1)
+    lines = [prose(700 + n, 9 + 4 * n) for n in range(6)] + ["la " * 30]
+    rows = [(n, " ".join(chance.choices(lines, k=6))) for n in range(120)]
+    found = dedup_passages(corpus.documents(spark, rows)).orderBy("doc_id").collect()
+    seen = set()
+    for (_, text), row in zip(rows, found, strict=True):
+        words = text.split()
+        windows = [tuple(words[n : n + 50]) for n in range(len(words) - 49)]
+        repeated = {n + k for n, window in enumerate(windows) if window in seen for k in range(50)}
+        assert repeated <= {cut.start + k for cut in row.passages for k in range(cut.length)}
+        seen.update(windows)
