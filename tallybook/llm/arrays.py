@@ -53,6 +53,28 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
+def first_greatest(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The place of the first greatest value of each sequence. None of them may be empty."""
+    greatest = np.repeat(np.maximum.reduceat(values, bounds[:-1]), np.diff(bounds))
+    places = np.flatnonzero(values == greatest)
+    return places[np.searchsorted(places, bounds[:-1])]
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit keys that are not negative.
+
+    NumPy sorts values much faster than places, so each place rides in the low bits of its key. A
+    key too long for that is sorted piece by piece, the lowest bits first.
+    """
+    order = places = np.arange(len(keys))
+    low = len(keys).bit_length()
+    for done in range(0, int(keys.max(initial=0)).bit_length(), 64 - low):
+        packed = ((keys[order] >> done) << low) | places
+        packed.view(np.uint64).sort()
+        order = order[packed & ((1 << low) - 1)]
+    return order
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     values = np.sort(values)

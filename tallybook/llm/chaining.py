@@ -1,6 +1,7 @@
 """Seed, chain and align: find where two sequences of words agree, allowing for edits.
 
 An anchor (start, source_start, length) is a stretch on which the two sequences share seeds.
+A corpus has millions of chains, so many of them are aligned at once, an edit at a time.
 """
 
 from bisect import bisect_right
@@ -9,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallybook.llm.arrays import ranges
+from tallybook.llm.arrays import bounds_of, first_greatest, owners, portions, ranges, run_bounds
 
 # A chain earns 1 for each word in an anchor, and pays this for each word skipped on either side.
 GAP_COST = 0.25
@@ -19,6 +20,11 @@ GAP_COST = 0.25
 EDIT_COST = 3
 DROP_OFF = 30
 
+# Marks a diagonal that is no longer followed. One step on, it is still before the words.
+_DROPPED = -2
+# So many pairs of words, or of ends, are compared at once.
+_PAIRS_AT_ONCE = 1 << 18
+
 Anchor = tuple[int, int, int]
 # The lengths of two prefixes, and their edit distance.
 Reach = tuple[int, int, int]
@@ -36,6 +42,13 @@ class Alignment(NamedTuple):
         return 1 - self.edits / max(1, self.end - self.start, self.source_end - self.source_start)
 
 
+class Sequences(NamedTuple):
+    """Sequences of words that lie back to back, one for each chain."""
+
+    values: np.ndarray
+    bounds: np.ndarray
+
+
 class FenwickMax:
     """The maximum of any prefix of an array whose entries only grow, in logarithmic time."""
 
@@ -109,6 +122,33 @@ def chains(anchors: list[Anchor]) -> list[list[Anchor]]:
     return found
 
 
+def chain_all(anchors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The `chains` of many groups of anchors, one per row: their anchors, bounds and groups.
+
+    No chain crosses a gap that costs as much as all anchors before it earn. Most anchors stand
+    alone between such gaps, and need no sweep.
+    """
+    start, _, length = anchors.T
+    group, earned = owners(bounds), bounds_of(length)
+    earned = earned[:-1] - earned[bounds[group]]
+    apart = GAP_COST * (np.diff(start, prepend=0) - earned) >= earned
+    parts = run_bounds(group, np.cumsum(apart))
+    firsts, ends = parts[:-1], parts[1:]
+    several = ends - firsts > 1
+    members, sizes, origins = [], [], []
+    for first, end in zip(firsts[several].tolist(), ends[several].tolist()):
+        for chain in chains(anchors[first:end].tolist()):
+            members += chain
+            sizes.append(len(chain))
+            origins.append(first)
+    alone = firsts[~several]
+    return (
+        np.vstack([anchors[alone], np.array(members, np.int64).reshape(-1, 3)]),
+        bounds_of(np.append(np.ones_like(alone), np.array(sizes, np.int64))),
+        np.append(group[alone], group[origins]),
+    )
+
+
 def align(
     words: Sequence,
     source: Sequence,
@@ -116,105 +156,170 @@ def align(
     min_words: int = 0,
     min_similarity: float = 0.0,
 ) -> Iterator[Alignment]:
-    """Align the sequences along a chain, word by word, and outwards from its ends.
+    """What `align_all` finds along a single chain."""
+    sides = (Sequences(np.array(list(side)), bounds_of([len(side)])) for side in (words, source))
+    anchors = np.array(chain, np.int64).reshape(-1, 3)
+    _, found = align_all(*sides, anchors, bounds_of([len(chain)]), min_words, min_similarity)
+    return map(Alignment._make, found.T.tolist())
+
+
+def align_all(
+    words: Sequences,
+    source: Sequences,
+    anchors: np.ndarray,
+    bounds: np.ndarray,
+    min_words: int,
+    min_similarity: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Align each pair of sequences along its chain, word by word, and outwards from its ends.
 
     Where they differ too much between two anchors, one alignment ends and another begins. If the
     best-scoring one is too short or too dissimilar, other ends are taken where that mends it, and
-    otherwise it is left out.
+    otherwise it is left out. Returns each one's chain, and a row for each field of `Alignment`.
     """
-    reached = 0
-    for start, source_start, length in chain:
-        if start + length <= reached:
-            continue
-        backs = _reaches(words[:start][::-1], source[:source_start][::-1])
-        aheads = _reaches(words[start:], source[source_start:])
-        back, ahead = _ends(backs, aheads, min_words, min_similarity)
-        found = Alignment(
-            start - back[0],
-            start + ahead[0],
-            source_start - back[1],
-            source_start + ahead[1],
-            back[2] + ahead[2],
+    chain, anchor_end = owners(bounds), anchors[:, 0] + anchors[:, 2]
+    found = np.zeros((len(Alignment._fields), len(anchors)), np.int64)
+    reached, kept = np.zeros(len(bounds) - 1, np.int64), np.zeros(len(anchors), bool)
+    pending, at_once = np.arange(len(anchors)), 1
+    # An alignment mostly covers the rest of its chain. Where it does not, ever more are tried.
+    while len(pending):
+        due = np.arange(len(pending)) - np.searchsorted(chain[pending], chain[pending]) < at_once
+        tried, pending, at_once = pending[due], pending[~due], 2 * at_once
+        start, source_start, _ = anchors[tried].T
+        reaches = _reaches(
+            _both_ways(words, chain[tried], start), _both_ways(source, chain[tried], source_start)
         )
-        if found.end - found.start >= min_words and found.similarity >= min_similarity:
-            reached = max(reached, found.end)
-            yield found
+        back, ahead = _ends(*reaches, min_words, min_similarity)
+        found[:2, tried] = start - back[0], start + ahead[0]
+        found[2:, tried] = source_start - back[1], source_start + ahead[1], back[2] + ahead[2]
+        for anchor in tried[_is_passage(back + ahead, min_words, min_similarity)].tolist():
+            if anchor_end[anchor] > reached[chain[anchor]]:
+                reached[chain[anchor]] = max(reached[chain[anchor]], found[1, anchor])
+                kept[anchor] = True
+        pending = pending[anchor_end[pending] > reached[chain[pending]]]
+    return chain[kept], found[:, kept]
+
+
+def similarities(length: np.ndarray, source_length: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    return 1 - edits / np.maximum(length, source_length).clip(1)
 
 
 def extend(words: Sequence, source: Sequence) -> Reach:
     """The lengths and the edit distance of the best-scoring pair of prefixes."""
-    return max(_reaches(words, source), key=_score)
+    sides = ((np.array(list(side)), *np.array([[0], [len(side)]])) for side in (words, source))
+    reaches, _ = _reaches(*sides)
+    return tuple(reaches[:, _score(reaches).argmax()].tolist())
 
 
-def _score(reach: Reach) -> float:
-    length, source_length, edits = reach
+def _score(reaches: np.ndarray) -> np.ndarray:
+    length, source_length, edits = reaches
     return (length + source_length) / 2 - EDIT_COST * edits
 
 
-def _ends(
-    backs: list[Reach], aheads: list[Reach], min_words: int, min_similarity: float
-) -> tuple[Reach, Reach]:
-    """The best-scoring pair that meets both bounds or, if none does, the best of all.
+def _is_passage(reaches: np.ndarray, min_words: int, min_similarity: float) -> np.ndarray:
+    return (reaches[0] >= min_words) & (similarities(*reaches) >= min_similarity)
 
-    Ragged ends may double the edits, and add two for each agreeing word after their first. So
-    one chance word never pads a short exact copy out to a long one.
-    """
-    best = max(backs, key=_score), max(aheads, key=_score)
-    *best_lengths, best_edits = np.add(*best)
 
-    def fits(length, source_length, edits):
-        longer = np.maximum(length, source_length).clip(1)
-        gained = (longer - edits) - (max(best_lengths) - best_edits)
-        earned = edits <= 2 * (best_edits + (gained - 1).clip(0))
-        return earned & (length >= min_words) & (1 - edits / longer >= min_similarity)
+def _both_ways(sequences: Sequences, chosen: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Values, starts and sizes of what lies before each place, reversed, and then of the rest."""
+    values, bounds = sequences
+    place = bounds[chosen] + at
+    starts, sizes = (2 * len(values) - place, place), (at, bounds[chosen + 1] - place)
+    return np.append(values, values[::-1]), np.append(*starts), np.append(*sizes)
 
-    if fits(*best_lengths, best_edits):
-        return best
-    pairs, onward = [], np.array(aheads)
-    for back in backs:
-        totals = (onward + back).T
-        if len(fitting := np.flatnonzero(fits(*totals))):
-            pairs.append((back, aheads[fitting[_score(totals)[fitting].argmax()]]))
-    return max(pairs, key=lambda pair: sum(map(_score, pair)), default=best)
 
+def _ends(
+    reaches: np.ndarray, bounds: np.ndarray, min_words: int, min_similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the reaches both ways: the best pair that meets both bounds, or else the best of all.
 
-def _reaches(words: Sequence, source: Sequence) -> list[Reach]:
+    Ragged ends may double the edits, and add two for each agreeing word after their first. So
+    one chance word never pads a short exact copy out to a long one.
+    """
+    back, ahead = first_greatest(_score(reaches), bounds).reshape(2, -1)
+    best = reaches[:, back] + reaches[:, ahead]
+    firsts, counts = bounds[:-1].reshape(2, -1), np.diff(bounds).reshape(2, -1)
+
+    def agreeing(totals: np.ndarray) -> np.ndarray:
+        return np.maximum(totals[0], totals[1]) - totals[2]
+
+    unfit = np.flatnonzero(~_is_passage(best, min_words, min_similarity))
+    all_backs, whose = ranges(firsts[0, unfit], counts[0, unfit]), unfit.repeat(counts[0, unfit])
+    scores = np.full(len(back), -np.inf)
+    for part in portions(counts[1, whose], _PAIRS_AT_ONCE):
+        sizes = counts[1, whose[part]]
+        anchor, backs = whose[part].repeat(sizes), all_backs[part].repeat(sizes)
+        aheads = ranges(firsts[1, whose[part]], sizes)
+        totals = reaches[:, backs] + reaches[:, aheads]
+        gained, score = agreeing(totals) - agreeing(best)[anchor], _score(totals)
+        earned = totals[2] <= 2 * (best[2, anchor] + (gained - 1).clip(0))
+        fits = earned & _is_passage(totals, min_words, min_similarity)
+        better = np.flatnonzero(fits & (score > scores[anchor]))
+        better = better[first_greatest(score[better], run_bounds(anchor[better]))]
+        mended = anchor[better]
+        back[mended], ahead[mended], scores[mended] = backs[better], aheads[better], score[better]
+    return reaches[:, back], reaches[:, ahead]
+
+
+def _reaches(
+    words: tuple[np.ndarray, ...], source: tuple[np.ndarray, ...]
+) -> tuple[np.ndarray, np.ndarray]:
     """The empty prefixes, and for each number of edits the longest pair that ends in agreement.
 
-    For each number of edits it keeps the furthest point on every diagonal still worth following
-    (Zhang et al., "A Greedy Algorithm for Aligning DNA Sequences", 2000).
+    Takes the values, starts and sizes of many pairs of sequences, and gives each `Reach` as a
+    column, with their bounds. For each number of edits it keeps the furthest point on every
+    diagonal still worth following (Zhang et al., "A Greedy Algorithm for Aligning DNA Sequences",
+    2000).
     """
-    size, source_size = len(words), len(source)
-    best_score, found = 0.0, [(0, 0, 0)]
-    # The front lists neighbouring diagonals from `lowest` on, and begins a step before the words.
-    front, lowest, edits, dropped = [-1], 0, 0, -2
-    while front:
-        least = 2 * (best_score - DROP_OFF + EDIT_COST * edits)
-        onward, furthest, longest = [], None, 0
-        below = level = dropped
-        lowest -= 1
-        for diagonal, above in enumerate([*front, dropped, dropped], lowest):
-            at = (below if below > level else level) + 1
-            entered = at = above if above > at else at
-            below, level, source_at = level, above, at - diagonal
-            if not (0 <= at <= size and 0 <= source_at <= source_size):
-                onward.append(dropped)
-                continue
-            while at < size and source_at < source_size and words[at] == source[source_at]:
-                at += 1
-                source_at += 1
-            if at + source_at < least:
-                at = dropped
-            elif at > entered and at + source_at > longest:
-                furthest, longest = (at, source_at, edits), at + source_at
-            onward.append(at)
-        if furthest:
-            found.append(furthest)
-            best_score = max(best_score, _score(furthest))
-        while onward and onward[-1] == dropped:
-            onward.pop()
-        while onward and onward[0] == dropped:
-            del onward[0]
-            lowest += 1
-        front, edits = onward, edits + 1
-    return found
+    (values, start, size), (source_values, source_start, source_size) = words, source
+    pair, edits = np.arange(len(start)), 0
+    found, best = [np.vstack([pair, np.zeros((3, len(pair)), np.int64)])], np.zeros(len(pair))
+    # A pair's front has `width` diagonals from `lowest` on, and is `at` a word on each of them.
+    at, lowest, width = np.zeros_like(pair), np.zeros_like(pair), np.ones_like(pair)
+    while len(pair):
+        owner = pair.repeat(width)
+        source_at = at - ranges(lowest, width)
+        room = np.minimum(size[owner] - at, source_size[owner] - source_at)
+        inside = (at | source_at | room) >= 0
+        free = np.flatnonzero(inside & (room > 0))
+        place, source_place = (start[owner] + at)[free], (source_start[owner] + source_at)[free]
+        agrees = np.flatnonzero(values[place] == source_values[source_place])
+        moved = free[agrees]
+        steps = _agreement(values, source_values, place[agrees], source_place[agrees], room[moved])
+        at[moved] += steps
+        source_at[moved] += steps
+        least = 2 * (best[pair] - DROP_OFF + EDIT_COST * edits)
+        followed = inside & (at + source_at >= least.repeat(width))
+        if len(moved := moved[followed[moved]]):
+            moved = moved[first_greatest(at[moved] + source_at[moved], run_bounds(owner[moved]))]
+            furthest = at[moved], source_at[moved], np.full(len(moved), edits)
+            best[owner[moved]] = np.maximum(best[owner[moved]], _score(furthest))
+            found.append(np.array([owner[moved], *furthest]))
+
+        cells = np.flatnonzero(followed)
+        bounds = run_bounds(owner[cells])
+        first, last = cells[bounds[:-1]], cells[bounds[1:] - 1]
+        pair, lowest, width = owner[first], at[first] - source_at[first] - 1, last - first + 3
+        fronts = bounds_of(width)
+        padded = np.full(fronts[-1] + 2, _DROPPED)
+        padded[cells + (fronts[:-1] + 2 - first).repeat(np.diff(bounds))] = at[cells]
+        at, edits = np.maximum(np.maximum(padded[:-2], padded[1:-1]) + 1, padded[2:]), edits + 1
+    reaches = np.hstack(found)
+    reaches = reaches[:, np.argsort(reaches[0], kind="stable")]
+    return reaches[1:], run_bounds(reaches[0])
+
+
+def _agreement(
+    words: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray, room: np.ndarray
+) -> np.ndarray:
+    """For pairs of places with equal words: how many agree from there on, `room` at most."""
+    steps, going, stride = np.ones_like(room), np.flatnonzero(room > 1), 2
+    while len(going):
+        ahead = steps[going, None] + np.arange(stride)
+        own = words.take(at[going, None] + ahead, mode="clip")
+        equal = own == source.take(source_at[going, None] + ahead, mode="clip")
+        throughout = equal.all(axis=1)
+        steps[going] += np.where(throughout, stride, equal.argmin(axis=1))
+        going = going[throughout & (steps[going] < room[going])]
+        stride = min(8 * stride, 1 + _PAIRS_AT_ONCE // max(1, len(going)))
+    return np.minimum(steps, room)

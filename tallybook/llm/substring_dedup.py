@@ -7,13 +7,15 @@
    windows as long as a passage, which finds every exact copy, and of the seeds of stretches that
    are pieced together from fragments, which finds edited copies of those.
 4. A document's matches with each source are chained in order, with gap costs.
-5. Each chain is aligned with the source's words, which confirms it and finds its true ends.
+5. The larger a corpus, the more chains are mere chance. So a chain visits its source with one byte
+   for each word around it, and goes no further if too few pairs of those agree for any passage.
+6. The others take the source's words back to their own block, however popular the source is.
+   Aligning them there confirms each chain and finds its true ends.
 """
 
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Generator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +25,18 @@ from tallybook.functions import exprs
 from tallybook.llm import chaining, exchange
 from tallybook.llm.arrays import (
     bounds_of,
-    distinct,
-    find,
+    first_greatest,
     from_binary,
     owners,
     ranges,
     run_bounds,
+    stable_order,
     sums,
     to_binary,
 )
 from tallybook.llm.documents import ROW_KEY, texts
 from tallybook.llm.exchange import Entries, Inquiry, WordBlock
-from tallybook.llm.tasks import MAX_CHUNK_ROWS, Columns, map_chunks, map_groups
+from tallybook.llm.tasks import MAX_CHUNK_ROWS, Columns, chunks, map_chunks, map_groups
 from tallybook.llm.words import Words, ngrams
 from tallybook.llm.workspace import save
 from tallybook.operators.skew import lookup_join
@@ -50,10 +52,11 @@ _ANCHOR_FIELDS = 6
 # A chain's pairs of words are hashed into so many slots. A collision only costs an alignment.
 _PAIR_SLOTS = 1 << 12
 _WORD_TYPE = np.dtype(np.uint32)
-_CHAINS_SCHEMA = (
-    "row_key string, source_row bigint, source_id bigint, start int, source_start int,"
-    " source_length int, anchors array<array<int>>, words binary"
-)
+_PLACE_TYPE = np.dtype(np.int32)
+# The chains that are filtered or aligned together have about so many words.
+_WORDS_AT_ONCE = 1 << 18
+_CHAIN_FIELDS = "row bigint, source_id bigint, start int, source_start int, anchors binary"
+_CHAINS_SCHEMA = f"{_CHAIN_FIELDS}, source_row bigint, source_length int, sketch binary"
 _MATCH_FIELDS = "start: int, length: int, source_id: bigint, source_start: int, similarity: double"
 _RESULT_SCHEMA = (
     f"doc_id bigint, n_words bigint, n_removed bigint, passages array<struct<{_MATCH_FIELDS}>>,"
@@ -87,13 +90,12 @@ def dedup_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     without one is compared with nothing.
     """
     with scratch_folder(docs.sparkSession) as folder:
-        with scratch_folder(docs.sparkSession) as block_folder:
-            blocks, entries = exchange.word_blocks(docs, block_folder)
-            screened, seeds = _screened(blocks, entries, search, block_folder)
-            anchored = _anchored(screened, seeds, search, block_folder)
-            chains = save(_chains(anchored, seeds, search), "chains", folder)
-            sources = save(_sources(blocks, chains), "sources", folder)
-        matches = save(_matches(chains, sources, search), "matches")
+        blocks, entries = exchange.word_blocks(docs, folder)
+        screened, seeds = _screened(blocks, entries, search, folder)
+        anchored = _anchored(screened, seeds, search, folder)
+        chains = save(_chains(anchored, seeds, search), "chains", folder)
+        candidates = _candidates(chains, _sources(blocks, chains), search)
+        matches = save(_matches(blocks, candidates, search), "matches")
     rows = lookup_join(texts(docs, ROW_KEY), matches, ["row_key"], "left").drop("row_key")
     return map_chunks(rows, partial(_cut, search), _RESULT_SCHEMA)
 
@@ -112,17 +114,21 @@ def _screened(
 
 
 def _in_several_blocks(seeds: Entries) -> Entries:
-    _, ranks = distinct(seeds["key"])
-    return {"elsewhere": (np.bincount(ranks) > 1)[ranks].astype(np.int64)}
+    order = stable_order(seeds["key"])
+    counts, elsewhere = np.diff(run_bounds(seeds["key"][order])), np.empty_like(order)
+    elsewhere[order] = np.repeat(counts > 1, counts)
+    return {"elsewhere": elsewhere}
 
 
 def _screen_block(search: Search, key_bits: int, address: int, stored: pa.Table) -> Generator:
     block = WordBlock.read(stored)
     keys = _keys(ngrams(block.hashes(), block.bounds, search.seed_words)[0], key_bits)
-    firsts, ranks = distinct(keys)
-    answers = yield {"key": keys[firsts]}
+    order = stable_order(keys)
+    bounds = run_bounds(keys := keys[order])
+    answers = yield {"key": keys[bounds[:-1]]}
 
-    repeated = (answers["elsewhere"] + np.bincount(ranks) > 1)[ranks]
+    counts, repeated = np.diff(bounds), np.empty(len(order), bool)
+    repeated[order] = np.repeat(answers["elsewhere"] + counts > 1, counts)
     bits = np.packbits(repeated).tobytes()
     yield {"address": [address], "n_repeated": [repeated.sum()], "repeated": [bits]}
 
@@ -153,10 +159,11 @@ def _join(blocks: DataFrame, work: Callable, seeds: int, search: Search, schema:
 def _first_occurrences(seeds: Entries) -> Entries:
     """Where each seed is first held, if not by the asker; zeros, which are short, otherwise."""
     doc_id, holds = seeds["doc_id"], seeds["only_asks"] == 0
-    order = np.lexsort((doc_id, ~holds, seeds["key"]))
+    order = stable_order(seeds["key"])
     bounds = run_bounds(seeds["key"][order])
+    precedence = np.where(holds, ~doc_id, np.iinfo(np.int64).min)
     first = np.empty_like(order)
-    first[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
+    first[order] = np.repeat(order[first_greatest(precedence[order], bounds)], np.diff(bounds))
     elsewhere = (holds[first] & (~holds | (doc_id[first] < doc_id))).astype(np.int64)
     return {
         "doc_id": doc_id[first] * elsewhere,
@@ -185,7 +192,9 @@ def _chain_block(search: Search, key_bits: int, address: int, stored: pa.Table)
     seeds = _seeds(block, keys, np.concatenate(places), only_asks, lengths, search)
     matches, lengths = yield from _match_seeds(address, seeds)
     further = [_anchors(matches[:, lengths == size], size) for size in sizes]
-    yield _chain_rows(block, np.unique(np.hstack([anchors, *further]), axis=1), search.flank_words)
+    anchors = np.hstack([anchors, *further])
+    anchors = anchors[:, np.lexsort(anchors[::-1])]
+    yield _chain_rows(address, block, anchors[:, run_bounds(*anchors)[:-1]], search.flank_words)
 
 
 def _unsettled(
@@ -247,7 +256,8 @@ def _seeds(
     """The key, only_asks, doc_id, row, start and length of each seed, sorted in that order."""
     row = owners(block.bounds)[places]
     doc_id, start = block.doc_ids.fill_null(0).to_numpy()[row], places - block.bounds[row]
-    order = np.lexsort(np.broadcast_arrays(doc_id, only_asks, keys))
+    order = np.lexsort(np.broadcast_arrays(doc_id, only_asks))
+    order = order[stable_order(keys[order])]
     order = order[block.doc_ids.is_valid().to_numpy(zero_copy_only=False)[row[order]]]
     # In a text that repeats itself, the first and last of nearby repetitions cover the others.
     bounds = run_bounds(keys[order], row[order], start[order] // max(1, search.flank_words // 2))
@@ -287,101 +297,129 @@ def _anchors(matches: np.ndarray, seed_words: int) -> np.ndarray:
     return anchors[:, np.lexsort(anchors[3::-1])]
 
 
-def _chain_rows(block: WordBlock, anchors: np.ndarray, flank: int) -> Columns | None:
-    """Each chain with the words around it, and its anchors counted from where those begin."""
-    rows, listed = [], anchors.T.tolist()
-    for first, end in pairwise(run_bounds(anchors[0], anchors[1]).tolist()):
-        for chain in chaining.chains([anchor[3:] for anchor in listed[first:end]]):
-            start, source_start = (max(0, place - flank) for place in chain[0][:2])
-            stop, source_stop = (place + chain[-1][2] + flank for place in chain[-1][:2])
-            shifted = [[at - start, source - source_start, size] for at, source, size in chain]
-            rows.append((*listed[first][:3], start, stop, source_start, source_stop, shifted))
-    if not rows:
+def _chain_rows(address: int, block: WordBlock, anchors: np.ndarray, flank: int) -> Columns | None:
+    """Each chain with a sketch of the words around it, and its anchors counted from their start."""
+    if not anchors.size:
         return None
-    *numbers, shifted = zip(*rows)
-    row, source_row, source_id, start, stop, source_start, source_stop = map(np.array, numbers)
-    lengths = np.minimum(stop, np.diff(block.bounds)[row]) - start
+    pairs = run_bounds(anchors[0], anchors[1])
+    members, bounds, pair = chaining.chain_all(anchors[3:].T, pairs)
+    row, source_row, source_id = anchors[:3, pairs[pair]]
+    first, last = members[bounds[:-1]], members[bounds[1:] - 1]
+    starts = (first[:, :2] - flank).clip(0)
+    (start, source_start), (stop, source_stop) = starts.T, (last[:, :2] + last[:, 2:] + flank).T
+    members[:, :2] -= starts[owners(bounds)]
+    words = _word_slices(block, row, start, np.minimum(stop, np.diff(block.bounds)[row]) - start)
     return {
-        "row_key": block.row_keys.take(row),
-        "source_row": source_row,
+        "row": exchange.row_numbers(address, row),
         "source_id": source_id,
         "start": start,
         "source_start": source_start,
+        "anchors": to_binary(members.astype(_PLACE_TYPE).ravel(), 3 * bounds),
+        "source_row": source_row,
         "source_length": source_stop - source_start,
-        "anchors": shifted,
-        "words": _word_slices(block, block.bounds[row] + start, lengths),
+        "sketch": to_binary(words.values.astype(np.uint8), words.bounds),
     }
 
 
-def _word_slices(block: WordBlock, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    words = block.vocabulary.astype(_WORD_TYPE)[block.words[ranges(starts, lengths)]]
-    return to_binary(words, bounds_of(lengths))
+def _word_slices(
+    block: WordBlock, rows: np.ndarray, starts: np.ndarray | int, lengths: np.ndarray
+) -> chaining.Sequences:
+    words = block.vocabulary[block.words[ranges(block.bounds[rows] + starts, lengths)]]
+    return chaining.Sequences(words.astype(_WORD_TYPE), bounds_of(lengths))
+
+
+def _sequences(column: pa.Array, value_type: np.dtype) -> chaining.Sequences:
+    data, bounds = from_binary(column)
+    return chaining.Sequences(data.view(value_type), bounds // value_type.itemsize)
 
 
 def _sources(blocks: DataFrame, chains: DataFrame) -> DataFrame:
     """The words of just those rows that some chain refers to."""
 
     def fetch(_: int, stored: pa.Table, wanted: pa.Table) -> Columns:
-        block, row = WordBlock.read(stored), wanted["source_row"].to_numpy()
-        starts, ends = block.bounds[row % MAX_CHUNK_ROWS], block.bounds[row % MAX_CHUNK_ROWS + 1]
-        return {"source_row": row, "source": _word_slices(block, starts, ends - starts)}
+        block, source_row = WordBlock.read(stored), wanted["source_row"].to_numpy()
+        row = source_row % MAX_CHUNK_ROWS
+        words = _word_slices(block, row, 0, np.diff(block.bounds)[row])
+        return {"source_row": source_row, "source": to_binary(*words)}
 
     address = f"source_row DIV {MAX_CHUNK_ROWS} AS address"
     wanted = chains.selectExpr(address, "source_row").distinct()
     return map_groups([blocks, wanted], "address", fetch, "source_row bigint, source binary")
 
 
-def _matches(chains: DataFrame, sources: DataFrame, search: Search) -> DataFrame:
-    """For each row_key with alignments that are passages: those `matches`, by start."""
+def _candidates(chains: DataFrame, sources: DataFrame, search: Search) -> DataFrame:
+    """The chains that may hold a passage, with the `source` words around them."""
     width = _WORD_TYPE.itemsize
-    paired = lookup_join(chains, sources, ["source_row"], "inner").selectExpr(
+    paired = lookup_join(chains, sources.hint("merge"), ["source_row"], "inner").selectExpr(
         *chains.columns,
         f"substring(source, {width} * source_start + 1, {width} * source_length) AS source",
     )
-    schema = f"row_key string, matches array<struct<{_MATCH_FIELDS}>>"
-    return (
-        map_chunks(paired, partial(_align_all, search), schema, column="words", budget=1 << 20)
-        .selectExpr("row_key", "explode(matches) AS match")
-        .groupBy("row_key")
-        .agg(*exprs("sort_array(collect_set(match)) AS matches"))
-    )
+    schema = f"{_CHAIN_FIELDS}, length int, source binary"
+    return map_chunks(paired, partial(_promising, search), schema, "sketch", _WORDS_AT_ONCE)
 
 
-def _align_all(search: Search, chunk: pa.RecordBatch) -> Columns:
+def _promising(search: Search, chunk: pa.RecordBatch) -> Columns:
     # An edit breaks at most two pairs of neighbouring words, so any passage shares this many.
     least = int(search.min_words * (2 * search.min_similarity - 1)) - 1
     chunk = chunk.filter(_shared_pairs(chunk) >= least)
-    return {
-        "row_key": chunk["row_key"],
-        "matches": [list(_align(search, chain)) for chain in chunk.to_pylist()],
-    }
+    lengths = np.diff(from_binary(chunk["sketch"])[1])
+    return dict(zip(chunk.column_names, chunk.columns), length=lengths)
 
 
 def _shared_pairs(chunk: pa.RecordBatch) -> np.ndarray:
     """For each chain, at least the number of its pairs of words that its source has too."""
 
-    def pairs(name: str) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = from_binary(chunk[name])
-        words, bounds = data.view(_WORD_TYPE), bounds // _WORD_TYPE.itemsize
-        return owners(bounds) * _PAIR_SLOTS + (31 * words + np.roll(words, 1)) % _PAIR_SLOTS, bounds
+    def pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        sketch = words.astype(np.uint8).astype(np.uint16)
+        return owners(bounds) * _PAIR_SLOTS + (31 * sketch + np.roll(sketch, 1)) % _PAIR_SLOTS
 
     in_source = np.zeros(len(chunk) * _PAIR_SLOTS, bool)
-    in_source[pairs("source")[0]] = True
-    slots, bounds = pairs("words")
-    return sums(in_source[slots], bounds)
-
-
-def _align(search: Search, chain: dict) -> Iterator[dict]:
-    words, source = (memoryview(chain[name]).cast(_WORD_TYPE.char) for name in ("words", "source"))
-    bounds = search.min_words, search.min_similarity
-    for found in chaining.align(words, source, chain["anchors"], *bounds):
-        yield {
-            "start": chain["start"] + found.start,
-            "length": found.end - found.start,
-            "source_id": chain["source_id"],
-            "source_start": chain["source_start"] + found.source_start,
-            "similarity": found.similarity,
-        }
+    in_source[pairs(*_sequences(chunk["source"], _WORD_TYPE))] = True
+    sketch, bounds = from_binary(chunk["sketch"])
+    return sums(in_source[pairs(sketch, bounds)], bounds)
+
+
+def _matches(blocks: DataFrame, candidates: DataFrame, search: Search) -> DataFrame:
+    """For each row_key with alignments that are passages: those `matches`, by start."""
+    addressed = candidates.selectExpr(f"row DIV {MAX_CHUNK_ROWS} AS address", "*")
+    schema = f"row_key string, {_MATCH_FIELDS.replace(':', '')}"
+    return (
+        map_groups([blocks, addressed], "address", partial(_align_block, search), schema)
+        .selectExpr("row_key", "struct(* EXCEPT (row_key)) AS match")
+        .groupBy("row_key")
+        .agg(*exprs("sort_array(collect_set(match)) AS matches"))
+    )
+
+
+def _align_block(search: Search, _: int, stored: pa.Table, chains: pa.Table) -> Columns | None:
+    if not len(chains):
+        return None
+    block, budget = WordBlock.read(stored), _WORDS_AT_ONCE * _WORD_TYPE.itemsize
+    found = [_align(search, block, part) for part in chunks(chains.to_batches(), "source", budget)]
+    matches = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+    return matches | {"row_key": block.row_keys.take(matches["row"])}
+
+
+def _align(search: Search, block: WordBlock, chains: pa.RecordBatch) -> Columns:
+    numbers = chains.select(["row", "start", "length", "source_id", "source_start"])
+    row, offset, length, source_id, source_offset = map(np.asarray, numbers.columns)
+    row, anchors = row % MAX_CHUNK_ROWS, _sequences(chains["anchors"], _PLACE_TYPE)
+    chain, (start, end, source_start, source_end, edits) = chaining.align_all(
+        _word_slices(block, row, offset, length),
+        _sequences(chains["source"], _WORD_TYPE),
+        anchors.values.reshape(-1, 3),
+        anchors.bounds // 3,
+        search.min_words,
+        search.min_similarity,
+    )
+    return {
+        "row": row[chain],
+        "start": offset[chain] + start,
+        "length": end - start,
+        "source_id": source_id[chain],
+        "source_start": source_offset[chain] + source_start,
+        "similarity": chaining.similarities(end - start, source_end - source_start, edits),
+    }
 
 
 def _cut(search: Search, chunk: pa.RecordBatch) -> Columns:

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook.llm import chaining
+from tallybook.llm import chaining, substring_dedup
+from tallybook.llm.arrays import bounds_of, stable_order
 from tallybook.llm.substring_dedup import dedup_passages
 from tests.llm import corpus
 from tests.llm.corpus import edited, prose
@@ -172,3 +173,49 @@ def test_every_window_that_an_earlier_document_holds_is_cut(spark, like_a_cluste
         repeated = {n + k for n, window in enumerate(windows) if window in seen for k in range(50)}
         assert repeated <= {cut.start + k for cut in row.passages for k in range(cut.length)}
         seen.update(windows)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**63 - 1)))
+def test_long_keys_are_ordered_stably(keys):
+    expected = sorted(range(len(keys)), key=keys.__getitem__)
+    assert stable_order(np.array(keys, np.int64)).tolist() == expected
+
+
+@settings(deadline=None)
+@given(st.lists(ANCHORS.map(sorted), min_size=1, max_size=4))
+def test_groups_are_chained_together_as_they_are_alone(groups):
+    members, bounds, origins = chaining.chain_all(np.vstack(groups), bounds_of([*map(len, groups)]))
+    found = [[*map(tuple, chain.tolist())] for chain in np.split(members, bounds[1:-1])]
+    expected = [(n, chain) for n, group in enumerate(groups) for chain in chaining.chains(group)]
+    assert sorted(zip(origins.tolist(), found)) == sorted(expected)
+
+
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.tuples(*[SEQUENCES] * 4), min_size=1, max_size=5))
+def test_chains_are_aligned_together_as_they_are_alone(flanks):
+    cases = [([*a, 7, *b], [*c, 7, *d], [(len(a), len(c), 1)]) for a, b, c, d in flanks]
+    *sides, anchors = (
+        chaining.Sequences(np.concatenate(side), bounds_of([*map(len, side)]))
+        for side in zip(*cases)
+    )
+    together = np.vstack(chaining.align_all(*sides, *anchors, 4, 0.6))
+    alone = [[n, *found] for n, case in enumerate(cases) for found in chaining.align(*case, 4, 0.6)]
+    assert together.T.tolist() == alone
+
+
+def test_a_common_phrase_makes_small_chains_that_are_never_aligned(spark, monkeypatch):
+    sizes, candidates = [], substring_dedup._candidates
+
+    def measured(chains, *arguments):
+        promising = candidates(chains, *arguments)
+        sizes.extend([chains.count(), chains.toArrow().nbytes, promising.count()])
+        return promising
+
+    monkeypatch.setattr(substring_dedup, "_candidates", measured)
+    # Made-up texts that share five words and nothing else.
+    halves = [" ".join(f"w{n}-{k}" for k in range(60)) for n in range(400)]
+    rows = [(n, f"{halves[n]} at the end of the {halves[200 + n]}") for n in range(200)]
+    assert dedup_passages(corpus.documents(spark, rows)).where("n_removed > 0").isEmpty()
+    chains, size, aligned = sizes
+    assert (chains, aligned) == (199, 0) and size < 200 * chains
