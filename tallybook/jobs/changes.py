@@ -33,7 +33,7 @@ class IdentityTable(KeyedTable):
         arrived = identity.unresolved(deliveries)
         self._superseded.commit(version, self.superseded_by(version, arrived))
         known = self._superseded.written_in(version)
-        self.commit(version, identity.merge(union_all(arrived, known), self._by))
+        self.commit(version, identity.merge_stored(union_all(arrived, known), self._by))
 
     def replace(self, version: int, touched: DataFrame, deliveries: DataFrame) -> None:
         """Resolve the `touched` identities anew from all the `deliveries` that they still have."""

@@ -14,6 +14,7 @@ from tallybook import event_format as fmt
 from tallybook.event_format import IDENTITY
 from tallybook.functions import exprs, one_of
 from tallybook.operators.content import TEXT_COLUMNS, content_fields, valid_only
+from tallybook.operators.sieve import split_repeated
 from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
 from tallybook.sources.scratch import checkpoint
@@ -36,6 +37,11 @@ def resolve(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return merge(unresolved(deliveries), by)
 
 
+def resolve_stored(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`resolve` for a table that is cheap to read again; see `merge_stored`."""
+    return merge_stored(unresolved(deliveries), by)
+
+
 def unresolved(deliveries: DataFrame) -> DataFrame:
     """Each delivery as an identity of its own, ready to `merge` with others."""
     return deliveries.selectExpr("*", "1L AS deliveries", "false AS conflict")
@@ -60,6 +66,13 @@ def merge(identities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def merge_stored(identities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`merge` for a table that is cheap to read again. An identity that occurs once stays put."""
+    repeated, single = split_repeated(identities, [*by, *IDENTITY])
+    merged = merge(repeated, by)
+    return union_all(merged, single.select(*merged.columns))
+
+
 def accepted(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The accepted events among valid `deliveries`: what all reports and rules are built on."""
     return resolve(deliveries, by).where("NOT conflict").drop("conflict")

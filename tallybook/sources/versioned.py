@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallybook.errors import NotFound, Refused
 from tallybook.functions import exprs
+from tallybook.operators.sieve import maybe_among
 from tallybook.operators.skew import lookup_join
 from tallybook.operators.unions import union_all
 from tallybook.sources.files import Folder
@@ -42,6 +43,9 @@ class AppendTable:
     def has(self, version: int) -> bool:
         return version in self.versions(after=version - 1)
 
+    def has_before(self, version: int) -> bool:
+        return self._marker(before=version) is not None
+
     def last_version(self) -> int:
         """The newest committed version, or -1."""
         return self._commits.read().get("version", -1)
@@ -141,17 +145,21 @@ class KeyedTable(AppendTable):
         """The current rows, or those as they stood `before` a version.
 
         With `matching`, which has the lookup columns and maybe more of the key, only rows that
-        agree with one of its rows are returned. They are picked before versions are merged.
+        agree with one of its rows are returned. They are picked before versions are merged, and in
+        a large table nearly all others are dropped before the shuffle.
         """
         marker, touched = self._latest(before), None
-        if matching is not None and any(part["buckets"] > 1 for part in marker["parts"]):
+        large = any(part["buckets"] > 1 for part in marker["parts"])
+        if matching is not None and large:
             buckets = matching.selectExpr(self._bucket(MAX_BUCKETS)).distinct()
             touched = buckets.toArrow()["bucket"].to_pylist()
         rows = self._scan(marker, marker["parts"], touched)
         columns = [name for name in rows.columns if name not in ("_present", "_version")]
         if matching is not None:
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(marker["parts"]) > 1:
+            # Spark would move a semi join below the sieve.
+            rows, how = (maybe_among(rows, matching), "inner") if large else (rows, "left_semi")
+            rows = lookup_join(rows, matching.distinct(), matching.columns, how)
+        if len(marker["parts"]) > 1 or large:
             rows = self._newest(rows)
         return rows.where("_present").selectExpr(*columns)
 
@@ -161,7 +169,7 @@ class KeyedTable(AppendTable):
 
     def superseded_by(self, version: int, rows: DataFrame) -> DataFrame:
         """The rows that held the keys of `rows` before `version`; none if it is the first."""
-        if not self._marker(before=version):
+        if not self.has_before(version):
             return rows.limit(0)
         return self.read(rows.selectExpr(*self.key), before=version)
 
@@ -175,7 +183,9 @@ class KeyedTable(AppendTable):
         if len(merging) == buckets == 1:
             return {"parts": parts}
 
-        rows = self._newest(self._scan(marker, merging))
+        rows = self._scan(marker, merging)
+        if len(merging) > 1:
+            rows = self._newest(rows)
         if merging == parts:
             rows = rows.where("_present")
         if buckets > 1:
