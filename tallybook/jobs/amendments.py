@@ -40,6 +40,7 @@ class AmendableLedger(Ledger):
     def _absorb(self, load_no: int, decoded: DataFrame) -> None:
         put = decoded.where("operation = 'put'").drop("operation")
         valid, named = valid_only(put), decoded.select("line", *IDENTITY)
+        held = valid.drop(*TEXT_COLUMNS)
         were_valid = checkpoint(self.lines.superseded_by(load_no, named))
         were_invalid = self.quarantine.superseded_by(load_no, named)
         concurrently(
@@ -47,7 +48,11 @@ class AmendableLedger(Ledger):
             lambda: self.quarantine.commit(load_no, identity.rejects(put), were_invalid),
             lambda: self.texts.commit(load_no, valid.select("line", *TEXT_COLUMNS), were_valid),
             lambda: self.lines.commit(load_no, valid.select("line", *IDENTITY), were_valid),
-            lambda: self.deliveries.commit(load_no, valid.drop(*TEXT_COLUMNS), were_valid),
+            lambda: self.deliveries.commit(load_no, held, were_valid),
         )
         touched = union_all(were_valid, valid).select(*IDENTITY)
-        self.identities.replace(load_no, touched, self.deliveries.read(touched))
+        # The load's own deliveries are at hand, so only earlier ones are looked up.
+        if self.deliveries.has_before(load_no):
+            earlier = checkpoint(self.deliveries.read(touched, before=load_no))
+            held = union_all(held, checkpoint(earlier.join(were_valid, "line", "left_anti")))
+        self.identities.replace(load_no, touched, held)

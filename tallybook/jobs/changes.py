@@ -36,10 +36,10 @@ class IdentityTable(KeyedTable):
         self.commit(version, identity.merge_stored(union_all(arrived, known), self._by))
 
     def replace(self, version: int, touched: DataFrame, deliveries: DataFrame) -> None:
-        """Resolve the `touched` identities anew from all the `deliveries` that they still have."""
+        """Resolve the `touched` identities anew from a stored table of all their `deliveries`."""
         self._superseded.commit(version, self.superseded_by(version, touched))
         known = self._superseded.written_in(version)
-        self.commit(version, identity.resolve(deliveries, self._by), replacing=known)
+        self.commit(version, identity.resolve_stored(deliveries, self._by), replacing=known)
 
     def changes(self, version: int) -> DataFrame:
         """The accepted events that a version added, with `sign` 1, and took back, with -1."""

@@ -63,3 +63,20 @@ def test_corrections_count_once_in_any_order_and_across_a_failure(spark, tmp_pat
         ("CUP", 5, None),
         ("MUG", 20, 20),
     ]
+
+
+def test_a_load_looks_up_only_the_deliveries_of_earlier_ones(spark, tmp_path):
+    job, looked_up = CorrectedLedger(spark, str(tmp_path)), []
+    read = job.ledger.deliveries.read
+
+    def recording(*arguments, **options):
+        found = read(*arguments, **options)
+        looked_up.extend(rows(found, "line"))
+        return found
+
+    job.ledger.deliveries.read = recording
+    job.seed(batch(spark, [capture(), receipt()]))
+    assert looked_up == []
+    job.apply(local_table(spark, [correction(1, 9, "put", capture(1))], SCHEMA), 0)
+    assert looked_up == [(1,)]
+    assert rows(job.ledger.events(), "line") == [(2,)]
