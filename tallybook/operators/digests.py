@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallybook.functions import exprs, money
-from tallybook.operators.skew import lookup_join, with_position
+from tallybook.operators.skew import lookup_join, running_sums
 from tallybook.operators.unions import union_all
 
 # Hashes per node of the checksum tree. No task ever joins more than this many.
 FAN_OUT = 4096
+# Lines with gaps are ranked within stretches of numbers that differ only in so many last bits.
+_STRETCH_BITS = 12
 
 # What makes up the business result. Input lines, sources and arrival times are no part of it.
 _BUSINESS_COLUMNS = {
@@ -46,8 +48,7 @@ def checksum(items: DataFrame, fan_out: int = FAN_OUT) -> Checksum:
     if last - first + 1 == count:
         nodes = nodes.selectExpr(f"line - ({first}L) AS place", "digest")
     else:
-        ranked = with_position(nodes, ["line", "digest"])
-        nodes = ranked.selectExpr("position - 1 AS place", "digest")
+        nodes = _ranked(nodes)
     children = "sort_array(collect_list(concat(lpad(hex(place), 16, '0'), digest)))"
     width = count
     while width > 1:
@@ -104,5 +105,21 @@ def with_same_as(batches: DataFrame, digest: str) -> DataFrame:
     return lookup_join(batches, least, [digest], "inner")
 
 
+def _ranked(nodes: DataFrame) -> DataFrame:
+    """Each digest with its 0-based `place` in line order.
+
+    A global sort would collect hundreds of sample rows per partition. Counting the lines of each
+    stretch gives the same places without them.
+    """
+    stretch = f"nvl(shiftright(line, {_STRETCH_BITS}), {-1 << 63}L) AS stretch"
+    nodes = nodes.selectExpr("*", stretch)
+    sizes = nodes.groupBy("stretch").agg(*exprs("count(*) AS size"))
+    totals = running_sums(sizes, [], ["stretch"], total="size")
+    rank = "row_number() OVER (PARTITION BY stretch ORDER BY line, digest)"
+    return nodes.join(totals.hint("merge"), "stretch").selectExpr(
+        f"total - size + {rank} - 1 AS place", "digest"
+    )
+
+
 def _root_hash(count: int, digest: str) -> str:
     return hashlib.sha256(f"{count}:{digest}".encode()).hexdigest()
