@@ -82,7 +82,7 @@ def findings_only(decoded: DataFrame) -> DataFrame:
 @contextmanager
 def resolved(report: Report, decoded: DataFrame) -> Iterator[DataFrame]:
     """Resolve every identity once: write the events table, and yield the conflicts."""
-    identities = _as_events(identity.resolve(valid_only(decoded)), "conflict")
+    identities = _as_events(identity.resolve_stored(valid_only(decoded)), "conflict")
     with report.folder.draft(hidden=True) as draft:
         path = report.folder.path(f"{draft}/identities")
         write_table(identities, path, lookup_by="order_id", partition_by="conflict")

@@ -42,24 +42,27 @@ def checksum(items: DataFrame, fan_out: int = FAN_OUT) -> Checksum:
     """
     figures = items.selectExpr("count(*)", "min(line)", "max(line)", bag_digest("line"))
     count, first, last, numbering = figures.first()
-    nodes = items.selectExpr("line", "nvl(sha2(raw, 256), 'null') AS digest")
+    # Digests are hashed as hex text, but travel as bytes, which are half as many.
+    nodes = items.selectExpr("line", "unhex(sha2(raw, 256)) AS digest")
     if count == 0:
         return Checksum(_root_hash(0, ""), 0, numbering)
     if last - first + 1 == count:
         nodes = nodes.selectExpr(f"line - ({first}L) AS place", "digest")
     else:
         nodes = _ranked(nodes)
-    children = "sort_array(collect_list(concat(lpad(hex(place), 16, '0'), digest)))"
+    text = "nvl(lower(hex({})), 'null')".format
+    child = f"concat(lpad(hex(node.place), 16, '0'), {text('node.digest')})"
+    children = f"sort_array(transform(collect_list(struct(place, digest)), node -> {child}))"
     width = count
     while width > 1:
         nodes = (
             nodes.groupBy(*exprs(f"place DIV {fan_out} AS parent"))
-            .agg(*exprs(f"sha2(array_join({children}, ','), 256) AS digest"))
+            .agg(*exprs(f"unhex(sha2(array_join({children}, ','), 256)) AS digest"))
             .withColumnRenamed("parent", "place")
         )
         width = -(-width // fan_out)
-    (root,) = nodes.collect()
-    return Checksum(_root_hash(count, root.digest), count, numbering)
+    ((root,),) = nodes.selectExpr(text("digest")).collect()
+    return Checksum(_root_hash(count, root), count, numbering)
 
 
 def bag_digest(*columns: str) -> str:
@@ -115,7 +118,7 @@ def _ranked(nodes: DataFrame) -> DataFrame:
     nodes = nodes.selectExpr("*", stretch)
     sizes = nodes.groupBy("stretch").agg(*exprs("count(*) AS size"))
     totals = running_sums(sizes, [], ["stretch"], total="size")
-    rank = "row_number() OVER (PARTITION BY stretch ORDER BY line, digest)"
+    rank = "row_number() OVER (PARTITION BY stretch ORDER BY line, digest NULLS LAST)"
     return nodes.join(totals.hint("merge"), "stretch").selectExpr(
         f"total - size + {rank} - 1 AS place", "digest"
     )

@@ -10,7 +10,7 @@ from tallybook.operators import stock
 from tallybook.operators.cash import collections
 from tallybook.operators.identity import of_type
 from tallybook.operators.relationships import IN_EVENT_ORDER, current, fulfilment
-from tallybook.operators.skew import lookup_join, running_sums, with_position
+from tallybook.operators.skew import lookup_join, numbered_join, running_sums, with_position
 from tallybook.operators.unions import union_all
 
 MAX_PAGE_SIZE = 100
@@ -55,11 +55,11 @@ def timelines(order_summaries: DataFrame, related: DataFrame) -> DataFrame:
     """The `related` events of each order, with its customer and their `seq` in event order.
 
     Events that name none of the orders are left out. An order may have any number of events.
+    The keys of both tables are read several times, so pass stored ones.
     """
     customers = order_summaries.select("order_id", "customer_id")
     naming = related.where("order_id IS NOT NULL").drop("customer_id")
-    events = lookup_join(naming, customers, ["order_id"], "inner")
-    return running_sums(events, ["order_id"], EVENT_ORDER, seq="1L").select("seq", *events.columns)
+    return numbered_join(naming, customers, ["order_id"], EVENT_ORDER, "seq")
 
 
 def nested(order_summaries: DataFrame, related: DataFrame, lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallybook.functions import exprs, json_text
+from tallybook.operators.unions import union_all
 from tallybook.sources.scratch import checkpoint
 
 _SAMPLED_ROWS_PER_SLICE = 50
@@ -29,6 +30,30 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return left.join(right, ["key_hash", *on], how).drop("key_hash")
 
 
+def numbered_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """An inner `lookup_join` of stored tables, led by each row's 1-based rank among its key's.
+
+    The lookup's row is sorted in ahead of the key's rows, so one shuffle joins and numbers them.
+    """
+    found = f"struct(* EXCEPT ({', '.join(on)})) AS found"
+    both = union_all(
+        rows.selectExpr("*", "1L AS counted"), lookup.selectExpr(*on, found, "0L AS counted")
+    )
+    slices = _Slices(both.dropna(subset=list(on)), on, ["counted", *order])
+    totals = {name: ("sum(counted)", "sum({})"), "found": ("max(found)", "max({})")}
+    numbered = slices.carried_over(totals).selectExpr(
+        *rows.columns,
+        "counted",
+        f"nvl({name}_before, 0) + sum(counted) {slices.so_far} AS {name}",
+        f"nvl(found_before, max(found) {slices.so_far}) AS found",
+    )
+    return numbered.where("counted = 1 AND found IS NOT NULL").select(
+        name, *on, *rows.drop(*on).columns, "found.*"
+    )
+
+
 def running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **sums: str
 ) -> DataFrame:
@@ -36,9 +61,9 @@ def running_sums(
 
     `order` must tell all rows of a key apart.
     """
-    slices = _Slices(rows, keys, order)
-    before = slices.carried_over({name: f"sum({value})" for name, value in sums.items()}, "sum({})")
-    return before.selectExpr(
+    slices = _Slices(checkpoint(rows), keys, order)
+    totals = {name: (f"sum({value})", "sum({})") for name, value in sums.items()}
+    return slices.carried_over(totals).selectExpr(
         *rows.columns,
         *(
             f"nvl({name}_before, 0) + sum({value}) {slices.so_far} AS {name}"
@@ -51,9 +76,9 @@ def fill_forward(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
     """Replace nulls in `column` by the last value before them among the key's rows."""
-    slices = _Slices(rows, keys, order)
+    slices = _Slices(checkpoint(rows), keys, order)
     latest = f"max_by({column}, struct({', '.join(order)})) FILTER (WHERE {column} IS NOT NULL)"
-    before = slices.carried_over({column: latest}, "last({}, true)")
+    before = slices.carried_over({column: (latest, "last({}, true)")})
     return before.selectExpr(
         *(name for name in rows.columns if name != column),
         f"nvl(last({column}, true) {slices.so_far}, {column}_before) AS {column}",
@@ -82,12 +107,12 @@ class _Slices:
 
     A window then covers one key within one slice, and what earlier slices contribute is joined on.
     Each row finds its slice among the cut points by binary search, so it is shuffled only once.
+    The rows are read several times, and must be stored.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         place = f"struct({', '.join([*keys, *order])})"
-        rows = checkpoint(rows)
         cuts = _cut_points(rows, place)
         self.count = len(cuts) + 1
         cut_type = ArrayType(rows.selectExpr(place).schema[0].dataType)
@@ -103,20 +128,21 @@ class _Slices:
             " ROWS UNBOUNDED PRECEDING)"
         )
 
-    def carried_over(self, totals: dict[str, str], combine: str) -> DataFrame:
-        """The rows with `<name>_before`: the key's `totals` of earlier slices, combined."""
+    def carried_over(self, totals: dict[str, tuple[str, str]]) -> DataFrame:
+        """The rows with `<name>_before`, by a total per slice and how the key's totals combine."""
         group = [*self.keys, "slice"]
         by_key = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
         so_far = f"OVER ({by_key} ORDER BY slice ROWS UNBOUNDED PRECEDING)"
         # Only the key at a cut point goes on into the next slice: at most one row per partition.
         goes_on = ["cut IS NOT NULL", *(f"{key} <=> cut.{key}" for key in self.keys)]
+        combined = (f"{how.format(n)} {so_far} AS {n}_before" for n, (_, how) in totals.items())
         carried = (
             self.rows.withColumn("cut", F.get(self.cuts, "slice"))
             .where(" AND ".join(goes_on))
             .groupBy(*group)
-            .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
+            .agg(*exprs(*(f"{total} AS {name}" for name, (total, _) in totals.items())))
             .coalesce(1)
-            .selectExpr(*group, *(f"{combine.format(n)} {so_far} AS {n}_before" for n in totals))
+            .selectExpr(*group, *combined)
             .withColumn("slice", F.expr("slice + 1"))
         )
         # The window's own shuffle would hash the slices, and so give several of them to one task.
